@@ -1,0 +1,76 @@
+"""All stored layers of one installation, under one root folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import types as T
+
+from civiclake.schema import BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
+from civiclake.session import scratch_folder
+from civiclake.sources.dataset import BRONZE, SILVER, Dataset
+from civiclake.sources.files import Folder
+from civiclake.sources.landing import LandingArea
+from civiclake.sources.tables import DayTable
+
+_ORIGIN = [T.StructField("page_path", T.StringType()), T.StructField("record_index", T.IntegerType())]
+_FINDING = [T.StructField("reason", T.StringType()), T.StructField("found_on", T.DateType())]
+
+
+class Warehouse:
+    """The landing area and the tables. A table is created by the first job that writes to it."""
+
+    def __init__(self, root: Folder):
+        self.root = root
+        self.spark = root.spark
+        self.tables: dict[str, DayTable] = {}
+        self.landing = LandingArea(root / "landing")
+
+        self.bronze = self._table("bronze", BRONZE_SCHEMA, "created_date")
+        self.silver = self._table("silver", SILVER_SCHEMA, "dt_created")
+        self.gold = self._table("gold", GOLD_SCHEMA, "dt_reference")
+
+        # What was refused or removed on the way, with the reason, and the rows that fail the id tests.
+        self.page_quarantine = self._table(
+            "page_quarantine",
+            "date_reference DATE, page_path STRING, record_index INT, reason STRING, raw_record STRING",
+            "date_reference",
+        )
+        self.bronze_quarantine = self._table("bronze_quarantine", T.StructType([*BRONZE_SCHEMA, *_FINDING]), "found_on")
+        self.silver_quarantine = self._table("silver_quarantine", T.StructType([*SILVER_SCHEMA, *_FINDING]), "found_on")
+        self.test_failures = self._table("test_failures", T.StructType([*SILVER_SCHEMA, *_FINDING]), "found_on")
+
+        self.daily_sketches = self._table(
+            "daily_sketches", "day DATE, agency STRING, row_count BIGINT, requests BINARY, lots BINARY", "day"
+        )
+
+        # Kept current by streams.
+        self.traced_bronze = self._table("traced_bronze", T.StructType([*_ORIGIN, *BRONZE_SCHEMA]), "created_date")
+        self.hourly_volume = self._table(
+            "hourly_volume", "hour_start TIMESTAMP_NTZ, borough STRING, agency STRING, requests BIGINT", "hour_start"
+        )
+        deadline = "unique_key BIGINT, due_date TIMESTAMP_NTZ, first_closed TIMESTAMP_NTZ"
+        self.deadlines = self._table("deadlines", deadline, "due_date")
+        self.overdue = self._table("overdue", f"{deadline}, state STRING", "due_date")
+
+    @classmethod
+    def copy_of(cls, dataset: Dataset, bronze: bool = False, silver: bool = False) -> Warehouse:
+        """A temporary warehouse that starts with the chosen tables of `dataset`, which stays unchanged."""
+        warehouse = cls(scratch_folder(dataset.spark))
+        if bronze:
+            warehouse.bronze.adopt(dataset.path(BRONZE))
+        if silver:
+            warehouse.silver.adopt(dataset.path(SILVER))
+        return warehouse
+
+    def register_views(self) -> None:
+        """Let Spark SQL query the existing tables, as they are now, by their names."""
+        for name, table in self.tables.items():
+            if table.exists():
+                table.read().createOrReplaceTempView(name)
+
+    def unused_folders(self) -> list[str]:
+        """Folders that no current version refers to. They can be expired while no job is running."""
+        return [uri for holder in (self.landing, *self.tables.values()) for uri in holder.unused_folders()]
+
+    def _table(self, name: str, schema: T.StructType | str, day_column: str) -> DayTable:
+        self.tables[name] = DayTable(self.root / name, schema, day_column)
+        return self.tables[name]
