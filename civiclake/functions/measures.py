@@ -1,4 +1,4 @@
-"""Measures of time to close. Durations are summed exactly, so means never depend on row order."""
+"""Measures that many jobs share. Durations are summed exactly, so means never depend on row order."""
 
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
@@ -28,4 +28,9 @@ def mean_hours(micros: Column) -> Column:
 
 def share_within(count: str, *keys: str) -> Column:
     """An aggregated row's part of the total over all aggregated rows with the same keys."""
-    return F.col(count) / F.sum(count).over(Window.partitionBy(*keys))
+    return F.try_divide(count, F.sum(count).over(Window.partitionBy(*keys)))
+
+
+def most_frequent(value: str, count: str) -> Column:
+    """Aggregate counted values to the non-null one with the highest count; ties go to the least."""
+    return F.expr(f"min(struct(-{count}, {value} AS value)) FILTER (WHERE {value} IS NOT NULL)")["value"]

@@ -18,6 +18,9 @@ ID = "id_service_request"
 RECENCY = ("dt_created", "dt_resolution_action_updated", "dt_closed")
 VERSION_ORDER = total_order([name for name in SILVER_NAMES.values() if name != ID], RECENCY)
 
+# The bronze columns in which silver turns the null marker into null.
+MARKER_COLUMNS = ("facility_type",)
+
 # The bronze rows that say which request they are and when it was made.
 IDENTIFIED = "unique_key IS NOT NULL AND created_date IS NOT NULL"
 
@@ -27,7 +30,7 @@ def clear_null_markers(rows: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -
     return rows.withColumns({name: F.expr(f"nullif({name}, '{NULL_MARKER}')") for name in columns})
 
 
-def standardize(bronze: DataFrame, marker_columns: Sequence[str] = ("facility_type",)) -> DataFrame:
+def standardize(bronze: DataFrame, marker_columns: Sequence[str] = MARKER_COLUMNS) -> DataFrame:
     """Rename bronze rows for silver and clear the null marker in `marker_columns`."""
     cleared = clear_null_markers(bronze, marker_columns)
     return cleared.selectExpr(*(f"{name} AS {silver_name}" for name, silver_name in SILVER_NAMES.items()))

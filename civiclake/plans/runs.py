@@ -13,14 +13,18 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from civiclake.functions.days import ALL_DAYS, Days, as_day
+from civiclake.layers.pages import record_count
+from civiclake.operators.tally import tally
 from civiclake.plans.checks import check_silver_ids
 from civiclake.plans.extract import extract_days
 from civiclake.plans.load import LoadError, append_pages
 from civiclake.plans.publish import publish_gold
 from civiclake.plans.refine import merge_silver
 from civiclake.plans.warehouse import Warehouse
+from civiclake.schema import REQUEST_COUNT
 from civiclake.sources.paging import PagedSource, Paging
 
 log = logging.getLogger(__name__)
@@ -106,3 +110,16 @@ def rebuild_from_pages(warehouse: Warehouse, pages: DataFrame) -> bool:
             raise LoadError("a rebuild needs a warehouse without bronze rows")
         append_pages(warehouse, pages, marks={"rebuilt": 1})
     return run_models(warehouse, ALL_DAYS)
+
+
+def layer_counts(warehouse: Warehouse, days: Days = ALL_DAYS) -> DataFrame:
+    """How many records each `layer` stores for `days`; for gold, how many requests it counts."""
+    counts = tally(
+        [],
+        warehouse.landing.read(days).select(record_count(F.col("body")).alias("landed")),
+        warehouse.bronze.read(days).selectExpr("1 AS bronze"),
+        warehouse.page_quarantine.read(days).selectExpr("1 AS quarantine"),
+        warehouse.silver.read(days).selectExpr("1 AS silver"),
+        warehouse.gold.read(days).selectExpr(f"{REQUEST_COUNT} AS gold"),
+    )
+    return counts.unpivot([], None, "layer", "record_count")
