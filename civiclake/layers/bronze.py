@@ -1,5 +1,6 @@
 """Bronze: raw records flattened and typed. A record either fits whole or is refused whole."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,7 @@ from civiclake.schema import (
 
 # Why a value does not fit, by the type of its column.
 REASONS = {INT: "bad_integer", BIGINT: "bad_integer", TIME: "bad_time", DEGREES: "bad_coordinate", TEXT: "too_long"}
+UNREADABLE_PAGE = "unreadable_page"
 
 _LOCATION_TYPE = "STRUCT<latitude: STRING, longitude: STRING, human_address: VARIANT>"
 _ADDRESS_TYPE = f"STRUCT<{', '.join(f'{member}: STRING' for member in ADDRESS_MEMBERS.values())}>"
@@ -43,8 +45,8 @@ def screen_records(records: DataFrame, location: str = "location") -> DataFrame:
         *(f"_place.{name}" for name in COORDINATE_COLUMNS),
         *(f"{_nested_address(member)} AS {name}" for name, member in ADDRESS_MEMBERS.items()),
     )
-    typed = flat.selectExpr("*", *(f"{typed_sql(field.name, field.type)} AS {_typed(field)}" for field in _TYPED_FIELDS))
-    judged = typed.selectExpr("*", f"array_contains(array({', '.join(map(_is_bad, _CHECKED_FIELDS))}), true) AS _refused")
+    conversions = [f"{typed_sql(field.name, field.type)} AS {_typed(field)}" for field in _TYPED_FIELDS]
+    judged = flat.selectExpr("*", *conversions).selectExpr("*", f"{_any_is_bad()} AS _refused")
     return judged.selectExpr(
         *others,
         *(f"{_typed(field)} AS {field.name}" for field in FIELDS),
@@ -54,18 +56,21 @@ def screen_records(records: DataFrame, location: str = "location") -> DataFrame:
 
 
 def screen_pages(pages: DataFrame, extra_fields: Mapping[str, str] | None = None) -> DataFrame:
-    """`screen_records` over `page_entries`. `extra_fields` maps further columns to their JSON names."""
+    """`screen_records` for all records of `pages`, and one row for each page that is not `readable`.
+
+    `extra_fields` maps further columns to their JSON names.
+    """
     # Read as text, a nested location and a string that only spells one look alike, so mark the latter.
     marked = F.regexp_replace("body", r'"location"(?<!\\"location")\s*:\s*"', '"_location_is_text":true,$0')
     fields = {**{name: name for name in (*RECORD_FIELDS, "_location_is_text")}, **(extra_fields or {})}
-    entries = page_entries(pages.withColumn("body", marked), fields)
+    entries = page_entries(pages.withColumn("body", marked), fields).where("record_index IS NOT NULL OR NOT readable")
     return screen_records(entries, "if(_location_is_text IS NULL, location, NULL)").drop("_location_is_text")
 
 
 def refusal_reason() -> Column:
     """Why a row of `screen_pages` cannot be loaded, such as 'incident_zip: bad_integer'; else null."""
     listed = F.expr("array_join(transform(problems, p -> concat(p.column_name, ': ', p.reason)), ', ')")
-    return F.when(~F.col("readable"), "unreadable_page").otherwise(listed)
+    return F.when(~F.col("readable"), UNREADABLE_PAGE).otherwise(listed)
 
 
 def fitting_rows(records: DataFrame) -> DataFrame:
@@ -111,9 +116,18 @@ def _typed(field: Field) -> str:
 
 def _is_bad(field: Field) -> str:
     if field.type == TEXT:
-        # Counting bytes is free, so characters are counted only where they might be too many.
-        return f"(octet_length({field.name}) > {field.limit} AND length({field.name}) > {field.limit})"
-    return f"({field.name} IS NOT NULL AND {_typed(field)} IS NULL)"
+        return f"length({field.name}) > {field.limit}"
+    return f"isnull({field.name}) <> isnull({_typed(field)})"
+
+
+def _any_is_bad() -> str:
+    """Texts are tested by limit, not one by one, which keeps the generated code small enough for the JIT."""
+    lengths = defaultdict(list)
+    for field in FIELDS:
+        if field.limit:
+            lengths[field.limit].append(f"length({field.name})")
+    too_long = [f"greatest(0, {', '.join(texts)}) > {limit}" for limit, texts in lengths.items()]
+    return " OR ".join([*too_long, *map(_is_bad, _TYPED_FIELDS)])
 
 
 def _problem(field: Field) -> str:

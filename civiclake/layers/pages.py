@@ -50,13 +50,9 @@ def page_entries(pages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
 
     parsed = pages.withColumn("records", parse_page(F.col("body"), as_sent).cast(as_columns))
     parsed = parsed.withColumn("records", F.when(respelled, exact).otherwise(F.col("records")))
-    entries = parsed.selectExpr(
-        "page_path",
-        "date_reference",
-        "page_offset",
-        "records IS NOT NULL AS readable",
-        "posexplode_outer(records) AS (record_index, record)",
-    )
+    # `readable` is settled first: if anything above the explode used `records`, each row would carry the page.
+    judged = parsed.withColumn("readable", F.isnotnull("records"))
+    entries = judged.selectExpr("*", "posexplode_outer(records) AS (record_index, record)")
     return entries.selectExpr(*ORIGIN, "readable", "record.*")
 
 

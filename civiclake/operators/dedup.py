@@ -1,9 +1,8 @@
-"""Choosing one row per key."""
+"""Choosing one row per key, and the reverse: repeating rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def total_order(columns: Sequence[str], leading: Sequence[str]) -> list[str]:
@@ -14,8 +13,17 @@ def total_order(columns: Sequence[str], leading: Sequence[str]) -> list[str]:
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], leading: Sequence[str]) -> DataFrame:
     """Keep each key's greatest whole row by `total_order`: nulls lowest, text by code point.
 
-    This is an aggregation, so every task sends at most one row per key into the shuffle.
+    Spark applies the filter on the rank before the shuffle too, so every task sends at most one row
+    per key, however many copies a key has.
     """
-    order = [name for name in total_order(rows.columns, leading) if name not in keys]
-    greatest = rows.groupBy(*keys).agg(F.expr(f"max(struct({', '.join(order)})) AS _row"))
-    return greatest.selectExpr(*(name if name in keys else f"_row.{name}" for name in rows.columns))
+    order = ", ".join(f"{name} DESC NULLS LAST" for name in total_order(rows.columns, leading) if name not in keys)
+    ranked = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS _rank")
+    return ranked.where("_rank = 1").drop("_rank")
+
+
+def repeated(rows: DataFrame, times: str, chunk_rows: int = 100_000) -> DataFrame:
+    """Each row as often as its positive column `times` says. Many copies are made in chunks, by many tasks."""
+    chunks = rows.selectExpr("*", f"explode(sequence(0L, {times} - 1, {chunk_rows})) AS _made")
+    spread = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    copies = spread.selectExpr("*", f"explode(sequence(1L, least({times} - _made, {chunk_rows}))) AS _copy")
+    return copies.drop(times, "_made", "_copy")

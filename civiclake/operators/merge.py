@@ -1,17 +1,24 @@
-"""MERGE on one key, for DataFrames and for stored tables."""
+"""MERGE on one key, for DataFrames and for stored tables.
+
+An incoming row overwrites every target row with its key, so a repeated key stays repeated, and it is
+inserted if there is none. Null keys never match.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from civiclake.functions.days import Days, distinct_days
+from civiclake.functions.wallclock import day_of
+from civiclake.operators.dedup import greatest_per_key, repeated
 from civiclake.operators.joins import lookup
-from civiclake.session import cached
+from civiclake.session import materialized
 from civiclake.sources.tables import Change, DayTable
 
 
 def with_incoming(target: DataFrame, incoming: DataFrame, key: str, how: str) -> DataFrame:
-    """Give target rows the incoming row of their key as the struct `incoming`. Null never matches."""
+    """Give target rows the incoming row of their key as the struct `incoming`."""
     keyed = incoming.where(f"{key} IS NOT NULL").selectExpr(key, "struct(*) AS incoming")
     return lookup(target, keyed, [key], how)
 
@@ -22,10 +29,9 @@ def unmatched(target: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
 
 
 def merge(target: DataFrame, incoming: DataFrame, key: str, newer_by: Sequence[str] = ()) -> DataFrame:
-    """Let each incoming row overwrite every target row with its key, or insert it if there is none.
+    """The target after the merge of `incoming`, which holds at most one row per non-null key.
 
-    `incoming` holds at most one row per non-null key. With `newer_by`, a target row is overwritten
-    only if the incoming row is strictly greater in those columns.
+    With `newer_by`, a target row is overwritten only if the incoming row is strictly greater in those columns.
     """
     overwrite = "incoming IS NOT NULL"
     if newer_by:
@@ -39,15 +45,35 @@ def merge(target: DataFrame, incoming: DataFrame, key: str, newer_by: Sequence[s
     return updated.unionByName(unmatched(target, incoming, key))
 
 
-def stage_merge(table: DayTable, incoming: DataFrame, key: str, newer_by: Sequence[str] = ()) -> Change:
-    """Write the days of `table` that a merge touches; the caller commits them.
+def stage_merge(table: DayTable, incoming: DataFrame, key: str) -> Change:
+    """Write the merge of `incoming`, at most one row per non-null key, into `table`; the caller commits it.
 
-    A day is touched if an incoming row falls on it or it holds a row with an incoming key. Finding
-    those days reads two columns of the table, and all other days stay where they are.
+    Every incoming row ends up in the table, so they are written first, which also computes them only
+    once. Their keys are then matched against two columns of the table, and only days with a match are
+    rewritten, without the matched rows. Merging new keys is therefore no more than an append.
     """
-    version = table.create_if_absent()
-    with cached(incoming):
-        keys = incoming.select(key).dropna()
-        matched = lookup(table.read().select(key, table.day_column), keys, [key], "left_semi")
-        touched = Days.of(distinct_days(matched.union(incoming.select(key, table.day_column)), table.day_column))
-        return table.stage(merge(table.read(touched), incoming, key, newer_by), touched, based_on=version)
+    change = Change(table)
+    change.write(incoming)
+    if change.base.is_blank:
+        return change
+
+    written = change.written()
+    stored_keys = change.before().select(key, day_of(table.day_column).alias("day"))
+    matched = lookup(stored_keys, written.select(key).dropna(), [key], "left_semi")
+    matches = materialized(matched.groupBy(key, "day").count())
+    if days := Days.of(distinct_days(matches, "day")):
+        per_key = matches.groupBy(key).agg((F.sum("count") - 1).alias("_further"))
+        kept = lookup(change.before(days), per_key.select(key), [key], "left_anti")
+        repeats = repeated(written.join(per_key.where("_further > 0"), key), "_further")
+        change.write(kept.unionByName(repeats), replacing=days)
+    return change
+
+
+def stage_merge_of_newer(table: DayTable, versions: DataFrame, key: str, order: Sequence[str]) -> Change:
+    """Like `stage_merge` for any number of `versions` per key: the greatest by `order` overwrites lesser rows."""
+    change = Change(table)
+    placed = [key, table.day_column]
+    matched = lookup(change.before().select(placed), versions.select(key).distinct(), [key], "left_semi")
+    days = Days.of(distinct_days(matched.union(versions.select(placed)), table.day_column))
+    change.write(merge(change.before(days), greatest_per_key(versions, [key], order), key, order), replacing=days)
+    return change

@@ -45,8 +45,8 @@ def _scan(
     return rows.withColumns({name: run.aggregate(name).over(passed_rows(run.later)) for name, run in columns.items()})
 
 
-def with_position_in_day(rows: DataFrame, day: str, order: Sequence[str]) -> DataFrame:
-    """Add `position`: each row's rank within its day, from 0 and without gaps.
+def positions_in_day(rows: DataFrame, day: str, order: Sequence[str], *kept: Column) -> DataFrame:
+    """Each row's `day`, the columns `kept` and `position`: its rank within its day, from 0 and without gaps.
 
     One range-partitioned sort spreads a busy day over as many tasks as it needs, and the input
     partition as last sort key spreads even a mass of equal rows. The sorted rows are stored, because
@@ -57,7 +57,7 @@ def with_position_in_day(rows: DataFrame, day: str, order: Sequence[str]) -> Dat
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*sort_keys)
         .sortWithinPartitions(*sort_keys)
-        .selectExpr("* EXCEPT (_origin)", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial")
+        .select(day, *kept, F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_serial"))
     )
     earlier_ranges = Window.partitionBy(day).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     rows_before = F.coalesce(F.sum("rows").over(earlier_ranges), F.lit(0))

@@ -34,5 +34,5 @@ def reland_days(source: PagedSource, landing: LandingArea, limit: int = Paging.l
 
 
 def restore_pages(landing: LandingArea, archive: DataFrame) -> None:
-    """Put a table of archived pages back into the landing area as files."""
-    landing.write(archive, distinct_days(archive, "date_reference"))
+    """Put a table of archived pages back into the landing area as files, whatever their state."""
+    landing.write(archive, distinct_days(archive, "date_reference"), complete=False)

@@ -2,9 +2,7 @@
 
 import logging
 import re
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -13,56 +11,52 @@ from pyspark.sql.types import StructField
 
 from civiclake.functions.days import ALL_DAYS, Days, distinct_days
 from civiclake.functions.wallclock import day_of
-from civiclake.layers.bronze import refusal_reason, screen_pages
-from civiclake.layers.pages import field_counts
+from civiclake.layers.bronze import UNREADABLE_PAGE, refusal_reason, screen_pages
+from civiclake.layers.pages import ORIGIN, field_counts
+from civiclake.operators.filters import where_computed
 from civiclake.plans.warehouse import Warehouse
 from civiclake.schema import RECORD_FIELDS, TEXT
-from civiclake.session import cached
-from civiclake.sources.tables import DayTable, Marks
+from civiclake.sources.tables import Change, DayTable
+from civiclake.sources.versions import Marks
 
 log = logging.getLogger(__name__)
 
+# The metadata key under which a column that was added later notes the name of its JSON field.
+_SOURCE_FIELD = "source_field"
+
 
 class LoadError(ValueError):
     """The pages cannot be loaded as asked. Nothing was written."""
 
 
-@dataclass(frozen=True)
-class Screening:
-    """Parsed pages, where `reason` is set on everything that cannot be loaded."""
-
-    entries: DataFrame
-
-    @property
-    def accepted(self) -> DataFrame:
-        return self.entries.where("reason IS NULL AND record_index IS NOT NULL")
+def stage_pages(bronze: DayTable, pages: DataFrame, further_reason: Column | None = None) -> tuple[Change, DataFrame]:
+    """Write the records of `pages` that fit `bronze`, for the caller to commit. Each page is parsed once.
 
-    @property
-    def refused(self) -> DataFrame:
-        return self.entries.where("reason IS NOT NULL")
-
-
-@contextmanager
-def screened(pages: DataFrame, bronze: DayTable, further_reason: Column | None = None) -> Iterator[Screening]:
-    """Parse `pages` once, for the columns of `bronze`, however many tables are written from them."""
+    Also returns the unreadable pages and refused records, each with its `reason`. A record is refused
+    too where `further_reason` is not null.
+    """
     reason = refusal_reason() if further_reason is None else F.coalesce(refusal_reason(), further_reason)
-    entries = screen_pages(pages, _added_columns(bronze)).withColumn("reason", reason).drop("problems")
-    with cached(entries):
-        yield Screening(entries)
+    entries = screen_pages(pages, _added_columns(bronze)).withColumn("reason", reason)
+    change = Change(bronze)
+    return change, change.write_unless(entries.drop("problems", "readable"), F.isnotnull("reason"))
 
 
-def append_pages(warehouse: Warehouse, pages: DataFrame, strict: bool = False, marks: Marks = None) -> None:
-    """Append the records of whole landed days to bronze, and quarantine what cannot be loaded.
+def append_pages(
+    warehouse: Warehouse, pages: DataFrame, days: Days = ALL_DAYS, strict: bool = False, marks: Marks = None
+) -> None:
+    """Append the records in the folders of `days` to bronze, and quarantine what cannot be loaded.
 
     The quarantine keeps the findings of each day's latest load. With `strict`, any finding fails the
     job before it writes.
     """
-    with screened(pages, warehouse.bronze) as screening:
-        if strict and (finding := screening.refused.first()):
+    pages = pages.where(days.covers("date_reference"))
+    if strict:
+        findings = screen_pages(pages).select(*ORIGIN, refusal_reason().alias("reason"))
+        if finding := where_computed(findings, F.isnotnull("reason")).first():
             raise LoadError(f"{finding.page_path}, record {finding.record_index}: {finding.reason}")
-        days = Days.of(distinct_days(screening.entries, "date_reference"))
-        warehouse.page_quarantine.replace(screening.refused, days)
-        warehouse.bronze.append(screening.accepted, marks)
+    change, refused = stage_pages(warehouse.bronze, pages)
+    warehouse.page_quarantine.replace(refused, days)
+    change.commit(marks)
 
 
 def reload_days(warehouse: Warehouse, pages: DataFrame) -> list[date]:
@@ -71,13 +65,13 @@ def reload_days(warehouse: Warehouse, pages: DataFrame) -> list[date]:
     Unlike appending, this can be repeated freely. A day with an unreadable page would come out short,
     so it stays as it is; those days are returned.
     """
-    misfiled = F.isnotnull("record_index") & ~day_of("created_date").eqNullSafe(F.col("date_reference"))
-    with screened(pages, warehouse.bronze, F.when(misfiled, "created_date: not_on_folder_day")) as screening:
-        is_whole = dict(screening.entries.groupBy("date_reference").agg(F.every("readable")).collect())
-        skipped = sorted(day for day, whole in is_whole.items() if not whole)
-        reloaded = Days.of(is_whole) - Days.of(skipped)
-        warehouse.page_quarantine.replace(screening.refused, Days.of(is_whole))
-        warehouse.bronze.replace(screening.accepted.where(reloaded.covers("date_reference")), reloaded)
+    misfiled = ~day_of("created_date").eqNullSafe(F.col("date_reference"))
+    change, refused = stage_pages(warehouse.bronze, pages, F.when(misfiled, "created_date: not_on_folder_day"))
+    landed = Days.of(distinct_days(pages, "date_reference"))
+    skipped = sorted(distinct_days(refused.where(F.col("reason") == UNREADABLE_PAGE), "date_reference"))
+    warehouse.page_quarantine.replace(refused, landed)
+    change.replace_only(landed - Days.of(skipped))
+    change.commit()
     if skipped:
         log.warning("not reloaded because of an unreadable page: %s", ", ".join(map(str, skipped)))
     return skipped
@@ -85,8 +79,10 @@ def reload_days(warehouse: Warehouse, pages: DataFrame) -> list[date]:
 
 def compact_bronze(warehouse: Warehouse, days: Days = ALL_DAYS) -> None:
     """Rewrite bronze without the exact copies that retries left; every distinct version stays."""
-    version = warehouse.bronze.create_if_absent()
-    warehouse.bronze.stage(warehouse.bronze.read(days).distinct(), days, based_on=version).commit()
+    change = Change(warehouse.bronze)
+    rows = change.before(days)
+    change.write(rows.dropDuplicates([name for name in rows.columns if name not in ORIGIN]), replacing=days)
+    change.commit()
 
 
 def add_new_fields(bronze: DayTable, pages: DataFrame, max_new_columns: int = 200) -> dict[str, str]:
@@ -104,14 +100,13 @@ def add_new_fields(bronze: DayTable, pages: DataFrame, max_new_columns: int = 20
     columns: dict[str, str] = {}
     for field in fields:
         columns[_free_column_name(field, taken | columns.keys())] = field
-    if columns:
-        bronze.add_columns([StructField(name, TEXT, metadata={"source_field": field}) for name, field in columns.items()])
-        log.info("new bronze columns: %s", ", ".join(columns))
+    bronze.add_columns(StructField(name, TEXT, metadata={_SOURCE_FIELD: field}) for name, field in columns.items())
+    log.info("new bronze columns: %s", ", ".join(columns) or "none")
     return columns
 
 
 def _added_columns(bronze: DayTable) -> dict[str, str]:
-    return {column.name: column.metadata["source_field"] for column in bronze.schema if "source_field" in column.metadata}
+    return {column.name: column.metadata[_SOURCE_FIELD] for column in bronze.schema if _SOURCE_FIELD in column.metadata}
 
 
 def _free_column_name(field: str, taken: Collection[str]) -> str:

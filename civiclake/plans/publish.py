@@ -10,7 +10,8 @@ from civiclake.operators.tally import tally
 from civiclake.plans.checks import store_test_failures
 from civiclake.plans.warehouse import Warehouse
 from civiclake.schema import REQUEST_COUNT
-from civiclake.sources.tables import Change, Marks
+from civiclake.sources.tables import Change
+from civiclake.sources.versions import Marks
 
 
 def publish_gold(warehouse: Warehouse, days: Days = ALL_DAYS, marks: Marks = None) -> None:
@@ -23,7 +24,8 @@ def commit_with_gold(warehouse: Warehouse, silver_change: Change, marks: Marks =
 
     Gold goes first: if the job stops in between, a second run finds the same change and does both.
     """
-    warehouse.gold.replace(daily_metrics(silver_change.rows()), silver_change.days)
+    days = silver_change.days
+    warehouse.gold.replace(daily_metrics(silver_change.after(days)), days)
     silver_change.commit(marks)
 
 
@@ -37,11 +39,11 @@ def publish_passing_days(warehouse: Warehouse) -> DataFrame:
     failures = warehouse.test_failures.read()
     publish_gold(warehouse, ~Days.of(distinct_days(failures, "dt_created")))
 
-    day = day_of("dt_created").alias("dt_reference")
+    day, test = day_of("dt_created").alias("dt_reference"), F.col("reason")
     report = tally(
         ["dt_reference"],
         warehouse.silver.read().select(day, F.lit(1).alias("silver_rows")),
-        failures.select(day, F.expr("reason = 'not_null' AS null_id_rows"), F.expr("reason = 'unique' AS repeated_id_rows")),
+        failures.select(day, (test == "not_null").alias("null_id_rows"), (test == "unique").alias("repeated_id_rows")),
         warehouse.gold.read().selectExpr("dt_reference", "1 AS gold_rows", f"{REQUEST_COUNT} AS gold_requests"),
     )
     return report.where("silver_rows > 0").selectExpr(

@@ -87,7 +87,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str, day: date = TRIAL_DAY, str
     """Append one day's landed pages to bronze; returns the whole table."""
     dataset = Dataset(spark, data_dir)
     warehouse = Warehouse.copy_of(dataset, bronze=True)
-    load.append_pages(warehouse, dataset.pages.where(Days.only(day).covers("date_reference")), strict)
+    load.append_pages(warehouse, dataset.pages, Days.only(day), strict)
     return warehouse.bronze.read()
 
 

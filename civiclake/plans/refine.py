@@ -24,7 +24,8 @@ from civiclake.plans.checks import as_findings, check_silver_ids
 from civiclake.plans.publish import commit_with_gold
 from civiclake.plans.warehouse import Warehouse
 from civiclake.session import materialized
-from civiclake.sources.tables import Marks
+from civiclake.sources.tables import Change
+from civiclake.sources.versions import Marks
 
 
 def merge_silver(
@@ -67,16 +68,16 @@ def repair_silver_keys(warehouse: Warehouse) -> bool:
 
     Only the days that hold a failing row are rewritten. Tells whether the id tests pass afterwards.
     """
-    silver, quarantine = warehouse.silver, warehouse.silver_quarantine
-    version = silver.create_if_absent()
+    change, quarantine = Change(warehouse.silver), warehouse.silver_quarantine
     # Numbering the stored rows tells the one kept from its exact copies.
-    failing = materialized(failing_rows(silver.read(), ID).withColumn("row_number", F.monotonically_increasing_id()))
+    failing = materialized(failing_rows(change.before(), ID).withColumn("row_number", F.monotonically_increasing_id()))
     if days := Days.of(distinct_days(failing, "dt_created")):
         kept = greatest_per_key(failing.dropna(subset=ID), [ID], RECENCY)
-        if quarantine.version.marks.get("repaired version") != version.number:
+        if quarantine.marks.get("repaired version") != change.base.number:
             removed = failing.join(kept, "row_number", "left_anti")
             reason = F.when(F.isnull(ID), "no_id").otherwise("superseded")
-            quarantine.append(as_findings(removed, reason), {"repaired version": version.number})
-        sound = lookup(silver.read(days), failing.select(ID).distinct(), [ID], "left_anti")
-        silver.stage(sound.unionByName(kept.drop("test_name", "row_number")), days, based_on=version).commit()
+            quarantine.append(as_findings(removed, reason), {"repaired version": change.base.number})
+        sound = lookup(change.before(days), failing.select(ID).distinct(), [ID], "left_anti")
+        change.write(sound.unionByName(kept.drop("test_name", "row_number")), replacing=days)
+        change.commit()
     return check_silver_ids(warehouse)

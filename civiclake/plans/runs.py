@@ -71,7 +71,7 @@ class Runner:
         extracts = warehouse.landing.extracts()
         marks = {str(day): extracts[str(day)] for day in pending}
         if stage == "bronze":
-            append_pages(warehouse, warehouse.landing.read(Days.of(pending)), self.strict, marks)
+            append_pages(warehouse, warehouse.landing.read(Days.of(pending)), Days.of(pending), self.strict, marks)
         elif stage == "silver":
             merge_silver(warehouse, Days.of(pending), marks=marks)
         else:
@@ -92,7 +92,7 @@ class Runner:
 def unfinished_days(warehouse: Warehouse, stage: str, days: Sequence[date]) -> list[date]:
     """Those of `days` whose latest extract has not been through `stage`."""
     extracts = warehouse.landing.extracts()
-    done = extracts if stage == "extract" else warehouse.tables[stage].version.marks
+    done = extracts if stage == "extract" else warehouse.tables[stage].marks
     return [day for day in days if str(day) not in extracts or done.get(str(day)) != extracts[str(day)]]
 
 
@@ -105,7 +105,7 @@ def run_models(warehouse: Warehouse, days: Days) -> bool:
 
 def rebuild_from_pages(warehouse: Warehouse, pages: DataFrame) -> bool:
     """Recover bronze, silver and gold from landed pages alone, into a warehouse that has none of them."""
-    if "rebuilt" not in warehouse.bronze.version.marks:
+    if "rebuilt" not in warehouse.bronze.marks:
         if not warehouse.bronze.read().isEmpty():
             raise LoadError("a rebuild needs a warehouse without bronze rows")
         append_pages(warehouse, pages, marks={"rebuilt": 1})

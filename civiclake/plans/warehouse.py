@@ -11,7 +11,6 @@ from civiclake.sources.files import Folder
 from civiclake.sources.landing import LandingArea
 from civiclake.sources.tables import DayTable
 
-_ORIGIN = [T.StructField("page_path", T.StringType()), T.StructField("record_index", T.IntegerType())]
 _FINDING = [T.StructField("reason", T.StringType()), T.StructField("found_on", T.DateType())]
 
 
@@ -43,7 +42,6 @@ class Warehouse:
         )
 
         # Kept current by streams.
-        self.traced_bronze = self._table("traced_bronze", T.StructType([*_ORIGIN, *BRONZE_SCHEMA]), "created_date")
         self.hourly_volume = self._table(
             "hourly_volume", "hour_start TIMESTAMP_NTZ, borough STRING, agency STRING, requests BIGINT", "hour_start"
         )

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.schema import BRONZE_SCHEMA, PAGE_SCHEMA, RECORD_SCHEMA, SILVER_SCHEMA
+from civiclake.sources.files import parquet_stream
 
 SOURCE = "source_requests"
 PAGES = "landed_pages"
@@ -42,9 +43,5 @@ class Dataset:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
-    def stream(self, table: str, bytes_per_core: int = 1 << 30) -> DataFrame:
-        """The table's files as a stream, in batches sized to the cluster."""
-        batch_bytes = bytes_per_core * self.spark.sparkContext.defaultParallelism
-        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
-        # A file stream refuses the path of a single file, but takes a pattern that matches it.
-        return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
+    def stream(self, table: str) -> DataFrame:
+        return parquet_stream(self.spark, self.path(table), SCHEMAS[table])

@@ -7,7 +7,13 @@ import uuid
 from functools import cached_property
 
 from pyarrow import fs as arrow_fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+STREAM_BYTES_PER_CORE = 1 << 30
+
+# By default a file stream passes over files that are a week older than the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 class Folder:
@@ -79,6 +85,15 @@ class Folder:
         self._fs.delete(self._path, True)
 
 
+def parquet_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet files at or below `path` as a stream, in batches sized to the cluster."""
+    batch_bytes = STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, **ANY_FILE_AGE)
+    # A file stream refuses the path of a single file, but takes a pattern that matches it.
+    parent, name = path.rsplit("/", 1)
+    return reader.parquet(f"{parent}/{{{name}}}", recursiveFileLookup=True)
+
+
 def task_file_system(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     """Open a `Folder.uri` inside a task, where Hadoop's client is out of reach."""
     if uri.startswith("file:"):

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -18,7 +19,7 @@ from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, Row
 
 from civiclake.functions.days import ALL_DAYS, Days
-from civiclake.sources.files import Folder, task_file_system
+from civiclake.sources.files import ANY_FILE_AGE, Folder, task_file_system
 from civiclake.sources.versions import VersionLog
 
 _FOLDER_NAME = re.compile(r"(\d{4}-\d{2}-\d{2})(?:\.(\d+))?")
@@ -57,24 +58,26 @@ class LandingArea:
                 names[day] = self._create(_folder_name(day, latest + 1))
         pages.select("date_reference", "page_offset", "body").foreachPartition(partial(_save, self.root.uri, names))
         marks = {str(day): parent.number + 1 if complete else 0 for day in days}
-        self._log.commit(parent, marks, folders={**parent.folders, **{day: [name] for day, name in names.items()}})
+        folders = {**parent.folders, **{day: [name] for day, name in names.items()}}
+        self._log.commit(replace(parent, folders=folders), marks)
         for name in self._created.keys() & self._superseded():
             self._created.pop(name).discard()
 
     def read(self, days: Days = ALL_DAYS) -> DataFrame:
         """One row per page file of `days`: page_path, date_reference, page_offset, modified_at, body."""
-        spark = self.root.spark
-        uris = [f"{self.root.uri}/{name}" for day, name in self._current_folders().items() if day in days]
-        # Spark's file readers pass over files of no bytes, but such a page is a fault worth reporting.
-        folders = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
-        files = folders.mapInArrow(_empty_files, "file STRING, modified_at TIMESTAMP, body STRING")
-        if uris:
-            files = spark.read.text(uris, wholetext=True, pathGlobFilter="*.json").selectExpr(*_FILE_COLUMNS).union(files)
+        spark, complete = self.root.spark, self.extracts()
+        uris = {day: f"{self.root.uri}/{name}" for day, name in self._current_folders().items() if day in days}
+        texts = spark.read.text(list(uris.values()), wholetext=True, pathGlobFilter="*.json")
+        files = texts.selectExpr(*_FILE_COLUMNS)
+        # Spark passes over files of no bytes. An extract writes none, but elsewhere they are faults to report.
+        if unchecked := [uri for day, uri in uris.items() if str(day) not in complete]:
+            folders = spark.createDataFrame(pa.table({"uri": unchecked}))
+            files = files.union(folders.mapInArrow(_empty_files, "file STRING, modified_at TIMESTAMP, body STRING"))
         return _as_pages(files)
 
     def stream(self, pages_per_batch: int = 100_000) -> DataFrame:
         """The pages as a stream that delivers each non-empty file once, with the columns of `read`."""
-        reader = self.root.spark.readStream.option("maxFilesPerTrigger", pages_per_batch).option("maxFileAge", "36500d")
+        reader = self.root.spark.readStream.options(maxFilesPerTrigger=pages_per_batch, **ANY_FILE_AGE)
         return _as_pages(reader.text(f"{self.root.uri}/[0-9]*/*.json", wholetext=True).selectExpr(*_FILE_COLUMNS))
 
     def unused_folders(self) -> list[str]:

@@ -14,7 +14,7 @@ from civiclake.functions.days import Days, distinct_days
 from civiclake.functions.parsing import is_json_object, typed_sql
 from civiclake.functions.wallclock import day_of, in_extract_window
 from civiclake.operators.filters import where_computed
-from civiclake.operators.ordered import with_position_in_day
+from civiclake.operators.ordered import positions_in_day
 from civiclake.schema import FLAT_FIELDS, RECORD_FIELDS, TIME
 
 
@@ -52,12 +52,12 @@ class TableSource:
         # Records of one instant are ordered by their content, so every run cuts the same pages.
         content = ", ".join(f"{name}, {name} IS NULL" for name in RECORD_FIELDS)
         records = self._created_on(Days.of(days)).selectExpr("*", f"xxhash64({content}) AS fingerprint")
-        ranked = with_position_in_day(records, "date_reference", ["created", "fingerprint"])
+        ranked = positions_in_day(records, "date_reference", ["created", "fingerprint"], _record_json().alias("json"))
         position = F.col("position")
         placed = ranked.where(position >= paging.first_offset).select(
             "date_reference",
             (position - (position - paging.first_offset) % paging.limit).alias("page_offset"),
-            F.struct(position, _record_json().alias("json")).alias("record"),
+            F.struct(position, "json").alias("record"),
         )
         if paging.stop_offset is not None:
             placed = placed.where(F.col("page_offset") < paging.stop_offset)

@@ -8,18 +8,22 @@ one small version file then switches readers over to it. No data file is ever ch
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from civiclake.functions.days import ALL_DAYS, NO_DAYS, Days
-from civiclake.sources.files import Folder
-from civiclake.sources.versions import UNDATED, Version, VersionLog, parse_day
+from civiclake.functions.wallclock import day_of
+from civiclake.sources.files import Folder, parquet_stream
+from civiclake.sources.versions import UNDATED, Marks, Version, VersionLog, parse_day
 
-Marks = Mapping[str, int] | None
+# A write has one subfolder per day, such as `_day=2025-04-16`, and one for the rows that it set aside.
+_PARTITION = "_day"
+_ASIDE = "aside"
 
 
 class DayTable:
@@ -28,99 +32,144 @@ class DayTable:
     def __init__(self, root: Folder, schema: StructType | str, day_column: str):
         self.root = root
         self.day_column = day_column
+        self.log = VersionLog(root)
         self._initial_schema = schema
-        self._log = VersionLog(root)
-
-    @property
-    def version(self) -> Version:
-        return self._log.latest()
 
     @property
     def schema(self) -> StructType:
-        schema = self.version.schema if self.exists() else self._initial_schema
+        schema = self.log.latest().schema or self._initial_schema
         return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
+    @property
+    def marks(self) -> Mapping[str, int]:
+        """The progress notes that jobs have committed together with their rows."""
+        return self.log.latest().marks
+
     def exists(self) -> bool:
-        return self.version.number > 0
+        return self.log.latest().number > 0
 
     def create_if_absent(self) -> Version:
-        return self.version if self.exists() else self._log.commit(Version(), schema=self.schema)
+        version = self.log.latest()
+        return version if version.number else self.log.commit(Version(schema=self.schema))
 
     def adopt(self, path: str) -> None:
         """Create the table from an existing Parquet table, which is neither copied nor ever written to."""
         if self.exists():
             raise FileExistsError(f"there is already a table at {self.root.uri}")
-        self._log.commit(Version(), schema=self.schema, adopted=Folder(self.root.spark, path).uri)
+        self.log.commit(Version(schema=self.schema, adopted=Folder(self.root.spark, path).uri))
 
-    def add_columns(self, fields: Sequence[StructField]) -> None:
-        """Widen the table without rewriting it; earlier rows read as null in the new columns."""
+    def add_columns(self, columns: Iterable[StructField]) -> None:
+        """Add those `columns` that the table lacks, without rewriting it; earlier rows read as null in them."""
         version = self.create_if_absent()
-        self._log.commit(version, schema=StructType([*version.schema.fields, *fields]))
-
-    def read(self, days: Days = ALL_DAYS) -> DataFrame:
-        """The rows of `days` as of now; later commits do not affect them. Other days are not opened."""
-        version = self.version
-        rows = self._scan([name for day, names in version.folders.items() if day in days for name in names])
+        if new := [column for column in columns if column.name not in version.schema.names]:
+            self.log.commit(replace(version, schema=StructType([*version.schema, *new])))
+
+    def read(self, days: Days = ALL_DAYS, version: Version | None = None) -> DataFrame:
+        """The rows of `days` as of now, or of `version`. Other days are not opened."""
+        version = version or self.log.latest()
+        schema = version.schema or self.schema
+        folders = [name for day, names in version.folders.items() if day in days for name in names]
+        rows = _scan(self.root, folders, schema)
         inherited = days - version.replaced
         if version.adopted and inherited:
-            adopted = self.root.spark.read.schema(version.schema).parquet(version.adopted, recursiveFileLookup=True)
+            adopted = self.root.spark.read.schema(schema).parquet(version.adopted, recursiveFileLookup=True)
             rows = rows.union(adopted.where(inherited.covers(self.day_column)))
         return rows
 
+    def stream(self) -> DataFrame:
+        """Every row ever written, as a stream. A rewritten row comes again, so readers must allow repeats."""
+        spark, version = self.root.spark, self.create_if_absent()
+        rows = parquet_stream(spark, f"{self.root.uri}/v*/{_PARTITION}={{[0-9]*,{UNDATED}}}", version.schema)
+        return rows.union(parquet_stream(spark, version.adopted, version.schema)) if version.adopted else rows
+
     def append(self, rows: DataFrame, marks: Marks = None) -> None:
-        self.stage(rows, NO_DAYS).commit(marks)
+        self.replace(rows, NO_DAYS, marks)
 
     def replace(self, rows: DataFrame, days: Days = ALL_DAYS, marks: Marks = None) -> None:
         """Make `rows` the whole content of `days`; a day that gets no rows ends up empty."""
-        self.stage(rows, days).commit(marks)
-
-    def stage(self, rows: DataFrame, replacing: Days, based_on: Version | None = None) -> Change:
-        """Write `rows`, matched to the table's columns by name, where readers do not see them yet.
-
-        Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-        """
-        parent = based_on or self.create_if_absent()
-        name = f"v{parent.number + 1}-{uuid.uuid4().hex[:12]}"
-        folder = self.root / name
-        day = f"coalesce(CAST(CAST({self.day_column} AS DATE) AS STRING), '{UNDATED}') AS _day"
-        dated = rows.to(parent.schema).selectExpr("*", day)
-        dated.hint("rebalance", "_day").write.partitionBy("_day").parquet(folder.uri)
-        parts = [part for part in folder.names() if part.startswith("_day=")]
-        return Change(self, parent, replacing, {parse_day(part.split("=")[1]): f"{name}/{part}" for part in parts})
+        change = Change(self)
+        change.write(rows, replacing=days)
+        change.commit(marks)
 
     def unused_folders(self) -> list[str]:
-        """Day folders that were superseded or never committed, for a retention policy to expire."""
-        used = {name for names in self.version.folders.values() for name in names}
+        """Folders that were superseded or never committed, for a retention policy to expire."""
+        used = {name for names in self.log.latest().folders.values() for name in names}
         writes = [name for name in self.root.names() if name.startswith("v")]
         written = [f"{name}/{part}" for name in writes for part in (self.root / name).names() if "=" in part]
         return sorted(f"{self.root.uri}/{name}" for name in written if name not in used)
 
-    def _scan(self, names: Sequence[str]) -> DataFrame:
-        spark = self.root.spark
-        if not names:
-            return spark.range(0).select().to(self.schema).limit(0)
-        return spark.read.schema(self.schema).parquet(*(f"{self.root.uri}/{name}" for name in names))
 
-    def _commit(self, change: Change, marks: Marks) -> None:
-        parent = change.parent
-        folders = {day: names for day, names in parent.folders.items() if day not in change.days}
-        for day, name in change.written.items():
-            folders[day] = [*folders.get(day, []), name]
-        self._log.commit(parent, marks, folders=folders, replaced=parent.replaced | change.days)
-
-
-@dataclass(frozen=True)
 class Change:
-    """Rows that are written but not yet part of their table, and the `days` they will replace."""
+    """Writes that readers of `table` see all at once, after `commit`, or never."""
 
-    table: DayTable
-    parent: Version
-    days: Days
-    written: Mapping[date | None, str]
+    def __init__(self, table: DayTable):
+        self.table = table
+        self.base = table.create_if_absent()
+        self._replaced = NO_DAYS
+        self._written: list[tuple[date | None, str]] = []
 
-    def rows(self) -> DataFrame:
-        return self.table._scan(list(self.written.values()))
+    @property
+    def days(self) -> Days:
+        """The days whose content this change alters."""
+        return self._replaced | Days.of(day for day, _ in self._written)
+
+    def before(self, days: Days = ALL_DAYS) -> DataFrame:
+        """The table's rows when the change began."""
+        return self.table.read(days, self.base)
+
+    def after(self, days: Days = ALL_DAYS) -> DataFrame:
+        """The table's rows as they will be after the commit."""
+        return self.table.read(days, self._outcome())
+
+    def written(self) -> DataFrame:
+        """The rows written so far, read back from their files."""
+        return _scan(self.table.root, [name for _, name in self._written], self.base.schema)
+
+    def write(self, rows: DataFrame, replacing: Days = NO_DAYS) -> None:
+        """Add `rows`, matched to the table's columns by name, in place of the earlier rows of `replacing`."""
+        self._save(rows.to(self.base.schema), self._day_name())
+        self._replaced |= replacing
+
+    def write_unless(self, rows: DataFrame, set_aside: Column) -> DataFrame:
+        """Add `rows`, except those to be `set_aside`, and return these. `rows` are computed only once."""
+        further = [column for column in rows.schema if column.name not in self.base.schema.names]
+        schema = StructType([*self.base.schema, *further])
+        aside = self._save(rows.to(schema), F.when(set_aside, _ASIDE).otherwise(self._day_name()))
+        return _scan(self.table.root, aside, schema)
+
+    def replace_only(self, days: Days) -> None:
+        """Let the written rows of `days` replace the earlier ones, and leave out those of other days."""
+        self._written = [(day, name) for day, name in self._written if day in days]
+        self._replaced = days
 
     def commit(self, marks: Marks = None) -> None:
-        """Drop the earlier rows of `days`, add the written ones and record `marks`, all in one step."""
-        self.table._commit(self, marks)
+        """Publish the change and record `marks`, in one step. Fails if the table changed meanwhile."""
+        self.table.log.commit(self._outcome(), marks)
+
+    def _day_name(self) -> Column:
+        return F.coalesce(day_of(self.table.day_column).cast("string"), F.lit(UNDATED))
+
+    def _save(self, rows: DataFrame, partition: Column) -> list[str]:
+        """Write a new folder and note its days. Returns the subfolder of rows set aside, if there is one."""
+        name = f"v{self.base.number + 1}-{uuid.uuid4().hex[:12]}"
+        folder = self.table.root / name
+        # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
+        balanced = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+        balanced.write.partitionBy(_PARTITION).parquet(folder.uri)
+        parts = {part.split("=")[1]: f"{name}/{part}" for part in folder.names() if part.startswith(_PARTITION)}
+        aside = [parts.pop(_ASIDE)] if _ASIDE in parts else []
+        self._written += [(parse_day(day), part) for day, part in parts.items()]
+        return aside
+
+    def _outcome(self) -> Version:
+        folders = {day: names for day, names in self.base.folders.items() if day not in self._replaced}
+        for day, name in self._written:
+            folders[day] = [*folders.get(day, []), name]
+        return replace(self.base, folders=folders, replaced=self.base.replaced | self._replaced)
+
+
+def _scan(root: Folder, names: Sequence[str], schema: StructType) -> DataFrame:
+    if not names:
+        # The limit tells the optimizer that there are no rows, so it drops joins and unions with them.
+        return root.spark.range(0).select().to(schema).limit(0)
+    return root.spark.read.schema(schema).parquet(*(f"{root.uri}/{name}" for name in names))

@@ -14,6 +14,8 @@ from civiclake.sources.files import Folder
 
 UNDATED = "undated"
 
+Marks = Mapping[str, int] | None
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed first. Nothing was changed, and the job can be run again."""
@@ -35,6 +37,11 @@ class Version:
     replaced: Days = NO_DAYS
     marks: Mapping[str, int] = field(default_factory=dict)
 
+    @property
+    def is_blank(self) -> bool:
+        """Whether there are no files to read."""
+        return not self.folders and not self.adopted
+
     def to_json(self) -> str:
         content = {
             "schema": self.schema.jsonValue(),
@@ -76,9 +83,9 @@ class VersionLog:
             self._seen = Version.from_json(number, self._folder.read_text(f"{number}.json"))
         return self._seen
 
-    def commit(self, parent: Version, marks: Mapping[str, int] | None = None, **changes) -> Version:
-        """Add the successor of `parent`, with further marks and the given fields changed."""
-        version = replace(parent, number=parent.number + 1, marks={**parent.marks, **(marks or {})}, **changes)
+    def commit(self, draft: Version, marks: Marks = None) -> Version:
+        """Make `draft`, an altered copy of the latest version, the next one, with further `marks`."""
+        version = replace(draft, number=draft.number + 1, marks={**draft.marks, **(marks or {})})
         try:
             self._folder.add_text(f"{version.number}.json", version.to_json())
         except FileExistsError as taken:

@@ -29,7 +29,7 @@ class Batch:
         return {self.stream_id: self.number}
 
     def is_in(self, table: DayTable) -> bool:
-        return table.version.marks.get(self.stream_id, -1) >= self.number
+        return table.marks.get(self.stream_id, -1) >= self.number
 
     def append_once(self, table: DayTable, rows: DataFrame) -> None:
         if not self.is_in(table):

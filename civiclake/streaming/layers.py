@@ -2,26 +2,22 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField
 
-from civiclake.layers.silver import (
-    ID,
-    MARKER_COLUMNS,
-    VERSION_ORDER,
-    clear_null_markers,
-    newest_versions,
-    with_process_time,
-)
-from civiclake.operators.merge import stage_merge
-from civiclake.plans.load import screened
+from civiclake.layers.silver import ID, IDENTIFIED, VERSION_ORDER, standardize, with_process_time
+from civiclake.operators.merge import stage_merge_of_newer
+from civiclake.plans.load import stage_pages
 from civiclake.plans.publish import commit_with_gold
 from civiclake.plans.refine import unidentified_rows
 from civiclake.plans.warehouse import Warehouse
+from civiclake.schema import INT, TEXT
 from civiclake.sources.tables import Change
 from civiclake.streaming.batches import Batch, start_stream
 
 
 def ingest_pages(warehouse: Warehouse, pages: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Load each arriving page once into `traced_bronze`, whose rows also name their page and position."""
+    """Load each arriving page into bronze once. Bronze gains two columns for a row's page and position."""
+    warehouse.bronze.add_columns([StructField("page_path", TEXT), StructField("record_index", INT)])
     return start_stream(pages, warehouse, "bronze", _load_batch, every)
 
 
@@ -36,9 +32,10 @@ def maintain_gold(warehouse: Warehouse, bronze: DataFrame, every: str | None = N
 
 
 def _load_batch(warehouse: Warehouse, batch: Batch) -> None:
-    with screened(batch.rows, warehouse.traced_bronze) as screening:
-        batch.append_once(warehouse.page_quarantine, screening.refused)
-        batch.append_once(warehouse.traced_bronze, screening.accepted)
+    if not batch.is_in(warehouse.bronze):
+        change, refused = stage_pages(warehouse.bronze, batch.rows)
+        batch.append_once(warehouse.page_quarantine, refused)
+        change.commit(batch.marks)
 
 
 def _merge_batch(warehouse: Warehouse, batch: Batch) -> None:
@@ -55,5 +52,5 @@ def _stage_silver(warehouse: Warehouse, batch: Batch) -> Change:
     batch.append_once(warehouse.bronze_quarantine, unidentified_rows(batch.rows))
     # Stored rows have lost their null marker, so arriving ones are compared without it too. Otherwise
     # the winner could depend on whether two versions come in one batch or in two.
-    versions = newest_versions(clear_null_markers(batch.rows, MARKER_COLUMNS))
-    return stage_merge(warehouse.silver, with_process_time(versions), ID, newer_by=VERSION_ORDER)
+    versions = with_process_time(standardize(batch.rows.where(IDENTIFIED)))
+    return stage_merge_of_newer(warehouse.silver, versions, ID, VERSION_ORDER)

@@ -35,15 +35,14 @@ def maintain_overdue(warehouse: Warehouse, bronze: DataFrame, every: str | None
 
 def _list_batch(warehouse: Warehouse, batch: Batch) -> None:
     deadlines, overdue = warehouse.deadlines, warehouse.overdue
-    old_clock = overdue.version.marks.get("clock")
+    old_clock = overdue.marks.get("clock")
     with cached(batch.rows) as changed:
         (clock,) = changed.agg(F.greatest(F.max("created"), F.lit(old_clock))).first()
         change = stage_merge(deadlines, changed.where("due_date IS NOT NULL").drop("created"), "unique_key")
     if clock is not None:
         passed = NO_DAYS if clock == old_clock else Days.between(_day(old_clock), _day(clock))
         missed = (
-            change.rows()
-            .union(deadlines.read(passed - change.days))
+            change.after(passed | change.days)
             .where(epoch_micros("due_date") < clock)
             .where("first_closed IS NULL OR first_closed > due_date")
             .selectExpr("*", "if(first_closed IS NULL, 'open', 'closed_late') AS state")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.plans.warehouse import Warehouse
+from civiclake.schema import BRONZE_COLUMNS
 from civiclake.sources.dataset import BRONZE, PAGES, Dataset
 from civiclake.streaming import layers, overdue, volume
 
@@ -12,7 +13,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = Dataset(spark, data_dir)
     warehouse = Warehouse.copy_of(dataset)
     layers.ingest_pages(warehouse, dataset.stream(PAGES)).awaitTermination()
-    return warehouse.traced_bronze.read()
+    return warehouse.bronze.read().select("page_path", "record_index", *BRONZE_COLUMNS)
 
 
 def stream_silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
