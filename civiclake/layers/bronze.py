@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.parsing import typed_sql, whole_json
-from civiclake.layers.pages import page_entries
+from civiclake.layers.pages import ORIGIN, page_entries
 from civiclake.operators.filters import where_computed
 from civiclake.schema import (
     ADDRESS_MEMBERS,
@@ -27,97 +27,114 @@ from civiclake.schema import (
 REASONS = {INT: "bad_integer", BIGINT: "bad_integer", TIME: "bad_time", DEGREES: "bad_coordinate", TEXT: "too_long"}
 UNREADABLE_PAGE = "unreadable_page"
 
+# Names that loading uses, and that a column added to bronze later must therefore avoid.
+RESERVED_COLUMNS = (*BRONZE_COLUMNS, *ORIGIN, "location", "address_form", "readable", "fits", "reason", "raw_record")
+
 _LOCATION_TYPE = "STRUCT<latitude: STRING, longitude: STRING, human_address: VARIANT>"
 _ADDRESS_TYPE = f"STRUCT<{', '.join(f'{member}: STRING' for member in ADDRESS_MEMBERS.values())}>"
 _TYPED_FIELDS = [field for field in FIELDS if field.type != TEXT]
 _CHECKED_FIELDS = [field for field in FIELDS if field.type != TEXT or field.limit]
 
 
-def screen_records(records: DataFrame, location: str = "location") -> DataFrame:
-    """Turn the 39 text fields into the 44 bronze columns and note what does not fit.
-
-    A refused record has `problems`, a list of (column_name, reason, raw_value), and `raw_record`, its
-    fields as JSON; both are null for a record that fits. Other input columns pass through.
-    """
-    others = [name for name in records.columns if name not in RECORD_FIELDS]
-    flat = records.withColumn("_place", whole_json(F.expr(location), _LOCATION_TYPE)).selectExpr(
-        "* EXCEPT (_place)",
-        *(f"_place.{name}" for name in COORDINATE_COLUMNS),
-        *(f"{_nested_address(member)} AS {name}" for name, member in ADDRESS_MEMBERS.items()),
-    )
-    conversions = [f"{typed_sql(field.name, field.type)} AS {_typed(field)}" for field in _TYPED_FIELDS]
-    judged = flat.selectExpr("*", *conversions).selectExpr("*", f"{_any_is_bad()} AS _refused")
-    return judged.selectExpr(
-        *others,
-        *(f"{_typed(field)} AS {field.name}" for field in FIELDS),
-        f"if(_refused, array_compact(array({', '.join(map(_problem, _CHECKED_FIELDS))})), NULL) AS problems",
-        f"if(_refused, to_json(struct({', '.join(RECORD_FIELDS)})), NULL) AS raw_record",
-    )
+def fitting_rows(records: DataFrame) -> DataFrame:
+    """The source records that fit bronze, as bronze rows."""
+    typed = _typed(_flattened(records, F.col("location"), decode_addresses=False))
+    return where_computed(typed.selectExpr(*BRONZE_COLUMNS, "fits"), F.col("fits")).drop("fits")
 
 
-def screen_pages(pages: DataFrame, extra_fields: Mapping[str, str] | None = None) -> DataFrame:
-    """`screen_records` for all records of `pages`, and one row for each page that is not `readable`.
+def screen_pages(
+    pages: DataFrame, extra_fields: Mapping[str, str] | None = None, decode_addresses: bool = False
+) -> DataFrame:
+    """One row per record of `pages`, with its origin and the bronze columns, and one per unreadable page.
 
-    `extra_fields` maps further columns to their JSON names.
+    What cannot be loaded has a `reason`, such as 'incident_zip: bad_integer', and a record that does not
+    fit also has `raw_record`, its fields as JSON. `extra_fields` maps further text columns to their JSON
+    names. With `decode_addresses`, addresses sent as JSON inside a string are loaded instead of left null.
     """
-    # Read as text, a nested location and a string that only spells one look alike, so mark the latter.
-    marked = F.regexp_replace("body", r'"location"(?<!\\"location")\s*:\s*"', '"_location_is_text":true,$0')
-    fields = {**{name: name for name in (*RECORD_FIELDS, "_location_is_text")}, **(extra_fields or {})}
-    entries = page_entries(pages.withColumn("body", marked), fields).where("record_index IS NOT NULL OR NOT readable")
-    return screen_records(entries, "if(_location_is_text IS NULL, location, NULL)").drop("_location_is_text")
-
-
-def refusal_reason() -> Column:
-    """Why a row of `screen_pages` cannot be loaded, such as 'incident_zip: bad_integer'; else null."""
-    listed = F.expr("array_join(transform(problems, p -> concat(p.column_name, ': ', p.reason)), ', ')")
-    return F.when(~F.col("readable"), UNREADABLE_PAGE).otherwise(listed)
-
-
-def fitting_rows(records: DataFrame) -> DataFrame:
-    """The source records that fit bronze, as bronze rows."""
-    return where_computed(screen_records(records), F.isnull("problems")).selectExpr(*BRONZE_COLUMNS)
+    extra_fields = extra_fields or {}
+    faults = ", ".join(f"if({_is_bad(f)}, '{f.name}: {REASONS[f.type]}', NULL)" for f in _CHECKED_FIELDS)
+    as_sent = ", ".join(f"'{name}', {_text_of(name)}" for name in (*RECORD_FIELDS, *extra_fields))
+    return _typed_entries(pages, extra_fields, decode_addresses).selectExpr(
+        *ORIGIN,
+        *BRONZE_COLUMNS,
+        *extra_fields,
+        f"CASE WHEN NOT readable THEN '{UNREADABLE_PAGE}' WHEN NOT fits THEN concat_ws(', ', {faults}) END AS reason",
+        f"if(fits, NULL, to_json(named_struct({as_sent}))) AS raw_record",
+    )
 
 
 def rejected_values(pages: DataFrame) -> DataFrame:
     """Every landed value that would break a load: its record, its column, the reason and its text."""
-    problems = screen_pages(pages).selectExpr("page_path", "record_index", "inline_outer(problems)")
-    return problems.where("column_name IS NOT NULL")
+    verdicts = ", ".join(
+        f"({_is_bad(field)}, '{field.name}', '{REASONS[field.type]}', {_text_of(field.name)} AS text)"
+        for field in _CHECKED_FIELDS
+    )
+    values = _typed_entries(pages, {}, decode_addresses=False).selectExpr(
+        "page_path",
+        "record_index",
+        f"inline(if(fits, NULL, array({verdicts}))) AS (is_bad, column_name, reason, raw_value)",
+    )
+    return values.where("is_bad").drop("is_bad")
 
 
 def decode_locations(records: DataFrame) -> DataFrame:
     """Flatten each record's location, including addresses sent as JSON inside a string.
 
-    Bronze leaves those null. `address_form` tells how the address came: 'object', 'encoded' or 'none'.
+    `address_form` tells how the address came: 'object', 'encoded' or 'none'.
     """
-    address = "_place.human_address"
-    kind = F.expr(f"schema_of_variant({address})")
-    encoded = whole_json(F.when(kind == "STRING", F.expr(f"CAST({address} AS STRING)")), _ADDRESS_TYPE)
-    decoded = records.withColumn("_place", whole_json(F.col("location"), _LOCATION_TYPE)).withColumns(
-        {"_nested": kind.startswith("OBJECT"), "_encoded": encoded}
-    )
-    return decoded.selectExpr(
-        "unique_key",
-        *(f"{typed_sql(f'_place.{name}', DEGREES)} AS {name}" for name in COORDINATE_COLUMNS),
-        "CASE WHEN _nested THEN 'object' WHEN _encoded IS NOT NULL THEN 'encoded' ELSE 'none' END AS address_form",
-        *(
-            f"if(_nested, {_nested_address(member)}, _encoded.{member}) AS {name}"
-            for name, member in ADDRESS_MEMBERS.items()
-        ),
-    )
+    coordinates = [f"{typed_sql(name, DEGREES)} AS {name}" for name in COORDINATE_COLUMNS]
+    flat = _flattened(records, F.col("location"), decode_addresses=True)
+    return flat.selectExpr("unique_key", *coordinates, "address_form", *ADDRESS_MEMBERS)
 
 
-def _nested_address(member: str) -> str:
-    return f"try_variant_get(_place.human_address, '$.{member}', 'string')"
+def _typed_entries(pages: DataFrame, extra_fields: Mapping[str, str], decode_addresses: bool) -> DataFrame:
+    # Read as text, a nested location and a string that only spells one look alike, so mark the latter.
+    marked = F.regexp_replace("body", r'"location"(?<!\\"location")\s*:\s*"', '"_location_is_text":true,$0')
+    fields = {**{name: name for name in (*RECORD_FIELDS, "_location_is_text")}, **extra_fields}
+    entries = page_entries(pages.withColumn("body", marked), fields).where("record_index IS NOT NULL OR NOT readable")
+    return _typed(_flattened(entries, F.expr("if(_location_is_text IS NULL, location, NULL)"), decode_addresses))
+
+
+def _flattened(records: DataFrame, location: Column, decode_addresses: bool) -> DataFrame:
+    """Add the six columns that come from `location`, as text, and when decoding also `address_form`."""
+    placed = records.withColumn("_place", whole_json(location, _LOCATION_TYPE))
+    columns = {name: f"_place.{name}" for name in COORDINATE_COLUMNS}
+    for name, member in ADDRESS_MEMBERS.items():
+        columns[name] = f"try_variant_get(_place.human_address, '$.{member}', 'string')"
+    if decode_addresses:
+        placed = placed.withColumn("_kind", F.schema_of_variant("_place.human_address"))
+        text = F.expr("if(_kind = 'STRING', CAST(_place.human_address AS STRING), NULL)")
+        placed = placed.withColumn("_encoded", whole_json(text, _ADDRESS_TYPE))
+        for name, member in ADDRESS_MEMBERS.items():
+            columns[name] = f"coalesce({columns[name]}, _encoded.{member})"
+        columns["address_form"] = "if(startswith(_kind, 'OBJECT'), 'object', if(_encoded IS NULL, 'none', 'encoded'))"
+    return placed.selectExpr("*", *(f"{sql} AS {name}" for name, sql in columns.items())).drop("_place")
+
+
+def _typed(flat: DataFrame) -> DataFrame:
+    """Convert numbers and times, keeping their text beside them, and add whether the record `fits`.
+
+    All renaming comes before `fits`: the optimizer doubles its constraints for each column of an
+    expression that is renamed afterwards, and `fits` uses more than forty.
+    """
+    names = [field.name for field in _TYPED_FIELDS]
+    converted = flat.selectExpr(
+        f"* EXCEPT ({', '.join(names)})",
+        *(f"{name} AS {_text_of(name)}" for name in names),
+        *(f"{typed_sql(field.name, field.type)} AS {field.name}" for field in _TYPED_FIELDS),
+    )
+    return converted.selectExpr("*", f"NOT ({_any_is_bad()}) AS fits")
 
 
-def _typed(field: Field) -> str:
-    return field.name if field.type == TEXT else f"_typed_{field.name}"
+def _text_of(name: str) -> str:
+    """The column that holds a value as it was sent."""
+    return f"_text_{name}" if any(field.name == name for field in _TYPED_FIELDS) else name
 
 
 def _is_bad(field: Field) -> str:
     if field.type == TEXT:
         return f"length({field.name}) > {field.limit}"
-    return f"isnull({field.name}) <> isnull({_typed(field)})"
+    return f"isnull({field.name}) <> isnull({_text_of(field.name)})"
 
 
 def _any_is_bad() -> str:
@@ -128,8 +145,3 @@ def _any_is_bad() -> str:
             lengths[field.limit].append(f"length({field.name})")
     too_long = [f"greatest(0, {', '.join(texts)}) > {limit}" for limit, texts in lengths.items()]
     return " OR ".join([*too_long, *map(_is_bad, _TYPED_FIELDS)])
-
-
-def _problem(field: Field) -> str:
-    problem = f"struct('{field.name}' AS column_name, '{REASONS[field.type]}' AS reason, {field.name} AS raw_value)"
-    return f"if({_is_bad(field)}, {problem}, NULL)"

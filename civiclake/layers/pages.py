@@ -80,10 +80,16 @@ def field_counts(pages: DataFrame) -> DataFrame:
 
     The row with a null `field_name` counts all records of the day.
     """
-    records = pages.select("date_reference", F.explode(parse_page(F.col("body"), "MAP<STRING, STRING>")).alias("record"))
-    # A name that a record repeats counts once.
-    named = records.selectExpr("date_reference", "record", "array_distinct(map_keys(record)) AS names")
-    values = "if(size(names) = size(record), map_values(record), transform(names, name -> record[name]))"
-    entries = f"arrays_zip(array_append(names, NULL), array_append({values}, ''))"
-    fields = named.selectExpr("date_reference", f"inline({entries}) AS (field_name, value)")
-    return fields.groupBy("date_reference", "field_name").agg(F.count("value").alias("filled"))
+    record = F.explode(parse_page(F.col("body"), "MAP<STRING, STRING>")).alias("record")
+    # Records come in few shapes, so the shapes are counted first and only they are taken apart.
+    is_filled = F.transform(F.map_values("record"), F.isnotnull).alias("is_filled")
+    shapes = (
+        pages.select("date_reference", record)
+        .select("date_reference", F.map_keys("record").alias("names"), is_filled)
+        .groupBy("date_reference", "names", "is_filled")
+        .count()
+    )
+    fields = shapes.selectExpr("*", "filter(names, (name, position) -> is_filled[position]) AS filled_names")
+    fields = fields.selectExpr("*", "explode(array_append(array_distinct(names), NULL)) AS field_name")
+    filled = "sum(if(field_name IS NULL OR array_contains(filled_names, field_name), count, 0)) AS filled"
+    return fields.groupBy("date_reference", "field_name").agg(F.expr(filled))

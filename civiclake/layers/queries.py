@@ -13,7 +13,7 @@ def landed_records_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source record's coordinates and address, in whichever form the address came."""
-    return bronze.decode_locations(Dataset(spark, data_dir).source)
+    return bronze.decode_locations(Dataset(spark, data_dir).source_to_parse)
 
 
 def bronze_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.days import ONE_DAY
 from civiclake.functions.wallclock import day_of
-from civiclake.session import checkpointed
+from civiclake.session import materialized
 
 HALF_LIFE_DAYS = 21
 
@@ -50,7 +50,7 @@ def forecast(history: DataFrame, first_day: date, days: int = 7) -> DataFrame:
 
 def backtest(silver: DataFrame, days: int = 7) -> DataFrame:
     """Forecast the table's last `days` from the earlier ones alone, next to the `actual_requests`."""
-    counts = checkpointed(daily_counts(silver))
+    counts = materialized(daily_counts(silver))
     (last_day,) = counts.agg(F.max("dt_reference")).first()
     first_day = (last_day or date.today()) - ONE_DAY * (days - 1)
     history = counts.where(F.isnotnull("cd_agency") & (F.col("dt_reference") < first_day))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.reports.places import X, Y
-from civiclake.session import checkpointed
+from civiclake.session import materialized
 
 Point = tuple[float, float]
 
@@ -20,7 +20,7 @@ def service_zones(silver: DataFrame, zones: int = 20, tolerance: float = 0.015,
     times the spread of all requests from the mean of its zone.
     """
     located = silver.selectExpr(f"{X} AS x", f"{Y} AS y").dropna()
-    points = checkpointed(located.groupBy("x", "y").agg(F.count("*").alias("requests")))
+    points = materialized(located.groupBy("x", "y").agg(F.count("*").alias("requests")))
     centres = [(float(x), float(y)) for x, y, _ in sorted(points.take(zones + 1))]
     if len(centres) > zones:
         (spread,) = located.selectExpr("sqrt(var_pop(x) + var_pop(y))").first()

@@ -8,7 +8,6 @@ step, so even a long chain shrinks by a constant factor per step (Łącki, Mirro
 
 import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,20 +15,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.operators.joins import lookup
-from civiclake.session import checkpointed
+from civiclake.session import materialized
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
     """For `edges` (a, b) between integers, give each `node` a `component`: one node that stands for it."""
     steps = []
-    edges = checkpointed(edges.select("a", "b"))
+    edges = materialized(edges.select("a", "b"))
     while True:
         tasks = max(1, math.ceil(edges.count() / edges_per_task))
-        steps.append(checkpointed(_contract(edges, tasks, seed=len(steps))))
+        steps.append(materialized(_contract(edges, tasks, seed=len(steps))))
         if tasks == 1:
             break
         renamed = _follow(_follow(edges, "a", steps[-1]), "b", steps[-1])
-        edges = checkpointed(renamed.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        edges = materialized(renamed.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
     components = steps.pop()
     while steps:
         components = _follow(steps.pop(), "component", components)

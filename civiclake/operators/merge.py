@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.days import Days, distinct_days
-from civiclake.functions.wallclock import day_of
 from civiclake.operators.dedup import greatest_per_key, repeated
 from civiclake.operators.joins import lookup
 from civiclake.session import materialized
@@ -49,31 +48,39 @@ def stage_merge(table: DayTable, incoming: DataFrame, key: str) -> Change:
     """Write the merge of `incoming`, at most one row per non-null key, into `table`; the caller commits it.
 
     Every incoming row ends up in the table, so they are written first, which also computes them only
-    once. Their keys are then matched against two columns of the table, and only days with a match are
-    rewritten, without the matched rows. Merging new keys is therefore no more than an append.
+    once. Then only the days that hold one of their keys are rewritten, without the matched rows.
+    Merging new keys is therefore no more than an append.
     """
     change = Change(table)
     change.write(incoming)
-    if change.base.is_blank:
+    if change.base.is_blank or not change.days:
         return change
-
     written = change.written()
-    stored_keys = change.before().select(key, day_of(table.day_column).alias("day"))
-    matched = lookup(stored_keys, written.select(key).dropna(), [key], "left_semi")
-    matches = materialized(matched.groupBy(key, "day").count())
-    if days := Days.of(distinct_days(matches, "day")):
-        per_key = matches.groupBy(key).agg((F.sum("count") - 1).alias("_further"))
-        kept = lookup(change.before(days), per_key.select(key), [key], "left_anti")
-        repeats = repeated(written.join(per_key.where("_further > 0"), key), "_further")
-        change.write(kept.unionByName(repeats), replacing=days)
+    if days := _days_holding(change, written, key):
+        stored = change.before(days)
+        surplus = stored.groupBy(key).agg((F.count("*") - 1).alias("_further")).where("_further > 0")
+        further_copies = repeated(written.join(surplus, key), "_further")
+        change.write(stored.join(written, key, "left_anti").unionByName(further_copies), replacing=days)
     return change
 
 
 def stage_merge_of_newer(table: DayTable, versions: DataFrame, key: str, order: Sequence[str]) -> Change:
     """Like `stage_merge` for any number of `versions` per key: the greatest by `order` overwrites lesser rows."""
-    change = Change(table)
-    placed = [key, table.day_column]
-    matched = lookup(change.before().select(placed), versions.select(key).distinct(), [key], "left_semi")
-    days = Days.of(distinct_days(matched.union(versions.select(placed)), table.day_column))
-    change.write(merge(change.before(days), greatest_per_key(versions, [key], order), key, order), replacing=days)
+    change, newest = Change(table), greatest_per_key(versions, [key], order)
+    if change.base.is_blank:
+        change.write(newest)
+    else:
+        newest = materialized(newest)
+        days = _days_holding(change, newest, key)
+        change.write(merge(change.before(days), newest, key, order), replacing=days)
     return change
+
+
+def _days_holding(change: Change, incoming: DataFrame, key: str) -> Days:
+    """The days on which the table holds a key of `incoming`. All are searched, as a row may have moved.
+
+    Only two columns are read. Keys grow with time, so their range lets the scan skip most old files.
+    """
+    least, greatest = incoming.agg(F.min(key), F.max(key)).first()
+    candidates = change.before().where(F.col(key).between(least, greatest))
+    return Days.of(distinct_days(candidates.join(incoming, key, "left_semi"), change.table.day_column))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from civiclake.operators.components import connected_components
 from civiclake.operators.joins import lookup
-from civiclake.session import checkpointed
+from civiclake.session import materialized
 
 _BOX = ("kind", "cell_x", "cell_y", "slice")
 
@@ -69,7 +69,7 @@ def with_chain(events: DataFrame, reach: Reach) -> DataFrame:
     boxed = _boxed(events, reach)
     spots = boxed.groupBy(*_BOX, "x", "y").agg(F.min("id").alias("id"), F.min("t").alias("first"), F.max("t").alias("last"))
     # A box lists each of its cell's points at most once, however many events it holds.
-    boxes = checkpointed(
+    boxes = materialized(
         spots.groupBy(*_BOX).agg(
             F.min("id").alias("node"),
             F.expr("collect_list(struct(x, y, first, last)) AS spots"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civiclake.layers.silver import ID
 from civiclake.operators.key_tests import failing_rows, key_test_results
-from civiclake.plans.warehouse import Warehouse
+from civiclake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

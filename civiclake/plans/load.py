@@ -3,21 +3,22 @@
 import logging
 import re
 from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from civiclake.functions.days import ALL_DAYS, Days, distinct_days
 from civiclake.functions.wallclock import day_of
-from civiclake.layers.bronze import UNREADABLE_PAGE, refusal_reason, screen_pages
+from civiclake.layers.bronze import RESERVED_COLUMNS, UNREADABLE_PAGE, screen_pages
 from civiclake.layers.pages import ORIGIN, field_counts
 from civiclake.operators.filters import where_computed
-from civiclake.plans.warehouse import Warehouse
-from civiclake.schema import RECORD_FIELDS, TEXT
+from civiclake.schema import BRONZE_COLUMNS, RECORD_FIELDS, TEXT
 from civiclake.sources.tables import Change, DayTable
 from civiclake.sources.versions import Marks
+from civiclake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -29,44 +30,63 @@ class LoadError(ValueError):
     """The pages cannot be loaded as asked. Nothing was written."""
 
 
-def stage_pages(bronze: DayTable, pages: DataFrame, further_reason: Column | None = None) -> tuple[Change, DataFrame]:
-    """Write the records of `pages` that fit `bronze`, for the caller to commit. Each page is parsed once.
+@dataclass(frozen=True)
+class LoadOptions:
+    """`strict` fails a load, before it writes, if anything is unreadable or refused.
 
-    Also returns the unreadable pages and refused records, each with its `reason`. A record is refused
-    too where `further_reason` is not null.
+    `decode_addresses` also fills the address columns where the source sent them as JSON inside a string.
+    """
+
+    strict: bool = False
+    decode_addresses: bool = False
+
+
+def screened_for(bronze: DayTable, pages: DataFrame, options: LoadOptions = LoadOptions()) -> DataFrame:
+    """`screen_pages` with the columns that `bronze` has now."""
+    entries = screen_pages(pages, _added_columns(bronze), options.decode_addresses)
+    if options.strict and (finding := where_computed(entries.select(*ORIGIN, "reason"), F.isnotnull("reason")).first()):
+        raise LoadError(f"{finding.page_path}, record {finding.record_index}: {finding.reason}")
+    return entries
+
+
+def stage_entries(bronze: DayTable, entries: DataFrame) -> tuple[Change, DataFrame]:
+    """Write the screened `entries` that can be loaded, for the caller to commit, and return the others.
+
+    One pass serves both, so each page is parsed once.
     """
-    reason = refusal_reason() if further_reason is None else F.coalesce(refusal_reason(), further_reason)
-    entries = screen_pages(pages, _added_columns(bronze)).withColumn("reason", reason)
     change = Change(bronze)
-    return change, change.write_unless(entries.drop("problems", "readable"), F.isnotnull("reason"))
+    return change, change.write_unless(entries, F.isnotnull("reason"))
 
 
 def append_pages(
-    warehouse: Warehouse, pages: DataFrame, days: Days = ALL_DAYS, strict: bool = False, marks: Marks = None
+    warehouse: Warehouse,
+    pages: DataFrame,
+    days: Days = ALL_DAYS,
+    options: LoadOptions = LoadOptions(),
+    marks: Marks = None,
 ) -> None:
     """Append the records in the folders of `days` to bronze, and quarantine what cannot be loaded.
 
-    The quarantine keeps the findings of each day's latest load. With `strict`, any finding fails the
-    job before it writes.
+    The table is created if it is absent. The quarantine keeps the findings of each day's latest load.
     """
-    pages = pages.where(days.covers("date_reference"))
-    if strict:
-        findings = screen_pages(pages).select(*ORIGIN, refusal_reason().alias("reason"))
-        if finding := where_computed(findings, F.isnotnull("reason")).first():
-            raise LoadError(f"{finding.page_path}, record {finding.record_index}: {finding.reason}")
-    change, refused = stage_pages(warehouse.bronze, pages)
+    entries = screened_for(warehouse.bronze, pages.where(days.covers("date_reference")), options)
+    change, refused = stage_entries(warehouse.bronze, entries)
     warehouse.page_quarantine.replace(refused, days)
     change.commit(marks)
 
 
-def reload_days(warehouse: Warehouse, pages: DataFrame) -> list[date]:
+def reload_days(warehouse: Warehouse, pages: DataFrame, options: LoadOptions = LoadOptions()) -> list[date]:
     """Replace each landed day in bronze by the records of its folder that were created on that day.
 
     Unlike appending, this can be repeated freely. A day with an unreadable page would come out short,
     so it stays as it is; those days are returned.
     """
+    entries = screened_for(warehouse.bronze, pages, options)
     misfiled = ~day_of("created_date").eqNullSafe(F.col("date_reference"))
-    change, refused = stage_pages(warehouse.bronze, pages, F.when(misfiled, "created_date: not_on_folder_day"))
+    reason = F.coalesce("reason", F.when(misfiled, "created_date: not_on_folder_day"))
+    change, refused = stage_entries(warehouse.bronze, entries.withColumn("reason", reason))
+    refused = refused.withColumn("raw_record", F.coalesce("raw_record", F.to_json(F.struct(*BRONZE_COLUMNS))))
+
     landed = Days.of(distinct_days(pages, "date_reference"))
     skipped = sorted(distinct_days(refused.where(F.col("reason") == UNREADABLE_PAGE), "date_reference"))
     warehouse.page_quarantine.replace(refused, landed)
@@ -96,7 +116,7 @@ def add_new_fields(bronze: DayTable, pages: DataFrame, max_new_columns: int = 20
     fields = sorted(name for (name,) in new.select("field_name").distinct().take(max_new_columns + 1))
     if len(fields) > max_new_columns:
         raise LoadError(f"the pages hold more than {max_new_columns} unknown fields")
-    taken = {*bronze.schema.names, *RECORD_FIELDS, *screen_pages(pages).columns, "reason"}
+    taken = {*bronze.schema.names, *RESERVED_COLUMNS}
     columns: dict[str, str] = {}
     for field in fields:
         columns[_free_column_name(field, taken | columns.keys())] = field

@@ -8,10 +8,10 @@ from civiclake.functions.wallclock import day_of
 from civiclake.layers.gold import daily_metrics
 from civiclake.operators.tally import tally
 from civiclake.plans.checks import store_test_failures
-from civiclake.plans.warehouse import Warehouse
 from civiclake.schema import REQUEST_COUNT
 from civiclake.sources.tables import Change
 from civiclake.sources.versions import Marks
+from civiclake.sources.warehouse import Warehouse
 
 
 def publish_gold(warehouse: Warehouse, days: Days = ALL_DAYS, marks: Marks = None) -> None:

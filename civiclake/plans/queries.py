@@ -11,7 +11,6 @@ from civiclake.layers.silver import ID
 from civiclake.operators.key_tests import key_test_results
 from civiclake.operators.tally import tally
 from civiclake.plans import checks, extract, load, publish, refine, runs
-from civiclake.plans.warehouse import Warehouse
 from civiclake.schema import RECORD_FIELDS
 from civiclake.sources.dataset import Dataset
 from civiclake.sources.paging import Paging, TableSource
@@ -24,7 +23,7 @@ FIRST_SCHEDULED_DAY = date(2025, 3, 26)
 def daily_run(spark: SparkSession, data_dir: str, day: date = TRIAL_DAY) -> DataFrame:
     """Run one day from the source to the id tests; returns the day's gold."""
     dataset = Dataset(spark, data_dir)
-    warehouse = Warehouse.copy_of(dataset, bronze=True, silver=True)
+    warehouse = dataset.trial_warehouse(bronze=True, silver=True)
     runs.Runner(TableSource(dataset.source), warehouse, retry_wait_seconds=1).run_day(day)
     return warehouse.gold.read(Days.only(day))
 
@@ -32,14 +31,14 @@ def daily_run(spark: SparkSession, data_dir: str, day: date = TRIAL_DAY) -> Data
 def catchup_run(spark: SparkSession, data_dir: str, first: date = FIRST_SCHEDULED_DAY) -> DataFrame:
     """Run every day from `first` on into empty tables; returns gold."""
     dataset = Dataset(spark, data_dir)
-    warehouse = Warehouse.copy_of(dataset)
+    warehouse = dataset.trial_warehouse()
     runs.Runner(TableSource(dataset.source), warehouse, retry_wait_seconds=1).catch_up(first)
     return warehouse.gold.read()
 
 
 def models_run(spark: SparkSession, data_dir: str, day: date = TRIAL_DAY) -> DataFrame:
     """Publish all of silver, then merge, republish and test one day; returns all of gold."""
-    warehouse = Warehouse.copy_of(Dataset(spark, data_dir), bronze=True, silver=True)
+    warehouse = Dataset(spark, data_dir).trial_warehouse(bronze=True, silver=True)
     publish.publish_gold(warehouse)
     runs.run_models(warehouse, Days.only(day))
     return warehouse.gold.read()
@@ -48,7 +47,7 @@ def models_run(spark: SparkSession, data_dir: str, day: date = TRIAL_DAY) -> Dat
 def rebuild_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover all three tables from the landed pages; returns gold."""
     dataset = Dataset(spark, data_dir)
-    warehouse = Warehouse.copy_of(dataset)
+    warehouse = dataset.trial_warehouse()
     runs.rebuild_from_pages(warehouse, dataset.pages)
     return warehouse.gold.read()
 
@@ -56,7 +55,7 @@ def rebuild_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_ingest(spark: SparkSession, data_dir: str, day: date = TRIAL_DAY, paging: Paging = Paging()) -> DataFrame:
     """Land one day; returns its records as read back from the page files."""
     dataset = Dataset(spark, data_dir)
-    landing = Warehouse.copy_of(dataset).landing
+    landing = dataset.trial_warehouse().landing
     extract.extract_days(TableSource(dataset.source), landing, [day], paging)
     return page_records(landing.read()).selectExpr("date_reference", "page_offset", *RECORD_FIELDS)
 
@@ -64,7 +63,7 @@ def raw_ingest(spark: SparkSession, data_dir: str, day: date = TRIAL_DAY, paging
 def raw_ingest_resume(spark: SparkSession, data_dir: str, day: date = TRIAL_DAY, limit: int = 100) -> DataFrame:
     """Land a day's first page, then resume behind it; returns one row per page in the folder."""
     dataset = Dataset(spark, data_dir)
-    source, landing = TableSource(dataset.source), Warehouse.copy_of(dataset).landing
+    source, landing = TableSource(dataset.source), dataset.trial_warehouse().landing
     extract.extract_days(source, landing, [day], Paging(limit, stop_offset=limit))
     extract.extract_days(source, landing, [day], Paging(limit, first_offset=limit))
     return page_summaries(landing.read()).drop("date_reference").withColumn("resumed", F.col("page_offset") >= limit)
@@ -73,7 +72,7 @@ def raw_ingest_resume(spark: SparkSession, data_dir: str, day: date = TRIAL_DAY,
 def raw_reland_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract all landed days again; returns each day's pages before, and pages and records after."""
     dataset = Dataset(spark, data_dir)
-    landing = Warehouse.copy_of(dataset).landing
+    landing = dataset.trial_warehouse().landing
     extract.restore_pages(landing, dataset.pages)
     extract.reland_days(TableSource(dataset.source), landing)
     before = dataset.pages.selectExpr("date_reference", "1 AS old_pages")
@@ -83,18 +82,18 @@ def raw_reland_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return tally(["date_reference"], before, after)
 
 
-def bronze_ingest(spark: SparkSession, data_dir: str, day: date = TRIAL_DAY, strict: bool = False) -> DataFrame:
+def bronze_ingest(spark: SparkSession, data_dir: str, day: date = TRIAL_DAY) -> DataFrame:
     """Append one day's landed pages to bronze; returns the whole table."""
     dataset = Dataset(spark, data_dir)
-    warehouse = Warehouse.copy_of(dataset, bronze=True)
-    load.append_pages(warehouse, dataset.pages, Days.only(day), strict)
+    warehouse = dataset.trial_warehouse(bronze=True)
+    load.append_pages(warehouse, dataset.pages, Days.only(day))
     return warehouse.bronze.read()
 
 
 def bronze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create bronze and load all landed days in one job; returns the table."""
     dataset = Dataset(spark, data_dir)
-    warehouse = Warehouse.copy_of(dataset)
+    warehouse = dataset.trial_warehouse()
     load.append_pages(warehouse, dataset.pages)
     return warehouse.bronze.read()
 
@@ -102,14 +101,14 @@ def bronze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_reload_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the wholly readable landed days in bronze; returns the whole table."""
     dataset = Dataset(spark, data_dir)
-    warehouse = Warehouse.copy_of(dataset, bronze=True)
+    warehouse = dataset.trial_warehouse(bronze=True)
     load.reload_days(warehouse, dataset.pages)
     return warehouse.bronze.read()
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite bronze without exact copies; returns the table."""
-    warehouse = Warehouse.copy_of(Dataset(spark, data_dir), bronze=True)
+    warehouse = Dataset(spark, data_dir).trial_warehouse(bronze=True)
     load.compact_bronze(warehouse)
     return warehouse.bronze.read()
 
@@ -117,7 +116,7 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Widen bronze by the fields that are new on the pages and append the pages; returns the table."""
     dataset = Dataset(spark, data_dir)
-    warehouse = Warehouse.copy_of(dataset, bronze=True)
+    warehouse = dataset.trial_warehouse(bronze=True)
     load.add_new_fields(warehouse.bronze, dataset.pages)
     load.append_pages(warehouse, dataset.pages)
     return warehouse.bronze.read()
@@ -132,28 +131,28 @@ def silver_backfill(
     spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None
 ) -> DataFrame:
     """Merge a range of bronze days, by default all, into silver in one job; returns the whole table."""
-    warehouse = Warehouse.copy_of(Dataset(spark, data_dir), bronze=True, silver=True)
+    warehouse = Dataset(spark, data_dir).trial_warehouse(bronze=True, silver=True)
     refine.merge_silver(warehouse, Days.between(first, last))
     return warehouse.silver.read()
 
 
 def silver_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver from all of bronze; returns the table."""
-    warehouse = Warehouse.copy_of(Dataset(spark, data_dir), bronze=True, silver=True)
+    warehouse = Dataset(spark, data_dir).trial_warehouse(bronze=True, silver=True)
     refine.rebuild_silver(warehouse)
     return warehouse.silver.read()
 
 
 def silver_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair silver so that it passes its id tests; returns the table."""
-    warehouse = Warehouse.copy_of(Dataset(spark, data_dir), silver=True)
+    warehouse = Dataset(spark, data_dir).trial_warehouse(silver=True)
     refine.repair_silver_keys(warehouse)
     return warehouse.silver.read()
 
 
 def silver_key_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the silver rows that fail the id tests; returns one row per test."""
-    warehouse = Warehouse.copy_of(Dataset(spark, data_dir), silver=True)
+    warehouse = Dataset(spark, data_dir).trial_warehouse(silver=True)
     checks.store_test_failures(warehouse)
     return key_test_results(warehouse.silver.read(), ID)
 
@@ -161,8 +160,8 @@ def silver_key_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_update_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the source's later changes to silver; returns the gold of the days they touch."""
     dataset = Dataset(spark, data_dir)
-    warehouse = Warehouse.copy_of(dataset, silver=True)
-    refine.apply_late_updates(warehouse, dataset.source)
+    warehouse = dataset.trial_warehouse(silver=True)
+    refine.apply_late_updates(warehouse, dataset.source_to_parse)
     return warehouse.gold.read()
 
 
@@ -173,11 +172,11 @@ def gold_daily_metrics(spark: SparkSession, data_dir: str, day: date = TRIAL_DAY
 
 def gold_backfill(spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None) -> DataFrame:
     """Publish a range of silver days, by default all, in one job; returns gold."""
-    warehouse = Warehouse.copy_of(Dataset(spark, data_dir), silver=True)
+    warehouse = Dataset(spark, data_dir).trial_warehouse(silver=True)
     publish.publish_gold(warehouse, Days.between(first, last))
     return warehouse.gold.read()
 
 
 def gated_gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish only the days that pass the id tests; returns the verdict on each day."""
-    return publish.publish_passing_days(Warehouse.copy_of(Dataset(spark, data_dir), silver=True))
+    return publish.publish_passing_days(Dataset(spark, data_dir).trial_warehouse(silver=True))

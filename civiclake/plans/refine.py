@@ -22,10 +22,10 @@ from civiclake.operators.key_tests import failing_rows
 from civiclake.operators.merge import stage_merge
 from civiclake.plans.checks import as_findings, check_silver_ids
 from civiclake.plans.publish import commit_with_gold
-from civiclake.plans.warehouse import Warehouse
 from civiclake.session import materialized
 from civiclake.sources.tables import Change
 from civiclake.sources.versions import Marks
+from civiclake.sources.warehouse import Warehouse
 
 
 def merge_silver(

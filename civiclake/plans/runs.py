@@ -20,12 +20,12 @@ from civiclake.layers.pages import record_count
 from civiclake.operators.tally import tally
 from civiclake.plans.checks import check_silver_ids
 from civiclake.plans.extract import extract_days
-from civiclake.plans.load import LoadError, append_pages
+from civiclake.plans.load import LoadError, LoadOptions, append_pages
 from civiclake.plans.publish import publish_gold
 from civiclake.plans.refine import merge_silver
-from civiclake.plans.warehouse import Warehouse
 from civiclake.schema import REQUEST_COUNT
 from civiclake.sources.paging import PagedSource, Paging
+from civiclake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -36,13 +36,16 @@ STAGES = ("extract", "bronze", "silver", "gold")
 class Runner:
     """Takes days from `source` through `warehouse`. A failed stage is tried `retries` more times.
 
-    All runs tell whether the id tests passed; a failed test undoes nothing.
+    A stage handles up to `days_per_job` days in one Spark job and one commit, which bounds the page files
+    listed at a time and the work that a stop can cost. All runs tell whether the id tests passed; a
+    failed test undoes nothing.
     """
 
     source: PagedSource
     warehouse: Warehouse
     page_limit: int = Paging.limit
-    strict: bool = False
+    load_options: LoadOptions = LoadOptions()
+    days_per_job: int = 92
     retries: int = 3
     retry_wait_seconds: float = 300
 
@@ -51,31 +54,35 @@ class Runner:
         return self._run([as_day(day)], again)
 
     def catch_up(self, first: date | str, last: date | str | None = None, again: bool = False) -> bool:
-        """Run all days from `first` on, each stage as one job over the days it has not finished."""
+        """Run all days from `first` on; each stage takes only the days that it has not finished."""
         return self._run(self.source.days(Days.between(as_day(first), last)), again)
 
     def _run(self, days: Sequence[date], again: bool) -> bool:
+        if again:
+            self.warehouse.landing.reopen(days)
         for stage in STAGES:
-            self._retried(stage, partial(self._run_stage, stage, days, again and stage == "extract"))
+            self._retried(stage, partial(self._finish_stage, stage, days))
         return self._retried("tests", partial(check_silver_ids, self.warehouse))
 
-    def _run_stage(self, stage: str, days: Sequence[date], force: bool) -> None:
-        warehouse = self.warehouse
-        pending = days if force else unfinished_days(warehouse, stage, days)
+    def _finish_stage(self, stage: str, days: Sequence[date]) -> None:
+        pending = unfinished_days(self.warehouse, stage, days)
         log.info("stage %s: %d day(s) to run, %d finished", stage, len(pending), len(days) - len(pending))
-        if not pending:
-            return
+        for start in range(0, len(pending), self.days_per_job):
+            self._run_stage(stage, pending[start : start + self.days_per_job])
+
+    def _run_stage(self, stage: str, dates: Sequence[date]) -> None:
+        warehouse, days = self.warehouse, Days.of(dates)
         if stage == "extract":
-            extract_days(self.source, warehouse.landing, pending, Paging(self.page_limit))
+            extract_days(self.source, warehouse.landing, dates, Paging(self.page_limit))
             return
         extracts = warehouse.landing.extracts()
-        marks = {str(day): extracts[str(day)] for day in pending}
+        marks = {str(day): extracts[str(day)] for day in dates}
         if stage == "bronze":
-            append_pages(warehouse, warehouse.landing.read(Days.of(pending)), Days.of(pending), self.strict, marks)
+            append_pages(warehouse, warehouse.landing.read(days), days, self.load_options, marks)
         elif stage == "silver":
-            merge_silver(warehouse, Days.of(pending), marks=marks)
+            merge_silver(warehouse, days, marks=marks)
         else:
-            publish_gold(warehouse, Days.of(pending), marks)
+            publish_gold(warehouse, days, marks)
 
     def _retried(self, stage: str, action: Callable[[], bool | None]) -> bool | None:
         for attempt in range(1, self.retries + 1):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from civiclake.functions.measures import mean_hours, share_within
 from civiclake.functions.wallclock import epoch_micros, hour_of, micros_between
 from civiclake.operators.ordered import Running, with_running
-from civiclake.session import checkpointed
+from civiclake.session import materialized
 
 
 def status_history(bronze: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def _status_changes(bronze: DataFrame) -> DataFrame:
     sightings = _sightings(bronze, "status").groupBy("unique_key", "seen").agg(F.min("status").alias("status"))
     compared = _along_request(sightings, previous=Running(F.max, F.struct("seen", "status")))
     changes = compared.selectExpr("unique_key", "seen", "status", "previous.status AS from_status")
-    return checkpointed(changes.where("NOT status <=> from_status"))
+    return materialized(changes.where("NOT status <=> from_status"))
 
 
 def _along_request(sightings: DataFrame, **columns: Running) -> DataFrame:

@@ -10,7 +10,7 @@ from civiclake.layers.silver import ID
 from civiclake.operators.components import connected_components
 from civiclake.operators.joins import lookup
 from civiclake.schema import NULL_MARKER
-from civiclake.session import checkpointed
+from civiclake.session import materialized
 
 X = "vl_x_coordinate_state_plane"
 Y = "vl_y_coordinate_state_plane"
@@ -54,7 +54,7 @@ def hotspot_regions(silver: DataFrame, cell_feet: int = 1000) -> DataFrame:
 
     Cells touch at sides and corners, and a region is named after its least cell.
     """
-    cells = checkpointed(_in_cells(silver, cell_feet).groupBy(*_CELL).agg(F.count("*").alias("requests")))
+    cells = materialized(_in_cells(silver, cell_feet).groupBy(*_CELL).agg(F.count("*").alias("requests")))
     whole_mean = cells.selectExpr("sum(requests) DIV greatest(count(*), 1)").scalar()
     dense = cells.where(F.col("requests") > whole_mean).selectExpr("*", "shiftleft(bigint(cell_x), 32) + cell_y AS node")
     onward = _stepped(dense, [step for step in _AROUND if step > (0, 0)]).selectExpr(*_CELL, "node AS a")

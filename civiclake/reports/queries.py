@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civiclake.plans.warehouse import Warehouse
 from civiclake.reports import backlog, estimates, history, outcomes, places, repeats, speed, volume
 from civiclake.sources.dataset import Dataset
 
@@ -140,6 +139,6 @@ def approx_frequent_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct requests and lots by day, week and month, from stored daily sketches."""
     dataset = Dataset(spark, data_dir)
-    sketches = Warehouse.copy_of(dataset).daily_sketches
+    sketches = dataset.trial_warehouse().daily_sketches
     sketches.replace(estimates.daily_sketches(dataset.bronze))
     return estimates.distinct_per_period(sketches.read())

@@ -10,7 +10,7 @@ from civiclake.operators.joins import lookup
 from civiclake.operators.ordered import Running, with_running
 from civiclake.operators.proximity import Reach, latest_neighbours, with_chain
 from civiclake.reports.places import X, Y
-from civiclake.session import checkpointed
+from civiclake.session import materialized
 
 PROBLEM = ("cd_bbl", "nm_complaint_type")
 
@@ -77,7 +77,7 @@ def nearby_duplicates(silver: DataFrame, reach: Reach = SAME_INCIDENT) -> DataFr
 
 def incident_clusters(silver: DataFrame, reach: Reach = SAME_INCIDENT) -> DataFrame:
     """Each request with its incident: all reports chained to it in place and time, named by the least id."""
-    reports = with_chain(checkpointed(_reports(silver)), reach)
+    reports = with_chain(materialized(_reports(silver)), reach)
     incidents = reports.groupBy("chain").agg(
         F.min("id").alias("incident_id"),
         F.count("*").alias("incident_reports"),

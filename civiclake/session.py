@@ -16,7 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Small results are written as one file per day, which several tasks do faster than one.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 
@@ -26,37 +27,29 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def checkpoint_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`, which all executors can reach.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that `spark.checkpoint.dir` names, which all executors can reach.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then uses the machine's temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and not re.fullmatch(r"local(\[.*])?", context.master):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="civiclake-"))
-    return context.getCheckpointDir()
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return shared
+    if not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
+    return f"file://{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """A new, empty folder in shared storage that lasts as long as the application."""
-    folder = Folder(spark, checkpoint_folder(spark)) / f"scratch-{uuid.uuid4().hex}"
+    folder = Folder(spark, shared_folder(spark)) / f"civiclake-{uuid.uuid4().hex}"
     folder.create_temporary()
     return folder
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into shared storage and cut their lineage."""
-    checkpoint_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def materialized(rows: DataFrame) -> DataFrame:
-    """Like `checkpointed`, but as a Parquet table: wide rows compress, and readers prune columns."""
+    """Compute `rows` once into a Parquet table in shared storage, which cuts their lineage."""
     spark = rows.sparkSession
-    path = (scratch_folder(spark) / "rows").uri
+    path = f"{scratch_folder(spark).uri}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -1,11 +1,11 @@
-"""A folder that holds a snapshot of every layer, one Parquet table each."""
-
-from dataclasses import dataclass
+"""The input of the named queries: a folder with the four layers from source to silver."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.schema import BRONZE_SCHEMA, PAGE_SCHEMA, RECORD_SCHEMA, SILVER_SCHEMA
-from civiclake.sources.files import parquet_stream
+from civiclake.session import scratch_folder
+from civiclake.sources.files import Folder, parquet_stream
+from civiclake.sources.warehouse import Warehouse
 
 SOURCE = "source_requests"
 PAGES = "landed_pages"
@@ -13,35 +13,65 @@ BRONZE = "bronze_requests"
 SILVER = "silver_requests"
 SCHEMAS = {SOURCE: RECORD_SCHEMA, PAGES: PAGE_SCHEMA, BRONZE: BRONZE_SCHEMA, SILVER: SILVER_SCHEMA}
 
+# Spark gives a task at least 4 MB of a file, so at this size per core half of the cores would be idle.
+_SMALL_BYTES_PER_CORE = 2 << 20
+
 
-@dataclass(frozen=True)
 class Dataset:
-    """Reads `<folder>/<table>.parquet`, a file or a folder of files, with its declared schema."""
+    """A snapshot, which holds each layer as `<table>.parquet`, or the root of a warehouse.
 
-    spark: SparkSession
-    folder: str
+    Audits, reports and models read either. Trial runs of jobs and streams need a snapshot.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = Folder(spark, folder)
 
     @property
     def source(self) -> DataFrame:
-        return self.read(SOURCE)
+        return self._read(SOURCE)
+
+    @property
+    def source_to_parse(self) -> DataFrame:
+        """`source`, for jobs that parse the JSON of every record."""
+        return self._on_all_cores(self.source, SOURCE)
 
     @property
     def pages(self) -> DataFrame:
-        return self.read(PAGES)
+        if self.folder.has("landing"):
+            return Warehouse(self.folder).landing.read()
+        return self._on_all_cores(self._read(PAGES), PAGES)
 
     @property
     def bronze(self) -> DataFrame:
-        return self.read(BRONZE)
+        return Warehouse(self.folder).bronze.read() if self.folder.has("bronze") else self._read(BRONZE)
 
     @property
     def silver(self) -> DataFrame:
-        return self.read(SILVER)
+        return Warehouse(self.folder).silver.read() if self.folder.has("silver") else self._read(SILVER)
+
+    def page_stream(self) -> DataFrame:
+        return self._on_all_cores(parquet_stream(self.spark, self._path(PAGES), PAGE_SCHEMA), PAGES)
+
+    def bronze_stream(self) -> DataFrame:
+        return parquet_stream(self.spark, self._path(BRONZE), BRONZE_SCHEMA)
+
+    def trial_warehouse(self, bronze: bool = False, silver: bool = False) -> Warehouse:
+        """A temporary warehouse that starts with the chosen tables of the snapshot, which stays unchanged."""
+        warehouse = Warehouse(scratch_folder(self.spark))
+        if bronze:
+            warehouse.bronze.adopt(self._path(BRONZE))
+        if silver:
+            warehouse.silver.adopt(self._path(SILVER))
+        return warehouse
 
-    def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+    def _path(self, table: str) -> str:
+        return f"{self.folder.uri}/{table}.parquet"
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+    def _read(self, table: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
 
-    def stream(self, table: str) -> DataFrame:
-        return parquet_stream(self.spark, self.path(table), SCHEMAS[table])
+    def _on_all_cores(self, rows: DataFrame, table: str) -> DataFrame:
+        """Spread a table that is one small file: JSON compresses so well that even this is much to parse."""
+        cores, size = self.spark.sparkContext.defaultParallelism, self.folder.file_size(f"{table}.parquet")
+        return rows.repartition(cores) if size is not None and size < cores * _SMALL_BYTES_PER_CORE else rows

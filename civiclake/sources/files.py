@@ -49,6 +49,11 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists((self / name)._path)
 
+    def file_size(self, name: str) -> int | None:
+        """The size of an entry in bytes, or None if it is a folder."""
+        status = self._fs.getFileStatus((self / name)._path)
+        return status.getLen() if status.isFile() else None
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open((self / name)._path)
         try:

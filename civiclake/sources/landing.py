@@ -27,6 +27,8 @@ _FILE_COLUMNS = ("_metadata.file_path AS file", "_metadata.file_modification_tim
 
 
 class LandingArea:
+    """The day folders under `root`, and the record of which extracts are complete."""
+
     def __init__(self, root: Folder):
         self.root = root
         self._log = VersionLog(root)
@@ -36,6 +38,10 @@ class LandingArea:
         """For each completely landed day, a number that changes whenever the day is landed again."""
         return {day: number for day, number in self._log.latest().marks.items() if number}
 
+    def reopen(self, days: Iterable[date]) -> None:
+        """Note that `days` are to be landed again. Their pages stay readable until that has happened."""
+        self._log.commit(self._log.latest(), {str(day): 0 for day in days})
+
     def days(self) -> list[date]:
         """The days that have a folder, which may be empty."""
         return sorted(self._current_folders())

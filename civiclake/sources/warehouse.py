@@ -1,12 +1,8 @@
 """All stored layers of one installation, under one root folder."""
 
-from __future__ import annotations
-
 from pyspark.sql import types as T
 
 from civiclake.schema import BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
-from civiclake.session import scratch_folder
-from civiclake.sources.dataset import BRONZE, SILVER, Dataset
 from civiclake.sources.files import Folder
 from civiclake.sources.landing import LandingArea
 from civiclake.sources.tables import DayTable
@@ -49,16 +45,6 @@ class Warehouse:
         self.deadlines = self._table("deadlines", deadline, "due_date")
         self.overdue = self._table("overdue", f"{deadline}, state STRING", "due_date")
 
-    @classmethod
-    def copy_of(cls, dataset: Dataset, bronze: bool = False, silver: bool = False) -> Warehouse:
-        """A temporary warehouse that starts with the chosen tables of `dataset`, which stays unchanged."""
-        warehouse = cls(scratch_folder(dataset.spark))
-        if bronze:
-            warehouse.bronze.adopt(dataset.path(BRONZE))
-        if silver:
-            warehouse.silver.adopt(dataset.path(SILVER))
-        return warehouse
-
     def register_views(self) -> None:
         """Let Spark SQL query the existing tables, as they are now, by their names."""
         for name, table in self.tables.items():

@@ -6,12 +6,12 @@ from pyspark.sql.types import StructField
 
 from civiclake.layers.silver import ID, IDENTIFIED, VERSION_ORDER, standardize, with_process_time
 from civiclake.operators.merge import stage_merge_of_newer
-from civiclake.plans.load import stage_pages
+from civiclake.plans.load import screened_for, stage_entries
 from civiclake.plans.publish import commit_with_gold
 from civiclake.plans.refine import unidentified_rows
-from civiclake.plans.warehouse import Warehouse
 from civiclake.schema import INT, TEXT
 from civiclake.sources.tables import Change
+from civiclake.sources.warehouse import Warehouse
 from civiclake.streaming.batches import Batch, start_stream
 
 
@@ -33,7 +33,7 @@ def maintain_gold(warehouse: Warehouse, bronze: DataFrame, every: str | None = N
 
 def _load_batch(warehouse: Warehouse, batch: Batch) -> None:
     if not batch.is_in(warehouse.bronze):
-        change, refused = stage_pages(warehouse.bronze, batch.rows)
+        change, refused = stage_entries(warehouse.bronze, screened_for(warehouse.bronze, batch.rows))
         batch.append_once(warehouse.page_quarantine, refused)
         change.commit(batch.marks)
 

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from civiclake.functions.days import NO_DAYS, Days
 from civiclake.functions.wallclock import epoch_micros
 from civiclake.operators.merge import stage_merge
-from civiclake.plans.warehouse import Warehouse
 from civiclake.session import cached
+from civiclake.sources.warehouse import Warehouse
 from civiclake.streaming.batches import Batch, start_stream
 
 

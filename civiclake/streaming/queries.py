@@ -2,47 +2,46 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civiclake.plans.warehouse import Warehouse
 from civiclake.schema import BRONZE_COLUMNS
-from civiclake.sources.dataset import BRONZE, PAGES, Dataset
+from civiclake.sources.dataset import Dataset
 from civiclake.streaming import layers, overdue, volume
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows with their page and position, loaded from a stream of pages."""
     dataset = Dataset(spark, data_dir)
-    warehouse = Warehouse.copy_of(dataset)
-    layers.ingest_pages(warehouse, dataset.stream(PAGES)).awaitTermination()
+    warehouse = dataset.trial_warehouse()
+    layers.ingest_pages(warehouse, dataset.page_stream()).awaitTermination()
     return warehouse.bronze.read().select("page_path", "record_index", *BRONZE_COLUMNS)
 
 
 def stream_silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after a stream of bronze rows was merged into it."""
     dataset = Dataset(spark, data_dir)
-    warehouse = Warehouse.copy_of(dataset, silver=True)
-    layers.maintain_silver(warehouse, dataset.stream(BRONZE)).awaitTermination()
+    warehouse = dataset.trial_warehouse(silver=True)
+    layers.maintain_silver(warehouse, dataset.bronze_stream()).awaitTermination()
     return warehouse.silver.read()
 
 
 def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold kept current from a stream of bronze rows, starting with empty tables."""
     dataset = Dataset(spark, data_dir)
-    warehouse = Warehouse.copy_of(dataset)
-    layers.maintain_gold(warehouse, dataset.stream(BRONZE)).awaitTermination()
+    warehouse = dataset.trial_warehouse()
+    layers.maintain_gold(warehouse, dataset.bronze_stream()).awaitTermination()
     return warehouse.gold.read()
 
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct requests per hour, borough and agency, counted from a stream of bronze rows."""
     dataset = Dataset(spark, data_dir)
-    warehouse = Warehouse.copy_of(dataset)
-    volume.maintain_hourly_volume(warehouse, dataset.stream(BRONZE)).awaitTermination()
+    warehouse = dataset.trial_warehouse()
+    volume.maintain_hourly_volume(warehouse, dataset.bronze_stream()).awaitTermination()
     return warehouse.hourly_volume.read()
 
 
 def stream_overdue_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that missed their due date, listed from a stream of bronze rows."""
     dataset = Dataset(spark, data_dir)
-    warehouse = Warehouse.copy_of(dataset)
-    overdue.maintain_overdue(warehouse, dataset.stream(BRONZE)).awaitTermination()
+    warehouse = dataset.trial_warehouse()
+    overdue.maintain_overdue(warehouse, dataset.bronze_stream()).awaitTermination()
     return warehouse.overdue.read()

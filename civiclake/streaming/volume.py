@@ -8,8 +8,8 @@ from civiclake.functions.days import Days, distinct_days
 from civiclake.functions.wallclock import hour_of
 from civiclake.layers.silver import IDENTIFIED
 from civiclake.operators.tally import tally
-from civiclake.plans.warehouse import Warehouse
 from civiclake.session import cached
+from civiclake.sources.warehouse import Warehouse
 from civiclake.streaming.batches import Batch, start_stream
 
 _GROUP = ("hour_start", "borough", "agency")
