@@ -7,7 +7,7 @@ from civiclake.functions.measures import mean_hours, micros_to_close
 from civiclake.functions.parsing import typed_sql
 from civiclake.functions.wallclock import day_of
 from civiclake.layers.pages import page_records
-from civiclake.layers.silver import ID, newest_versions
+from civiclake.layers.silver import ID, newest_times, newest_versions
 from civiclake.operators.filters import where_computed
 from civiclake.operators.merge import merge, unmatched, with_incoming
 from civiclake.operators.tally import tally
@@ -87,7 +87,7 @@ def gold_restatement(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Per day and agency, the request count and mean hours as published, and as they would be after a merge."""
     needed = [ID, "dt_created", "dt_closed", "nm_agency"]
     old = silver.select(*needed)
-    new = merge(old, newest_versions(bronze).select(*needed), ID)
+    new = merge(old, newest_times(bronze).select(*needed), ID)
     both = old.selectExpr("*", "'old' AS side").union(new.selectExpr("*", "'new' AS side"))
     sides = both.groupBy(day_of("dt_created").alias("dt_reference"), "nm_agency", "side").agg(
         F.count_distinct(ID).alias("requests"), mean_hours(micros_to_close()).alias("mean_hours")

@@ -2,6 +2,7 @@
 
 from civiclake.layers.duckdb_sql import (
     IN_EXTRACT_WINDOW,
+    LANDED_FAULTS,
     LANDED_JSON,
     LANDED_RECORDS,
     MEAN_HOURS,
@@ -19,13 +20,15 @@ PAGE_AUDIT = f"""
            coalesce(max(modified_at) OVER lower > modified_at, false) AS stale,
            page_offset - coalesce(max(page_offset) OVER lower + 100, 0) AS offset_gap
     FROM landed_pages
-    WINDOW lower AS (PARTITION BY date_reference ORDER BY page_offset RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    WINDOW lower AS (PARTITION BY date_reference ORDER BY page_offset
+                     RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 
 SCHEMA_DRIFT = f"""
     WITH landed AS MATERIALIZED ({LANDED_JSON}),
     days AS (SELECT date_reference, count(*) AS records FROM landed GROUP BY ALL),
     fields AS (
-        SELECT date_reference, unnest(json_keys(record)) AS field_name, unnest(json_type(record, '$.*')) AS kind FROM landed
+        SELECT date_reference, unnest(json_keys(record)) AS field_name, unnest(json_type(record, '$.*')) AS kind
+        FROM landed
         UNION ALL
         SELECT date_reference, unnest({list(RECORD_FIELDS)}), 'NULL' FROM days)
     SELECT *, CASE WHEN NOT declared THEN 'unknown' WHEN filled = 0 THEN 'missing' ELSE 'ok' END AS state FROM (
@@ -39,6 +42,29 @@ PAGE_OVERLAP = f"""
            max(date_reference) AS last_folder, count(DISTINCT status) AS status_count
     FROM ({LANDED_RECORDS}) WHERE unique_key IS NOT NULL GROUP BY ALL HAVING copies > 1"""
 
+LOAD_PREVIEW = f"""
+    SELECT date_reference, outcome, count(*) AS entries, min(page_offset) AS first_offset,
+           count(*) / sum(count(*)) OVER (PARTITION BY date_reference) AS share
+    FROM landed_pages JOIN (
+        SELECT page_path, if(faults = '', 'loaded', faults) AS outcome FROM ({LANDED_FAULTS})
+        UNION ALL
+        SELECT page_path, 'unreadable_page' FROM landed_pages WHERE NOT {READABLE}) USING (page_path)
+    GROUP BY date_reference, outcome"""
+
+RERUN_LOOKBACK = f"""
+    SELECT cd_agency, days_after, count(*) AS requests, max(settled_share) AS settled_share
+    FROM (
+        SELECT cd_agency,
+               (greatest(dt_created, dt_resolution_action_updated, dt_closed)::DATE - dt_created::DATE)::INT
+                   AS days_after,
+               cume_dist() OVER (PARTITION BY cd_agency ORDER BY days_after) AS settled_share
+        FROM ({NEWEST_VERSIONS}))
+    GROUP BY ALL"""
+
+FAILING_IDS = """
+    SELECT id_service_request, count(*) AS copies, if(id_service_request IS NULL, 'not_null', 'unique') AS test_name
+    FROM silver_requests GROUP BY id_service_request HAVING id_service_request IS NULL OR copies > 1"""
+
 DAY_WINDOW_GAPS = f"""
     SELECT created::DATE AS dt_reference, count(*) AS records,
            count(*) FILTER ({IN_EXTRACT_WINDOW}) AS in_extract,
@@ -51,7 +77,8 @@ DAY_WINDOW_GAPS = f"""
 DUPLICATE_AUDIT = """
     WITH versions AS (SELECT *, created_date::DATE AS day, count(*) AS copies FROM bronze_requests GROUP BY ALL),
     marked AS (
-        SELECT *, count(*) OVER (PARTITION BY unique_key, day) AS on_day, count(*) OVER (PARTITION BY unique_key) AS in_all
+        SELECT *, count(*) OVER (PARTITION BY unique_key, day) AS on_day,
+               count(*) OVER (PARTITION BY unique_key) AS in_all
         FROM versions)
     SELECT day AS dt_reference, sum(copies)::BIGINT AS row_count, count(*) AS distinct_rows,
            coalesce(sum(copies) FILTER (unique_key IS NULL), 0)::BIGINT AS null_key_rows,

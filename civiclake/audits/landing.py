@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from civiclake.functions.measures import share_within
+from civiclake.layers.bronze import screen_pages
 from civiclake.layers.pages import field_counts, page_records, record_count
 from civiclake.operators.ordered import Running, with_running
 from civiclake.schema import RECORD_FIELDS
@@ -46,7 +48,9 @@ def schema_drift(pages: DataFrame) -> DataFrame:
         "if(field_name IS NULL, 0, filled) AS filled",
         "if(field_name IS NULL, filled, 0) AS records",
     )
-    fields = counts.groupBy("date_reference", "name").agg(F.sum("filled").alias("filled"), F.max("records").alias("records"))
+    fields = counts.groupBy("date_reference", "name").agg(
+        F.sum("filled").alias("filled"), F.max("records").alias("records")
+    )
     return fields.select(
         "date_reference",
         F.col("name").alias("field_name"),
@@ -56,6 +60,21 @@ def schema_drift(pages: DataFrame) -> DataFrame:
     ).selectExpr("*", "CASE WHEN NOT declared THEN 'unknown' WHEN filled = 0 THEN 'missing' ELSE 'ok' END AS state")
 
 
+def load_preview(pages: DataFrame) -> DataFrame:
+    """A dry run of the load: per folder day, how many entries would be 'loaded', or refused for each reason.
+
+    An entry is a record or an unreadable page. `first_offset` names a page on which to look at one.
+    """
+    outcome = F.coalesce("reason", F.lit("loaded")).alias("outcome")
+    counts = (
+        screen_pages(pages)
+        .select("date_reference", "page_offset", outcome)
+        .groupBy("date_reference", "outcome")
+        .agg(F.count("*").alias("entries"), F.min("page_offset").alias("first_offset"))
+    )
+    return counts.withColumn("share", share_within("entries", "date_reference"))
+
+
 def page_overlap(pages: DataFrame) -> DataFrame:
     """The keys that were landed more than once, with the pages, folders and statuses they came in."""
     records = page_records(pages, "unique_key", "status").where("unique_key IS NOT NULL")

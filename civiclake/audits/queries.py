@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.audits import comparisons, landing, tables
+from civiclake.layers.silver import ID
+from civiclake.operators.key_tests import failing_keys
 from civiclake.sources.dataset import Dataset
 
 
@@ -21,6 +23,16 @@ def landed_page_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.page_overlap(Dataset(spark, data_dir).pages)
 
 
+def bronze_load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed day, how much a load would take in and how much it would refuse, by reason."""
+    return landing.load_preview(Dataset(spark, data_dir).pages)
+
+
+def rerun_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after their creation each agency's requests still change."""
+    return tables.rerun_lookback(Dataset(spark, data_dir).bronze)
+
+
 def day_window_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the records that slip between the extract's and silver's day bounds."""
     return tables.day_window_gaps(Dataset(spark, data_dir).source)
@@ -36,6 +48,11 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.column_profile(Dataset(spark, data_dir).bronze)
 
 
+def silver_key_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that fail the `unique` or `not_null` test, each with its number of rows."""
+    return failing_keys(Dataset(spark, data_dir).silver, ID)
+
+
 def silver_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per agency, implausible times, statuses and positions in silver."""
     return tables.value_checks(Dataset(spark, data_dir).silver)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.parsing import typed_sql
 from civiclake.functions.wallclock import day_of, in_extract_window, in_silver_window, time_of_day
+from civiclake.layers.silver import RECENCY, newest_times
 from civiclake.operators.filters import where_computed
 from civiclake.schema import NULL_MARKER, TEXT, TIME
 
@@ -24,6 +25,20 @@ def day_window_gaps(records: DataFrame) -> DataFrame:
     )
 
 
+def rerun_lookback(bronze: DataFrame) -> DataFrame:
+    """Per agency, the requests whose newest version last changed `days_after` their creation day.
+
+    A daily run sees a request only once. `settled_share` is the part that is final by then, and so tells
+    how far back re-runs must reach.
+    """
+    last_change = F.greatest(*map(day_of, RECENCY))
+    days_after = F.datediff(last_change, day_of("dt_created")).alias("days_after")
+    counts = newest_times(bronze).groupBy("cd_agency", days_after).agg(F.count("*").alias("requests"))
+    agency = Window.partitionBy("cd_agency")
+    settled = F.sum("requests").over(agency.orderBy("days_after"))
+    return counts.withColumn("settled_share", settled / F.sum("requests").over(agency))
+
+
 def duplicate_audit(bronze: DataFrame) -> DataFrame:
     """Per creation day, how much of bronze is copies, competing versions, keyless or also on other days."""
     versions = bronze.groupBy(*bronze.columns).agg(F.count("*").alias("copies"))
@@ -61,12 +76,13 @@ def column_profile(table: DataFrame) -> DataFrame:
     )
     names = ", ".join(f"'{name}'" for name in table.columns)
     is_text = ", ".join(str(column.dataType == TEXT) for column in table.schema)
+    text_measures = ("marker_count", "empty_count", "max_length")
     return profile.selectExpr(
         f"array({names})[position] AS column_name",
         "row_count",
         "null_count",
         "distinct_count",
-        *(f"if(array({is_text})[position], {name}, NULL) AS {name}" for name in ("marker_count", "empty_count", "max_length")),
+        *(f"if(array({is_text})[position], {name}, NULL) AS {name}" for name in text_measures),
     )
 
 

@@ -53,12 +53,14 @@ def screen_pages(
     """
     extra_fields = extra_fields or {}
     faults = ", ".join(f"if({_is_bad(f)}, '{f.name}: {REASONS[f.type]}', NULL)" for f in _CHECKED_FIELDS)
+    # `array_compact` keeps this rarely needed list out of the generated code, which the JIT would else refuse.
+    listed_faults = f"array_join(array_compact(array({faults})), ', ')"
     as_sent = ", ".join(f"'{name}', {_text_of(name)}" for name in (*RECORD_FIELDS, *extra_fields))
     return _typed_entries(pages, extra_fields, decode_addresses).selectExpr(
         *ORIGIN,
         *BRONZE_COLUMNS,
         *extra_fields,
-        f"CASE WHEN NOT readable THEN '{UNREADABLE_PAGE}' WHEN NOT fits THEN concat_ws(', ', {faults}) END AS reason",
+        f"CASE WHEN NOT readable THEN '{UNREADABLE_PAGE}' WHEN NOT fits THEN {listed_faults} END AS reason",
         f"if(fits, NULL, to_json(named_struct({as_sent}))) AS raw_record",
     )
 
@@ -98,17 +100,17 @@ def _typed_entries(pages: DataFrame, extra_fields: Mapping[str, str], decode_add
 def _flattened(records: DataFrame, location: Column, decode_addresses: bool) -> DataFrame:
     """Add the six columns that come from `location`, as text, and when decoding also `address_form`."""
     placed = records.withColumn("_place", whole_json(location, _LOCATION_TYPE))
-    columns = {name: f"_place.{name}" for name in COORDINATE_COLUMNS}
-    for name, member in ADDRESS_MEMBERS.items():
-        columns[name] = f"try_variant_get(_place.human_address, '$.{member}', 'string')"
+    placed = placed.selectExpr("*", f"try_cast(_place.human_address AS {_ADDRESS_TYPE}) AS _address")
     if decode_addresses:
-        placed = placed.withColumn("_kind", F.schema_of_variant("_place.human_address"))
-        text = F.expr("if(_kind = 'STRING', CAST(_place.human_address AS STRING), NULL)")
+        text = F.expr("if(_address IS NULL, CAST(_place.human_address AS STRING), NULL)")
+        form = F.when(F.isnotnull("_address"), "object").when(F.isnotnull("_encoded"), "encoded").otherwise("none")
         placed = placed.withColumn("_encoded", whole_json(text, _ADDRESS_TYPE))
-        for name, member in ADDRESS_MEMBERS.items():
-            columns[name] = f"coalesce({columns[name]}, _encoded.{member})"
-        columns["address_form"] = "if(startswith(_kind, 'OBJECT'), 'object', if(_encoded IS NULL, 'none', 'encoded'))"
-    return placed.selectExpr("*", *(f"{sql} AS {name}" for name, sql in columns.items())).drop("_place")
+        placed = placed.withColumns({"address_form": form, "_address": F.coalesce("_address", "_encoded")})
+    return placed.selectExpr(
+        "* EXCEPT (_place, _address)",
+        *(f"_place.{name}" for name in COORDINATE_COLUMNS),
+        *(f"_address.{member} AS {name}" for name, member in ADDRESS_MEMBERS.items()),
+    )
 
 
 def _typed(flat: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ VERSION_COLUMNS = (*_LEADING, *(name for name in BRONZE_COLUMNS if name not in _
 def typed(text: str, data_type) -> str:
     """`text` as a value of a non-text column type, or null."""
     if data_type == TIME:
-        shape, value = r"\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?", f"trim({text}, ' ') AS TIMESTAMP"
+        shape = r"\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
+        value = f"trim({text}, ' ') AS TIMESTAMP"
     elif data_type == DEGREES:
         shape = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
         value = f"TRY_CAST(trim({text}, ' ') AS FLOAT)::DOUBLE::VARCHAR AS DECIMAL(10, 7)"
@@ -44,7 +45,8 @@ def _checked(field: Field) -> str:
 def _flattened(records: str) -> str:
     paths = {name: name for name in COORDINATE_COLUMNS} | {n: f"human_address.{m}" for n, m in ADDRESS_MEMBERS.items()}
     members = ", ".join(f"place ->> '$.{path}' AS {name}" for name, path in paths.items())
-    return f"SELECT *, {members} FROM (SELECT *, CASE WHEN json_valid(location) THEN location END AS place FROM ({records}))"
+    placed = f"SELECT *, CASE WHEN json_valid(location) THEN location END AS place FROM ({records})"
+    return f"SELECT *, {members} FROM ({placed})"
 
 
 def fitting(records: str, *kept: str) -> str:
@@ -93,6 +95,7 @@ IN_SILVER_WINDOW = "created_date::TIME <= TIME '23:59:59'"
 IDENTIFIED = "unique_key IS NOT NULL AND created_date IS NOT NULL"
 
 TIMED_SOURCE = f"SELECT *, {typed('created_date', TIME)} AS created FROM source_requests"
+TYPED_SOURCE = fitting("FROM source_requests")
 SERVED_RECORDS = f"SELECT * FROM ({TIMED_SOURCE}) WHERE {IN_EXTRACT_WINDOW}"
 NEWEST_VERSIONS = winners(f"SELECT * FROM bronze_requests WHERE {IDENTIFIED}")
 
@@ -115,6 +118,13 @@ REJECTED_VALUES = f"WITH flat AS MATERIALIZED ({_flattened(LANDED_RECORDS)})" +
     for field in FIELDS
 )
 
+_FAULTS = ", ".join(
+    f"""CASE WHEN {field.name} IS NOT NULL AND {_checked(field)} IS NULL
+             THEN '{field.name}: {_REASONS.get(field.type, "bad_integer")}' END"""
+    for field in FIELDS
+)
+LANDED_FAULTS = f"SELECT page_path, concat_ws(', ', {_FAULTS}) AS faults FROM ({_flattened(LANDED_RECORDS)})"
+
 DECODED_LOCATIONS = f"""
     WITH places AS (SELECT unique_key, CASE WHEN json_valid(location) THEN location END AS place FROM source_requests),
     texts AS (SELECT *, place ->> '$.human_address' AS text FROM places),

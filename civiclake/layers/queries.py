@@ -16,6 +16,11 @@ def location_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.decode_locations(Dataset(spark, data_dir).source_to_parse)
 
 
+def bronze_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source records that fit bronze, flattened and typed without landing them first."""
+    return bronze.fitting_rows(Dataset(spark, data_dir).source_to_parse)
+
+
 def bronze_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed value that does not fit its bronze column."""
     return bronze.rejected_values(Dataset(spark, data_dir).pages)

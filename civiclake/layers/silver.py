@@ -56,6 +56,15 @@ def newest_versions(bronze: DataFrame) -> DataFrame:
     return _newest(bronze.where(IDENTIFIED), ["unique_key"])
 
 
+def newest_times(bronze: DataFrame) -> DataFrame:
+    """The id, the three times and the agency of `newest_versions`, from these six bronze columns alone.
+
+    Versions are compared by these columns first, so the other 38 cannot change the result.
+    """
+    narrow = bronze.where(IDENTIFIED).withColumnsRenamed(SILVER_NAMES).select(ID, *RECENCY, "cd_agency", "nm_agency")
+    return greatest_per_key(narrow, [ID], RECENCY)
+
+
 def later_versions(silver: DataFrame, versions: DataFrame) -> DataFrame:
     """Those `versions` whose latest action is later than that of all silver rows with their id."""
     known = silver.groupBy(ID).agg(F.max("dt_resolution_action_updated").alias("known_action"))

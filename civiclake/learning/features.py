@@ -1,14 +1,13 @@
 """What is known about a request at intake, in the form that the linear models take."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.ml import Transformer
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.session import cached
+from civiclake.session import materialized
 
 
 def folded(column: str) -> str:
@@ -33,15 +32,14 @@ def with_features(requests: DataFrame, features: Mapping[str, str]) -> DataFrame
 
 def hasher(features: Mapping[str, str]) -> Transformer:
     """One-hot encoding without a vocabulary: it needs no pass over the data and takes unseen values."""
-    return FeatureHasher(inputCols=list(features), categoricalCols=list(features), outputCol="features", numFeatures=1 << 15)
+    names = list(features)
+    return FeatureHasher(inputCols=names, categoricalCols=names, outputCol="features", numFeatures=1 << 15)
 
 
-@contextmanager
-def labelled_cells(training: DataFrame, features: Mapping[str, str], label: str) -> Iterator[DataFrame]:
+def labelled_cells(training: DataFrame, features: Mapping[str, str], label: str) -> DataFrame:
     """One row per combination of features, with its mean `label` and its number of rows as `weight`.
 
     A linear model learns the same from these as from the rows, and its iterations no longer grow with them.
     """
     cells = with_features(training, features).groupBy(*features)
-    with cached(cells.agg(F.expr(f"avg({label}) AS label"), F.count("*").alias("weight"))) as labelled:
-        yield labelled
+    return materialized(cells.agg(F.expr(f"avg({label}) AS label"), F.count("*").alias("weight")))

@@ -30,6 +30,7 @@ def daily_counts(silver: DataFrame) -> DataFrame:
 
 def forecast(history: DataFrame, first_day: date, days: int = 7) -> DataFrame:
     """`forecast_requests` for every agency of `history`, a table of `daily_counts`, from `first_day` on."""
+    # The city's totals are one number per calendar day, whatever the size of the table.
     city = dict(history.groupBy("dt_reference").agg(F.sum("requests")).collect())
     weights = _day_weights(city)
     city_total = sum(weight * city[day] for day, weight in weights.items()) or 1.0
@@ -55,7 +56,8 @@ def backtest(silver: DataFrame, days: int = 7) -> DataFrame:
     first_day = (last_day or date.today()) - ONE_DAY * (days - 1)
     history = counts.where(F.isnotnull("cd_agency") & (F.col("dt_reference") < first_day))
     compared = forecast(history, first_day, days).join(counts, ["cd_agency", "dt_reference"], "left")
-    return compared.selectExpr("cd_agency", "dt_reference", "zeroifnull(requests) AS actual_requests", "forecast_requests")
+    actual = F.zeroifnull("requests").alias("actual_requests")
+    return compared.select("cd_agency", "dt_reference", actual, "forecast_requests")
 
 
 def _day_weights(city: Mapping[date, int]) -> dict[date, float]:

@@ -22,13 +22,13 @@ def with_outcome(silver: DataFrame) -> DataFrame:
 
 def fit(training: DataFrame, penalty: float = 3) -> PipelineModel | None:
     """Logistic regression with a ridge `penalty` that fades as rows grow. None unless both outcomes occur."""
-    with labelled_cells(training, FEATURES, "double(missed)") as cells:
-        rows, misses = cells.selectExpr("sum(weight)", "sum(weight * label)").first()
-        if not rows or misses in (0, rows):
-            return None
-        outcomes = cells.selectExpr(*FEATURES, "stack(2, 1D, weight * label, 0D, weight * (1 - label)) AS (label, weight)")
-        logistic = LogisticRegression(weightCol="weight", regParam=penalty / rows, standardization=False, tol=1e-4)
-        return Pipeline(stages=[hasher(FEATURES), logistic]).fit(outcomes.where("weight > 0"))
+    cells = labelled_cells(training, FEATURES, "double(missed)")
+    rows, misses = cells.selectExpr("sum(weight)", "sum(weight * label)").first()
+    if not rows or misses in (0, rows):
+        return None
+    outcomes = cells.selectExpr(*FEATURES, "stack(2, 1D, weight * label, 0D, weight * (1 - label)) AS (label, weight)")
+    logistic = LogisticRegression(weightCol="weight", regParam=penalty / rows, standardization=False, tol=1e-4)
+    return Pipeline(stages=[hasher(FEATURES), logistic]).fit(outcomes.where("weight > 0"))
 
 
 def predict(model: PipelineModel | None, requests: DataFrame) -> DataFrame:

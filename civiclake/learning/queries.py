@@ -43,4 +43,5 @@ def service_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _split(requests: DataFrame, first_test_day: date) -> tuple[DataFrame, DataFrame]:
     test_days = Days.between(first_test_day)
-    return requests.where((Days.between() - test_days).covers("dt_created")), requests.where(test_days.covers("dt_created"))
+    training_days = Days.between() - test_days
+    return requests.where(training_days.covers("dt_created")), requests.where(test_days.covers("dt_created"))

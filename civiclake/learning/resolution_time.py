@@ -20,12 +20,12 @@ def fit(training: DataFrame, prior_rows: float = 2) -> PipelineModel | None:
 
     Every effect is pulled towards zero as if `prior_rows` more rows had shown none.
     """
-    with labelled_cells(training, INTAKE_FEATURES, "log1p(actual_hours)") as cells:
-        (rows,) = cells.agg(F.sum("weight")).first()
-        if not rows:
-            return None
-        ridge = LinearRegression(weightCol="weight", regParam=prior_rows / rows, standardization=False, tol=1e-4)
-        return Pipeline(stages=[hasher(INTAKE_FEATURES), ridge]).fit(cells)
+    cells = labelled_cells(training, INTAKE_FEATURES, "log1p(actual_hours)")
+    (rows,) = cells.agg(F.sum("weight")).first()
+    if not rows:
+        return None
+    ridge = LinearRegression(weightCol="weight", regParam=prior_rows / rows, standardization=False, tol=1e-4)
+    return Pipeline(stages=[hasher(INTAKE_FEATURES), ridge]).fit(cells)
 
 
 def predict(model: PipelineModel | None, requests: DataFrame) -> DataFrame:

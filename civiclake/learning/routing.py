@@ -12,7 +12,11 @@ from civiclake.learning.features import folded, with_features
 from civiclake.operators.joins import lookup
 from civiclake.session import materialized
 
-FEATURES = {"topic": folded("nm_complaint_type"), "detail": folded("nm_descriptor"), "place": folded("nm_location_type")}
+FEATURES = {
+    "topic": folded("nm_complaint_type"),
+    "detail": folded("nm_descriptor"),
+    "place": folded("nm_location_type"),
+}
 
 # The features that rules may test, most specific first. The descriptor stands in for an unknown topic,
 # and the last level is the rule for everything else.
@@ -25,14 +29,17 @@ def fit(training: DataFrame) -> DataFrame:
     A rule about a place is an exception to its topic's, so it needs a majority and more than one row.
     """
     cells = with_features(training, FEATURES).groupBy(*FEATURES, "cd_agency").count()
+    at_each_level = f"posexplode(array({', '.join(map(_tested, LEVELS))})) AS (level, tested)"
     votes = (
-        cells.selectExpr(f"posexplode(array({', '.join(map(_tested, LEVELS))})) AS (level, tested)", "cd_agency", "count")
+        cells.selectExpr(at_each_level, "cd_agency", "count")
         .where("forall(tested, value -> value IS NOT NULL)")
         .groupBy("level", "tested", "cd_agency")
         .agg(F.sum("count").alias("votes"))
     )
     rules = votes.groupBy("level", "tested").agg(
-        most_frequent("cd_agency", "votes").alias("agency"), F.max("votes").alias("support"), F.sum("votes").alias("rows")
+        most_frequent("cd_agency", "votes").alias("agency"),
+        F.max("votes").alias("support"),
+        F.sum("votes").alias("rows"),
     )
     return materialized(rules.where("size(tested) < 2 OR (support > 1 AND 2 * support > rows)").drop("rows"))
 

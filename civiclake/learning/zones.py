@@ -41,16 +41,10 @@ def _settled(points: DataFrame, centres: list[Point], zones: int, max_shift: flo
 
     A zone that is empty or missing starts again at the point farthest from the centre of a wide zone.
     """
+    mean = F.struct(*(F.expr(f"sum(double({axis}) * requests) / sum(requests)") for axis in "xy")).alias("mean")
+    farthest = F.expr("max(struct(squared, double(x), double(y))) AS farthest")
     while True:
-        found = (
-            _assigned(points, centres)
-            .groupBy("zone_id")
-            .agg(
-                F.expr("struct(sum(double(x) * requests) / sum(requests), sum(double(y) * requests) / sum(requests)) AS mean"),
-                F.expr("max(struct(squared, double(x), double(y))) AS farthest"),
-            )
-            .collect()
-        )
+        found = _assigned(points, centres).groupBy("zone_id").agg(mean, farthest).collect()
         if len(found) == zones and all(math.dist(zone.mean, centres[zone.zone_id]) <= max_shift for zone in found):
             return centres
         outliers = sorted((zone.farthest for zone in found if zone.farthest.squared > 0), reverse=True)
@@ -61,6 +55,8 @@ def _assigned(points: DataFrame, centres: list[Point]) -> DataFrame:
     xs, ys = (f"array({', '.join(f'{value}D' for value in axis)})" for axis in zip(*centres))
     distances = ", ".join(f"(x - {x}D) * (x - {x}D) + (y - {y}D) * (y - {y}D)" for x, y in centres)
     nearest = points.selectExpr("*", f"array({distances}) AS distances").selectExpr(
-        *points.columns, "int(array_position(distances, array_min(distances)) - 1) AS zone_id", "array_min(distances) AS squared"
+        *points.columns,
+        "int(array_position(distances, array_min(distances)) - 1) AS zone_id",
+        "array_min(distances) AS squared",
     )
     return nearest.selectExpr("*", f"{xs}[zone_id] AS centre_x", f"{ys}[zone_id] AS centre_y")

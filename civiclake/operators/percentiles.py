@@ -20,9 +20,13 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     binned = rows.where(f"{value} IS NOT NULL").selectExpr(*keys, value, f"floor({scaled}) AS bin")
 
     group = Window.partitionBy(*keys)
-    bins = binned.groupBy(*keys, "bin").count()
-    bins = bins.withColumns({"row_count": F.sum("count").over(group), "through": F.sum("count").over(group.orderBy("bin"))})
-    holds = {name: f"(row_count * {p} + 99) DIV 100 BETWEEN through - count + 1 AND through" for name, p in percents.items()}
+    totals = {"row_count": F.sum("count").over(group), "through": F.sum("count").over(group.orderBy("bin"))}
+    bins = binned.groupBy(*keys, "bin").count().withColumns(totals)
+    # Whether a bin, or later a value, whose `count` rows end at rank `through` holds a wanted rank.
+    holds = {
+        name: f"(row_count * {percent} + 99) DIV 100 BETWEEN through - count + 1 AND through"
+        for name, percent in percents.items()
+    }
     wanted = bins.where(" OR ".join(holds.values())).selectExpr(*keys, "bin", "row_count", "through - count AS below")
 
     values = lookup(binned, wanted, [*keys, "bin"]).groupBy(*keys, "bin", "row_count", "below", value).count()

@@ -1,13 +1,17 @@
 """Events that are close in place and time, found exactly and without listing all close pairs.
 
 Events have a unique `id`, a `kind`, a time `t` and coordinates `x` and `y`, all but the kind integers.
-The plane is cut into cells so small that any two events in one cell are within reach of each other,
-and time into slices as long as the reach. Work is spread by kind, cell and slice.
+
+- A *cell* is a square so small that any two events in it are within reach of each other.
+- A *slice* is a stretch of time as long as the reach.
+- A *box* holds the events of one kind, cell and slice, which are therefore all neighbours.
+- A *tile* is a square of cells. Rows are shuffled by kind, slice and tile, and copied only near its edge.
 """
 
 import math
 from dataclasses import dataclass
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +20,9 @@ from civiclake.operators.components import connected_components
 from civiclake.operators.joins import lookup
 from civiclake.session import materialized
 
-_BOX = ("kind", "cell_x", "cell_y", "slice")
+_BOX = ("kind", "slice", "cell_x", "cell_y")
+_TILE = ("kind", "slice", "tile_x", "tile_y")
+_TILE_SIDE_IN_CELLS = 8
 
 
 @dataclass(frozen=True)
@@ -37,6 +43,15 @@ class Reach:
         return [(dx, dy) for dx, dy in product(gaps, gaps) if gaps[dx] ** 2 + gaps[dy] ** 2 <= self.distance**2]
 
 
+class _Area(NamedTuple):
+    """SQL for the inclusive bounds of a rectangle."""
+
+    left: str
+    right: str
+    bottom: str
+    top: str
+
+
 def latest_neighbours(events: DataFrame, reach: Reach) -> DataFrame:
     """For each event with a neighbour before it in (t, id) order, the last of them.
 
@@ -44,67 +59,83 @@ def latest_neighbours(events: DataFrame, reach: Reach) -> DataFrame:
     cell, the next one there: all later ones have that one as a more recent neighbour. So each event
     visits the cells around it and is compared once per cell, however crowded they are.
     """
-    boxed = _boxed(events, reach).selectExpr("*", "struct(t, id, x, y) AS event")
-    visits = _visits(boxed, [(dx, dy, 0) for dx, dy in reach.cell_steps], ("x", "x", "y", "y"), reach)
-    # The next event of a cell may be the first of the following slice.
-    openers = boxed.groupBy(*_BOX).agg(F.min("event").alias("event")).withColumn("slice", F.col("slice") - 1)
-    rows = visits.selectExpr(*_BOX, "t", "id", "x", "y", "step_x = 0 AND step_y = 0 AS at_home").union(
-        openers.selectExpr(*_BOX, "event.*", "true")
+    backwards = Window.partitionBy(*_TILE, "cell_x", "cell_y").orderBy(F.desc("t"), F.desc("id"))
+    resident = F.when(F.col("at_home"), F.struct("t", "id", "x", "y"))
+    next_resident = F.last(resident, ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+    pairs = (
+        _cell_visits(events, reach)
+        .withColumn("next", next_resident)
+        .where("NOT borrowed")
+        .withColumn("squared", F.expr(_squared("next.x - x", "next.y - y")))
+        .selectExpr("next.id", "t", "id AS earlier_id", "next.t - t AS duration", "squared")
+        .where(f"duration <= {reach.duration} AND squared <= {reach.distance**2}")
     )
-    later = Window.partitionBy(*_BOX).orderBy(F.desc("t"), F.desc("id")).rowsBetween(Window.unboundedPreceding, -1)
-    met = rows.withColumn("next", F.expr("last(if(at_home, struct(t, id, x, y), NULL), true)").over(later))
-    pairs = met.selectExpr(
-        "next.id", "t", "id AS earlier_id", "next.t - t AS duration", f"{_squared('next.x - x', 'next.y - y')} AS squared"
-    ).where(f"duration <= {reach.duration} AND squared <= {reach.distance**2}")
-    latest = pairs.groupBy("id").agg(F.expr("max(struct(t, earlier_id, duration, squared)) AS pair"))
+    latest = pairs.groupBy("id").agg(F.max(F.struct("t", "earlier_id", "duration", "squared")).alias("pair"))
     return latest.selectExpr("id", "pair.earlier_id", "pair.duration", "sqrt(pair.squared) AS distance")
 
 
 def with_chain(events: DataFrame, reach: Reach) -> DataFrame:
     """Add `chain`, a number shared by exactly those events that neighbours connect, over any length.
 
-    The events of one box (kind, cell and slice) are all neighbours, so the graph has a node per box
-    and an edge between nearby boxes that hold at least one pair of neighbours.
+    The graph has a node per box, and an edge between nearby boxes that hold a pair of neighbours.
     """
     boxed = _boxed(events, reach)
-    spots = boxed.groupBy(*_BOX, "x", "y").agg(F.min("id").alias("id"), F.min("t").alias("first"), F.max("t").alias("last"))
-    # A box lists each of its cell's points at most once, however many events it holds.
-    boxes = materialized(
-        spots.groupBy(*_BOX).agg(
-            F.min("id").alias("node"),
-            F.expr("collect_list(struct(x, y, first, last)) AS spots"),
-            F.expr("struct(min(x) AS x0, max(x) AS x1, min(y) AS y0, max(y) AS y1, min(first) AS first, max(last) AS last) AS span"),
-        )
-    )
-    # Each pair of boxes is tried once: half of the cells within a slice, and all in the next slice.
-    steps = [(*step, 0) for step in reach.cell_steps if step > (0, 0)] + [(*step, 1) for step in reach.cell_steps]
-    visitors = _visits(boxes, steps, _corners("span"), reach).selectExpr(*_BOX, "node AS a", "spots AS spots_a", "span AS span_a")
-    hosts = boxes.selectExpr(*_BOX, "node AS b", "spots AS spots_b", "span AS span_b")
-    components = connected_components(visitors.join(hosts, list(_BOX)).where(_hold_neighbours(reach)))
+    boxes = materialized(_summarized_boxes(boxed))
+    components = connected_components(_linked_boxes(boxes, reach))
     chains = boxes.join(components, "node", "left").selectExpr(*_BOX, "coalesce(component, node) AS chain")
     return lookup(boxed, chains, _BOX).select(*events.columns, "chain")
 
 
-def _boxed(events: DataFrame, reach: Reach) -> DataFrame:
-    def floor_div(column: str, size: int) -> str:
-        return f"({column} - pmod({column}, {size}L)) DIV {size}L"
+def _cell_visits(events: DataFrame, reach: Reach) -> DataFrame:
+    """Each event in its own cell (`at_home`) and in the cells where it could be the latest neighbour.
 
-    return events.selectExpr(
-        "*",
-        f"{floor_div('x', reach.cell_side)} AS cell_x",
-        f"{floor_div('y', reach.cell_side)} AS cell_y",
-        f"{floor_div('t', reach.duration)} AS slice",
+    A cell's next event may lie in the following slice, so each slice has `borrowed` that one's events.
+    """
+    sliced = _boxed(events, reach).selectExpr(
+        "* EXCEPT (slice)", "stack(2, slice, false, slice - 1, true) AS (slice, borrowed)"
     )
+    tiled = _in_tiles(sliced, _point(""), f"if(borrowed, 0, {reach.distance})", reach)
 
+    # An event stays at home if nothing follows it, or if the next one takes over at the very same point.
+    place = F.struct("x", "y")
+    roams = ~F.col("borrowed") & (F.lead(place).over(Window.partitionBy(*_TILE).orderBy("t", "id")) != place)
+    steps = f"inline(if(roams, array{tuple(reach.cell_steps)}, array((0, 0)))) AS (step_x, step_y)"
+    moves = {"cell_x": "cell_x + step_x", "cell_y": "cell_y + step_y", "at_home": "step_x = 0 AND step_y = 0"}
+    visits = tiled.withColumn("roams", roams).selectExpr("*", steps)
+    visits = visits.withColumns({name: F.expr(sql) for name, sql in moves.items()})
 
-def _visits(rows: DataFrame, steps: list[tuple[int, int, int]], rectangle: tuple[str, ...], reach: Reach) -> DataFrame:
-    """Copy each row into those boxes, `steps` away, whose cell is within reach of its `rectangle`."""
-    moved = rows.selectExpr("*", f"inline(array({', '.join(map(str, steps))})) AS (step_x, step_y, step_t)").withColumns(
-        {"cell_x": F.expr("cell_x + step_x"), "cell_y": F.expr("cell_y + step_y"), "slice": F.expr("slice + step_t")}
-    )
     side = reach.cell_side
-    cell = tuple(f"(cell_{axis} * {side} + {inset})" for axis in "xy" for inset in (0, side - 1))
-    return moved.where(_within_distance(rectangle, cell, reach))
+    cell = _Area(*(f"(cell_{axis} * {side} + {inset})" for axis in "xy" for inset in (0, side - 1)))
+    in_tile = [f"{_floor_div(f'cell_{axis}', _TILE_SIDE_IN_CELLS)} = tile_{axis}" for axis in "xy"]
+    return visits.where(" AND ".join([*in_tile, _within_distance(_point(""), cell, reach)]))
+
+
+def _summarized_boxes(boxed: DataFrame) -> DataFrame:
+    """Per box: its `node` number, its occupied `spots` and their `span`.
+
+    A box lists each point of its cell at most once, however many events it holds.
+    """
+    spots = boxed.groupBy(*_BOX, "x", "y").agg(
+        F.min("id").alias("id"), F.min("t").alias("first"), F.max("t").alias("last")
+    )
+    bounds = "min(x) AS x0, max(x) AS x1, min(y) AS y0, max(y) AS y1, min(first) AS first, max(last) AS last"
+    return spots.groupBy(*_BOX).agg(
+        F.min("id").alias("node"),
+        F.collect_list(F.struct("x", "y", "first", "last")).alias("spots"),
+        F.expr(f"struct({bounds}) AS span"),
+    )
+
+
+def _linked_boxes(boxes: DataFrame, reach: Reach) -> DataFrame:
+    """The edges (a, b). A box meets the boxes of its own slice and of the next, at most one per cell."""
+    sliced = boxes.selectExpr("* EXCEPT (slice)", "stack(2, slice, false, slice + 1, true) AS (slice, ahead)")
+    visitors = _in_tiles(sliced, _span("span"), str(reach.distance), reach)
+    hosts = _in_tiles(boxes, _span("span"), "0", reach)
+    met = visitors.selectExpr(*_TILE, "ahead", "node AS a", "spots AS spots_a", "span AS span_a").join(
+        hosts.selectExpr(*_TILE, "node AS b", "spots AS spots_b", "span AS span_b"), list(_TILE)
+    )
+    spans_are_close = _within_distance(_span("span_a"), _span("span_b"), reach)
+    return met.where(f"(ahead OR a < b) AND {spans_are_close} AND {_hold_neighbours(reach)}").select("a", "b")
 
 
 def _hold_neighbours(reach: Reach) -> str:
@@ -112,23 +143,53 @@ def _hold_neighbours(reach: Reach) -> str:
 
     Spots out of reach of the whole other box are left out first, and the search ends at the first pair.
     """
-    spot = ("s.x", "s.x", "s.y", "s.y")
-    near_b = f"{_within_distance(spot, _corners('span_b'), reach)} AND span_b.first - s.last <= {reach.duration}"
-    near_a = f"{_within_distance(spot, _corners('span_a'), reach)} AND s.first - span_a.last <= {reach.duration}"
-    close = f"{_squared('s.x - other.x', 's.y - other.y')} <= {reach.distance**2} AND other.first - s.last <= {reach.duration}"
-    search = f"exists(spots_a, s -> {near_b} AND exists(others, other -> {close}))"
-    return f"exists(array(filter(spots_b, s -> {near_a})), others -> {search})"
+
+    def close(earlier: str, earlier_area: _Area, later: str, later_area: _Area) -> str:
+        soon = f"{later}.first - {earlier}.last <= {reach.duration}"
+        return f"{soon} AND {_within_distance(earlier_area, later_area, reach)}"
+
+    near_a = close("span_a", _span("span_a"), "other", _point("other."))
+    near_b = close("spot", _point("spot."), "span_b", _span("span_b"))
+    is_pair = close("spot", _point("spot."), "other", _point("other."))
+    search = f"exists(spots_a, spot -> {near_b} AND exists(others, other -> {is_pair}))"
+    return f"exists(array(filter(spots_b, other -> {near_a})), others -> {search})"
+
+
+def _boxed(events: DataFrame, reach: Reach) -> DataFrame:
+    return events.selectExpr(
+        "*",
+        f"{_floor_div('x', reach.cell_side)} AS cell_x",
+        f"{_floor_div('y', reach.cell_side)} AS cell_y",
+        f"{_floor_div('t', reach.duration)} AS slice",
+    )
+
+
+def _in_tiles(rows: DataFrame, area: _Area, margin: str, reach: Reach) -> DataFrame:
+    """Copy each row into the tiles, at most four, that lie within `margin` of its `area`."""
+    side = reach.cell_side * _TILE_SIDE_IN_CELLS
+    for name, low, high in (("tile_x", area.left, area.right), ("tile_y", area.bottom, area.top)):
+        first, last = _floor_div(f"bigint({low}) - {margin}", side), _floor_div(f"bigint({high}) + {margin}", side)
+        rows = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS {name}")
+    return rows
 
 
-def _corners(span: str) -> tuple[str, ...]:
-    return tuple(f"{span}.{bound}" for bound in ("x0", "x1", "y0", "y1"))
+def _point(prefix: str) -> _Area:
+    return _Area(f"{prefix}x", f"{prefix}x", f"{prefix}y", f"{prefix}y")
 
 
-def _within_distance(a: tuple[str, ...], b: tuple[str, ...], reach: Reach) -> str:
-    """SQL: the rectangles a and b, each (least x, greatest x, least y, greatest y), come within reach."""
-    gap_x, gap_y = (f"greatest(0, {a[low]} - {b[low + 1]}, {b[low]} - {a[low + 1]})" for low in (0, 2))
+def _span(name: str) -> _Area:
+    return _Area(f"{name}.x0", f"{name}.x1", f"{name}.y0", f"{name}.y1")
+
+
+def _within_distance(a: _Area, b: _Area, reach: Reach) -> str:
+    gap_x = f"greatest(0L, {a.left} - {b.right}, {b.left} - {a.right})"
+    gap_y = f"greatest(0L, {a.bottom} - {b.top}, {b.bottom} - {a.top})"
     return f"{_squared(gap_x, gap_y)} <= {reach.distance**2}"
 
 
 def _squared(dx: str, dy: str) -> str:
-    return f"({dx}) * ({dx}) + ({dy}) * ({dy})"
+    return f"bigint({dx}) * ({dx}) + bigint({dy}) * ({dy})"
+
+
+def _floor_div(value: str, size: int) -> str:
+    return f"({value} - pmod({value}, {size}L)) DIV {size}L"

@@ -1,6 +1,8 @@
 """Running the data tests on the stored silver table."""
 
+import json
 import logging
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +15,19 @@ log = logging.getLogger(__name__)
 
 
 def check_silver_ids(warehouse: Warehouse) -> bool:
-    """Log the results of the `unique` and `not_null` tests and tell whether both passed."""
-    results = key_test_results(warehouse.silver.read(), ID).collect()
+    """Run the `unique` and `not_null` tests and tell whether both passed.
+
+    The two results are logged, and kept as a JSON file in the warehouse's `test_reports`.
+    """
+    results = [row.asDict() for row in key_test_results(warehouse.silver.read(), ID).collect()]
+    warehouse.test_reports.add_text(f"{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}.json", json.dumps(results, indent=1))
     for result in results:
         log.log(
-            logging.INFO if result.passed else logging.WARNING,
+            logging.INFO if result["passed"] else logging.WARNING,
             "test %(test_name)s on silver ids: %(failures)d failure(s) in %(failing_rows)d of %(tested_rows)d rows",
-            result.asDict(),
+            result,
         )
-    return all(result.passed for result in results)
+    return all(result["passed"] for result in results)
 
 
 def store_test_failures(warehouse: Warehouse) -> None:

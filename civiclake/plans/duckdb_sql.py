@@ -11,10 +11,11 @@ from civiclake.layers.duckdb_sql import (
     fitting,
     gold_of,
     merged,
+    typed,
     winners,
 )
 from civiclake.plans.queries import FIRST_SCHEDULED_DAY, TRIAL_DAY
-from civiclake.schema import SILVER_NAMES
+from civiclake.schema import BIGINT, SILVER_NAMES
 
 _DAY = f"DATE '{TRIAL_DAY}'"
 
@@ -65,11 +66,15 @@ SILVER_WITH_DAY_MERGED = _day_merged("FROM bronze_requests")
 SILVER_WITH_ALL_MERGED = merged(_daily_winners("FROM bronze_requests"))
 SILVER_REBUILT = f"SELECT *, NULL::TIMESTAMPTZ AS dt_process FROM ({NEWEST_VERSIONS})"
 
+SILVER_WITHOUT_WITHDRAWN = f"""
+    SELECT * FROM silver_requests
+    WHERE id_service_request IS NULL
+       OR id_service_request IN (SELECT {typed("unique_key", BIGINT)} FROM source_requests)"""
+
+_NEWEST_FIRST = ", ".join(f"{SILVER_NAMES[name]} DESC NULLS LAST" for name in VERSION_COLUMNS)
 SILVER_REPAIRED = f"""
     SELECT * FROM silver_requests WHERE id_service_request IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY id_service_request
-        ORDER BY {", ".join(f"{SILVER_NAMES[name]} DESC NULLS LAST" for name in VERSION_COLUMNS)}, dt_process DESC) = 1"""
+    QUALIFY row_number() OVER (PARTITION BY id_service_request ORDER BY {_NEWEST_FIRST}, dt_process DESC) = 1"""
 
 _SILVER_WITH_FAILURES = """
     SELECT *, id_service_request IS NULL AS no_id,
@@ -89,6 +94,7 @@ GOLD_OF_ALL_DAYS = gold_of("FROM silver_requests")
 GOLD_OF_DAY = _day_gold("FROM silver_requests")
 GOLD_AFTER_DAILY_RUN = _day_gold(_day_merged(f"SELECT * FROM bronze_requests UNION ALL {fitting(DAY_RECORDS)}"))
 GOLD_AFTER_CATCH_UP = gold_of(_daily_winners(fitting(SERVED_RECORDS), f"created_date >= '{FIRST_SCHEDULED_DAY}'"))
+GOLD_AFTER_REFRESH = gold_of(SILVER_WITH_DAY_MERGED)
 GOLD_FROM_PAGES = gold_of(_daily_winners(BRONZE_FROM_PAGES))
 
 GOLD_AFTER_MODELS_RUN = f"""
@@ -111,6 +117,7 @@ PUBLISH_VERDICTS = f"""
         SELECT dt_created::DATE AS dt_reference, count(*) AS silver_rows, count(*) FILTER (no_id) AS null_id_rows,
                count(*) FILTER (repeated) AS repeated_id_rows, NOT bool_or(no_id OR repeated) AS published
         FROM ({_SILVER_WITH_FAILURES}) GROUP BY ALL)
-    SELECT tested.*, count(gold.dt_reference) AS gold_rows, coalesce(sum(qt_service_requests), 0)::BIGINT AS gold_requests
+    SELECT tested.*, count(gold.dt_reference) AS gold_rows,
+           coalesce(sum(qt_service_requests), 0)::BIGINT AS gold_requests
     FROM tested LEFT JOIN ({GOLD_OF_ALL_DAYS}) gold ON tested.dt_reference = gold.dt_reference AND published
     GROUP BY ALL"""

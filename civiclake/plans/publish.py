@@ -1,5 +1,7 @@
 """Jobs that write the gold table."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,12 +15,31 @@ from civiclake.sources.tables import Change
 from civiclake.sources.versions import Marks
 from civiclake.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+# The mark in which gold notes the version of silver that it last agreed with on every day.
+_REFRESHED_TO = "silver version"
+
 
 def publish_gold(warehouse: Warehouse, days: Days = ALL_DAYS, marks: Marks = None) -> None:
     """Replace `days` in gold by their metrics from silver; a day without silver rows ends up empty."""
     warehouse.gold.replace(daily_metrics(warehouse.silver.read(days)), days, marks)
 
 
+def refresh_gold(warehouse: Warehouse) -> Days:
+    """Republish the days that changed in silver since the last refresh, and return them.
+
+    A daily run replaces only its own day, so a request that moved there still counts under its old day
+    until this job runs. It also follows up on backfills and repairs. The first refresh covers all days.
+    """
+    silver, gold = warehouse.silver, warehouse.gold
+    version = silver.log.latest()
+    if days := silver.days_changed(gold.marks.get(_REFRESHED_TO, 0), version):
+        gold.replace(daily_metrics(silver.read(days, version)), days, {_REFRESHED_TO: version.number})
+    log.info("gold agrees with version %d of silver", version.number)
+    return days
+
+
 def commit_with_gold(warehouse: Warehouse, silver_change: Change, marks: Marks = None) -> None:
     """Commit a change to silver and republish the days it touches.
 

@@ -52,11 +52,13 @@ def rebuild_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.gold.read()
 
 
-def raw_ingest(spark: SparkSession, data_dir: str, day: date = TRIAL_DAY, paging: Paging = Paging()) -> DataFrame:
+def raw_ingest(
+    spark: SparkSession, data_dir: str, day: date = TRIAL_DAY, limit: int = Paging.limit, first_offset: int = 0
+) -> DataFrame:
     """Land one day; returns its records as read back from the page files."""
     dataset = Dataset(spark, data_dir)
     landing = dataset.trial_warehouse().landing
-    extract.extract_days(TableSource(dataset.source), landing, [day], paging)
+    extract.extract_days(TableSource(dataset.source), landing, [day], Paging(limit, first_offset))
     return page_records(landing.read()).selectExpr("date_reference", "page_offset", *RECORD_FIELDS)
 
 
@@ -165,6 +167,14 @@ def late_update_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.gold.read()
 
 
+def silver_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the requests that the source no longer lists out of silver and gold; returns silver."""
+    dataset = Dataset(spark, data_dir)
+    warehouse = dataset.trial_warehouse(silver=True)
+    refine.apply_withdrawals(warehouse, dataset.source)
+    return warehouse.silver.read()
+
+
 def gold_daily_metrics(spark: SparkSession, data_dir: str, day: date = TRIAL_DAY) -> DataFrame:
     """Publish one day of silver into an empty gold table; returns the table."""
     return gold_backfill(spark, data_dir, day, day)
@@ -177,6 +187,15 @@ def gold_backfill(spark: SparkSession, data_dir: str, first: date | None = None,
     return warehouse.gold.read()
 
 
+def gold_incremental_refresh(spark: SparkSession, data_dir: str, day: date = TRIAL_DAY) -> DataFrame:
+    """Publish all of silver, merge one day, then republish every day that the merge changed; returns gold."""
+    warehouse = Dataset(spark, data_dir).trial_warehouse(bronze=True, silver=True)
+    publish.refresh_gold(warehouse)
+    refine.merge_silver(warehouse, Days.only(day))
+    publish.refresh_gold(warehouse)
+    return warehouse.gold.read()
+
+
 def gated_gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish only the days that pass the id tests; returns the verdict on each day."""
     return publish.publish_passing_days(Dataset(spark, data_dir).trial_warehouse(silver=True))

@@ -2,10 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.days import ALL_DAYS, Days, distinct_days
+from civiclake.functions.parsing import typed_sql
 from civiclake.layers.bronze import fitting_rows
 from civiclake.layers.silver import (
     ID,
@@ -17,11 +18,13 @@ from civiclake.layers.silver import (
     with_process_time,
 )
 from civiclake.operators.dedup import greatest_per_key
+from civiclake.operators.filters import where_computed
 from civiclake.operators.joins import lookup
 from civiclake.operators.key_tests import failing_rows
 from civiclake.operators.merge import stage_merge
 from civiclake.plans.checks import as_findings, check_silver_ids
 from civiclake.plans.publish import commit_with_gold
+from civiclake.schema import BIGINT
 from civiclake.session import materialized
 from civiclake.sources.tables import Change
 from civiclake.sources.versions import Marks
@@ -63,21 +66,44 @@ def apply_late_updates(warehouse: Warehouse, records: DataFrame, run_time: datet
     return change.days
 
 
+def apply_withdrawals(warehouse: Warehouse, records: DataFrame, days: Days = ALL_DAYS) -> Days:
+    """Move the requests of `days` that the source no longer lists from silver to `silver_quarantine`.
+
+    Merging never removes anything, so gold would count them for ever. `records` must be a complete export
+    of the source. Only the touched days are rewritten and republished; they are returned.
+    """
+    change = Change(warehouse.silver)
+    listed = where_computed(records.selectExpr(f"{typed_sql('unique_key', BIGINT)} AS {ID}"), F.isnotnull(ID))
+    held = change.before(days).select(ID, "dt_created").dropna(subset=ID)
+    withdrawn = materialized(lookup(held, listed.distinct(), [ID], "left_anti"))
+    if touched := Days.of(distinct_days(withdrawn, "dt_created")):
+        rows, ids = change.before(touched), withdrawn.select(ID).distinct()
+        _quarantine_once(warehouse, change, "withdrawals", lookup(rows, ids, [ID], "left_semi"), F.lit("withdrawn"))
+        change.write(lookup(rows, ids, [ID], "left_anti"), replacing=touched)
+        commit_with_gold(warehouse, change)
+    return touched
+
+
 def repair_silver_keys(warehouse: Warehouse) -> bool:
     """Keep the newest row per id, and move all other rows and those without id to `silver_quarantine`.
 
     Only the days that hold a failing row are rewritten. Tells whether the id tests pass afterwards.
     """
-    change, quarantine = Change(warehouse.silver), warehouse.silver_quarantine
+    change = Change(warehouse.silver)
     # Numbering the stored rows tells the one kept from its exact copies.
     failing = materialized(failing_rows(change.before(), ID).withColumn("row_number", F.monotonically_increasing_id()))
     if days := Days.of(distinct_days(failing, "dt_created")):
         kept = greatest_per_key(failing.dropna(subset=ID), [ID], RECENCY)
-        if quarantine.marks.get("repaired version") != change.base.number:
-            removed = failing.join(kept, "row_number", "left_anti")
-            reason = F.when(F.isnull(ID), "no_id").otherwise("superseded")
-            quarantine.append(as_findings(removed, reason), {"repaired version": change.base.number})
+        reason = F.when(F.isnull(ID), "no_id").otherwise("superseded")
+        _quarantine_once(warehouse, change, "repair", failing.join(kept, "row_number", "left_anti"), reason)
         sound = lookup(change.before(days), failing.select(ID).distinct(), [ID], "left_anti")
         change.write(sound.unionByName(kept.drop("test_name", "row_number")), replacing=days)
         change.commit()
     return check_silver_ids(warehouse)
+
+
+def _quarantine_once(warehouse: Warehouse, change: Change, job: str, removed: DataFrame, reason: Column) -> None:
+    """Keep the rows that `change` is about to remove, unless a stopped run of the same `job` already did."""
+    quarantine = warehouse.silver_quarantine
+    if quarantine.marks.get(job) != change.base.number:
+        quarantine.append(as_findings(removed, reason), {job: change.base.number})

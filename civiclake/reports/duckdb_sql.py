@@ -14,7 +14,8 @@ PERIOD_ROLLUP = " UNION ALL ".join(
 _DIMENSIONS = "nm_agency, nm_complaint_type, cd_borough, nm_open_data_channel_type, nm_status"
 DIMENSION_TOTALS = f"""
     SELECT grouping({_DIMENSIONS})::INT AS total_level, {_DIMENSIONS},
-           count(DISTINCT id_service_request) AS qt_service_requests, {MEAN_HOURS} AS vl_hours_difference_create_close_mean
+           count(DISTINCT id_service_request) AS qt_service_requests,
+           {MEAN_HOURS} AS vl_hours_difference_create_close_mean
     FROM silver_requests GROUP BY CUBE ({_DIMENSIONS}) HAVING count(*) > 0"""
 
 TOP_COMPLAINTS = """
@@ -39,7 +40,8 @@ ROLLING_WEEK_TREND = f"""
     FROM aged GROUP BY nm_agency, dt_reference"""
 
 CHANNEL_MIX = f"""
-    SELECT date_trunc('week', dt_created)::DATE AS week_start, cd_borough, nm_open_data_channel_type, count(*) AS requests,
+    SELECT date_trunc('week', dt_created)::DATE AS week_start, cd_borough, nm_open_data_channel_type,
+           count(*) AS requests,
            count(*) / sum(count(*)) OVER (PARTITION BY week_start, cd_borough) AS share, {MEAN_HOURS} AS mean_hours
     FROM silver_requests GROUP BY week_start, cd_borough, nm_open_data_channel_type"""
 
@@ -54,7 +56,8 @@ HOUR_OF_WEEK_PROFILE = """
 
 VOLUME_SPIKES = """
     WITH daily AS (
-        SELECT nm_complaint_type, dt_created::DATE AS dt_reference, count(*) AS requests FROM silver_requests GROUP BY ALL),
+        SELECT nm_complaint_type, dt_created::DATE AS dt_reference, count(*) AS requests
+        FROM silver_requests GROUP BY ALL),
     judged AS (
         SELECT d.*, coalesce(sum(b.requests), 0) AS total, coalesce(sum(b.requests * b.requests), 0) AS squares
         FROM daily d LEFT JOIN daily b ON b.nm_complaint_type IS NOT DISTINCT FROM d.nm_complaint_type
@@ -81,7 +84,8 @@ BOARD_SERVICE_GAP = f"""
 
 CLOSURE_CURVE = """
     WITH spans AS (
-        SELECT nm_agency, dt_closed, coalesce(epoch_us(dt_closed), epoch_us(dt_process)) - epoch_us(dt_created) AS micros
+        SELECT nm_agency, dt_closed,
+               coalesce(epoch_us(dt_closed), epoch_us(dt_process)) - epoch_us(dt_created) AS micros
         FROM silver_requests),
     aged AS (SELECT *, (micros // 86400000000)::INT AS age_days FROM spans WHERE micros >= 0),
     steps AS (
@@ -140,7 +144,8 @@ AGENCY_HANDOFFS = f"""
     SELECT first_agency, last_agency, count(*) AS requests,
            count(*) / sum(count(*)) OVER (PARTITION BY first_agency) AS share
     FROM (
-        SELECT first(agency ORDER BY seen, agency) AS first_agency, first(agency ORDER BY seen DESC, agency) AS last_agency
+        SELECT first(agency ORDER BY seen, agency) AS first_agency,
+               first(agency ORDER BY seen DESC, agency) AS last_agency
         FROM ({_SIGHTINGS}) WHERE agency IS NOT NULL GROUP BY unique_key)
     GROUP BY first_agency, last_agency"""
 
@@ -148,9 +153,11 @@ COMPLAINT_EPISODES = """
     WITH paused AS (
         SELECT *, dt_created > lag(dt_created) OVER (PARTITION BY cd_bbl, nm_complaint_type ORDER BY dt_created)
                                + INTERVAL 24 HOUR AS starts
-        FROM silver_requests WHERE id_service_request IS NOT NULL AND cd_bbl IS NOT NULL AND nm_complaint_type IS NOT NULL),
+        FROM silver_requests
+        WHERE id_service_request IS NOT NULL AND cd_bbl IS NOT NULL AND nm_complaint_type IS NOT NULL),
     numbered AS (
-        SELECT *, count(*) FILTER (starts) OVER (PARTITION BY cd_bbl, nm_complaint_type ORDER BY dt_created) AS episode
+        SELECT *, count(*) FILTER (starts) OVER (PARTITION BY cd_bbl, nm_complaint_type ORDER BY dt_created)
+               AS episode
         FROM paused)
     SELECT cd_bbl, nm_complaint_type, min(dt_created) AS first_created, max(dt_created) AS last_created,
            count(DISTINCT id_service_request) AS requests,
@@ -162,7 +169,8 @@ RECURRENCE_AFTER_CLOSE = """
            recurred / closings AS recurrence_rate, avg(hours) FILTER (hours <= 720) AS mean_hours_to_recur
     FROM (
         SELECT c.nm_agency, c.nm_complaint_type, date_diff('microsecond', c.dt_closed, r.dt_created) / 3.6e9 AS hours
-        FROM (FROM silver_requests WHERE cd_bbl IS NOT NULL AND nm_complaint_type IS NOT NULL AND dt_closed >= dt_created) c
+        FROM (FROM silver_requests
+              WHERE cd_bbl IS NOT NULL AND nm_complaint_type IS NOT NULL AND dt_closed >= dt_created) c
         ASOF LEFT JOIN silver_requests r
         ON r.cd_bbl = c.cd_bbl AND r.nm_complaint_type = c.nm_complaint_type AND c.dt_closed < r.dt_created)
     GROUP BY nm_agency, nm_complaint_type"""
@@ -198,7 +206,8 @@ INCIDENT_CLUSTERS = f"""
     WINDOW incident AS (PARTITION BY incident_id)"""
 
 BOROUGH_FROM_ZIP = """
-    WITH judged AS (SELECT *, coalesce(cd_borough NOT IN ('', 'Unspecified', 'N/A'), false) AS known FROM silver_requests),
+    WITH judged AS (
+        SELECT *, coalesce(cd_borough NOT IN ('', 'Unspecified', 'N/A'), false) AS known FROM silver_requests),
     proposals AS (
         SELECT cd_incident_zip, cd_borough AS proposed_borough,
                count(*) / sum(count(*)) OVER (PARTITION BY cd_incident_zip) AS support
@@ -207,7 +216,8 @@ BOROUGH_FROM_ZIP = """
     SELECT id_service_request, cd_incident_zip, cd_borough, proposed_borough, support
     FROM judged LEFT JOIN proposals USING (cd_incident_zip) WHERE NOT known"""
 
-_IN_CELLS = f"SELECT floor(x / 1000)::INT AS cell_x, floor(y / 1000)::INT AS cell_y, nm_complaint_type FROM ({_LOCATED})"
+_IN_CELLS = f"""
+    SELECT floor(x / 1000)::INT AS cell_x, floor(y / 1000)::INT AS cell_y, nm_complaint_type FROM ({_LOCATED})"""
 _CELLS = f"SELECT cell_x, cell_y, count(*) AS requests FROM ({_IN_CELLS}) GROUP BY ALL"
 _TOUCHING = "b.cell_x BETWEEN a.cell_x - 1 AND a.cell_x + 1 AND b.cell_y BETWEEN a.cell_y - 1 AND a.cell_y + 1"
 

@@ -36,7 +36,9 @@ def outcome_of(answer: str, phrases: Mapping[str, str] = OUTCOME_PHRASES) -> Col
         matches = [F.when(phrase.rlike(rf"\A(?:{pattern})\z"), outcome) for outcome, pattern in phrases.items()]
         return F.coalesce(*matches, F.lit(UNRECOGNIZED))
 
-    return F.when(F.isnull(answer) | words.isin("", "n a"), NO_ANSWER).otherwise(F.transform(F.array(first_phrase), named)[0])
+    # Passing the phrase through `transform` searches the answer once instead of once per outcome.
+    outcome = F.transform(F.array(first_phrase), named)[0]
+    return F.when(F.isnull(answer) | words.isin("", "n a"), NO_ANSWER).otherwise(outcome)
 
 
 def outcome_groups(silver: DataFrame, phrases: Mapping[str, str] = OUTCOME_PHRASES) -> DataFrame:
@@ -46,7 +48,9 @@ def outcome_groups(silver: DataFrame, phrases: Mapping[str, str] = OUTCOME_PHRAS
     'unrecognized' shows which phrase to add next.
     """
     answers = silver.groupBy("nm_agency", F.col("nm_resolution_description").alias("answer")).agg(
-        F.count("*").alias("requests"), F.count("dt_closed").alias("closed"), total_micros(micros_to_close()).alias("micros")
+        F.count("*").alias("requests"),
+        F.count("dt_closed").alias("closed"),
+        total_micros(micros_to_close()).alias("micros"),
     )
     groups = answers.groupBy("nm_agency", outcome_of("answer", phrases).alias("outcome")).agg(
         F.sum("requests").alias("requests"),

@@ -56,10 +56,12 @@ def hotspot_regions(silver: DataFrame, cell_feet: int = 1000) -> DataFrame:
     """
     cells = materialized(_in_cells(silver, cell_feet).groupBy(*_CELL).agg(F.count("*").alias("requests")))
     whole_mean = cells.selectExpr("sum(requests) DIV greatest(count(*), 1)").scalar()
-    dense = cells.where(F.col("requests") > whole_mean).selectExpr("*", "shiftleft(bigint(cell_x), 32) + cell_y AS node")
+    node = F.expr("shiftleft(bigint(cell_x), 32) + cell_y")
+    dense = cells.where(F.col("requests") > whole_mean).withColumn("node", node)
     onward = _stepped(dense, [step for step in _AROUND if step > (0, 0)]).selectExpr(*_CELL, "node AS a")
     components = connected_components(onward.join(dense.selectExpr(*_CELL, "node AS b"), _CELL))
-    placed = dense.join(components, "node", "left").selectExpr(*_CELL, "requests", "coalesce(component, node) AS region")
+    region = F.coalesce("component", "node").alias("region")
+    placed = dense.join(components, "node", "left").select(*_CELL, "requests", region)
     regions = placed.groupBy("region").agg(
         F.min_by("cell_x", F.struct(*_CELL)).alias("region_x"),
         F.min_by("cell_y", F.struct(*_CELL)).alias("region_y"),
@@ -70,8 +72,8 @@ def hotspot_regions(silver: DataFrame, cell_feet: int = 1000) -> DataFrame:
 
 
 def _in_cells(silver: DataFrame, cell_feet: int) -> DataFrame:
-    located = silver.where(f"{X} IS NOT NULL AND {Y} IS NOT NULL")
-    return located.selectExpr("*", f"int(floor({X} / {cell_feet})) AS cell_x", f"int(floor({Y} / {cell_feet})) AS cell_y")
+    cell = [f"int(floor({coordinate} / {cell_feet})) AS {name}" for coordinate, name in zip((X, Y), _CELL)]
+    return silver.where(f"{X} IS NOT NULL AND {Y} IS NOT NULL").selectExpr("*", *cell)
 
 
 def _stepped(cells: DataFrame, steps: list[tuple[int, int]]) -> DataFrame:

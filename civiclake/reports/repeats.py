@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civiclake.functions.measures import mean_hours
+from civiclake.functions.measures import hours_per_row
 from civiclake.functions.wallclock import DAY, HOUR, SECOND, day_of, epoch_micros, hour_of, micros_between
 from civiclake.layers.silver import ID
 from civiclake.operators.joins import lookup
@@ -29,42 +29,48 @@ def complaint_episodes(silver: DataFrame) -> DataFrame:
     episode_days = days.withColumn("previous", F.lag("last").over(in_order)).select(
         *PROBLEM, "day", F.count_if(micros_between("previous", "first") > DAY).over(in_order).alias("episode")
     )
-    episodes = (
-        lookup(rows, episode_days, [*PROBLEM, "day"])
-        .groupBy(*PROBLEM, "episode", ID)
-        .agg(F.min("dt_created").alias("first"), F.max("dt_created").alias("last"), F.expr("any(dt_closed IS NULL) AS open"))
-        .groupBy(*PROBLEM, "episode")
-        .agg(
-            F.min("first").alias("first_created"),
-            F.max("last").alias("last_created"),
-            F.count("*").alias("requests"),
-            F.count_if("open").alias("open_requests"),
-        )
+    requests = lookup(rows, episode_days, [*PROBLEM, "day"]).groupBy(*PROBLEM, "episode", ID).agg(
+        F.min("dt_created").alias("first"), F.max("dt_created").alias("last"), F.expr("any(dt_closed IS NULL) AS open")
+    )
+    episodes = requests.groupBy(*PROBLEM, "episode").agg(
+        F.min("first").alias("first_created"),
+        F.max("last").alias("last_created"),
+        F.count("*").alias("requests"),
+        F.count_if("open").alias("open_requests"),
     )
     return episodes.where("requests > 1").drop("episode")
 
 
 def recurrence_after_close(silver: DataFrame, within_days: int = 30) -> DataFrame:
-    """Per agency and complaint type, how often a closing is soon followed by the same complaint at its lot."""
+    """Per agency and complaint type, how often a closing is soon followed by the same complaint at its lot.
+
+    Reports and closings are laid on one time line per problem, so no closing is paired with many reports.
+    """
     report = "dt_created, false, NULL"
     closing = "if(dt_closed >= dt_created, dt_closed, NULL), true, nm_agency"
-    events = silver.dropna(subset=PROBLEM).selectExpr(*PROBLEM, f"stack(2, {report}, {closing}) AS (time, closes, agency)")
+    events = (
+        silver.dropna(subset=PROBLEM)
+        .selectExpr(*PROBLEM, f"stack(2, {report}, {closing}) AS (time, closes, agency)")
+        .where("time IS NOT NULL")
+        .groupBy(*PROBLEM, "time", "closes", "agency")
+        .agg(F.count("*").alias("copies"))
+    )
     # At equal times reports come first, so that only strictly later ones follow a closing.
     followed = with_running(
-        events.where("time IS NOT NULL"),
+        events,
         keys=PROBLEM,
         order=["time", "closes"],
         block=hour_of("time"),
         next_report=Running(F.min, F.expr("if(closes, NULL, time)"), later=True),
     )
     wait = micros_between("time", "next_report")
-    wait_if_soon = F.when(wait <= within_days * DAY, wait)
+    recurred = F.when(wait <= within_days * DAY, F.col("copies")).otherwise(0)
     closings = followed.where("closes").groupBy(F.col("agency").alias("nm_agency"), "nm_complaint_type")
     return closings.agg(
-        F.count("*").alias("closings"),
-        F.count(wait_if_soon).alias("recurred"),
-        (F.count(wait_if_soon) / F.count("*")).alias("recurrence_rate"),
-        mean_hours(wait_if_soon).alias("mean_hours_to_recur"),
+        F.sum("copies").alias("closings"),
+        F.sum(recurred).alias("recurred"),
+        (F.sum(recurred) / F.sum("copies")).alias("recurrence_rate"),
+        hours_per_row(F.sum(recurred.cast("decimal(15,0)") * wait), F.sum(recurred)).alias("mean_hours_to_recur"),
     )
 
 
@@ -77,7 +83,7 @@ def nearby_duplicates(silver: DataFrame, reach: Reach = SAME_INCIDENT) -> DataFr
 
 def incident_clusters(silver: DataFrame, reach: Reach = SAME_INCIDENT) -> DataFrame:
     """Each request with its incident: all reports chained to it in place and time, named by the least id."""
-    reports = with_chain(materialized(_reports(silver)), reach)
+    reports = materialized(with_chain(materialized(_reports(silver)), reach).select("id", "created", "chain"))
     incidents = reports.groupBy("chain").agg(
         F.min("id").alias("incident_id"),
         F.count("*").alias("incident_reports"),

@@ -19,9 +19,8 @@ DASHBOARD_DIMENSIONS = ("nm_agency", "nm_complaint_type", "cd_borough", "nm_open
 
 def period_rollup(silver: DataFrame) -> DataFrame:
     """The gold measures by week and by month, per agency and complaint type, with every row weighing the same."""
-    rows = silver.select(
-        periods_of("dt_created", "week", "month"), "nm_agency", "nm_complaint_type", ID, micros_to_close().alias("micros")
-    )
+    periods = periods_of("dt_created", "week", "month")
+    rows = silver.select(periods, "nm_agency", "nm_complaint_type", ID, micros_to_close().alias("micros"))
     return rows.groupBy("period_type", "period_start", "nm_agency", "nm_complaint_type").agg(
         F.count_distinct(ID).alias(REQUEST_COUNT),
         F.count("micros").alias("qt_closed"),

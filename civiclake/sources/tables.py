@@ -18,6 +18,7 @@ from pyspark.sql.types import StructField, StructType
 
 from civiclake.functions.days import ALL_DAYS, NO_DAYS, Days
 from civiclake.functions.wallclock import day_of
+from civiclake.session import default_setting
 from civiclake.sources.files import Folder, parquet_stream
 from civiclake.sources.versions import UNDATED, Marks, Version, VersionLog, parse_day
 
@@ -82,7 +83,17 @@ class DayTable:
         rows = parquet_stream(spark, f"{self.root.uri}/v*/{_PARTITION}={{[0-9]*,{UNDATED}}}", version.schema)
         return rows.union(parquet_stream(spark, version.adopted, version.schema)) if version.adopted else rows
 
+    def days_changed(self, since: int, version: Version) -> Days:
+        """The days that were written or emptied after the version numbered `since`; no data is read."""
+        if not since:
+            return ALL_DAYS
+        earlier = self.log.at(since)
+        days = earlier.folders.keys() | version.folders.keys()
+        rewritten = Days.of(day for day in days if earlier.folders.get(day) != version.folders.get(day))
+        return rewritten | (version.replaced - earlier.replaced)
+
     def append(self, rows: DataFrame, marks: Marks = None) -> None:
+        """Add `rows`, matched to the table's columns by name."""
         self.replace(rows, NO_DAYS, marks)
 
     def replace(self, rows: DataFrame, days: Days = ALL_DAYS, marks: Marks = None) -> None:
@@ -155,7 +166,9 @@ class Change:
         folder = self.table.root / name
         # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
         balanced = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
-        balanced.write.partitionBy(_PARTITION).parquet(folder.uri)
+        # Opening a file costs more than writing a quiet day, so even little data is shared among tasks.
+        with default_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"):
+            balanced.write.partitionBy(_PARTITION).parquet(folder.uri)
         parts = {part.split("=")[1]: f"{name}/{part}" for part in folder.names() if part.startswith(_PARTITION)}
         aside = [parts.pop(_ASIDE)] if _ASIDE in parts else []
         self._written += [(parse_day(day), part) for day, part in parts.items()]
@@ -169,7 +182,11 @@ class Change:
 
 
 def _scan(root: Folder, names: Sequence[str], schema: StructType) -> DataFrame:
+    spark = root.spark
     if not names:
         # The limit tells the optimizer that there are no rows, so it drops joins and unions with them.
-        return root.spark.range(0).select().to(schema).limit(0)
-    return root.spark.read.schema(schema).parquet(*(f"{root.uri}/{name}" for name in names))
+        return spark.range(0).select().to(schema.toNullable()).limit(0)
+    # By default Spark would start a task for every single folder just to list it.
+    cores = str(spark.sparkContext.defaultParallelism)
+    with default_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
+        return spark.read.schema(schema).parquet(*(f"{root.uri}/{name}" for name in names))

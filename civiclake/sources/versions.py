@@ -80,9 +80,12 @@ class VersionLog:
     def latest(self) -> Version:
         if self._folder.has(f"{self._seen.number + 1}.json"):
             number = max(int(name.removesuffix(".json")) for name in self._folder.names() if name[0].isdigit())
-            self._seen = Version.from_json(number, self._folder.read_text(f"{number}.json"))
+            self._seen = self.at(number)
         return self._seen
 
+    def at(self, number: int) -> Version:
+        return Version.from_json(number, self._folder.read_text(f"{number}.json"))
+
     def commit(self, draft: Version, marks: Marks = None) -> Version:
         """Make `draft`, an altered copy of the latest version, the next one, with further `marks`."""
         version = replace(draft, number=draft.number + 1, marks={**draft.marks, **(marks or {})})

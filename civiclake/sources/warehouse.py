@@ -18,6 +18,7 @@ class Warehouse:
         self.spark = root.spark
         self.tables: dict[str, DayTable] = {}
         self.landing = LandingArea(root / "landing")
+        self.test_reports = root / "test_reports"
 
         self.bronze = self._table("bronze", BRONZE_SCHEMA, "created_date")
         self.silver = self._table("silver", SILVER_SCHEMA, "dt_created")

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from civiclake.session import default_setting
 from civiclake.sources.tables import DayTable
 from civiclake.sources.warehouse import Warehouse
 
@@ -19,6 +20,8 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 @dataclass(frozen=True)
 class Batch:
+    """One micro-batch of a stream."""
+
     rows: DataFrame
     stream_id: str
     number: int
@@ -55,11 +58,5 @@ def start_stream(
         .foreachBatch(handle_batch)
     )
     # No row is dropped for being late, so state only grows and must not live on the heap.
-    settings = rows.sparkSession.conf
-    if settings.get(_STATE_STORE, None):
-        return writer.start()
-    settings.set(_STATE_STORE, _ROCKSDB)
-    try:
+    with default_setting(rows.sparkSession, _STATE_STORE, _ROCKSDB):
         return writer.start()
-    finally:
-        settings.unset(_STATE_STORE)

@@ -18,8 +18,9 @@ _FIRST_DIFFERENCE = " ".join(
     f"WHEN w.{name} IS DISTINCT FROM s.{name} THEN coalesce(w.{name} > s.{name}, s.{name} IS NULL)"
     for name in map(SILVER_NAMES.get, VERSION_COLUMNS)
 )
+_UNMARKED = "SELECT * REPLACE (nullif(facility_type, 'N/A') AS facility_type) FROM bronze_requests"
 SILVER_WITH_NEWER_VERSIONS = merged(
-    winners(f"SELECT * REPLACE (nullif(facility_type, 'N/A') AS facility_type) FROM bronze_requests WHERE {IDENTIFIED}"),
+    winners(f"{_UNMARKED} WHERE {IDENTIFIED}"),
     overwrite=f"CASE {_FIRST_DIFFERENCE} ELSE false END",
 )
 
@@ -32,6 +33,7 @@ HOURLY_VOLUME = f"""
 OVERDUE_REQUESTS = """
     SELECT unique_key, due AS due_date, first_closed, if(first_closed IS NULL, 'open', 'closed_late') AS state
     FROM (
-        SELECT unique_key, max(due_date) AS due, min(closed_date) AS first_closed, max(max(created_date)) OVER () AS clock
+        SELECT unique_key, max(due_date) AS due, min(closed_date) AS first_closed,
+               max(max(created_date)) OVER () AS clock
         FROM bronze_requests WHERE unique_key IS NOT NULL GROUP BY unique_key)
     WHERE due < clock AND coalesce(first_closed > due, true)"""

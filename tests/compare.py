@@ -22,12 +22,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    assert_same_tables(result.toArrow(), run_sql(sql, data_dir))
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in run_sql(sql, data_dir).columns)))
 
 
-def assert_same_rows(left: DataFrame, right: DataFrame) -> None:
-    assert_same_tables(left.toArrow(), right.toArrow())
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+    assert_same_tables(result.toArrow(), run_sql(sql, data_dir))
 
 
 def assert_same_tables(actual: pa.Table, expected: pa.Table) -> None:
