@@ -206,7 +206,7 @@ def _models(warehouse: Warehouse, args: Namespace) -> bool:
 @_command("merge", _DAY)
 def _merge(warehouse: Warehouse, args: Namespace) -> None:
     """Merge one day of bronze into silver."""
-    refine.merge_silver(warehouse, Days.only(args.day))
+    refine.merge_day(warehouse, args.day)
 
 
 @_command("backfill-silver", _FIRST, _LAST)
@@ -242,7 +242,7 @@ def _withdrawals(warehouse: Warehouse, args: Namespace) -> None:
 @_command("publish", _DAY)
 def _publish(warehouse: Warehouse, args: Namespace) -> None:
     """Replace one day in gold."""
-    publish.publish_gold(warehouse, Days.only(args.day))
+    publish.publish_day(warehouse, args.day)
 
 
 @_command("backfill-gold", _FIRST, _LAST)

@@ -62,16 +62,13 @@ def page_records(pages: DataFrame, *fields: str) -> DataFrame:
     return entries.where("record_index IS NOT NULL").drop("readable")
 
 
-def page_summaries(pages: DataFrame) -> DataFrame:
-    """Each page's day and offset, its number of records, and its earliest and latest creation time."""
-    parsed = pages.withColumn("records", parse_page(F.col("body"), "STRUCT<created_date: STRING>"))
-    timed = parsed.selectExpr("*", f"transform(records.created_date, text -> {typed_sql('text', TIME)}) AS times")
-    return timed.selectExpr(
-        "date_reference",
-        "page_offset",
-        "CAST(array_size(times) AS BIGINT) AS record_count",
-        "array_min(times) AS first_created",
-        "array_max(times) AS last_created",
+def page_summaries(records: DataFrame) -> DataFrame:
+    """From `page_records`: each page's day and offset, its number of records, and their range of creation times."""
+    timed = records.selectExpr("date_reference", "page_offset", f"{typed_sql('created_date', TIME)} AS created")
+    return timed.groupBy("date_reference", "page_offset").agg(
+        F.count("*").alias("record_count"),
+        F.min("created").alias("first_created"),
+        F.max("created").alias("last_created"),
     )
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.wallclock import day_of, in_silver_window
 from civiclake.operators.dedup import greatest_per_key, total_order
-from civiclake.operators.joins import lookup
 from civiclake.schema import NULL_MARKER, SILVER_NAMES, TEXT_COLUMNS
 
 ID = "id_service_request"
@@ -70,7 +69,7 @@ def later_versions(silver: DataFrame, versions: DataFrame) -> DataFrame:
     known = silver.groupBy(ID).agg(F.max("dt_resolution_action_updated").alias("known_action"))
     acted_on = versions.where("dt_resolution_action_updated IS NOT NULL")
     is_later = "known_action IS NULL OR dt_resolution_action_updated > known_action"
-    return lookup(acted_on, known, [ID]).where(is_later).drop("known_action")
+    return acted_on.join(known, ID).where(is_later).drop("known_action")
 
 
 def _newest(bronze: DataFrame, keys: Sequence[str]) -> DataFrame:

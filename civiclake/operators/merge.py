@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from civiclake.functions.days import Days, distinct_days
 from civiclake.operators.dedup import greatest_per_key, repeated
 from civiclake.operators.joins import lookup
-from civiclake.session import materialized
+from civiclake.session import briefly_materialized
 from civiclake.sources.tables import Change, DayTable
 
 
@@ -69,10 +69,10 @@ def stage_merge_of_newer(table: DayTable, versions: DataFrame, key: str, order:
     change, newest = Change(table), greatest_per_key(versions, [key], order)
     if change.base.is_blank:
         change.write(newest)
-    else:
-        newest = materialized(newest)
-        days = _days_holding(change, newest, key)
-        change.write(merge(change.before(days), newest, key, order), replacing=days)
+        return change
+    with briefly_materialized(newest) as incoming:
+        days = _days_holding(change, incoming, key)
+        change.write(merge(change.before(days), incoming, key, order), replacing=days)
     return change
 
 

@@ -7,12 +7,19 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from civiclake.functions.days import as_day, distinct_days
+from civiclake.layers.pages import page_records
 from civiclake.sources.landing import LandingArea
 from civiclake.sources.paging import PagedSource, Paging
 
 log = logging.getLogger(__name__)
 
 
+def scan_source(source: PagedSource, days: Sequence[date], paging: Paging = Paging()) -> DataFrame:
+    """The source's records of `days` with all their fields and the page they came on, without landing them."""
+    pages = source.pages(days, paging)
+    return page_records(pages.selectExpr("*", "concat(date_reference, '/', page_offset, '.json') AS page_path"))
+
+
 def extract_days(
     source: PagedSource, landing: LandingArea, days: Sequence[date | str], paging: Paging = Paging()
 ) -> None:

@@ -85,7 +85,8 @@ def reload_days(warehouse: Warehouse, pages: DataFrame, options: LoadOptions = L
     misfiled = ~day_of("created_date").eqNullSafe(F.col("date_reference"))
     reason = F.coalesce("reason", F.when(misfiled, "created_date: not_on_folder_day"))
     change, refused = stage_entries(warehouse.bronze, entries.withColumn("reason", reason))
-    refused = refused.withColumn("raw_record", F.coalesce("raw_record", F.to_json(F.struct(*BRONZE_COLUMNS))))
+    as_typed = F.when(F.isnotnull("record_index"), F.to_json(F.struct(*BRONZE_COLUMNS)))
+    refused = refused.withColumn("raw_record", F.coalesce("raw_record", as_typed))
 
     landed = Days.of(distinct_days(pages, "date_reference"))
     skipped = sorted(distinct_days(refused.where(F.col("reason") == UNREADABLE_PAGE), "date_reference"))

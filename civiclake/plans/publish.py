@@ -1,6 +1,7 @@
 """Jobs that write the gold table."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,11 @@ log = logging.getLogger(__name__)
 _REFRESHED_TO = "silver version"
 
 
+def publish_day(warehouse: Warehouse, day: date | str) -> None:
+    """Replace one day in gold, which is created if it is absent."""
+    publish_gold(warehouse, Days.only(day))
+
+
 def publish_gold(warehouse: Warehouse, days: Days = ALL_DAYS, marks: Marks = None) -> None:
     """Replace `days` in gold by their metrics from silver; a day without silver rows ends up empty."""
     warehouse.gold.replace(daily_metrics(warehouse.silver.read(days)), days, marks)

@@ -68,7 +68,8 @@ def raw_ingest_resume(spark: SparkSession, data_dir: str, day: date = TRIAL_DAY,
     source, landing = TableSource(dataset.source), dataset.trial_warehouse().landing
     extract.extract_days(source, landing, [day], Paging(limit, stop_offset=limit))
     extract.extract_days(source, landing, [day], Paging(limit, first_offset=limit))
-    return page_summaries(landing.read()).drop("date_reference").withColumn("resumed", F.col("page_offset") >= limit)
+    pages = page_summaries(page_records(landing.read(), "created_date"))
+    return pages.drop("date_reference").withColumn("resumed", F.col("page_offset") >= limit)
 
 
 def raw_reland_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +127,9 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_merge(spark: SparkSession, data_dir: str, day: date = TRIAL_DAY) -> DataFrame:
     """Merge one day of bronze into silver; returns the whole table."""
-    return silver_backfill(spark, data_dir, day, day)
+    warehouse = Dataset(spark, data_dir).trial_warehouse(bronze=True, silver=True)
+    refine.merge_day(warehouse, day)
+    return warehouse.silver.read()
 
 
 def silver_backfill(
@@ -177,7 +180,9 @@ def silver_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_daily_metrics(spark: SparkSession, data_dir: str, day: date = TRIAL_DAY) -> DataFrame:
     """Publish one day of silver into an empty gold table; returns the table."""
-    return gold_backfill(spark, data_dir, day, day)
+    warehouse = Dataset(spark, data_dir).trial_warehouse(silver=True)
+    publish.publish_day(warehouse, day)
+    return warehouse.gold.read()
 
 
 def gold_backfill(spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None) -> DataFrame:
@@ -191,7 +196,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str, day: date = TRI
     """Publish all of silver, merge one day, then republish every day that the merge changed; returns gold."""
     warehouse = Dataset(spark, data_dir).trial_warehouse(bronze=True, silver=True)
     publish.refresh_gold(warehouse)
-    refine.merge_silver(warehouse, Days.only(day))
+    refine.merge_day(warehouse, day)
     publish.refresh_gold(warehouse)
     return warehouse.gold.read()
 

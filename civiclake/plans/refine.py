@@ -1,6 +1,6 @@
 """Jobs that write the silver table."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,11 @@ from civiclake.sources.versions import Marks
 from civiclake.sources.warehouse import Warehouse
 
 
+def merge_day(warehouse: Warehouse, day: date | str, run_time: datetime | None = None) -> None:
+    """Deduplicate one day of bronze and upsert it into silver, which is created if it is absent."""
+    merge_silver(warehouse, Days.only(day), run_time)
+
+
 def merge_silver(
     warehouse: Warehouse, days: Days = ALL_DAYS, run_time: datetime | None = None, marks: Marks = None
 ) -> None:

@@ -54,7 +54,10 @@ def frequent_addresses(silver: DataFrame, one_in: int = 1000) -> DataFrame:
     shards = places.groupBy("shard").agg(
         F.expr(f"approx_top_k_accumulate(place, {tracked}) AS sketch"), F.count("*").alias("requests")
     )
-    merged = shards.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(requests) AS total_requests")
+    # Without a grouping key, a task that has no rows would emit a blank sketch, which Spark cannot serialize.
+    merged = shards.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("requests").alias("total_requests")
+    )
     counted = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in}))", "total_requests")
     frequent = counted.where(f"count * {one_in} >= total_requests")
     decoded = frequent.withColumn("place", F.from_json("item", "nm_incident_address STRING, cd_borough STRING"))

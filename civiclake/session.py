@@ -1,6 +1,5 @@
 """The Spark session, and intermediate results that outlive the loss of an executor."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -16,6 +15,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Jobs and micro-batches handle the same wide rows over and over; let them share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python line of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -45,7 +49,7 @@ def shared_folder(spark: SparkSession) -> str:
     """
     if shared := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
         return shared
-    if not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     return f"file://{tempfile.gettempdir()}"
 
@@ -59,17 +63,20 @@ def scratch_folder(spark: SparkSession) -> Folder:
 
 def materialized(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a Parquet table in shared storage, which cuts their lineage."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark).uri}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for several actions; lost blocks are computed again."""
-    rows.persist()
+def briefly_materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialized` for the length of a block, so that a stream does not pile up a table per batch."""
+    folder = scratch_folder(rows.sparkSession)
     try:
-        yield rows
+        yield _stored(rows, folder)
     finally:
-        rows.unpersist()
+        folder.discard()
+
+
+def _stored(rows: DataFrame, folder: Folder) -> DataFrame:
+    path = f"{folder.uri}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -88,6 +88,7 @@ class Folder:
         if not self._created_here:
             raise PermissionError(f"{self.uri} was not created by this run")
         self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
 
 
 def parquet_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

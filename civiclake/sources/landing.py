@@ -63,7 +63,8 @@ class LandingArea:
             else:
                 names[day] = self._create(_folder_name(day, latest + 1))
         pages.select("date_reference", "page_offset", "body").foreachPartition(partial(_save, self.root.uri, names))
-        marks = {str(day): parent.number + 1 if complete else 0 for day in days}
+        # A day that is resumed without having been begun lacks its first pages.
+        marks = {str(day): parent.number + 1 if complete and (day in earlier or not resume) else 0 for day in days}
         folders = {**parent.folders, **{day: [name] for day, name in names.items()}}
         self._log.commit(replace(parent, folders=folders), marks)
         for name in self._created.keys() & self._superseded():

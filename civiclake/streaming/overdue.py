@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from civiclake.functions.days import NO_DAYS, Days
 from civiclake.functions.wallclock import epoch_micros
 from civiclake.operators.merge import stage_merge
-from civiclake.session import cached
+from civiclake.session import briefly_materialized
 from civiclake.sources.warehouse import Warehouse
 from civiclake.streaming.batches import Batch, start_stream
 
@@ -36,7 +36,7 @@ def maintain_overdue(warehouse: Warehouse, bronze: DataFrame, every: str | None
 def _list_batch(warehouse: Warehouse, batch: Batch) -> None:
     deadlines, overdue = warehouse.deadlines, warehouse.overdue
     old_clock = overdue.marks.get("clock")
-    with cached(batch.rows) as changed:
+    with briefly_materialized(batch.rows) as changed:
         (clock,) = changed.agg(F.greatest(F.max("created"), F.lit(old_clock))).first()
         change = stage_merge(deadlines, changed.where("due_date IS NOT NULL").drop("created"), "unique_key")
     if clock is not None:

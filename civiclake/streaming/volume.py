@@ -8,7 +8,7 @@ from civiclake.functions.days import Days, distinct_days
 from civiclake.functions.wallclock import hour_of
 from civiclake.layers.silver import IDENTIFIED
 from civiclake.operators.tally import tally
-from civiclake.session import cached
+from civiclake.session import briefly_materialized
 from civiclake.sources.warehouse import Warehouse
 from civiclake.streaming.batches import Batch, start_stream
 
@@ -30,8 +30,9 @@ def maintain_hourly_volume(warehouse: Warehouse, bronze: DataFrame, every: str |
 
 def _add_batch(warehouse: Warehouse, batch: Batch) -> None:
     table = warehouse.hourly_volume
-    with cached(tally(_GROUP, batch.rows.where("is_new").selectExpr(*_GROUP, "1 AS requests"))) as added:
-        # Even a replayed batch must be computed, as that is what saves its state.
-        days = Days.of(distinct_days(added, "hour_start"))
+    new_requests = tally(_GROUP, batch.rows.where("is_new").selectExpr(*_GROUP, "1 AS requests"))
+    # Even a replayed batch must be computed, as that is what saves its state.
+    with briefly_materialized(new_requests) as added:
         if not batch.is_in(table):
+            days = Days.of(distinct_days(added, "hour_start"))
             table.replace(tally(_GROUP, table.read(days), added), days, batch.marks)

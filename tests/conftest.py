@@ -8,14 +8,16 @@ from civiclake.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.compare")
 
+# Tests run many small jobs, for which the optimizing JIT compiler costs more than it gains.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Tests run many small jobs, for which the optimizing JIT compiler costs more than it gains.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": JAVA_OPTIONS,
         # A zone whose clocks change on 2025-03-30, within the tested days. No result may depend on it.
         "spark.sql.session.timeZone": "Europe/Berlin",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

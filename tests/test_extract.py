@@ -77,6 +77,12 @@ def test_resuming_leaves_the_earlier_pages_untouched(spark, landing, tmp_path):
     assert str(DAY) in landing.extracts()
 
 
+def test_a_day_that_lacks_its_first_pages_is_not_complete(spark, landing, tmp_path):
+    extract_days(source_with(spark, 4), landing, [DAY], Paging(2, first_offset=1))
+    assert keys_by_file(tmp_path / str(DAY)) == {"1.json": "1 2", "3.json": "3"}
+    assert not landing.extracts()
+
+
 def test_pages_of_other_tools_are_read_and_superseded_but_never_removed(spark, landing, tmp_path):
     folder = tmp_path / str(DAY)
     folder.mkdir()

@@ -69,7 +69,7 @@ def test_a_merge_overwrites_every_match_and_rewrites_no_other_day(spark, warehou
 
 
 def test_gold_skips_open_requests_in_the_mean_and_null_ids_in_the_count(spark, warehouse):
-    closed = [silver_row(1, closed_date=at("14:00"))] * 2 + [silver_row(None, closed_date=at("08:00"))]
+    closed = [silver_row(1, dt_closed=at("14:00"))] * 2 + [silver_row(None, dt_closed=at("08:00"))]
     warehouse.silver.append(silver_of(spark, *closed, silver_row(2), silver_row(None, day=EVE)))
     publish.publish_gold(warehouse)
     assert values(warehouse.gold.read(), "dt_reference", MEAN_HOURS, REQUEST_COUNT) == [(EVE, None, 0), (DAY, 2.0, 2)]

@@ -28,7 +28,7 @@ def test_exactly_24_hours_continue_an_episode(spark):
 
 
 def test_a_complaint_recurs_strictly_after_closing_and_within_720_hours(spark):
-    closing = silver_row(1, closed_date=at("11:00"), **PROBLEM)
+    closing = silver_row(1, dt_closed=at("11:00"), **PROBLEM)
     reports = [silver_row(2, "11:00", **PROBLEM), silver_row(3, "11:00", DAY + timedelta(days=30), **PROBLEM)]
     found = repeats.recurrence_after_close(silver_of(spark, closing, closing, *reports))
     assert values(found, "closings", "recurred", "mean_hours_to_recur") == [(2, 2, 720.0)]

@@ -10,6 +10,8 @@ from urllib.parse import parse_qsl, urlsplit
 import pytest
 
 from civiclake.functions.days import Days
+from civiclake.plans.extract import scan_source
+from civiclake.schema import RECORD_FIELDS
 from civiclake.sources.paging import Paging
 from civiclake.sources.service import HttpTransport, PageClient, PageFetchError, ServiceSource
 from tests.builders import DAY, EVE, NEXT_DAY, values
@@ -74,8 +76,9 @@ def test_parallel_connections_fetch_every_record_once(spark, connections, first_
     def serve(day, limit, offset):
         return json.dumps([{"unique_key": key} for key in range(sizes[day])[offset : offset + limit]])
 
-    pages = ServiceSource(spark, PageClient(serve), connections).pages(list(sizes), Paging(10, first_offset))
-    fetched = [(day, row["unique_key"]) for day, _, body in values(pages) for row in json.loads(body)]
+    records = scan_source(ServiceSource(spark, PageClient(serve), connections), list(sizes), Paging(10, first_offset))
+    assert set(RECORD_FIELDS) < set(records.columns)
+    fetched = values(records, "date_reference", "int(unique_key)")
     assert fetched == [(day, key) for day, size in sizes.items() for key in range(first_offset, size)]
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructField
 
 from civiclake.functions.days import ALL_DAYS, Days
 from civiclake.schema import BRONZE_SCHEMA, TEXT
-from civiclake.session import default_setting, materialized, shared_folder
+from civiclake.session import briefly_materialized, default_setting, materialized, shared_folder
 from civiclake.sources.files import Folder
 from civiclake.sources.tables import Change
 from civiclake.sources.versions import ConcurrentWriteError
@@ -83,6 +83,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_brief_result_is_gone_after_its_block(spark):
+    with briefly_materialized(spark.range(3)) as rows:
+        file = Path(rows.inputFiles()[0].removeprefix("file:"))
+        assert file.exists()
+    assert not file.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
