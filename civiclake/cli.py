@@ -107,6 +107,7 @@ def _load_options(parser: ArgumentParser) -> None:
 
 def _run_options(parser: ArgumentParser) -> None:
     parser.add_argument("--again", action="store_true", help="also run days that are finished")
+    parser.add_argument("--days-per-job", type=int, default=runs.Runner.days_per_job, help="days per Spark job")
     parser.add_argument("--retries", type=int, default=runs.Runner.retries, help="further tries per stage")
     parser.add_argument("--retry-wait", type=float, default=runs.Runner.retry_wait_seconds, help="in seconds")
 
@@ -146,6 +147,7 @@ def _runner(warehouse: Warehouse, args: Namespace) -> runs.Runner:
         warehouse,
         page_limit=args.page_limit,
         load_options=_loading(args),
+        days_per_job=args.days_per_job,
         retries=args.retries,
         retry_wait_seconds=args.retry_wait,
     )

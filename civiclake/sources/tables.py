@@ -78,7 +78,10 @@ class DayTable:
         return rows
 
     def stream(self) -> DataFrame:
-        """Every row ever written, as a stream. A rewritten row comes again, so readers must allow repeats."""
+        """The rows of every finished write, committed or not, as a stream.
+
+        Rows come again when they are rewritten or a stopped job is repeated, so readers must allow repeats.
+        """
         spark, version = self.root.spark, self.create_if_absent()
         rows = parquet_stream(spark, f"{self.root.uri}/v*/{_PARTITION}={{[0-9]*,{UNDATED}}}", version.schema)
         return rows.union(parquet_stream(spark, version.adopted, version.schema)) if version.adopted else rows
