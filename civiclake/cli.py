@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from civiclake.catalog import QUERIES
 from civiclake.functions.days import ALL_DAYS, Days, as_day
 from civiclake.plans import checks, extract, load, publish, refine, runs
+from civiclake.reports import estimates
 from civiclake.schema import RECORD_SCHEMA
 from civiclake.session import build_session
 from civiclake.sources.files import Folder
@@ -304,6 +305,12 @@ def _counts(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return runs.layer_counts(warehouse, _days(args))
 
 
+@_command("sketch", _FIRST, _LAST, _result_options)
+def _sketch(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Summarize days of bronze, then estimate distinct requests and lots from all stored summaries."""
+    return estimates.refresh_distinct_counts(warehouse, _days(args))
+
+
 @_command("unused")
 def _unused(warehouse: Warehouse, args: Namespace) -> None:
     """List the superseded folders that a retention policy may expire."""

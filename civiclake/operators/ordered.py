@@ -3,9 +3,10 @@
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from civiclake.functions.wallclock import DAY, HOUR, epoch_micros
 from civiclake.session import materialized
 
 
@@ -17,12 +18,25 @@ class Running(NamedTuple):
     later: bool = False
 
 
+def block_length(spark: SparkSession) -> int:
+    """The microseconds into which time lines are cut: at most an hour, and less on larger clusters.
+
+    Even a single day of a single key then has a block for every shuffle partition.
+    """
+    return min(HOUR, DAY // int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def time_block(spark: SparkSession, time: str) -> Column:
+    """The number of the block in which a wall-clock time falls, for `with_running`."""
+    return F.floor(epoch_micros(time) / block_length(spark))
+
+
 def with_running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **columns: Running
 ) -> DataFrame:
     """Add running aggregates that leave out the row itself; they are null where nothing precedes.
 
-    `block` cuts each group into stretches of its order, such as the hour of a time. Blocks are
+    `block` cuts each group into stretches of its order, such as a `time_block`. Blocks are
     scanned in parallel, each behind one extra row that carries the totals of the other blocks.
     """
     values = {name: running.value for name, running in columns.items()}

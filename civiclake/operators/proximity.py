@@ -52,25 +52,21 @@ class _Area(NamedTuple):
     top: str
 
 
-def latest_neighbours(events: DataFrame, reach: Reach) -> DataFrame:
+def latest_neighbours(events: DataFrame, reach: Reach, block_length: int) -> DataFrame:
     """For each event with a neighbour before it in (t, id) order, the last of them.
 
     Returns id, earlier_id, duration and distance. An event can be the answer for only one event of any
     cell, the next one there: all later ones have that one as a more recent neighbour. So each event
-    visits the cells around it and is compared once per cell, however crowded they are.
+    visits the cells around it and is compared once per cell, however crowded they are. Of a flood of
+    events at one point, a task gets no more than `block_length` of time.
     """
-    backwards = Window.partitionBy(*_TILE, "cell_x", "cell_y").orderBy(F.desc("t"), F.desc("id"))
-    resident = F.when(F.col("at_home"), F.struct("t", "id", "x", "y"))
-    next_resident = F.last(resident, ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
-    pairs = (
-        _cell_visits(events, reach)
-        .withColumn("next", next_resident)
-        .where("NOT borrowed")
-        .withColumn("squared", F.expr(_squared("next.x - x", "next.y - y")))
-        .selectExpr("next.id", "t", "id AS earlier_id", "next.t - t AS duration", "squared")
-        .where(f"duration <= {reach.duration} AND squared <= {reach.distance**2}")
-    )
-    latest = pairs.groupBy("id").agg(F.max(F.struct("t", "earlier_id", "duration", "squared")).alias("pair"))
+    tiled = _in_tiles(events.select("id", "kind", "t", "x", "y"), _point(""), reach.distance, reach)
+    if block_length < reach.duration:
+        repeats, run_ends = _split_runs(tiled, block_length)
+        pairs = _pairs_by_cell(run_ends, reach).unionByName(repeats)
+    else:
+        pairs = _pairs_by_cell(tiled, reach)
+    latest = pairs.groupBy("id").agg(F.max(F.struct("earlier_t", "earlier_id", "duration", "squared")).alias("pair"))
     return latest.selectExpr("id", "pair.earlier_id", "pair.duration", "sqrt(pair.squared) AS distance")
 
 
@@ -86,28 +82,59 @@ def with_chain(events: DataFrame, reach: Reach) -> DataFrame:
     return lookup(boxed, chains, _BOX).select(*events.columns, "chain")
 
 
-def _cell_visits(events: DataFrame, reach: Reach) -> DataFrame:
+def _split_runs(tiled: DataFrame, block_length: int) -> tuple[DataFrame, DataFrame]:
+    """Settle the runs of events at one point between which nothing else happens in or near their tile.
+
+    Returns the pairs within the runs, and the events that can still matter to others: the runs' ends.
+    """
+    in_block = Window.partitionBy("kind", "tile_x", "tile_y", F.expr(f"t DIV {block_length}")).orderBy("t", "id")
+    event = F.struct("t", "id", "x", "y")
+    lined_up = tiled.withColumns({"previous": F.lag(event).over(in_block), "next": F.lead(event).over(in_block)})
+    continues, is_continued = "previous.x <=> x AND previous.y <=> y", "next.x <=> x AND next.y <=> y"
+    repeats = lined_up.where(continues).selectExpr(
+        "id", "previous.t AS earlier_t", "previous.id AS earlier_id", "t - previous.t AS duration", "0L AS squared"
+    )
+    return repeats, lined_up.where(f"NOT ({continues} AND {is_continued})").drop("previous", "next")
+
+
+def _pairs_by_cell(tiled: DataFrame, reach: Reach) -> DataFrame:
+    """Each event with the next event of every cell that it visits, where the two are neighbours."""
+    backwards = Window.partitionBy(*_TILE, "cell_x", "cell_y").orderBy(F.desc("t"), F.desc("id"))
+    resident = F.when(F.col("at_home"), F.struct("t", "id", "x", "y"))
+    next_resident = F.last(resident, ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        _cell_visits(tiled, reach)
+        .withColumn("next", next_resident)
+        .where("NOT borrowed")
+        .withColumn("squared", F.expr(_squared("next.x - x", "next.y - y")))
+        .selectExpr("next.id", "t AS earlier_t", "id AS earlier_id", "next.t - t AS duration", "squared")
+        .where(f"duration <= {reach.duration} AND squared <= {reach.distance**2}")
+    )
+
+
+def _cell_visits(tiled: DataFrame, reach: Reach) -> DataFrame:
     """Each event in its own cell (`at_home`) and in the cells where it could be the latest neighbour.
 
     A cell's next event may lie in the following slice, so each slice has `borrowed` that one's events.
     """
-    sliced = _boxed(events, reach).selectExpr(
-        "* EXCEPT (slice)", "stack(2, slice, false, slice - 1, true) AS (slice, borrowed)"
+    in_tile = " AND ".join(f"{_floor_div(f'cell_{axis}', _TILE_SIDE_IN_CELLS)} = tile_{axis}" for axis in "xy")
+    sliced = (
+        _boxed(tiled, reach)
+        .selectExpr("* EXCEPT (slice)", "stack(2, slice, false, slice - 1, true) AS (slice, borrowed)")
+        .where(f"NOT borrowed OR ({in_tile})")
     )
-    tiled = _in_tiles(sliced, _point(""), f"if(borrowed, 0, {reach.distance})", reach)
 
     # An event stays at home if nothing follows it, or if the next one takes over at the very same point.
     place = F.struct("x", "y")
     roams = ~F.col("borrowed") & (F.lead(place).over(Window.partitionBy(*_TILE).orderBy("t", "id")) != place)
     steps = f"inline(if(roams, array{tuple(reach.cell_steps)}, array((0, 0)))) AS (step_x, step_y)"
     moves = {"cell_x": "cell_x + step_x", "cell_y": "cell_y + step_y", "at_home": "step_x = 0 AND step_y = 0"}
-    visits = tiled.withColumn("roams", roams).selectExpr("*", steps)
+    visits = sliced.withColumn("roams", roams).selectExpr("*", steps)
     visits = visits.withColumns({name: F.expr(sql) for name, sql in moves.items()})
 
     side = reach.cell_side
     cell = _Area(*(f"(cell_{axis} * {side} + {inset})" for axis in "xy" for inset in (0, side - 1)))
-    in_tile = [f"{_floor_div(f'cell_{axis}', _TILE_SIDE_IN_CELLS)} = tile_{axis}" for axis in "xy"]
-    return visits.where(" AND ".join([*in_tile, _within_distance(_point(""), cell, reach)]))
+    return visits.where(f"{in_tile} AND {_within_distance(_point(''), cell, reach)}")
 
 
 def _summarized_boxes(boxed: DataFrame) -> DataFrame:
@@ -129,8 +156,8 @@ def _summarized_boxes(boxed: DataFrame) -> DataFrame:
 def _linked_boxes(boxes: DataFrame, reach: Reach) -> DataFrame:
     """The edges (a, b). A box meets the boxes of its own slice and of the next, at most one per cell."""
     sliced = boxes.selectExpr("* EXCEPT (slice)", "stack(2, slice, false, slice + 1, true) AS (slice, ahead)")
-    visitors = _in_tiles(sliced, _span("span"), str(reach.distance), reach)
-    hosts = _in_tiles(boxes, _span("span"), "0", reach)
+    visitors = _in_tiles(sliced, _span("span"), reach.distance, reach)
+    hosts = _in_tiles(boxes, _span("span"), 0, reach)
     met = visitors.selectExpr(*_TILE, "ahead", "node AS a", "spots AS spots_a", "span AS span_a").join(
         hosts.selectExpr(*_TILE, "node AS b", "spots AS spots_b", "span AS span_b"), list(_TILE)
     )
@@ -164,7 +191,7 @@ def _boxed(events: DataFrame, reach: Reach) -> DataFrame:
     )
 
 
-def _in_tiles(rows: DataFrame, area: _Area, margin: str, reach: Reach) -> DataFrame:
+def _in_tiles(rows: DataFrame, area: _Area, margin: int, reach: Reach) -> DataFrame:
     """Copy each row into the tiles, at most four, that lie within `margin` of its `area`."""
     side = reach.cell_side * _TILE_SIDE_IN_CELLS
     for name, low, high in (("tile_x", area.left, area.right), ("tile_y", area.bottom, area.top)):

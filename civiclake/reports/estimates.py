@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civiclake.functions.days import ALL_DAYS, Days
 from civiclake.functions.measures import micros_to_close
 from civiclake.functions.wallclock import HOUR, day_of, month_of, periods_of
 from civiclake.reports.speed import PERCENTS
+from civiclake.sources.warehouse import Warehouse
 
 
 def daily_sketches(bronze: DataFrame, precision_bits: int = 14) -> DataFrame:
@@ -21,6 +23,12 @@ def daily_sketches(bronze: DataFrame, precision_bits: int = 14) -> DataFrame:
     )
 
 
+def refresh_distinct_counts(warehouse: Warehouse, days: Days = ALL_DAYS) -> DataFrame:
+    """Sketch `days` of bronze anew and store them; returns the estimates of all stored days, weeks and months."""
+    warehouse.daily_sketches.replace(daily_sketches(warehouse.bronze.read(days)), days)
+    return distinct_per_period(warehouse.daily_sketches.read())
+
+
 def distinct_per_period(sketches: DataFrame) -> DataFrame:
     """Distinct requests and lots per agency by day, week and month, from `daily_sketches` alone."""
     in_periods = sketches.select("*", periods_of("day", "day", "week", "month"))

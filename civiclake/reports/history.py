@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.measures import mean_hours, share_within
-from civiclake.functions.wallclock import epoch_micros, hour_of, micros_between
-from civiclake.operators.ordered import Running, with_running
+from civiclake.functions.wallclock import epoch_micros, micros_between
+from civiclake.operators.ordered import Running, time_block, with_running
 from civiclake.session import materialized
 
 
@@ -68,4 +68,4 @@ def _status_changes(bronze: DataFrame) -> DataFrame:
 
 
 def _along_request(sightings: DataFrame, **columns: Running) -> DataFrame:
-    return with_running(sightings, ["unique_key"], ["seen"], hour_of("seen"), **columns)
+    return with_running(sightings, ["unique_key"], ["seen"], time_block(sightings.sparkSession, "seen"), **columns)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions.measures import hours_per_row
-from civiclake.functions.wallclock import DAY, HOUR, SECOND, day_of, epoch_micros, hour_of, micros_between
+from civiclake.functions.wallclock import DAY, HOUR, SECOND, day_of, epoch_micros, micros_between
 from civiclake.layers.silver import ID
 from civiclake.operators.joins import lookup
-from civiclake.operators.ordered import Running, with_running
+from civiclake.operators.ordered import Running, block_length, time_block, with_running
 from civiclake.operators.proximity import Reach, latest_neighbours, with_chain
 from civiclake.reports.places import X, Y
 from civiclake.session import materialized
@@ -60,7 +60,7 @@ def recurrence_after_close(silver: DataFrame, within_days: int = 30) -> DataFram
         events,
         keys=PROBLEM,
         order=["time", "closes"],
-        block=hour_of("time"),
+        block=time_block(silver.sparkSession, "time"),
         next_report=Running(F.min, F.expr("if(closes, NULL, time)"), later=True),
     )
     wait = micros_between("time", "next_report")
@@ -76,7 +76,7 @@ def recurrence_after_close(silver: DataFrame, within_days: int = 30) -> DataFram
 
 def nearby_duplicates(silver: DataFrame, reach: Reach = SAME_INCIDENT) -> DataFrame:
     """The requests that probably repeat an earlier one, each with the latest that it repeats."""
-    return latest_neighbours(_reports(silver), reach).selectExpr(
+    return latest_neighbours(_reports(silver), reach, block_length(silver.sparkSession)).selectExpr(
         f"id AS {ID}", "earlier_id", f"duration / {SECOND} AS seconds_apart", "distance AS feet_apart"
     )
 

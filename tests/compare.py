@@ -1,11 +1,11 @@
 """Comparing Spark results with DuckDB's: the same columns, types and bag of rows."""
 
 import json
-import math
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,15 +27,15 @@ def sql_rows(sql: str, data_dir: str) -> list[tuple]:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    assert_same_tables(result.toArrow(), run_sql(sql, data_dir))
-
-
-def assert_same_tables(actual: pa.Table, expected: pa.Table) -> None:
+    actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert _types(actual) == _types(expected)
     assert actual.num_rows == expected.num_rows
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        differences = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])}
-        assert not differences, f"{differences} in {got}"
+    for name, got, wanted in zip(actual.column_names, _sorted(actual).columns, _sorted(expected).columns):
+        if pa.types.is_floating(got.type):
+            assert got.null_count == wanted.null_count, name
+            np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name)
+        elif not got.equals(wanted):
+            assert got.to_pylist() == wanted.to_pylist(), name
 
 
 def without_run_time(silver: DataFrame, started: datetime) -> DataFrame:
@@ -47,14 +47,16 @@ def _types(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, "instant" if getattr(field.type, "tz", None) else str(field.type)) for field in table.schema]
 
 
-def _sorted_rows(table: pa.Table) -> list[dict]:
-    rows = table.to_pylist()
-    for row in rows:
-        if row.get("location"):
-            row["location"] = _json_content(row["location"])
-        if row.get("dt_process"):
-            row["dt_process"] = str(row["dt_process"].timestamp())
-    return sorted(rows, key=lambda row: [f"{v:.6g}" if isinstance(v, float) else repr(v) for v in row.values()])
+def _sorted(table: pa.Table) -> pa.Table:
+    """The rows in an order that depends on floats last, with JSON and instants spelled in one way."""
+    columns = dict(zip(table.column_names, table.columns))
+    if "location" in columns:
+        texts = columns["location"].to_pylist()
+        columns["location"] = pa.array([text and _json_content(text) for text in texts], pa.string())
+    if "dt_process" in columns:
+        columns["dt_process"] = columns["dt_process"].cast(pa.timestamp("us", "UTC"))
+    order = sorted(columns, key=lambda name: pa.types.is_floating(columns[name].type))
+    return pa.table(columns).sort_by([(name, "ascending") for name in order])
 
 
 def _json_content(text: str) -> str:
@@ -64,9 +66,3 @@ def _json_content(text: str) -> str:
     except ValueError:
         return text
     return _json_content(content) if isinstance(content, str) else json.dumps(content)
-
-
-def _same(left, right) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
-    return left == right

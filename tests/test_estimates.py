@@ -4,11 +4,13 @@ import math
 
 import pytest
 
+from civiclake.functions.days import Days
 from civiclake.layers.duckdb_sql import HOURS
 from civiclake.reports import queries
+from civiclake.reports.estimates import refresh_distinct_counts
 from civiclake.schema import BRONZE_SCHEMA, SILVER_NAMES, SILVER_SCHEMA
 from civiclake.sources.dataset import BRONZE, SILVER
-from tests.builders import values, write_snapshot
+from tests.builders import DAY, EVE, bronze_of, bronze_row, values, write_snapshot
 from tests.compare import sql_rows
 from tests.odd_snapshot import write_odd_snapshot
 
@@ -52,6 +54,13 @@ def test_distinct_counts_are_within_five_percent(spark, folder):
         assert estimated == pytest.approx(counts, rel=0.05)
 
 
+def test_a_week_is_answered_from_the_stored_sketches(spark, warehouse):
+    for day, keys in {EVE: [1, 2], DAY: [2, 3]}.items():
+        warehouse.bronze.replace(bronze_of(spark, *(bronze_row(key, day=day) for key in keys)))
+        periods = refresh_distinct_counts(warehouse, Days.only(day))
+    assert values(periods.where("period_type = 'week'"), "row_count", "approx_requests", "approx_lots") == [(4, 3, 0)]
+
+
 def test_percentiles_are_within_half_a_percent_in_rank(spark, folder):
     exact = sql_rows(
         f"""SELECT date_trunc('month', dt_created)::DATE, cd_borough, list_sort(list({HOURS}))

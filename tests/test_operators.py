@@ -59,11 +59,12 @@ def neighbours(events) -> list[tuple]:
 
 
 @pytest.mark.parametrize("extent", [8, 20, 40])
-def test_latest_neighbours(spark, extent):
+@pytest.mark.parametrize("block_length", [7, REACH.duration])
+def test_latest_neighbours(spark, extent, block_length):
     events = scattered_events(extent)
     latest = {later: earlier for earlier, later in neighbours(events)}
     expected = [(a[1], b[1], a[0] - b[0], round(math.dist(a[3:], b[3:]), 6)) for a, b in latest.items()]
-    found = latest_neighbours(frame(spark, "t id kind x y", events), REACH)
+    found = latest_neighbours(frame(spark, "t id kind x y", events), REACH, block_length)
     assert values(found, "id", "earlier_id", "duration", "round(distance, 6)") == sorted(expected)
 
 
