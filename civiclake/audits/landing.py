@@ -28,7 +28,7 @@ def page_audit(pages: DataFrame, page_limit: int) -> DataFrame:
         expected_offset=Running(F.max, F.col("page_offset") + page_limit),
     )
     counted = pages.select("page_path", *slot, "modified_at", record_count(F.col("body")).alias("record_count"))
-    return counted.join(neighbours, slot).selectExpr(
+    return counted.join(neighbours, slot, "left").selectExpr(
         "page_path",
         *slot,
         "record_count IS NOT NULL AS readable",

@@ -236,10 +236,16 @@ def _late_updates(warehouse: Warehouse, args: Namespace) -> None:
     refine.apply_late_updates(warehouse, _records(warehouse, args))
 
 
-@_command("withdrawals", _EXPORT, _FIRST, _LAST)
+@_command(
+    "withdrawals",
+    _EXPORT,
+    _FIRST,
+    _LAST,
+    _option("--max-share", type=float, default=refine.MAX_WITHDRAWN_SHARE, help="fail rather than take out more"),
+)
 def _withdrawals(warehouse: Warehouse, args: Namespace) -> None:
     """Take requests that the source no longer lists out of silver and gold."""
-    refine.apply_withdrawals(warehouse, _records(warehouse, args), _days(args))
+    refine.apply_withdrawals(warehouse, _records(warehouse, args), _days(args), args.max_share)
 
 
 @_command("publish", _DAY)

@@ -30,11 +30,13 @@ class Days:
 
     @classmethod
     def of(cls, days: Iterable[date | str | None]) -> Days:
+        """The listed days; None stands for the rows without a day."""
         days = list(days)
         return cls._merged([(as_day(day),) * 2 for day in days if day is not None], None in days)
 
     @classmethod
     def only(cls, day: date | str) -> Days:
+        """A single day, which is required."""
         return cls.of([as_day(day)])
 
     @classmethod

@@ -49,4 +49,5 @@ def whole_json(text: Column, ddl_type: str) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
+    """Whether all of `text` is one well-formed JSON object."""
     return whole_json(text, "STRUCT<unused: STRING>").isNotNull()

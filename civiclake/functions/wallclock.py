@@ -15,14 +15,17 @@ DAY = 24 * HOUR
 
 
 def micros_between(start: str, end: str) -> Column:
+    """The time from `start` to `end`, negative if `end` is earlier."""
     return F.expr(f"({end} - {start}) DIV INTERVAL '0.000001' SECOND")
 
 
 def epoch_micros(time: str) -> Column:
+    """The time as a number, counted from the start of 1970 on the same clock."""
     return micros_between("TIMESTAMP_NTZ'1970-01-01 00:00:00'", time)
 
 
 def day_of(time: str) -> Column:
+    """The calendar day."""
     return F.expr(f"CAST({time} AS DATE)")
 
 
@@ -32,6 +35,7 @@ def week_of(time: str) -> Column:
 
 
 def month_of(time: str) -> Column:
+    """The first day of the month."""
     return F.trunc(day_of(time), "month")
 
 
@@ -41,6 +45,7 @@ def hour_of(time: str) -> Column:
 
 
 def time_of_day(time: str) -> Column:
+    """The time since midnight."""
     return micros_between(_midnight(time), time)
 
 

@@ -81,6 +81,7 @@ def merged(incoming: str, overwrite: str = "true") -> str:
 
 
 def gold_of(silver: str) -> str:
+    """The gold rows of all days in `silver`."""
     return f"""
         SELECT dt_created::DATE AS dt_reference, {", ".join(GOLD_DIMENSIONS)},
                {MEAN_HOURS} AS vl_hours_difference_create_close_mean,

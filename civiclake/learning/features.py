@@ -27,6 +27,7 @@ INTAKE_FEATURES = {
 
 
 def with_features(requests: DataFrame, features: Mapping[str, str]) -> DataFrame:
+    """Add a column for each of `features`."""
     return requests.selectExpr("*", *(f"{sql} AS {name}" for name, sql in features.items()))
 
 

@@ -70,7 +70,7 @@ def stage_merge_of_newer(table: DayTable, versions: DataFrame, key: str, order:
     if change.base.is_blank:
         change.write(newest)
         return change
-    with briefly_materialized(newest) as incoming:
+    with briefly_materialized(newest, table.root.spark) as incoming:
         days = _days_holding(change, incoming, key)
         change.write(merge(change.before(days), incoming, key, order), replacing=days)
     return change

@@ -34,6 +34,7 @@ class Reach:
 
     @property
     def cell_side(self) -> int:
+        """The greatest side at which a cell's opposite corners are still within reach."""
         return math.isqrt(self.distance**2 // 2) + 1
 
     @property

@@ -174,7 +174,7 @@ def silver_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the requests that the source no longer lists out of silver and gold; returns silver."""
     dataset = Dataset(spark, data_dir)
     warehouse = dataset.trial_warehouse(silver=True)
-    refine.apply_withdrawals(warehouse, dataset.source)
+    refine.apply_withdrawals(warehouse, dataset.source, max_share=1)
     return warehouse.silver.read()
 
 

@@ -30,6 +30,9 @@ from civiclake.sources.tables import Change
 from civiclake.sources.versions import Marks
 from civiclake.sources.warehouse import Warehouse
 
+# Withdrawals are rare, so more than this points to an export that was cut short.
+MAX_WITHDRAWN_SHARE = 0.05
+
 
 def merge_day(warehouse: Warehouse, day: date | str, run_time: datetime | None = None) -> None:
     """Deduplicate one day of bronze and upsert it into silver, which is created if it is absent."""
@@ -71,16 +74,21 @@ def apply_late_updates(warehouse: Warehouse, records: DataFrame, run_time: datet
     return change.days
 
 
-def apply_withdrawals(warehouse: Warehouse, records: DataFrame, days: Days = ALL_DAYS) -> Days:
+def apply_withdrawals(
+    warehouse: Warehouse, records: DataFrame, days: Days = ALL_DAYS, max_share: float = MAX_WITHDRAWN_SHARE
+) -> Days:
     """Move the requests of `days` that the source no longer lists from silver to `silver_quarantine`.
 
     Merging never removes anything, so gold would count them for ever. `records` must be a complete export
-    of the source. Only the touched days are rewritten and republished; they are returned.
+    of the source: the job fails without a change if it would take out more than `max_share` of the rows.
+    Only the touched days are rewritten and republished; they are returned.
     """
     change = Change(warehouse.silver)
     listed = where_computed(records.selectExpr(f"{typed_sql('unique_key', BIGINT)} AS {ID}"), F.isnotnull(ID))
     held = change.before(days).select(ID, "dt_created").dropna(subset=ID)
     withdrawn = materialized(lookup(held, listed.distinct(), [ID], "left_anti"))
+    if max_share < 1 and withdrawn.count() > max_share * held.count():
+        raise ValueError(f"the export lacks more than {max_share:.0%} of silver's requests; is it complete?")
     if touched := Days.of(distinct_days(withdrawn, "dt_created")):
         rows, ids = change.before(touched), withdrawn.select(ID).distinct()
         _quarantine_once(warehouse, change, "withdrawals", lookup(rows, ids, [ID], "left_semi"), F.lit("withdrawn"))

@@ -67,9 +67,13 @@ def materialized(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def briefly_materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """`materialized` for the length of a block, so that a stream does not pile up a table per batch."""
-    folder = scratch_folder(rows.sparkSession)
+def briefly_materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """`materialized` for the length of a block, so that a stream does not pile up a table per batch.
+
+    The table is read back in `spark`. A stateful stream's own session has adaptive execution switched
+    off, and would neither split skewed joins nor rebalance writes.
+    """
+    folder = scratch_folder(spark)
     try:
         yield _stored(rows, folder)
     finally:
@@ -79,4 +83,4 @@ def briefly_materialized(rows: DataFrame) -> Iterator[DataFrame]:
 def _stored(rows: DataFrame, folder: Folder) -> DataFrame:
     path = f"{folder.uri}/rows"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return folder.spark.read.schema(rows.schema).parquet(path)

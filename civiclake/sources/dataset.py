@@ -1,10 +1,13 @@
 """The input of the named queries: a folder with the four layers from source to silver."""
 
+import math
+
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.schema import BRONZE_SCHEMA, PAGE_SCHEMA, RECORD_SCHEMA, SILVER_SCHEMA
 from civiclake.session import scratch_folder
-from civiclake.sources.files import Folder, parquet_stream
+from civiclake.sources.files import Folder, arrow_file_system, parquet_stream
 from civiclake.sources.warehouse import Warehouse
 
 SOURCE = "source_requests"
@@ -13,8 +16,8 @@ BRONZE = "bronze_requests"
 SILVER = "silver_requests"
 SCHEMAS = {SOURCE: RECORD_SCHEMA, PAGES: PAGE_SCHEMA, BRONZE: BRONZE_SCHEMA, SILVER: SILVER_SCHEMA}
 
-# Spark gives a task at least 4 MB of a file, so at this size per core half of the cores would be idle.
-_SMALL_BYTES_PER_CORE = 2 << 20
+# By default Spark does not split a file into smaller parts than this.
+_LEAST_BYTES_PER_TASK = 4 << 20
 
 
 class Dataset:
@@ -72,6 +75,15 @@ class Dataset:
         return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
 
     def _on_all_cores(self, rows: DataFrame, table: str) -> DataFrame:
-        """Spread a table that is one small file: JSON compresses so well that even this is much to parse."""
-        cores, size = self.spark.sparkContext.defaultParallelism, self.folder.file_size(f"{table}.parquet")
-        return rows.repartition(cores) if size is not None and size < cores * _SMALL_BYTES_PER_CORE else rows
+        """Spread a table that is a single file, if its scan would leave half of the cores idle.
+
+        JSON compresses so well that even a few megabytes of it are much to parse.
+        """
+        size = self.folder.file_size(f"{table}.parquet")
+        if size is None:
+            return rows
+        file_system, path = arrow_file_system(self._path(table))
+        row_groups = pq.read_metadata(path, filesystem=file_system).num_row_groups
+        scan_tasks = min(row_groups, math.ceil(size / _LEAST_BYTES_PER_TASK))
+        cores = self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores) if 2 * scan_tasks <= cores else rows

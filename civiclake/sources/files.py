@@ -70,6 +70,7 @@ class Folder:
         finally:
             stream.close()
         if self.has(name) or not self._fs.rename(draft, (self / name)._path):
+            self._fs.delete(draft, False)
             raise FileExistsError(f"{self.uri}/{name}")
 
     def create(self) -> None:
@@ -100,8 +101,8 @@ def parquet_stream(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return reader.parquet(f"{parent}/{{{name}}}", recursiveFileLookup=True)
 
 
-def task_file_system(uri: str) -> tuple[arrow_fs.FileSystem, str]:
-    """Open a `Folder.uri` inside a task, where Hadoop's client is out of reach."""
+def arrow_file_system(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+    """Open a `Folder.uri` with PyArrow, which also works inside tasks, where Hadoop's client is out of reach."""
     if uri.startswith("file:"):
         return arrow_fs.LocalFileSystem(), re.sub(r"^file:/+", "/", uri)
     return arrow_fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))

@@ -19,7 +19,7 @@ from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, Row
 
 from civiclake.functions.days import ALL_DAYS, Days
-from civiclake.sources.files import ANY_FILE_AGE, Folder, task_file_system
+from civiclake.sources.files import ANY_FILE_AGE, Folder, arrow_file_system
 from civiclake.sources.versions import VersionLog
 
 _FOLDER_NAME = re.compile(r"(\d{4}-\d{2}-\d{2})(?:\.(\d+))?")
@@ -133,7 +133,7 @@ def _as_pages(files: DataFrame) -> DataFrame:
 
 def _save(root_uri: str, folder_names: Mapping[date, str], pages: Iterable[Row]) -> None:
     """Write each page under a hidden name first, so a lost or repeated task leaves no half page."""
-    file_system, root = task_file_system(root_uri)
+    file_system, root = arrow_file_system(root_uri)
     for day, offset, body in pages:
         folder = f"{root}/{folder_names[day]}"
         draft = f"{folder}/.{offset}.{uuid.uuid4().hex}"
@@ -145,7 +145,7 @@ def _save(root_uri: str, folder_names: Mapping[date, str], pages: Iterable[Row])
 def _empty_files(folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in folders:
         for uri in batch["uri"].to_pylist():
-            file_system, path = task_file_system(uri)
+            file_system, path = arrow_file_system(uri)
             empty = [
                 {"file": info.path, "modified_at": info.mtime, "body": ""}
                 for info in file_system.get_file_info(FileSelector(path))

@@ -32,6 +32,8 @@ class Paging:
 
 
 class PagedSource(Protocol):
+    """What an extract reads from."""
+
     def days(self, wanted: Days) -> list[date]:
         """Those of the wanted days on which the source may have records."""
 
@@ -46,9 +48,11 @@ class TableSource:
         self.records = records
 
     def days(self, wanted: Days) -> list[date]:
+        """The wanted days that have records."""
         return sorted(distinct_days(self._created_on(wanted), "date_reference"))
 
     def pages(self, days: Sequence[date], paging: Paging) -> DataFrame:
+        """Number each day's records across the cluster, then gather them page by page."""
         # Records of one instant are ordered by their content, so every run cuts the same pages.
         content = ", ".join(f"{name}, {name} IS NULL" for name in RECORD_FIELDS)
         records = self._created_on(Days.of(days)).selectExpr("*", f"xxhash64({content}) AS fingerprint")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.functions.days import ONE_DAY, Days
-from civiclake.sources.files import task_file_system
+from civiclake.sources.files import arrow_file_system
 from civiclake.sources.paging import Paging
 
 # HTTP statuses that ask the client to come back later.
@@ -65,7 +65,7 @@ class MirrorTransport:
     def __call__(self, day: date, limit: int, offset: int) -> str:
         if limit != self.limit or offset % limit:
             raise ValueError(f"the mirror only holds whole pages of {self.limit} records")
-        file_system, root = task_file_system(self.uri)
+        file_system, root = arrow_file_system(self.uri)
         try:
             with file_system.open_input_stream(f"{root}/{day}/{offset}.json") as stream:
                 return stream.read().decode()
@@ -114,6 +114,7 @@ class ServiceSource:
         return [first + ONE_DAY * n for first, last in over.spans for n in range((last - first).days + 1)]
 
     def pages(self, days: Sequence[date], paging: Paging) -> DataFrame:
+        """Fetch the pages, with one task per connection."""
         lanes = self.spark.range(self.connections, numPartitions=self.connections)
         follow = partial(_follow_lanes, self.client, list(days), paging, self.connections)
         return lanes.mapInArrow(follow, "date_reference DATE, page_offset BIGINT, body STRING")

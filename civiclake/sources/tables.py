@@ -50,6 +50,7 @@ class DayTable:
         return self.log.latest().number > 0
 
     def create_if_absent(self) -> Version:
+        """Create the table, empty, unless it exists; returns its current version."""
         version = self.log.latest()
         return version if version.number else self.log.commit(Version(schema=self.schema))
 

@@ -78,6 +78,7 @@ class VersionLog:
         self._seen = Version()
 
     def latest(self) -> Version:
+        """The current state. The folder is listed only if something was committed since the last call."""
         if self._folder.has(f"{self._seen.number + 1}.json"):
             number = max(int(name.removesuffix(".json")) for name in self._folder.names() if name[0].isdigit())
             self._seen = self.at(number)

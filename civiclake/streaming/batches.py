@@ -32,9 +32,11 @@ class Batch:
         return {self.stream_id: self.number}
 
     def is_in(self, table: DayTable) -> bool:
+        """Whether `table` has taken in this batch already."""
         return table.marks.get(self.stream_id, -1) >= self.number
 
     def append_once(self, table: DayTable, rows: DataFrame) -> None:
+        """Append `rows`, unless an earlier delivery of this batch did."""
         if not self.is_in(table):
             table.append(rows, self.marks)
 

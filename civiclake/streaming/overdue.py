@@ -34,9 +34,10 @@ def maintain_overdue(warehouse: Warehouse, bronze: DataFrame, every: str | None
 
 
 def _list_batch(warehouse: Warehouse, batch: Batch) -> None:
+    """Upsert the changed requests and list the affected days anew. Doing so twice changes nothing."""
     deadlines, overdue = warehouse.deadlines, warehouse.overdue
     old_clock = overdue.marks.get("clock")
-    with briefly_materialized(batch.rows) as changed:
+    with briefly_materialized(batch.rows, warehouse.spark) as changed:
         (clock,) = changed.agg(F.greatest(F.max("created"), F.lit(old_clock))).first()
         change = stage_merge(deadlines, changed.where("due_date IS NOT NULL").drop("created"), "unique_key")
     if clock is not None:

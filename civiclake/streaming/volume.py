@@ -32,7 +32,7 @@ def _add_batch(warehouse: Warehouse, batch: Batch) -> None:
     table = warehouse.hourly_volume
     new_requests = tally(_GROUP, batch.rows.where("is_new").selectExpr(*_GROUP, "1 AS requests"))
     # Even a replayed batch must be computed, as that is what saves its state.
-    with briefly_materialized(new_requests) as added:
+    with briefly_materialized(new_requests, warehouse.spark) as added:
         if not batch.is_in(table):
             days = Days.of(distinct_days(added, "hour_start"))
             table.replace(tally(_GROUP, table.read(days), added), days, batch.marks)

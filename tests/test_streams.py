@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from civiclake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA
-from civiclake.sources.dataset import BRONZE, PAGES, SCHEMAS, SILVER
+from civiclake.sources.dataset import BRONZE, PAGES, SCHEMAS, SILVER, Dataset
 from civiclake.sources.files import parquet_stream
 from civiclake.sources.warehouse import Warehouse
 from civiclake.streaming import duckdb_sql as sql
@@ -84,6 +84,16 @@ def test_the_overdue_list_is_corrected_by_later_rows(warehouse, snapshot, delive
     assert_matches_sql(warehouse.overdue.read(), sql.OVERDUE_REQUESTS, snapshot)
 
 
+@pytest.mark.parametrize(
+    "job, table",
+    [(maintain_silver, "silver"), (maintain_overdue, "deadlines"), (maintain_hourly_volume, "hourly_volume")],
+)
+def test_a_small_batch_writes_one_file_per_day(spark, warehouse, snapshot, job, table):
+    job(warehouse, Dataset(spark, snapshot).bronze_stream()).awaitTermination()
+    stored = warehouse.tables[table]
+    assert len(stored.read().inputFiles()) == len(stored.log.latest().folders)
+
+
 def test_a_batch_that_is_replayed_after_its_commit_counts_once(spark, warehouse, tmp_path):
     arrivals, table = tmp_path / "arrivals", warehouse.hourly_volume
     replace = table.replace

@@ -84,7 +84,7 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
 
 
 def test_a_brief_result_is_gone_after_its_block(spark):
-    with briefly_materialized(spark.range(3)) as rows:
+    with briefly_materialized(spark.range(3), spark) as rows:
         file = Path(rows.inputFiles()[0].removeprefix("file:"))
         assert file.exists()
     assert not file.exists()
