@@ -314,7 +314,7 @@ def _counts(warehouse: Warehouse, args: Namespace) -> DataFrame:
 @_command("sketch", _FIRST, _LAST, _result_options)
 def _sketch(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Summarize days of bronze, then estimate distinct requests and lots from all stored summaries."""
-    return estimates.refresh_distinct_counts(warehouse, _days(args))
+    return estimates.refresh_distinct_counts(warehouse.daily_sketches, warehouse.bronze.read(_days(args)), _days(args))
 
 
 @_command("unused")

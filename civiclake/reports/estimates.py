@@ -7,7 +7,7 @@ from civiclake.functions.days import ALL_DAYS, Days
 from civiclake.functions.measures import micros_to_close
 from civiclake.functions.wallclock import HOUR, day_of, month_of, periods_of
 from civiclake.reports.speed import PERCENTS
-from civiclake.sources.warehouse import Warehouse
+from civiclake.sources.tables import DayTable
 
 
 def daily_sketches(bronze: DataFrame, precision_bits: int = 14) -> DataFrame:
@@ -23,10 +23,10 @@ def daily_sketches(bronze: DataFrame, precision_bits: int = 14) -> DataFrame:
     )
 
 
-def refresh_distinct_counts(warehouse: Warehouse, days: Days = ALL_DAYS) -> DataFrame:
-    """Sketch `days` of bronze anew and store them; returns the estimates of all stored days, weeks and months."""
-    warehouse.daily_sketches.replace(daily_sketches(warehouse.bronze.read(days)), days)
-    return distinct_per_period(warehouse.daily_sketches.read())
+def refresh_distinct_counts(sketches: DayTable, bronze: DataFrame, days: Days = ALL_DAYS) -> DataFrame:
+    """Store new sketches of `days` from their `bronze` rows; returns the estimates of all stored periods."""
+    sketches.replace(daily_sketches(bronze.where(days.covers("created_date"))), days)
+    return distinct_per_period(sketches.read())
 
 
 def distinct_per_period(sketches: DataFrame) -> DataFrame:

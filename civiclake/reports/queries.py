@@ -139,6 +139,4 @@ def approx_frequent_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct requests and lots by day, week and month, from stored daily sketches."""
     dataset = Dataset(spark, data_dir)
-    sketches = dataset.trial_warehouse().daily_sketches
-    sketches.replace(estimates.daily_sketches(dataset.bronze))
-    return estimates.distinct_per_period(sketches.read())
+    return estimates.refresh_distinct_counts(dataset.trial_warehouse().daily_sketches, dataset.bronze)

@@ -74,7 +74,7 @@ class DayTable:
         rows = _scan(self.root, folders, schema)
         inherited = days - version.replaced
         if version.adopted and inherited:
-            adopted = self.root.spark.read.schema(schema).parquet(version.adopted, recursiveFileLookup=True)
+            adopted = self.root.spark.read.schema(schema).parquet(version.adopted).to(schema)
             rows = rows.union(adopted.where(inherited.covers(self.day_column)))
         return rows
 

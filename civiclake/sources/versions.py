@@ -78,9 +78,14 @@ class VersionLog:
         self._seen = Version()
 
     def latest(self) -> Version:
-        """The current state. The folder is listed only if something was committed since the last call."""
-        if self._folder.has(f"{self._seen.number + 1}.json"):
-            number = max(int(name.removesuffix(".json")) for name in self._folder.names() if name[0].isdigit())
+        """The current state. Numbers have no gaps, so a few probes find it among any number of files."""
+        number, step = self._seen.number, 1
+        while step:
+            if self._folder.has(f"{number + step}.json"):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number != self._seen.number:
             self._seen = self.at(number)
         return self._seen
 

@@ -55,7 +55,7 @@ def test_upkeep_leaves_a_sound_warehouse_as_it_is(run, warehouse, source, capsys
     for name in ("reload", "compact", "backfill-silver", "rebuild-silver", "backfill-gold", "refresh-gold", "unused"):
         assert run(name) == 0
     assert "/bronze/v" in capsys.readouterr().out
-    assert run("stream", "hourly_volume") == run("publish-passing") == 0
+    assert run("stream", "hourly_volume") == run("publish-passing") == run("sketch") == 0
     assert published(warehouse) == [(DAY, 1)]
     assert values(warehouse.hourly_volume.read(), "requests") == [1]
 

@@ -56,8 +56,8 @@ def test_distinct_counts_are_within_five_percent(spark, folder):
 
 def test_a_week_is_answered_from_the_stored_sketches(spark, warehouse):
     for day, keys in {EVE: [1, 2], DAY: [2, 3]}.items():
-        warehouse.bronze.replace(bronze_of(spark, *(bronze_row(key, day=day) for key in keys)))
-        periods = refresh_distinct_counts(warehouse, Days.only(day))
+        bronze = bronze_of(spark, *(bronze_row(key, day=day) for key in keys))
+        periods = refresh_distinct_counts(warehouse.daily_sketches, bronze, Days.only(day))
     assert values(periods.where("period_type = 'week'"), "row_count", "approx_requests", "approx_lots") == [(4, 3, 0)]
 
 

@@ -65,6 +65,18 @@ def test_added_columns_are_null_in_earlier_rows(spark, table):
     assert values(table.read(Days.only(DAY)), "unique_key", "note") == [(2, None), (5, "new")]
 
 
+def test_a_partitioned_table_can_be_adopted(spark, warehouse, tmp_path):
+    bronze_of(spark, bronze_row(1, agency="RSB")).write.partitionBy("agency").parquet(str(tmp_path / "old"))
+    warehouse.bronze.adopt(str(tmp_path / "old"))
+    assert values(warehouse.bronze.read(), "unique_key", "agency") == [(1, "RSB")]
+
+
+def test_a_new_reader_finds_the_latest_of_any_number_of_versions(warehouse):
+    for _ in range(20):
+        version = warehouse.gold.log.commit(warehouse.gold.log.latest())
+        assert Warehouse(warehouse.root).gold.log.latest() == version
+
+
 def test_reading_a_day_opens_only_its_files(spark, warehouse):
     warehouse.bronze.append(bronze_of(spark, *ROWS))
     (file,) = warehouse.bronze.read(Days.only(DAY)).inputFiles()
