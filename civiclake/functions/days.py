@@ -58,6 +58,10 @@ class Days:
                 merged.append((first, last))
         return cls(tuple(merged), undated)
 
+    @property
+    def is_one_day(self) -> bool:
+        return not self.undated and len(self.spans) == 1 and self.spans[0][0] == self.spans[0][1]
+
     def __bool__(self) -> bool:
         return bool(self.spans) or self.undated
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.functions.days import Days, distinct_days
+from civiclake.functions.days import ALL_DAYS, Days, distinct_days
 from civiclake.operators.dedup import greatest_per_key, repeated
 from civiclake.operators.joins import lookup
 from civiclake.session import briefly_materialized
@@ -44,7 +44,7 @@ def merge(target: DataFrame, incoming: DataFrame, key: str, newer_by: Sequence[s
     return updated.unionByName(unmatched(target, incoming, key))
 
 
-def stage_merge(table: DayTable, incoming: DataFrame, key: str) -> Change:
+def stage_merge(table: DayTable, incoming: DataFrame, key: str, incoming_days: Days = ALL_DAYS) -> Change:
     """Write the merge of `incoming`, at most one row per non-null key, into `table`; the caller commits it.
 
     Every incoming row ends up in the table, so they are written first, which also computes them only
@@ -52,7 +52,7 @@ def stage_merge(table: DayTable, incoming: DataFrame, key: str) -> Change:
     Merging new keys is therefore no more than an append.
     """
     change = Change(table)
-    change.write(incoming)
+    change.write(incoming, within=incoming_days)
     if change.base.is_blank or not change.days:
         return change
     written = change.written()

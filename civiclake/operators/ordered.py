@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions.wallclock import DAY, HOUR, epoch_micros
-from civiclake.session import materialized
+from civiclake.session import materialized, shuffle_partitions
 
 
 class Running(NamedTuple):
@@ -18,17 +18,12 @@ class Running(NamedTuple):
     later: bool = False
 
 
-def block_length(spark: SparkSession) -> int:
-    """The microseconds into which time lines are cut: at most an hour, and less on larger clusters.
+def time_block(spark: SparkSession, time: str) -> Column:
+    """The block of a wall-clock time, for `with_running`: at most an hour long, and less on larger clusters.
 
     Even a single day of a single key then has a block for every shuffle partition.
     """
-    return min(HOUR, DAY // int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def time_block(spark: SparkSession, time: str) -> Column:
-    """The number of the block in which a wall-clock time falls, for `with_running`."""
-    return F.floor(epoch_micros(time) / block_length(spark))
+    return F.floor(epoch_micros(time) / min(HOUR, DAY // shuffle_partitions(spark)))
 
 
 def with_running(

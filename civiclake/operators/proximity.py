@@ -53,20 +53,22 @@ class _Area(NamedTuple):
     top: str
 
 
-def latest_neighbours(events: DataFrame, reach: Reach, block_length: int) -> DataFrame:
+def latest_neighbours(events: DataFrame, reach: Reach, blocks: int = 1) -> DataFrame:
     """For each event with a neighbour before it in (t, id) order, the last of them.
 
     Returns id, earlier_id, duration and distance. An event can be the answer for only one event of any
     cell, the next one there: all later ones have that one as a more recent neighbour. So each event
-    visits the cells around it and is compared once per cell, however crowded they are. Of a flood of
-    events at one point, a task gets no more than `block_length` of time.
+    visits the cells around it and is compared once per cell, however crowded they are.
+
+    If one point may have more events in one slice than a task should get, ask for several `blocks`. The
+    order is then cut into that many equal parts, in which such floods are thinned out first.
     """
-    tiled = _in_tiles(events.select("id", "kind", "t", "x", "y"), _point(""), reach.distance, reach)
-    if block_length < reach.duration:
-        repeats, run_ends = _split_runs(tiled, block_length)
+    events = events.select("id", "kind", "t", "x", "y")
+    if blocks > 1:
+        repeats, run_ends = _split_runs(events, reach, blocks)
         pairs = _pairs_by_cell(run_ends, reach).unionByName(repeats)
     else:
-        pairs = _pairs_by_cell(tiled, reach)
+        pairs = _pairs_by_cell(_in_tiles(events, _point(""), reach.distance, reach), reach)
     latest = pairs.groupBy("id").agg(F.max(F.struct("earlier_t", "earlier_id", "duration", "squared")).alias("pair"))
     return latest.selectExpr("id", "pair.earlier_id", "pair.duration", "sqrt(pair.squared) AS distance")
 
@@ -83,19 +85,23 @@ def with_chain(events: DataFrame, reach: Reach) -> DataFrame:
     return lookup(boxed, chains, _BOX).select(*events.columns, "chain")
 
 
-def _split_runs(tiled: DataFrame, block_length: int) -> tuple[DataFrame, DataFrame]:
+def _split_runs(events: DataFrame, reach: Reach, blocks: int) -> tuple[DataFrame, DataFrame]:
     """Settle the runs of events at one point between which nothing else happens in or near their tile.
 
-    Returns the pairs within the runs, and the events that can still matter to others: the runs' ends.
+    Returns the pairs within the runs and, in their tiles, the events that can matter to others: the runs' ends.
     """
-    in_block = Window.partitionBy("kind", "tile_x", "tile_y", F.expr(f"t DIV {block_length}")).orderBy("t", "id")
+    # Range bounds come from a sample, so the blocks are stored for both results to see the same ones.
+    blocked = materialized(events.repartitionByRange(blocks, "t", "id").withColumn("block", F.spark_partition_id()))
+    in_block = Window.partitionBy("kind", "tile_x", "tile_y", "block").orderBy("t", "id")
     event = F.struct("t", "id", "x", "y")
-    lined_up = tiled.withColumns({"previous": F.lag(event).over(in_block), "next": F.lead(event).over(in_block)})
+    lined_up = _in_tiles(blocked, _point(""), reach.distance, reach).withColumns(
+        {"previous": F.lag(event).over(in_block), "next": F.lead(event).over(in_block)}
+    )
     continues, is_continued = "previous.x <=> x AND previous.y <=> y", "next.x <=> x AND next.y <=> y"
-    repeats = lined_up.where(continues).selectExpr(
+    repeats = lined_up.where(f"{continues} AND t - previous.t <= {reach.duration}").selectExpr(
         "id", "previous.t AS earlier_t", "previous.id AS earlier_id", "t - previous.t AS duration", "0L AS squared"
     )
-    return repeats, lined_up.where(f"NOT ({continues} AND {is_continued})").drop("previous", "next")
+    return repeats, lined_up.where(f"NOT ({continues} AND {is_continued})").drop("block", "previous", "next")
 
 
 def _pairs_by_cell(tiled: DataFrame, reach: Reach) -> DataFrame:

@@ -102,7 +102,8 @@ def compact_bronze(warehouse: Warehouse, days: Days = ALL_DAYS) -> None:
     """Rewrite bronze without the exact copies that retries left; every distinct version stays."""
     change = Change(warehouse.bronze)
     rows = change.before(days)
-    change.write(rows.dropDuplicates([name for name in rows.columns if name not in ORIGIN]), replacing=days)
+    distinct = rows.dropDuplicates([name for name in rows.columns if name not in ORIGIN])
+    change.write(distinct, replacing=days, within=days)
     change.commit()
 
 

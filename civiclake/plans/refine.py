@@ -44,7 +44,7 @@ def merge_silver(
 ) -> None:
     """Upsert the newest bronze row per request of `days` into silver, as daily merges in date order would."""
     winners = with_process_time(daily_winners(warehouse.bronze.read(days)), run_time)
-    stage_merge(warehouse.silver, winners, ID).commit(marks)
+    stage_merge(warehouse.silver, winners, ID, days).commit(marks)
 
 
 def rebuild_silver(warehouse: Warehouse, run_time: datetime | None = None) -> bool:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions.measures import hours_per_row
-from civiclake.functions.wallclock import DAY, HOUR, SECOND, day_of, epoch_micros, micros_between
+from civiclake.functions.wallclock import DAY, HOUR, SECOND, day_of, epoch_micros, hour_of, micros_between
 from civiclake.layers.silver import ID
 from civiclake.operators.joins import lookup
-from civiclake.operators.ordered import Running, block_length, time_block, with_running
+from civiclake.operators.ordered import Running, time_block, with_running
 from civiclake.operators.proximity import Reach, latest_neighbours, with_chain
 from civiclake.reports.places import X, Y
-from civiclake.session import materialized
+from civiclake.session import materialized, shuffle_partitions
 
 PROBLEM = ("cd_bbl", "nm_complaint_type")
 
@@ -76,7 +76,7 @@ def recurrence_after_close(silver: DataFrame, within_days: int = 30) -> DataFram
 
 def nearby_duplicates(silver: DataFrame, reach: Reach = SAME_INCIDENT) -> DataFrame:
     """The requests that probably repeat an earlier one, each with the latest that it repeats."""
-    return latest_neighbours(_reports(silver), reach, block_length(silver.sparkSession)).selectExpr(
+    return latest_neighbours(_reports(silver), reach, _blocks_needed(silver)).selectExpr(
         f"id AS {ID}", "earlier_id", f"duration / {SECOND} AS seconds_apart", "distance AS feet_apart"
     )
 
@@ -92,6 +92,14 @@ def incident_clusters(silver: DataFrame, reach: Reach = SAME_INCIDENT) -> DataFr
     return lookup(reports.selectExpr(f"id AS {ID}", "chain"), incidents, ["chain"]).drop("chain")
 
 
+def _blocks_needed(silver: DataFrame) -> int:
+    """One block per shuffle partition if the busiest hour would overfill a partition; else just one."""
+    hours = silver.groupBy(hour_of("dt_created")).count()
+    (busiest_share,) = hours.selectExpr("zeroifnull(max(count) / sum(count))").first()
+    partitions = shuffle_partitions(silver.sparkSession)
+    return partitions if busiest_share * partitions > 1 else 1
+
+
 def _reports(silver: DataFrame) -> DataFrame:
     """One event per id that has a complaint type and a place: its least row."""
     least = f"min(struct(dt_created AS created, {X} AS x, {Y} AS y, nm_complaint_type AS kind)) AS report"

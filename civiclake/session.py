@@ -42,6 +42,11 @@ def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
         spark.conf.unset(name)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names, which all executors can reach.
 

@@ -50,9 +50,9 @@ class Folder:
         return self._fs.exists((self / name)._path)
 
     def file_size(self, name: str) -> int | None:
-        """The size of an entry in bytes, or None if it is a folder."""
-        status = self._fs.getFileStatus((self / name)._path)
-        return status.getLen() if status.isFile() else None
+        """The size of a file in bytes, or None if `name` is not a file."""
+        path = (self / name)._path
+        return self._fs.getFileStatus(path).getLen() if self._fs.isFile(path) else None
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open((self / name)._path)
@@ -92,13 +92,15 @@ class Folder:
         self._fs.cancelDeleteOnExit(self._path)
 
 
-def parquet_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def parquet_stream(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
     """The Parquet files at or below `path` as a stream, in batches sized to the cluster."""
     batch_bytes = STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, **ANY_FILE_AGE)
-    # A file stream refuses the path of a single file, but takes a pattern that matches it.
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, **ANY_FILE_AGE, **options)
     parent, name = path.rsplit("/", 1)
-    return reader.parquet(f"{parent}/{{{name}}}", recursiveFileLookup=True)
+    if Folder(spark, parent).file_size(name) is not None:
+        # A file stream refuses the path of a single file, but takes a pattern that matches it.
+        path = f"{parent}/{{{name}}}"
+    return reader.parquet(path).to(schema)
 
 
 def arrow_file_system(uri: str) -> tuple[arrow_fs.FileSystem, str]:

@@ -84,7 +84,8 @@ class DayTable:
         Rows come again when they are rewritten or a stopped job is repeated, so readers must allow repeats.
         """
         spark, version = self.root.spark, self.create_if_absent()
-        rows = parquet_stream(spark, f"{self.root.uri}/v*/{_PARTITION}={{[0-9]*,{UNDATED}}}", version.schema)
+        day_folders = f"{self.root.uri}/v*/{_PARTITION}={{[0-9]*,{UNDATED}}}"
+        rows = parquet_stream(spark, day_folders, version.schema, recursiveFileLookup=True)
         return rows.union(parquet_stream(spark, version.adopted, version.schema)) if version.adopted else rows
 
     def days_changed(self, since: int, version: Version) -> Days:
@@ -103,7 +104,7 @@ class DayTable:
     def replace(self, rows: DataFrame, days: Days = ALL_DAYS, marks: Marks = None) -> None:
         """Make `rows` the whole content of `days`; a day that gets no rows ends up empty."""
         change = Change(self)
-        change.write(rows, replacing=days)
+        change.write(rows, replacing=days, within=days)
         change.commit(marks)
 
     def unused_folders(self) -> list[str]:
@@ -140,16 +141,19 @@ class Change:
         """The rows written so far, read back from their files."""
         return _scan(self.table.root, [name for _, name in self._written], self.base.schema)
 
-    def write(self, rows: DataFrame, replacing: Days = NO_DAYS) -> None:
-        """Add `rows`, matched to the table's columns by name, in place of the earlier rows of `replacing`."""
-        self._save(rows.to(self.base.schema), self._day_name())
+    def write(self, rows: DataFrame, replacing: Days = NO_DAYS, within: Days = ALL_DAYS) -> None:
+        """Add `rows`, matched to the table's columns by name, in place of the earlier rows of `replacing`.
+
+        Rows that are known to lie `within` a single day are spared the shuffle that groups them by day.
+        """
+        self._save(rows.to(self.base.schema), self._day_name(), regroup=not within.is_one_day)
         self._replaced |= replacing
 
     def write_unless(self, rows: DataFrame, set_aside: Column) -> DataFrame:
         """Add `rows`, except those to be `set_aside`, and return these. `rows` are computed only once."""
         further = [column for column in rows.schema if column.name not in self.base.schema.names]
         schema = StructType([*self.base.schema, *further])
-        aside = self._save(rows.to(schema), F.when(set_aside, _ASIDE).otherwise(self._day_name()))
+        aside = self._save(rows.to(schema), F.when(set_aside, _ASIDE).otherwise(self._day_name()), regroup=True)
         return _scan(self.table.root, aside, schema)
 
     def replace_only(self, days: Days) -> None:
@@ -164,15 +168,11 @@ class Change:
     def _day_name(self) -> Column:
         return F.coalesce(day_of(self.table.day_column).cast("string"), F.lit(UNDATED))
 
-    def _save(self, rows: DataFrame, partition: Column) -> list[str]:
+    def _save(self, rows: DataFrame, partition: Column, regroup: bool) -> list[str]:
         """Write a new folder and note its days. Returns the subfolder of rows set aside, if there is one."""
         name = f"v{self.base.number + 1}-{uuid.uuid4().hex[:12]}"
         folder = self.table.root / name
-        # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-        balanced = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
-        # Opening a file costs more than writing a quiet day, so even little data is shared among tasks.
-        with default_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"):
-            balanced.write.partitionBy(_PARTITION).parquet(folder.uri)
+        _write_partitioned(rows.withColumn(_PARTITION, partition), folder, regroup)
         parts = {part.split("=")[1]: f"{name}/{part}" for part in folder.names() if part.startswith(_PARTITION)}
         aside = [parts.pop(_ASIDE)] if _ASIDE in parts else []
         self._written += [(parse_day(day), part) for day, part in parts.items()]
@@ -185,6 +185,16 @@ class Change:
         return replace(self.base, folders=folders, replaced=self.base.replaced | self._replaced)
 
 
+def _write_partitioned(rows: DataFrame, folder: Folder, regroup: bool) -> None:
+    """Regrouping gives a quiet day one file and splits a busy day over many tasks."""
+    if not regroup:
+        rows.write.partitionBy(_PARTITION).parquet(folder.uri)
+        return
+    # Opening a file costs more than writing a quiet day, so even little data is shared among tasks.
+    with default_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"):
+        rows.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(folder.uri)
+
+
 def _scan(root: Folder, names: Sequence[str], schema: StructType) -> DataFrame:
     spark = root.spark
     if not names:

@@ -18,8 +18,9 @@ _GROUP = ("hour_start", "borough", "agency")
 def maintain_hourly_volume(warehouse: Warehouse, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep `hourly_volume` exact although rows repeat and old days arrive late.
 
-    The state remembers each request of each group, and only its first batch counts it. This is an
-    aggregation, because `dropDuplicates` would shuffle all copies of a row to one task.
+    For each request of each group, the state remembers the first and the last batch that brought it; the
+    request is counted when the two are the same. This is an aggregation, because `dropDuplicates` would
+    shuffle all copies of a row to one task.
     """
     sightings = bronze.where(IDENTIFIED).withColumns(
         {"hour_start": hour_of("created_date"), "batch_time": F.current_timestamp()}

@@ -22,6 +22,7 @@ def test_days_behave_like_sets(left, right):
     assert Days.of(left) - Days.of(right) == Days.of(left - right)
     assert members(~Days.of(left)) == set(CALENDAR) - left
     assert bool(Days.of(left)) == bool(left)
+    assert Days.of(left).is_one_day == (len(left) == 1 and None not in left)
 
 
 @pytest.mark.parametrize("day", ["YYYY-MM-DD", "2025-02-30", "", None, datetime(2025, 4, 16)])

@@ -58,16 +58,23 @@ def neighbours(events) -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize("extent", [8, 20, 40])
-@pytest.mark.parametrize("block_length", [7, REACH.duration])
-def test_latest_neighbours(spark, extent, block_length):
+@pytest.mark.parametrize("extent", [8, 20, 40, 300])
+@pytest.mark.parametrize("blocks", [1, 7])
+def test_latest_neighbours(spark, extent, blocks):
     events = scattered_events(extent)
     latest = {later: earlier for earlier, later in neighbours(events)}
     expected = [(a[1], b[1], a[0] - b[0], round(math.dist(a[3:], b[3:]), 6)) for a, b in latest.items()]
-    found = latest_neighbours(frame(spark, "t id kind x y", events), REACH, block_length)
+    found = latest_neighbours(frame(spark, "t id kind x y", events), REACH, blocks)
     assert values(found, "id", "earlier_id", "duration", "round(distance, 6)") == sorted(expected)
 
 
+def test_a_flood_at_one_instant_is_linked_across_blocks_but_not_across_a_pause(spark):
+    flood = [(0, key, "a", 0, 0) for key in range(500)]
+    later = [(10, 500, "a", 0, 0), (21, 501, "a", 0, 0), (22, 502, "a", 0, 0), (23, 503, "a", 3, 4)]
+    found = latest_neighbours(frame(spark, "t id kind x y", flood + later), REACH, blocks=7)
+    assert values(found, "id", "earlier_id") == [(key, key - 1) for key in range(1, 504) if key != 501]
+
+
 @pytest.mark.parametrize("extent", [14, 40])
 def test_chains(spark, extent):
     events = scattered_events(extent)

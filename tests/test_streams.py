@@ -16,7 +16,7 @@ from civiclake.streaming import duckdb_sql as sql
 from civiclake.streaming.layers import ingest_pages, maintain_gold, maintain_silver
 from civiclake.streaming.overdue import maintain_overdue
 from civiclake.streaming.volume import maintain_hourly_volume
-from tests.builders import DAY, EARLIER_RUN, EVE, NEXT_DAY, at, bronze_row, record, values, write_parquet
+from tests.builders import DAY, EARLIER_RUN, EVE, NEXT_DAY, at, bronze_of, bronze_row, record, values, write_parquet
 from tests.compare import assert_matches_sql, without_run_time
 from tests.odd_snapshot import write_odd_snapshot
 
@@ -125,6 +125,13 @@ def test_the_clock_alone_lists_a_request_and_a_timely_closing_takes_it_off(spark
         assert values(warehouse.overdue.read(), "unique_key", "state") == listed
 
 
+def test_an_adopted_table_streams_with_its_partition_columns(spark, warehouse, tmp_path):
+    bronze_of(spark, bronze_row(1, agency="RSB")).write.partitionBy("agency").parquet(str(tmp_path / "old"))
+    warehouse.bronze.adopt(str(tmp_path / "old"))
+    maintain_silver(warehouse, warehouse.bronze.stream()).awaitTermination()
+    assert values(warehouse.silver.read(), "cd_agency") == ["RSB"]
+
+
 def test_streams_chain_from_page_files_to_gold(warehouse):
     for key, day in enumerate([DAY, EVE]):
         (warehouse.landing.root / str(day)).add_text("0.json", json.dumps([record(key, day=day), record("x")]))
