@@ -275,8 +275,7 @@ def _publish_passing(warehouse: Warehouse, args: Namespace) -> DataFrame:
 @_command("test")
 def _test(warehouse: Warehouse, args: Namespace) -> bool:
     """Test silver's ids and keep the failing rows in the table test_failures."""
-    checks.store_test_failures(warehouse)
-    return checks.check_silver_ids(warehouse)
+    return checks.check_silver_ids(warehouse, keep_failures=True)
 
 
 @_command("recover")

@@ -11,7 +11,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     Adaptive execution splits a hot key of `rows` over many tasks, but only if both sides are shuffled
     directly below the join. A plain join to an aggregate reuses the aggregate's shuffle and loses that;
-    the null-safe condition keeps it. Spark broadcasts `table` instead when it measures it to be small.
+    the null-safe condition keeps it.
+
+    Pass a `table` that is usually small as `materialized`. Spark then knows its size before it shuffles
+    `rows`, and broadcasts it only if it is below the session's threshold.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))

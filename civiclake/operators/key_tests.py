@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.operators.joins import lookup
+from civiclake.operators.tally import tally
+from civiclake.session import materialized
 
 
 def failing_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -14,20 +16,21 @@ def failing_keys(rows: DataFrame, key: str) -> DataFrame:
 
 
 def failing_rows(rows: DataFrame, key: str) -> DataFrame:
-    """The whole rows that fail, each with its `test_name`."""
-    return lookup(rows, failing_keys(rows, key).drop("copies"), [key])
+    """The whole rows that fail, each with its `test_name`. They are not shuffled unless many keys fail."""
+    return lookup(rows, materialized(failing_keys(rows, key).drop("copies")), [key])
 
 
-def key_test_results(rows: DataFrame, key: str) -> DataFrame:
-    """Always two rows: test_name, tested_rows, failures, failing_rows, passed. One scan of one column."""
-    counts = rows.groupBy(key).agg(F.count("*").alias("copies"))
-    repeated = f"{key} IS NOT NULL AND copies > 1"
-    totals = counts.selectExpr(
-        "coalesce(sum(copies), 0) AS tested_rows",
-        f"coalesce(sum(copies) FILTER (WHERE {key} IS NULL), 0) AS null_rows",
-        f"count_if({repeated}) AS repeated_keys",
-        f"coalesce(sum(copies) FILTER (WHERE {repeated}), 0) AS repeated_rows",
+def key_test_results(rows: DataFrame, key: str, known_failures: DataFrame | None = None) -> DataFrame:
+    """Always two rows: test_name, tested_rows, failures, failing_rows, passed.
+
+    Only the key column is read. With `known_failures`, the result of `failing_rows`, `rows` are just counted.
+    """
+    failures = failing_keys(rows if known_failures is None else known_failures, key).selectExpr(
+        "if(test_name = 'not_null', copies, 0) AS null_rows",
+        "test_name = 'unique' AS repeated_keys",
+        "if(test_name = 'unique', copies, 0) AS repeated_rows",
     )
+    totals = tally([], rows.selectExpr("1 AS tested_rows"), failures)
     per_test = "stack(2, 'not_null', null_rows, null_rows, 'unique', repeated_keys, repeated_rows)"
     results = totals.selectExpr("tested_rows", f"{per_test} AS (test_name, failures, failing_rows)")
     return results.selectExpr("test_name", "tested_rows", "failures", "failing_rows", "failures = 0 AS passed")

@@ -59,8 +59,9 @@ def stage_merge(table: DayTable, incoming: DataFrame, key: str, incoming_days: D
     if days := _days_holding(change, written, key):
         stored = change.before(days)
         surplus = stored.groupBy(key).agg((F.count("*") - 1).alias("_further")).where("_further > 0")
-        further_copies = repeated(written.join(surplus, key), "_further")
-        change.write(stored.join(written, key, "left_anti").unionByName(further_copies), replacing=days)
+        with briefly_materialized(surplus, table.root.spark) as repeated_keys:
+            further_copies = repeated(written.join(repeated_keys, key), "_further")
+            change.write(stored.join(written, key, "left_anti").unionByName(further_copies), replacing=days)
     return change
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.operators.joins import lookup
+from civiclake.session import materialized
 
 BINS_PER_DOUBLING = 64
 
@@ -29,7 +30,8 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     }
     wanted = bins.where(" OR ".join(holds.values())).selectExpr(*keys, "bin", "row_count", "through - count AS below")
 
-    values = lookup(binned, wanted, [*keys, "bin"]).groupBy(*keys, "bin", "row_count", "below", value).count()
+    in_wanted_bins = lookup(binned, materialized(wanted), [*keys, "bin"])
+    values = in_wanted_bins.groupBy(*keys, "bin", "row_count", "below", value).count()
     in_bin = Window.partitionBy(*keys, "bin").orderBy(value)
     ranked = values.withColumn("through", F.col("below") + F.sum("count").over(in_bin))
     picks = [F.expr(f"max({value}) FILTER (WHERE {condition}) AS {name}") for name, condition in holds.items()]

@@ -14,12 +14,14 @@ from civiclake.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def check_silver_ids(warehouse: Warehouse) -> bool:
+def check_silver_ids(warehouse: Warehouse, keep_failures: bool = False) -> bool:
     """Run the `unique` and `not_null` tests and tell whether both passed.
 
-    The two results are logged, and kept as a JSON file in the warehouse's `test_reports`.
+    The two results are logged, and kept as a JSON file in the warehouse's `test_reports`. With
+    `keep_failures`, the failing rows are stored too.
     """
-    results = [row.asDict() for row in key_test_results(warehouse.silver.read(), ID).collect()]
+    failures = store_test_failures(warehouse) if keep_failures else None
+    results = [row.asDict() for row in key_test_results(warehouse.silver.read(), ID, failures).collect()]
     warehouse.test_reports.add_text(f"{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}.json", json.dumps(results, indent=1))
     for result in results:
         log.log(
@@ -30,9 +32,10 @@ def check_silver_ids(warehouse: Warehouse) -> bool:
     return all(result["passed"] for result in results)
 
 
-def store_test_failures(warehouse: Warehouse) -> None:
-    """Make `test_failures` hold the silver rows that fail now, with the test's name as the reason."""
+def store_test_failures(warehouse: Warehouse) -> DataFrame:
+    """Make `test_failures` hold the silver rows that fail now, with the test's name as the reason; returns them."""
     warehouse.test_failures.replace(as_findings(failing_rows(warehouse.silver.read(), ID), F.col("test_name")))
+    return warehouse.test_failures.read()
 
 
 def as_findings(rows: DataFrame, reason: Column) -> DataFrame:

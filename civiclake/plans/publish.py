@@ -62,8 +62,7 @@ def publish_passing_days(warehouse: Warehouse) -> DataFrame:
     A withheld day keeps what gold had for it, and its failing rows are in `test_failures`. Returns one
     row per day of silver with what was found and what gold now holds.
     """
-    store_test_failures(warehouse)
-    failures = warehouse.test_failures.read()
+    failures = store_test_failures(warehouse)
     publish_gold(warehouse, ~Days.of(distinct_days(failures, "dt_created")))
 
     day, test = day_of("dt_created").alias("dt_reference"), F.col("reason")

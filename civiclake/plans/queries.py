@@ -158,8 +158,7 @@ def silver_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_key_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the silver rows that fail the id tests; returns one row per test."""
     warehouse = Dataset(spark, data_dir).trial_warehouse(silver=True)
-    checks.store_test_failures(warehouse)
-    return key_test_results(warehouse.silver.read(), ID)
+    return key_test_results(warehouse.silver.read(), ID, checks.store_test_failures(warehouse))
 
 
 def late_update_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

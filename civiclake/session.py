@@ -67,7 +67,7 @@ def scratch_folder(spark: SparkSession) -> Folder:
 
 
 def materialized(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a Parquet table in shared storage, which cuts their lineage."""
+    """Compute `rows` once into Parquet in shared storage. That cuts their lineage and tells Spark their size."""
     return _stored(rows, scratch_folder(rows.sparkSession))
 
 

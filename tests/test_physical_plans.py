@@ -11,6 +11,7 @@ from civiclake.layers.bronze import fitting_rows, screen_pages
 from civiclake.layers.gold import daily_metrics
 from civiclake.layers.silver import newest_versions
 from civiclake.operators.joins import lookup
+from civiclake.operators.key_tests import failing_rows
 from civiclake.sources.dataset import Dataset
 from tests.builders import DAY
 
@@ -59,6 +60,11 @@ def test_no_audit_pairs_all_rows(dataset, plan_of):
         assert not re.search("CartesianProduct|NestedLoop", plan_of(query(dataset.spark, dataset.folder.uri)))
 
 
+def test_a_few_failing_keys_are_looked_up_without_shuffling_the_table(dataset, plan_of):
+    rows = dataset.spark.range(5_000_000).selectExpr("greatest(id, 1) AS key", "id AS load")
+    assert "hashpartitioning" not in plan_of(failing_rows(rows, "key"))
+
+
 def test_a_hot_key_is_split_in_a_lookup(spark, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
