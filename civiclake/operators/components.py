@@ -6,7 +6,6 @@ step, so even a long chain shrinks by a constant factor per step (Łącki, Mirro
 "Connected Components at Scale via Local Contractions", 2018).
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,15 +17,16 @@ from civiclake.operators.joins import lookup
 from civiclake.session import materialized
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
-    """For `edges` (a, b) between integers, give each `node` a `component`: one node that stands for it."""
+def connected_components(edges: DataFrame, edges_per_share: int = 1_000_000) -> DataFrame:
+    """For `edges` (a, b) between integers, give each `node` a `component`: one node that stands for it.
+
+    The graph is contracted over the shuffle partitions until no edge is left. A task holds about
+    `edges_per_share` of its edges in memory at a time.
+    """
     steps = []
     edges = materialized(edges.select("a", "b"))
-    while True:
-        tasks = max(1, math.ceil(edges.count() / edges_per_task))
-        steps.append(materialized(_contract(edges, tasks, seed=len(steps))))
-        if tasks == 1:
-            break
+    while not steps or not edges.isEmpty():
+        steps.append(materialized(_contract(edges, edges_per_share, seed=len(steps))))
         renamed = _follow(_follow(edges, "a", steps[-1]), "b", steps[-1])
         edges = materialized(renamed.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
     components = steps.pop()
@@ -35,11 +35,21 @@ def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> D
     return components
 
 
-def _contract(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
+def _contract(edges: DataFrame, edges_per_share: int, seed: int) -> DataFrame:
+    def contract_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share = []
+        for batch in batches:
+            share.append(batch)
+            if sum(map(len, share)) >= edges_per_share:
+                yield _local_components(share)
+                share = []
+        if share:
+            yield _local_components(share)
+
     # Ranges keep nodes with near numbers together, and still split the edges of a hub.
-    shares = edges.repartitionByRange(tasks, "a", "b")
+    shares = edges.repartitionByRange("a", "b").sortWithinPartitions("a", "b")
     ranked = shares.selectExpr("a", "b", f"xxhash64({seed}, a) AS rank_a", f"xxhash64({seed}, b) AS rank_b")
-    local = ranked.mapInArrow(_local_components, "node BIGINT, component BIGINT, rank BIGINT")
+    local = ranked.mapInArrow(contract_shares, "node BIGINT, component BIGINT, rank BIGINT")
     return local.groupBy("node").agg(F.min_by("component", "rank").alias("component"))
 
 
@@ -49,11 +59,8 @@ def _follow(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     return lookup(rows, targets, [column], "left").withColumn(column, F.coalesce("_target", column)).drop("_target")
 
 
-def _local_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_components(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     """Point every node of one share of the edges to the lowest-ranked node that it reaches within it."""
-    batches = list(batches)
-    if not batches:
-        return
     a, b, rank_a, rank_b = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
     nodes, first_seen, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
     ranks = np.concatenate([rank_a, rank_b])[first_seen]
@@ -67,4 +74,4 @@ def _local_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             root = root[root]
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
-    yield pa.RecordBatch.from_pydict({"node": nodes, "component": nodes[root], "rank": ranks[root]})
+    return pa.RecordBatch.from_pydict({"node": nodes, "component": nodes[root], "rank": ranks[root]})

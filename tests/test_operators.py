@@ -89,7 +89,7 @@ def test_components_of_a_graph_too_large_for_one_task(spark):
     scatter = [(dice.randrange(2000, 2400), dice.randrange(2000, 2400)) for _ in range(200)]
     edges = [*zip(path, path[1:]), *hub, *scatter, (5000, 5000)]
 
-    found = values(connected_components(frame(spark, "a b", edges), edges_per_task=150), "node", "component")
+    found = values(connected_components(frame(spark, "a b", edges), edges_per_share=150), "node", "component")
 
     nodes = sorted({node for edge in edges for node in edge})
     assert [node for node, _ in found] == nodes
