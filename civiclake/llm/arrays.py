@@ -47,6 +47,13 @@ def changes(values: np.ndarray) -> np.ndarray:
     return first
 
 
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """A stable argsort of values below 2^32. Sorting them together with their places is several times faster."""
+    placed = values.astype(np.uint64) << 32 | np.arange(len(values), dtype=np.uint64)
+    placed.sort()
+    return placed.view(np.int64) & 0xFFFFFFFF
+
+
 def find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which `keys` occur in `sorted_keys`, and the place of each that does."""
     places = np.searchsorted(sorted_keys, keys)

@@ -115,6 +115,6 @@ def window_codes(codes: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
-        codes = np.unique(codes[:-step] << 32 | codes[step:], return_inverse=True)[1]
+        codes = pa.array(codes[:-step] << 32 | codes[step:]).dictionary_encode().indices.to_numpy().astype(np.int64)
         covered += step
     return codes
