@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 from civiclake.llm.bpe import BytePairTokenizer
 from civiclake.llm.corpus import Corpus
 from civiclake.llm.importance import ImportanceSampler
+from civiclake.llm.jaccard_join import near_duplicate_groups
 from civiclake.llm.line_quality import examples_from_ratings, fit_line_model, judge_documents
 from civiclake.llm.packing import pack_sequences
+from civiclake.llm.secret_examples import starter_findings
+from civiclake.llm.secret_scan import SecretScanner
+from civiclake.llm.substring_dedup import SubstringDedup
+from civiclake.llm.warc import page_records, read_warc, write_warc
+from civiclake.session import scratch_folder
 
 
 def importance_resampling(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,5 +54,47 @@ def line_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the documents hold credentials, by a forest trained on the starter findings."""
+    documents = Corpus(spark, folder).documents
+    return SecretScanner.fit(starter_findings(documents)).findings(documents)
+
+
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats 50 bytes or more of an earlier one, and a digest of what is left."""
+    return SubstringDedup().spans(Corpus(spark, folder).documents).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page and read it back: responses by their payload, revisits by their headers alone."""
+    archives = f"{scratch_folder(spark).uri}/archives"
+    write_warc(page_records(Corpus(spark, folder).pages), archives)
+
+    def described(record_type: str, size: str, digest: str, **options) -> DataFrame:
+        records = read_warc(spark, archives, **options).where(F.col("record_type") == record_type)
+        return records.selectExpr(
+            "bigint(headers['page-id']) AS page_id",
+            f"bigint({size}) AS payload_bytes",
+            f"{digest} AS payload_digest",
+            "record_type",
+            "bigint(headers['refers-to-page-id']) AS refers_to",
+            "target_uri",
+        )
+
+    revisits = described("revisit", "headers['payload-length']", "substr(payload_digest, 6)", payloads=False)
+    return described("response", "length(payload)", "sha1(payload)").union(revisits)
+
+
+def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates: five-word shingles, 80% or more in common."""
+    return near_duplicate_groups(Corpus(spark, folder).documents)
+
+
 def _ids_sha256(rows: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in rows], pa.string())
