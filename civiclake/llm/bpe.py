@@ -1,19 +1,12 @@
-"""Byte-level BPE by dynamic programming over prefixes.
+"""Byte-level BPE encoding and decoding as column expressions.
 
-A token sequence is the BPE encoding of its text exactly if each pair of neighbours is the encoding of its
-own text (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023). So every prefix has just one
-possible last token: the one that ends there and is compatible with the last token of what precedes it.
-An automaton lists the tokens that end at each position, and back-pointers give the ids.
-
-Encoding and decoding are column expressions and need no shuffle. Only the vocabulary is broadcast.
+They need no shuffle, and only the vocabulary is broadcast. A task cuts its texts into pieces, encodes each
+distinct piece once by `bpe_prefixes`, and spreads the ids back over the texts.
 """
 
 import json
-import math
 import os
-import re
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,22 +15,15 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from civiclake.llm.arrays import lists, offsets_of, pack, unpack
-from civiclake.llm.texts import WHITESPACE, Texts
+from civiclake.llm.bpe_pieces import PieceCutter
+from civiclake.llm.bpe_prefixes import PrefixEncoder
+from civiclake.llm.texts import Texts
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_PORTION_BYTES = 2 << 20
-_CACHED_WORDS = 400_000
-_LONGEST_CACHED_WORD = 48
-
+_PORTION_BYTES = 6 << 20
 # Bytes that a byte-level vocabulary spells as themselves; the others are numbered on from U+0100.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-# First bytes of the white space characters beyond ASCII.
-_WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-_SPACE, _VISIBLE = 1, 2
-_BYTE_CLASSES = bytes(
-    _SPACE if byte in WHITESPACE else _VISIBLE * (byte > 0x20 and byte not in _WIDE_SPACE_LEADS) for byte in range(256)
-)
 
 
 class BytePairTokenizer:
@@ -100,122 +86,41 @@ def _vocabulary(definition: dict) -> dict:
         or not splitter.get("use_regex", True)
         or any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
         or any(token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip"))
-        or any(re.search(r"\s", token["content"]) for token in added)
         or not set(ByteLevel.alphabet()) <= model["vocab"].keys()
     ):
         raise ValueError("only plain byte-level BPE vocabularies are supported")
     ids = model["vocab"]
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+    to_bytes = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), start=0x100))
     return {
-        "ids": ids,
+        "spellings": {token: spelling.translate(to_bytes).encode("latin-1") for spelling, token in ids.items()},
         "merges": np.array([(ids[left], ids[right], ids[left + right]) for left, right in pairs], np.int32),
         "specials": {token["content"]: token["id"] for token in added},
     }
 
 
-class _Merges:
-    """The merge rules, arranged to tell which tokens can stand side by side."""
-
-    def __init__(self, ids: dict[str, int], merges: np.ndarray):
-        self._size = max(ids.values()) + 1
-        self._rank_of_pair: dict[int, int] = {}
-        self._made_at = [-1] * self._size
-        self._left, self._right = [None] * self._size, [None] * self._size
-        self.reachable = {token for spelling, token in ids.items() if len(spelling) == 1}
-        for rank, (left, right, token) in enumerate(merges.tolist()):
-            # A rule never fires if earlier ones keep its two halves from ever standing side by side.
-            if left in self.reachable and right in self.reachable and self.compatible(left, right):
-                self._rank_of_pair[left * self._size + right] = rank
-                self._made_at[token], self._left[token], self._right[token] = rank, left, right
-                self.reachable.add(token)
-
-    def compatible(self, left: int, right: int) -> bool:
-        """Whether BPE turns the two tokens' text into just these two.
-
-        Undoes their merges, latest first, and looks for a rule that would have joined the two sides sooner.
-        """
-        made_at, rank_of_pair, deadline = self._made_at, self._rank_of_pair, math.inf
-        while rank_of_pair.get(left * self._size + right, math.inf) >= deadline:
-            if made_at[left] > made_at[right]:
-                deadline, left = made_at[left], self._right[left]
-            elif made_at[right] >= 0:
-                # One rule fires from left to right, so across the border it comes before its use on the right.
-                deadline, right = made_at[right] + 1, self._left[right]
-            else:
-                return True
-        return False
-
-
 class _Encoder:
     def __init__(self, vocabulary: dict):
-        self._merges = _Merges(vocabulary["ids"], vocabulary["merges"])
-        self._automaton = ahocorasick.Automaton()
-        for spelling, token in vocabulary["ids"].items():
-            if token in self._merges.reachable:
-                self._automaton.add_word(spelling, (token, len(spelling)))
-        self._automaton.make_automaton()
-        self._splitter = ByteLevel(add_prefix_space=False)
         self._specials = {content.encode(): token for content, token in vocabulary["specials"].items()}
-        longest_first = sorted(self._specials, key=len, reverse=True)
-        self._special_pattern = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
-        self._cache: dict[bytes, bytes] = {}
+        self._cutter = PieceCutter(self._specials)
+        self._prefixes = PrefixEncoder(vocabulary["spellings"], vocabulary["merges"])
 
     def encode(self, column: pa.Array) -> pa.ListArray:
         return pa.concat_arrays([self._encode_texts(texts) for texts in Texts.of(column).portions(_PORTION_BYTES)])
 
     def _encode_texts(self, texts: Texts) -> pa.ListArray:
-        cuts = self._word_cuts(texts)
-        words = pack(texts.data, cuts).dictionary_encode()
-        cached = self._cache.get
-        distinct = [cached(word) or self._encode_word(word) for word in words.dictionary.to_numpy(False)]
-        ids, offsets = unpack(pa.array(distinct, pa.large_binary()).take(words.indices), np.int32)
+        cuts = self._cutter.cuts(texts)
+        pieces = pack(texts.data, cuts).dictionary_encode()
+        encoded = pack(*self._prefixes.encode(Texts.of(pieces.dictionary)))
+        special = pc.index_in(pieces.dictionary, pa.array(list(self._specials), pa.large_binary()))
+        special_ids = pack(np.array(list(self._specials.values()), np.int32), np.arange(len(self._specials) + 1))
+        ids, offsets = unpack(pc.coalesce(special_ids.take(special), encoded).take(pieces.indices), np.int32)
         return lists(ids, offsets[np.searchsorted(cuts, texts.offsets)])
 
-    def _word_cuts(self, texts: Texts) -> np.ndarray:
-        """Places that no token crosses, so that the words between them can be encoded once each."""
-        cuts = np.zeros(len(texts.data) + 1, bool)
-        cuts[texts.offsets] = True
-        for start, end in zip(texts.offsets[:-1].tolist(), texts.offsets[1:].tolist()):
-            for special in self._special_pattern.finditer(texts.data, start, end):
-                cuts[list(special.span())] = True
-        kinds = texts.translated(_BYTE_CLASSES)
-        last_spaces = np.flatnonzero((kinds[:-1] == _SPACE) & (kinds[1:] == _VISIBLE) & ~cuts[1:-1])
-        cuts[last_spaces] = True
-        cuts[last_spaces[texts.data[last_spaces] != ord(" ")] + 1] = True
-        return np.flatnonzero(cuts)
-
-    def _encode_word(self, word: bytes) -> bytes:
-        if word in self._specials:
-            ids = [self._specials[word]]
-        else:
-            pieces = self._splitter.pre_tokenize_str(word.decode(errors="replace"))
-            ids = [token for piece, _ in pieces for token in self._encode_piece(piece)]
-        encoded = np.array(ids, np.int32).tobytes()
-        if len(self._cache) >= _CACHED_WORDS:
-            self._cache.clear()
-        if len(word) <= _LONGEST_CACHED_WORD:
-            self._cache[word] = encoded
-        return encoded
-
-    def _encode_piece(self, piece: str) -> list[int]:
-        compatible = self._merges.compatible
-        last_token, before = [None] * len(piece), [0] * len(piece)
-        for end, (token, length) in self._automaton.iter(piece):
-            if last_token[end] is None and (length > end or compatible(last_token[end - length], token)):
-                last_token[end], before[end] = token, end - length
-        ids, end = [], len(piece) - 1
-        while end >= 0:
-            ids.append(last_token[end])
-            end = before[end]
-        return ids[::-1]
-
 
 class _Decoder:
     def __init__(self, vocabulary: dict):
-        hidden = sorted(set(range(256)) - set(_PRINTABLE))
-        to_bytes = dict(enumerate(hidden, start=0x100))
-        known = {token: spelling.translate(to_bytes).encode("latin-1") for spelling, token in vocabulary["ids"].items()}
-        known |= {token: content.encode() for content, token in vocabulary["specials"].items()}
+        known = vocabulary["spellings"] | {token: text.encode() for text, token in vocabulary["specials"].items()}
         self._unknown = max(known) + 1
         self._bytes = pa.array([known.get(token, b"") for token in range(self._unknown + 1)], pa.large_binary())
 
