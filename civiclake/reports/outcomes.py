@@ -7,38 +7,78 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.measures import hours_per_row, micros_to_close, most_frequent, share_within, total_micros
 
+_BEEN = r"(?:(?:was|were|is|are|has|have|had|will|may|could|can|not|yet|be|been) ){0,4}"
+
 # Each outcome with the phrases that announce it: regular expressions over lower-case words.
 OUTCOME_PHRASES = {
-    "fixed": r"put \w+ \w+ right|repair (?:was )?accepted|repaired|fixed|corrected|resolved|restored|cleaned up",
+    "fixed": r"put (?:\w+ ){1,2}right|repaired|fixed|corrected|resolved|restored|cleaned|cleared|removed|replaced"
+    r"|(?:fix|repair|correct|resolve|restore|clean|clear|remove|replace) (?:it|them|the|this)"
+    rf"|(?:took|taken?) (?:\w+ )?(?<!no )(?:action|steps)|action {_BEEN}taken"
+    rf"|(?:work|repairs?) {_BEEN}(?:accepted|completed|made|done)|(?:completed|made) (?:the )?(?:work|repairs?)",
     "temporary_fix": r"safe for now|temporar(?:y|ily)|works list|(?:scheduled|planned) for (?:later )?repair",
-    "warning": r"warning|warned|notice to",
-    "penalty": r"(?:a|the) fine|fined|summons|penalty|(?:found|issued) a (?:breach|violation|ticket)",
-    "nothing_found": r"(?:saw|found|observed) no(?:thing)?|no (?:evidence|sign|breach|violations?)|unfounded",
+    "warning": r"warnings?|warned|notice to",
+    "penalty": r"(?:a|the|no) fine|fined|summons(?:es)?|penalty|(?:found|issued?) a (?:breach|violation|ticket)"
+    rf"|(?:violations?|tickets?) {_BEEN}issued",
+    "nothing_found": r"(?:saw|found|observed) no(?:thing)?(?! one)|unfounded|not (?:find|see|observe|confirm)"
+    rf"|no (?:evidence|signs?|breach|violations?(?! {_BEEN}issued))|nothing {_BEEN}(?:found|seen|observed)",
+    "no_action": r"took no (?:\w+ )?action|action (?:was|is) not (?:necessary|needed|required)"
+    rf"|no (?:\w+ )?action {_BEEN}(?:necessary|needed|required|taken)",
     "gone_on_arrival": r"had (?:left|gone)|(?:was|were) gone|no longer (?:there|present)",
-    "no_access": r"(?:could not|unable to|not able to) (?:get in|enter|gain (?:access|entry)|access)|no access",
+    "no_access": r"(?:could not|unable to|not able to) (?:get in|enter|gain (?:access|entry)|access)|no access"
+    r"|(?:no one|nobody) (?:was )?(?:at )?(?:home|answered)|(?:access|entry) was (?:denied|refused)",
     "settled_by_caller": r"in order again|(?:caller|tenant|complainant) (?:confirmed|withdrew|cancell?ed)",
     "duplicate": r"duplicate|already (?:holds|has|received) a (?:report|request|complaint)|already (?:been )?reported",
-    "referred": r"(?:outside|not (?:with)?in|under) \w+ (?:remit|jurisdiction)|referred|forwarded|where to turn",
-    "too_few_details": r"details were too few|(?:insufficient|not enough) (?:details?|information)|could not locate",
+    "referred": r"(?:outside|not (?:with)?in|(?:not (?:fall )?)?under) (?:\w+ ){1,4}(?:remit|jurisdiction)"
+    r"|referred|forwarded|transferred|where to turn",
+    "too_few_details": r"details were too few|(?:insufficient|not enough) (?:\w+ )?(?:details?|information)"
+    r"|(?:could not|unable to) locate",
     "still_pending": r"(?:planned|scheduled) (?:a visit|an inspection)|will (?:inspect|investigate)|under review",
-    "not_fixed": r"(?:not|cannot|never) (?:yet |be |been )*(?:repaired|fixed|corrected|resolved|restored)",
 }
 NO_ANSWER = "no_answer"
 UNRECOGNIZED = "unrecognized"
 
+# What a phrase means when it is denied, or only lies ahead. The others then say nothing at all.
+_WHEN_DENIED = {"fixed": "not_fixed", "temporary_fix": "not_fixed", "warning": "no_action", "penalty": "no_action"}
+_WHEN_AHEAD = dict.fromkeys([*_WHEN_DENIED, "referred", "still_pending"], "still_pending")
+# These outcomes stand only if the answer has no other.
+_WEAK = ("no_action", "still_pending")
+
+_DENIAL = r"no|not|never|nothing|none|nobody|neither|nor|without|unable|(?:failed|refused) to"
+_FUTURE = r"will|shall|may|might|would|should|must|if|to be|(?:plans?|needs?|going|scheduled|ordered|told|asked) to"
+_CLAUSE_BREAK = r"[.,;:!?]|\b(?:but|however|although|because|so|since|as|when|after|who|which)\b"
+# A denial reaches a few words ahead but not past an "and"; a future also covers the verbs that it lists.
+_LEAD = rf"(?:(?:{_DENIAL})(?: (?!and )\w+){{0,4}}?|(?:{_FUTURE})(?: (?!was |were |has )\w+){{0,4}}?) "
+_TRAIL = r" (?:(?:was|were|is|are|has|have|could) (?:not|never)|(?:will|may)(?: not)?(?= (?:be|follow)\b))"
+
 
 def outcome_of(answer: str, phrases: Mapping[str, str] = OUTCOME_PHRASES) -> Column:
-    """The outcome whose phrase comes first in the whole answer, since later sentences only add detail."""
-    words = F.trim(F.regexp_replace(F.lower(answer), r"[^\p{L}\p{N}]+", " "))
-    first_phrase = F.regexp_extract(words, rf"\b(?:{'|'.join(phrases.values())})\b", 0)
+    """The first firm outcome in the whole answer, since later sentences only add detail.
+
+    Each phrase is read within its clause, which may deny it or put it in the future.
+    """
+    spelled_out = F.regexp_replace(F.lower(answer), r"n['’]t\b|(?<=\bcan)not\b", " not")
+    words = F.trim(F.regexp_replace(F.regexp_replace(spelled_out, _CLAUSE_BREAK, " . "), r"[^\p{L}\p{N}.]+", " "))
+    finding = rf"\b((?:{_LEAD})??)({'|'.join(phrases.values())})((?:{_TRAIL})?)\b"
+
+    def meaning(found: Column) -> Column:
+        phrase, around = F.regexp_extract(found, finding, 2), F.regexp_replace(found, finding, "$1 $3")
+        outcomes = []
+        for outcome, pattern in phrases.items():
+            # Some phrases hold a denial of their own, such as "no evidence"; there only the words around count.
+            cues = found if outcome in _WHEN_DENIED else around
+            denied, ahead = (cues.rlike(rf"\b(?:{cue})\b") for cue in (_DENIAL, _FUTURE))
+            meant = F.when(denied, _WHEN_DENIED.get(outcome)).when(ahead, _WHEN_AHEAD.get(outcome)).otherwise(outcome)
+            outcomes.append(F.when(phrase.rlike(rf"\A(?:{pattern})\z"), meant))
+        return F.coalesce(*outcomes)
 
-    def named(phrase: Column) -> Column:
-        matches = [F.when(phrase.rlike(rf"\A(?:{pattern})\z"), outcome) for outcome, pattern in phrases.items()]
-        return F.coalesce(*matches, F.lit(UNRECOGNIZED))
+    def first_firm(meanings: Column) -> Column:
+        firm = F.filter(meanings, lambda outcome: ~outcome.isin(*_WEAK))
+        return F.coalesce(F.get(firm, 0), F.get(F.array_compact(meanings), 0), F.lit(UNRECOGNIZED))
 
-    # Passing the phrase through `transform` searches the answer once instead of once per outcome.
-    outcome = F.transform(F.array(first_phrase), named)[0]
-    return F.when(F.isnull(answer) | words.isin("", "n a"), NO_ANSWER).otherwise(outcome)
+    # Passing the meanings through `transform` reads the answer once, however often they are used.
+    meanings = F.transform(F.regexp_extract_all(words, F.lit(finding), 0), meaning)
+    is_blank = F.isnull(answer) | F.lower(answer).rlike(r"\A[^\p{L}\p{N}]*+(?:n\W+a\W*)?\z")
+    return F.when(is_blank, NO_ANSWER).otherwise(F.transform(F.array(meanings), first_firm)[0])
 
 
 def outcome_groups(silver: DataFrame, phrases: Mapping[str, str] = OUTCOME_PHRASES) -> DataFrame:

@@ -44,6 +44,23 @@ def test_an_answer_is_read_whole_and_its_first_finding_counts(spark):
         "Filler. " * 2000 + "We found no evidence.": "nothing_found",
         "The prefixed form is unrelated.": "unrecognized",
         "水漏れ": "unrecognized",
+        "No summons was issued.": "no_action",
+        "A warning was not given.": "no_action",
+        "No violation was issued and the leak was fixed.": "fixed",
+        "The problem wasn't fixed.": "not_fixed",
+        "We cannot repair the hydrant.": "not_fixed",
+        "The repairs have not been completed.": "not_fixed",
+        "The lamp will be repaired next year.": "still_pending",
+        "The tree will be inspected and removed.": "still_pending",
+        "The owner was told to fix the stairs. A fine may follow.": "still_pending",
+        "This is not a duplicate.": "unrecognized",
+        "This is not a duplicate. The crew repaired it.": "fixed",
+        "It was not referred, but a summons was issued.": "penalty",
+        "The police responded and took action to fix the condition.": "fixed",
+        "Officers came and decided that action was not necessary.": "no_action",
+        "The inspector didn’t find any mould.": "nothing_found",
+        "This does not fall under the department's jurisdiction.": "referred",
+        "Nobody was at home.": "no_access",
     }
     answer = "nm_resolution_description"
     silver = silver_of(spark, *(silver_row(None, **{answer: text}) for text in expected))
