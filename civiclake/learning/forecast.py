@@ -1,8 +1,8 @@
 """Forecasting each agency's daily number of requests.
 
 The city has a strong weekly rhythm, a slow drift, and now and then a storm or an outage. So a forecast
-is a mean over past ordinary days of the same weekday, in which recent days weigh more. A small agency
-has too few requests to show its own rhythm and borrows the city's.
+is a mean over past ordinary days of the same weekday, in which recent days weigh more and a day without
+requests counts as 0. A small agency has too few requests to show its own rhythm and borrows the city's.
 """
 
 import math
@@ -19,6 +19,10 @@ from civiclake.session import materialized
 
 HALF_LIFE_DAYS = 21
 
+# After ten half-lives a day weighs less than a thousandth, and what is usual is judged on the last weeks.
+_HISTORY_DAYS = 10 * HALF_LIFE_DAYS
+_USUAL_WEEKS = 9
+
 # The number of requests on a weekday at which an agency's own rhythm counts as much as the city's.
 PRIOR_REQUESTS = 50
 
@@ -31,7 +35,9 @@ def daily_counts(silver: DataFrame) -> DataFrame:
 def forecast(history: DataFrame, first_day: date, days: int = 7) -> DataFrame:
     """`forecast_requests` for every agency of `history`, a table of `daily_counts`, from `first_day` on."""
     # The city's totals are one number per calendar day, whatever the size of the table.
-    city = dict(history.groupBy("dt_reference").agg(F.sum("requests")).collect())
+    totals = dict(history.groupBy("dt_reference").agg(F.sum("requests")).collect())
+    known_days = min((first_day - min(totals, default=first_day)).days, _HISTORY_DAYS)
+    city = {day: totals.get(day, 0) for day in (first_day - ONE_DAY * back for back in range(known_days, 0, -1))}
     weights = _day_weights(city)
     city_total = sum(weight * city[day] for day, weight in weights.items()) or 1.0
     weighted = F.col("requests") * _weight_of("dt_reference", weights)
@@ -65,7 +71,7 @@ def _day_weights(city: Mapping[date, int]) -> dict[date, float]:
     weights = {}
     for weekday in {day.weekday() for day in city}:
         totals = {day: total for day, total in city.items() if day.weekday() == weekday}
-        usual, latest = statistics.median_high(totals.values()), max(totals)
+        usual, latest = statistics.median_high(list(totals.values())[-_USUAL_WEEKS:]), max(totals)
         for day, total in totals.items():
             if abs(total - usual) <= max(usual / 4, 3 * math.sqrt(usual)):
                 weights[day] = 0.5 ** ((latest - day).days / HALF_LIFE_DAYS)

@@ -12,6 +12,8 @@ from civiclake.session import materialized
 
 Point = tuple[float, float]
 
+_MAX_STEPS = 100
+
 
 def service_zones(silver: DataFrame, zones: int = 20, tolerance: float = 0.015, seed: int = 1) -> DataFrame:
     """Every distinct point with its requests, its `zone_id` and the centre of that zone, the nearest one.
@@ -32,7 +34,7 @@ def _k_means(points: DataFrame, zones: int, max_shift: float, seed: int) -> list
     if zones == 1:
         return [(0.0, 0.0)]
     vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(points)
-    model = KMeans(k=zones, weightCol="requests", tol=max_shift, maxIter=100, seed=seed).fit(vectors)
+    model = KMeans(k=zones, weightCol="requests", tol=max_shift, maxIter=_MAX_STEPS, seed=seed).fit(vectors)
     return [(float(x), float(y)) for x, y in model.clusterCenters()]
 
 
@@ -43,12 +45,13 @@ def _settled(points: DataFrame, centres: list[Point], zones: int, max_shift: flo
     """
     mean = F.struct(*(F.expr(f"sum(double({axis}) * requests) / sum(requests)") for axis in "xy")).alias("mean")
     farthest = F.expr("max(struct(squared, double(x), double(y))) AS farthest")
-    while True:
+    for _ in range(_MAX_STEPS):
         found = _assigned(points, centres).groupBy("zone_id").agg(mean, farthest).collect()
         if len(found) == zones and all(math.dist(zone.mean, centres[zone.zone_id]) <= max_shift for zone in found):
             return centres
         outliers = sorted((zone.farthest for zone in found if zone.farthest.squared > 0), reverse=True)
         centres = sorted(tuple(zone.mean) for zone in found) + [(x, y) for _, x, y in outliers[: zones - len(found)]]
+    raise RuntimeError(f"the zones did not settle within {_MAX_STEPS} steps; allow a larger tolerance")
 
 
 def _assigned(points: DataFrame, centres: list[Point]) -> DataFrame:

@@ -109,6 +109,15 @@ def test_the_forecast_follows_the_week_but_neither_a_storm_nor_the_test_days(spa
     assert found == [(0, 20.0)] * 6 + [(99, 5.0)]
 
 
+@pytest.mark.parametrize("open_on", [(0, 1, 2, 3, 4), (0, 2, 4)])
+def test_a_weekday_that_is_always_empty_is_forecast_as_empty(spark, open_on):
+    days = [date(2025, 3, 3) + timedelta(days=n) for n in range(47)]
+    rows = [silver_row(None, day=day, cd_agency="A") for day in days if day.weekday() in open_on] * 70
+    stray = silver_row(None, day=date(1900, 1, 1), cd_agency="A")
+    found = values(forecast.backtest(silver_of(spark, *rows, stray)), "actual_requests", "round(forecast_requests, 6)")
+    assert found == [(0, 0.0)] * (7 - len(open_on)) + [(70, 70.0)] * len(open_on)
+
+
 def test_zones_are_compact(spark, sample):
     assert_compact_zones(queries.service_zones(spark, sample).toPandas())
 
