@@ -5,25 +5,37 @@ Events have a unique `id`, a `kind`, a time `t` and coordinates `x` and `y`, all
 - A *cell* is a square so small that any two events in it are within reach of each other.
 - A *slice* is a stretch of time as long as the reach.
 - A *box* holds the events of one kind, cell and slice, which are therefore all neighbours.
-- A *tile* is a square of cells. Rows are shuffled by kind, slice and tile, and copied only near its edge.
+- A *tile* is a square of cells. Rows are shuffled by tile, and copied only near its edge.
+- A *block* is one shuffle partition's share of all events in the order of time, however crowded that time is.
 """
 
 import math
+from bisect import bisect_left
 from dataclasses import dataclass
 from itertools import product
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.operators.components import connected_components
 from civiclake.operators.joins import lookup
-from civiclake.session import materialized
+from civiclake.session import materialized, shuffle_partitions
 
 _BOX = ("kind", "slice", "cell_x", "cell_y")
 _TILE = ("kind", "slice", "tile_x", "tile_y")
+_TILE_IN_BLOCK = ("kind", "block", "tile_x", "tile_y")
 _TILE_SIDE_IN_CELLS = 8
 
+# The sides of a box, each with the axis that crosses it, the order in which it meets the spots, and its opposite.
+_SIDES = {
+    "west": ("x", F.asc, "east"),
+    "east": ("x", F.desc, "west"),
+    "south": ("y", F.asc, "north"),
+    "north": ("y", F.desc, "south"),
+}
+
 
 @dataclass(frozen=True)
 class Reach:
@@ -53,22 +65,22 @@ class _Area(NamedTuple):
     top: str
 
 
-def latest_neighbours(events: DataFrame, reach: Reach, blocks: int = 1) -> DataFrame:
+def latest_neighbours(events: DataFrame, reach: Reach) -> DataFrame:
     """For each event with a neighbour before it in (t, id) order, the last of them.
 
     Returns id, earlier_id, duration and distance. An event can be the answer for only one event of any
     cell, the next one there: all later ones have that one as a more recent neighbour. So each event
     visits the cells around it and is compared once per cell, however crowded they are.
 
-    If one point may have more events in one slice than a task should get, ask for several `blocks`. The
-    order is then cut into that many equal parts, in which such floods are thinned out first.
+    Blocks are scanned in parallel, each followed by the next event of every cell, borrowed from later blocks.
     """
+    # Range bounds come from a sample, so the blocks are stored for every use to see the same ones.
     events = events.select("id", "kind", "t", "x", "y")
-    if blocks > 1:
-        repeats, run_ends = _split_runs(events, reach, blocks)
-        pairs = _pairs_by_cell(run_ends, reach).unionByName(repeats)
-    else:
-        pairs = _pairs_by_cell(_in_tiles(events, _point(""), reach.distance, reach), reach)
+    in_ranges = events.repartitionByRange(shuffle_partitions(events.sparkSession), "t", "id")
+    blocked = _boxed(materialized(in_ranges.withColumn("block", F.spark_partition_id())), reach).drop("slice")
+    own = _in_tiles(blocked, _point(""), reach.distance, reach).withColumn("borrowed", F.lit(False))
+    borrowed = _in_tiles(_next_in_later_blocks(blocked, reach), _point(""), 0, reach)
+    pairs = _pairs_by_cell(own.unionByName(borrowed.withColumn("borrowed", F.lit(True))), reach)
     latest = pairs.groupBy("id").agg(F.max(F.struct("earlier_t", "earlier_id", "duration", "squared")).alias("pair"))
     return latest.selectExpr("id", "pair.earlier_id", "pair.duration", "sqrt(pair.squared) AS distance")
 
@@ -85,28 +97,28 @@ def with_chain(events: DataFrame, reach: Reach) -> DataFrame:
     return lookup(boxed, chains, _BOX).select(*events.columns, "chain")
 
 
-def _split_runs(events: DataFrame, reach: Reach, blocks: int) -> tuple[DataFrame, DataFrame]:
-    """Settle the runs of events at one point between which nothing else happens in or near their tile.
-
-    Returns the pairs within the runs and, in their tiles, the events that can matter to others: the runs' ends.
-    """
-    # Range bounds come from a sample, so the blocks are stored for both results to see the same ones.
-    blocked = materialized(events.repartitionByRange(blocks, "t", "id").withColumn("block", F.spark_partition_id()))
-    in_block = Window.partitionBy("kind", "tile_x", "tile_y", "block").orderBy("t", "id")
-    event = F.struct("t", "id", "x", "y")
-    lined_up = _in_tiles(blocked, _point(""), reach.distance, reach).withColumns(
-        {"previous": F.lag(event).over(in_block), "next": F.lead(event).over(in_block)}
-    )
-    continues, is_continued = "previous.x <=> x AND previous.y <=> y", "next.x <=> x AND next.y <=> y"
-    repeats = lined_up.where(f"{continues} AND t - previous.t <= {reach.duration}").selectExpr(
-        "id", "previous.t AS earlier_t", "previous.id AS earlier_id", "t - previous.t AS duration", "0L AS squared"
-    )
-    return repeats, lined_up.where(f"NOT ({continues} AND {is_continued})").drop("block", "previous", "next")
+def _next_in_later_blocks(blocked: DataFrame, reach: Reach) -> DataFrame:
+    """Each cell's first event of a block, copied to the earlier blocks for which it can be that cell's next."""
+    spans = sorted(blocked.groupBy("block").agg(F.min("t").alias("start"), F.max("t").alias("end")).collect())
+    ends = [span.end for span in spans]
+    borders = {
+        "block": [span.block for span in spans[1:]],
+        "latest": [end + reach.duration for end in ends[:-1]],
+        "reaches": [spans[bisect_left(ends, span.start - reach.duration)].block for span in spans[1:]],
+    }
+    # One row per shuffle partition.
+    table = blocked.sparkSession.createDataFrame(pa.table(borders, pa.schema(dict.fromkeys(borders, pa.int64()))))
+    cell = ("kind", "cell_x", "cell_y")
+    early = blocked.join(F.broadcast(table), "block").where("t <= latest")
+    firsts = early.groupBy(*cell, "block", "reaches").agg(F.min(F.struct("t", "id", "x", "y")).alias("event"))
+    since = F.greatest("reaches", F.lag("block").over(Window.partitionBy(*cell).orderBy("block")))
+    lent = firsts.withColumn("since", since)
+    return lent.selectExpr(*cell, "event.*", "explode(sequence(since, block - 1)) AS block")
 
 
 def _pairs_by_cell(tiled: DataFrame, reach: Reach) -> DataFrame:
     """Each event with the next event of every cell that it visits, where the two are neighbours."""
-    backwards = Window.partitionBy(*_TILE, "cell_x", "cell_y").orderBy(F.desc("t"), F.desc("id"))
+    backwards = Window.partitionBy(*_TILE_IN_BLOCK, "cell_x", "cell_y").orderBy(F.desc("t"), F.desc("id"))
     resident = F.when(F.col("at_home"), F.struct("t", "id", "x", "y"))
     next_resident = F.last(resident, ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -120,23 +132,15 @@ def _pairs_by_cell(tiled: DataFrame, reach: Reach) -> DataFrame:
 
 
 def _cell_visits(tiled: DataFrame, reach: Reach) -> DataFrame:
-    """Each event in its own cell (`at_home`) and in the cells where it could be the latest neighbour.
-
-    A cell's next event may lie in the following slice, so each slice has `borrowed` that one's events.
-    """
+    """Each event in its own cell (`at_home`) and in the cells where it could be the latest neighbour."""
     in_tile = " AND ".join(f"{_floor_div(f'cell_{axis}', _TILE_SIDE_IN_CELLS)} = tile_{axis}" for axis in "xy")
-    sliced = (
-        _boxed(tiled, reach)
-        .selectExpr("* EXCEPT (slice)", "stack(2, slice, false, slice - 1, true) AS (slice, borrowed)")
-        .where(f"NOT borrowed OR ({in_tile})")
-    )
 
     # An event stays at home if nothing follows it, or if the next one takes over at the very same point.
     place = F.struct("x", "y")
-    roams = ~F.col("borrowed") & (F.lead(place).over(Window.partitionBy(*_TILE).orderBy("t", "id")) != place)
+    roams = ~F.col("borrowed") & (F.lead(place).over(Window.partitionBy(*_TILE_IN_BLOCK).orderBy("t", "id")) != place)
     steps = f"inline(if(roams, array{tuple(reach.cell_steps)}, array((0, 0)))) AS (step_x, step_y)"
     moves = {"cell_x": "cell_x + step_x", "cell_y": "cell_y + step_y", "at_home": "step_x = 0 AND step_y = 0"}
-    visits = sliced.withColumn("roams", roams).selectExpr("*", steps)
+    visits = tiled.withColumn("roams", roams).selectExpr("*", steps)
     visits = visits.withColumns({name: F.expr(sql) for name, sql in moves.items()})
 
     side = reach.cell_side
@@ -145,17 +149,24 @@ def _cell_visits(tiled: DataFrame, reach: Reach) -> DataFrame:
 
 
 def _summarized_boxes(boxed: DataFrame) -> DataFrame:
-    """Per box: its `node` number, its occupied `spots` and their `span`.
+    """Per box: its `node` number, the `span` of its occupied spots, and the `edges` that face each side.
 
-    A box lists each point of its cell at most once, however many events it holds.
+    Seen from one side, a spot is hidden if spots in front of it, in the same line, were occupied both as
+    early and as late: whatever neighbour it has on that side, one of them has too.
     """
     spots = boxed.groupBy(*_BOX, "x", "y").agg(
         F.min("id").alias("id"), F.min("t").alias("first"), F.max("t").alias("last")
     )
+    spots = spots.repartition(*_BOX)
+    for side, (axis, order, _) in _SIDES.items():
+        line = Window.partitionBy(*_BOX, "y" if axis == "x" else "x").orderBy(order(axis))
+        in_front = line.rowsBetween(Window.unboundedPreceding, -1)
+        hidden = (F.min("first").over(in_front) <= F.col("first")) & (F.max("last").over(in_front) >= F.col("last"))
+        spots = spots.withColumn(side, F.when(hidden, None).otherwise(F.struct("x", "y", "first", "last")))
     bounds = "min(x) AS x0, max(x) AS x1, min(y) AS y0, max(y) AS y1, min(first) AS first, max(last) AS last"
     return spots.groupBy(*_BOX).agg(
         F.min("id").alias("node"),
-        F.collect_list(F.struct("x", "y", "first", "last")).alias("spots"),
+        F.struct(*(F.collect_list(side).alias(side) for side in _SIDES)).alias("edges"),
         F.expr(f"struct({bounds}) AS span"),
     )
 
@@ -165,8 +176,8 @@ def _linked_boxes(boxes: DataFrame, reach: Reach) -> DataFrame:
     sliced = boxes.selectExpr("* EXCEPT (slice)", "stack(2, slice, false, slice + 1, true) AS (slice, ahead)")
     visitors = _in_tiles(sliced, _span("span"), reach.distance, reach)
     hosts = _in_tiles(boxes, _span("span"), 0, reach)
-    met = visitors.selectExpr(*_TILE, "ahead", "node AS a", "spots AS spots_a", "span AS span_a").join(
-        hosts.selectExpr(*_TILE, "node AS b", "spots AS spots_b", "span AS span_b"), list(_TILE)
+    met = visitors.selectExpr(*_TILE, "ahead", "node AS a", "edges AS edges_a", "span AS span_a").join(
+        hosts.selectExpr(*_TILE, "node AS b", "edges AS edges_b", "span AS span_b"), list(_TILE)
     )
     spans_are_close = _within_distance(_span("span_a"), _span("span_b"), reach)
     return met.where(f"(ahead OR a < b) AND {spans_are_close} AND {_hold_neighbours(reach)}").select("a", "b")
@@ -175,7 +186,8 @@ def _linked_boxes(boxes: DataFrame, reach: Reach) -> DataFrame:
 def _hold_neighbours(reach: Reach) -> str:
     """SQL: box a and the box b of the same or the next slice hold a pair of neighbours.
 
-    Spots out of reach of the whole other box are left out first, and the search ends at the first pair.
+    Only the edges that face each other are compared, less the spots out of reach of the whole other box,
+    and the search ends at the first pair. Two boxes of one cell may use any edge, as only times matter there.
     """
 
     def close(earlier: str, earlier_area: _Area, later: str, later_area: _Area) -> str:
@@ -185,8 +197,11 @@ def _hold_neighbours(reach: Reach) -> str:
     near_a = close("span_a", _span("span_a"), "other", _point("other."))
     near_b = close("spot", _point("spot."), "span_b", _span("span_b"))
     is_pair = close("spot", _point("spot."), "other", _point("other."))
-    search = f"exists(spots_a, spot -> {near_b} AND exists(others, other -> {is_pair}))"
-    return f"exists(array(filter(spots_b, other -> {near_a})), others -> {search})"
+    lies = {"east": "span_b.x0 > span_a.x1", "west": "span_b.x1 < span_a.x0", "north": "span_b.y0 > span_a.y1"}
+    facing_a = " ".join(f"WHEN {test} THEN edges_a.{side}" for side, test in lies.items())
+    facing_b = " ".join(f"WHEN {test} THEN edges_b.{_SIDES[side][2]}" for side, test in lies.items())
+    search = f"exists(CASE {facing_a} ELSE edges_a.south END, spot -> {near_b} AND exists(others, other -> {is_pair}))"
+    return f"exists(array(filter(CASE {facing_b} ELSE edges_b.north END, other -> {near_a})), others -> {search})"
 
 
 def _boxed(events: DataFrame, reach: Reach) -> DataFrame:

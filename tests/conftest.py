@@ -33,9 +33,24 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_root() -> str:
     """The folder that holds the sample snapshots sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with the sample snapshots", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(Folder(spark, tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def spread_over(spark):
+    """Makes a session whose shuffles keep that many partitions, however few the rows."""
+
+    def session_with(partitions: int):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        return session
+
+    return session_with

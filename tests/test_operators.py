@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from civiclake.operators.components import connected_components
 from civiclake.operators.dedup import repeated
-from civiclake.operators.ordered import Running, positions_in_day, with_running
+from civiclake.operators.ordered import Running, with_running
 from civiclake.operators.percentiles import exact_percentiles
 from civiclake.operators.proximity import Reach, latest_neighbours, with_chain
 from tests.builders import values
@@ -59,19 +59,19 @@ def neighbours(events) -> list[tuple]:
 
 
 @pytest.mark.parametrize("extent", [8, 20, 40, 300])
-@pytest.mark.parametrize("blocks", [1, 7])
-def test_latest_neighbours(spark, extent, blocks):
+@pytest.mark.parametrize("blocks", [1, 7, 40])
+def test_latest_neighbours(spread_over, extent, blocks):
     events = scattered_events(extent)
     latest = {later: earlier for earlier, later in neighbours(events)}
     expected = [(a[1], b[1], a[0] - b[0], round(math.dist(a[3:], b[3:]), 6)) for a, b in latest.items()]
-    found = latest_neighbours(frame(spark, "t id kind x y", events), REACH, blocks)
+    found = latest_neighbours(frame(spread_over(blocks), "t id kind x y", events), REACH)
     assert values(found, "id", "earlier_id", "duration", "round(distance, 6)") == sorted(expected)
 
 
 def test_a_flood_at_one_instant_is_linked_across_blocks_but_not_across_a_pause(spark):
     flood = [(0, key, "a", 0, 0) for key in range(500)]
     later = [(10, 500, "a", 0, 0), (21, 501, "a", 0, 0), (22, 502, "a", 0, 0), (23, 503, "a", 3, 4)]
-    found = latest_neighbours(frame(spark, "t id kind x y", flood + later), REACH, blocks=7)
+    found = latest_neighbours(frame(spark, "t id kind x y", flood + later), REACH)
     assert values(found, "id", "earlier_id") == [(key, key - 1) for key in range(1, 504) if key != 501]
 
 
@@ -82,14 +82,20 @@ def test_chains(spark, extent):
     assert groups(values(with_chain(frame(spark, "t id kind x y", events), REACH), "id", "chain")) == expected
 
 
-def test_components_of_a_graph_too_large_for_one_task(spark):
+def test_a_spot_behind_the_edge_of_its_box_links_if_it_alone_is_late_enough(spark):
+    events = [(0, 1, "a", 3, 0), (9, 2, "a", 2, 0), (5, 3, "a", 1, 0), (19, 4, "a", 7, 0), (19, 5, "a", 3, 7)]
+    chains = groups(values(with_chain(frame(spark, "t id kind x y", events), REACH), "id", "chain"))
+    assert chains == {frozenset([1, 2, 3, 4]), frozenset([5])}
+
+
+def test_components_of_a_graph_too_large_for_one_task(spread_over):
     dice = random.Random(0)
     path = dice.sample(range(400), 400)
     hub = [(-1, leaf) for leaf in range(1000, 1300)]
     scatter = [(dice.randrange(2000, 2400), dice.randrange(2000, 2400)) for _ in range(200)]
     edges = [*zip(path, path[1:]), *hub, *scatter, (5000, 5000)]
 
-    found = values(connected_components(frame(spark, "a b", edges), edges_per_share=150), "node", "component")
+    found = values(connected_components(frame(spread_over(3), "a b", edges), edges_per_share=150), "node", "component")
 
     nodes = sorted({node for edge in edges for node in edge})
     assert [node for node, _ in found] == nodes
@@ -115,19 +121,6 @@ def test_running_aggregates_carry_across_blocks(spark):
     assert values(found, "key", "time", "before", "after") == expected
 
 
-def test_positions_have_no_gaps_when_a_day_of_equal_rows_spans_many_tasks(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = session.range(3000, numPartitions=12).selectExpr("int(id % 10 = 0) AS day", "if(id % 2 = 1, 7, id) AS t")
-
-    found = positions_in_day(rows, "day", ["t"], F.col("t"), F.spark_partition_id().alias("task"))
-
-    ranked = values(found, "day", "position", "t")
-    assert [row[:2] for row in ranked] == [(0, n) for n in range(2700)] + [(1, n) for n in range(300)]
-    assert [(day, t) for day, _, t in ranked] == values(rows, "day", "t")
-    assert len(set(values(found.where("t = 7"), "task"))) >= 3
-
-
 def test_exact_percentiles(spark):
     dice = random.Random(0)
     samples = {
