@@ -1,5 +1,8 @@
 """Strict reading of text. What is not wholly valid becomes null; nothing raises or is guessed."""
 
+import uuid
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +23,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# Member names that no input can know, so none can close the document around it and open a like one.
+_OPENING, _CLOSING = uuid.uuid4().hex[:12], uuid.uuid4().hex[:12]
 
 
 def typed_sql(text: str, data_type: T.DataType) -> str:
@@ -37,12 +42,12 @@ def whole_json(text: Column, ddl_type: str) -> Column:
     Plain `from_json` overlooks trailing text, takes an object for an array of one and returns
     half-read values. Parsing the text as part of a larger document exposes all three.
     """
-    document = F.concat(F.lit('{"values":['), text, F.lit(',null],"complete":true}'))
-    parsed = F.from_json(document, f"values ARRAY<{ddl_type}>, complete BOOLEAN, corrupt STRING", _STRICT_JSON)
+    document = F.concat(F.lit(f'{{"members":{{"{_OPENING}":'), text, F.lit(f',"{_CLOSING}":null}}}}'))
+    parsed = F.from_json(document, f"members MAP<STRING, {ddl_type}>, corrupt STRING", _STRICT_JSON)
 
     def only_value(wrapper: Column) -> Column:
-        sound = wrapper["complete"] & wrapper["corrupt"].isNull() & (F.size(wrapper["values"]) == 2)
-        return F.when(sound, wrapper["values"][0])
+        sound = wrapper["corrupt"].isNull() & (F.map_keys(wrapper["members"]) == F.lit([_OPENING, _CLOSING]))
+        return F.when(sound, F.map_values(wrapper["members"])[0])
 
     # The lambda names the parsed document, so it is parsed once however often it is used.
     return F.transform(F.array(parsed), only_value)[0]
@@ -51,3 +56,9 @@ def whole_json(text: Column, ddl_type: str) -> Column:
 def is_json_object(text: Column) -> Column:
     """Whether all of `text` is one well-formed JSON object."""
     return whole_json(text, "STRUCT<unused: STRING>").isNotNull()
+
+
+def quoted_numbers(text: Column, members: Iterable[str]) -> Column:
+    """JSON `text` with the numbers of the named members in quotes. The parser would respell them, 1.50 as 1.5."""
+    number = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+    return F.regexp_replace(text, rf'("(?:{"|".join(members)})"\s*:\s*)({number})(?=\s*[,}}])', '$1"$2"')

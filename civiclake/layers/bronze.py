@@ -6,8 +6,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.functions.parsing import typed_sql, whole_json
-from civiclake.layers.pages import ORIGIN, page_entries
+from civiclake.functions.parsing import quoted_numbers, typed_sql, whole_json
+from civiclake.layers.pages import ORIGIN, OTHER_FIELDS, page_entries
 from civiclake.operators.filters import where_computed
 from civiclake.schema import (
     ADDRESS_MEMBERS,
@@ -18,6 +18,7 @@ from civiclake.schema import (
     FIELDS,
     INT,
     RECORD_FIELDS,
+    RECORD_SCHEMA,
     TEXT,
     TIME,
     Field,
@@ -28,10 +29,11 @@ REASONS = {INT: "bad_integer", BIGINT: "bad_integer", TIME: "bad_time", DEGREES:
 UNREADABLE_PAGE = "unreadable_page"
 
 # Names that loading uses, and that a column added to bronze later must therefore avoid.
-RESERVED_COLUMNS = (*BRONZE_COLUMNS, *ORIGIN, "location", "address_form", "readable", "fits", "reason", "raw_record")
+_WORKING_COLUMNS = ("location", "address_form", "readable", "fits", "reason", "raw_record", "nulled_columns", "release")
+RESERVED_COLUMNS = (*BRONZE_COLUMNS, *ORIGIN, OTHER_FIELDS, *_WORKING_COLUMNS)
 
-_LOCATION_TYPE = "STRUCT<latitude: STRING, longitude: STRING, human_address: VARIANT>"
 _ADDRESS_TYPE = f"STRUCT<{', '.join(f'{member}: STRING' for member in ADDRESS_MEMBERS.values())}>"
+_LOCATION_TYPE = f"STRUCT<latitude: STRING, longitude: STRING, human_address: {_ADDRESS_TYPE}, _address_text: STRING>"
 _TYPED_FIELDS = [field for field in FIELDS if field.type != TEXT]
 _CHECKED_FIELDS = [field for field in FIELDS if field.type != TEXT or field.limit]
 
@@ -43,28 +45,44 @@ def fitting_rows(records: DataFrame) -> DataFrame:
 
 
 def screen_pages(
-    pages: DataFrame, extra_fields: Mapping[str, str] | None = None, decode_addresses: bool = False
+    pages: DataFrame,
+    extra_fields: Mapping[str, str] | None = None,
+    decode_addresses: bool = False,
+    keep_others: bool = False,
 ) -> DataFrame:
     """One row per record of `pages`, with its origin and the bronze columns, and one per unreadable page.
 
     What cannot be loaded has a `reason`, such as 'incident_zip: bad_integer', and a record that does not
     fit also has `raw_record`, its fields as JSON. `extra_fields` maps further text columns to their JSON
-    names. With `decode_addresses`, addresses sent as JSON inside a string are loaded instead of left null.
+    names, and `keep_others` gathers all remaining fields in one map. With `decode_addresses`, addresses sent as
+    JSON inside a string are loaded instead of left null.
     """
     extra_fields = extra_fields or {}
+    added = [*extra_fields, OTHER_FIELDS] if keep_others else list(extra_fields)
     faults = ", ".join(f"if({_is_bad(f)}, '{f.name}: {REASONS[f.type]}', NULL)" for f in _CHECKED_FIELDS)
     # `array_compact` keeps this rarely needed list out of the generated code, which the JIT would else refuse.
     listed_faults = f"array_join(array_compact(array({faults})), ', ')"
-    as_sent = ", ".join(f"'{name}', {_text_of(name)}" for name in (*RECORD_FIELDS, *extra_fields))
-    return _typed_entries(pages, extra_fields, decode_addresses).selectExpr(
+    as_sent = ", ".join(f"'{name}', {_text_of(name)}" for name in (*RECORD_FIELDS, *added))
+    return _typed_entries(pages, extra_fields, decode_addresses, keep_others).selectExpr(
         *ORIGIN,
         *BRONZE_COLUMNS,
-        *extra_fields,
+        *added,
         f"CASE WHEN NOT readable THEN '{UNREADABLE_PAGE}' WHEN NOT fits THEN {listed_faults} END AS reason",
         f"if(fits, NULL, to_json(named_struct({as_sent}))) AS raw_record",
     )
 
 
+def without_bad_values(refused: DataFrame) -> DataFrame:
+    """Add to each `raw_record` its bronze row with null for every bad value, and those `nulled_columns`."""
+    records = refused.select("*", F.inline(F.array(F.from_json("raw_record", RECORD_SCHEMA))))
+    nulled = ", ".join(f"if({_is_bad(field)}, '{field.name}', NULL)" for field in _CHECKED_FIELDS)
+    return _typed(_flattened(records, F.col("location"), decode_addresses=False)).selectExpr(
+        *refused.columns,
+        *(f"if({_is_bad(f)}, NULL, {f.name}) AS {f.name}" if f.limit else f.name for f in FIELDS),
+        f"array_compact(array({nulled})) AS nulled_columns",
+    )
+
+
 def rejected_values(pages: DataFrame) -> DataFrame:
     """Every landed value that would break a load: its record, its column, the reason and its text."""
     verdicts = ", ".join(
@@ -89,20 +107,26 @@ def decode_locations(records: DataFrame) -> DataFrame:
     return flat.selectExpr("unique_key", *coordinates, "address_form", *ADDRESS_MEMBERS)
 
 
-def _typed_entries(pages: DataFrame, extra_fields: Mapping[str, str], decode_addresses: bool) -> DataFrame:
+def _typed_entries(
+    pages: DataFrame, extra_fields: Mapping[str, str], decode_addresses: bool, keep_others: bool = False
+) -> DataFrame:
     # Read as text, a nested location and a string that only spells one look alike, so mark the latter.
     marked = F.regexp_replace("body", r'"location"(?<!\\"location")\s*:\s*"', '"_location_is_text":true,$0')
     fields = {**{name: name for name in (*RECORD_FIELDS, "_location_is_text")}, **extra_fields}
-    entries = page_entries(pages.withColumn("body", marked), fields).where("record_index IS NOT NULL OR NOT readable")
+    entries = page_entries(pages.withColumn("body", marked), fields, ADDRESS_MEMBERS.values(), keep_others)
+    entries = entries.where("record_index IS NOT NULL OR NOT readable")
     return _typed(_flattened(entries, F.expr("if(_location_is_text IS NULL, location, NULL)"), decode_addresses))
 
 
 def _flattened(records: DataFrame, location: Column, decode_addresses: bool) -> DataFrame:
     """Add the six columns that come from `location`, as text, and when decoding also `address_form`."""
-    placed = records.withColumn("_place", whole_json(location, _LOCATION_TYPE))
-    placed = placed.selectExpr("*", f"try_cast(_place.human_address AS {_ADDRESS_TYPE}) AS _address")
+    # An address that is no object would spoil the whole location, so it is moved to a member of its own.
+    no_object = r'"human_address"(?<!\\"human_address")\s*:(?!\s*\{)'
+    parted = F.regexp_replace(location, no_object, '$0null,"_address_text":')
+    placed = records.withColumn("_place", whole_json(quoted_numbers(parted, ADDRESS_MEMBERS.values()), _LOCATION_TYPE))
+    placed = placed.withColumn("_address", F.col("_place.human_address"))
     if decode_addresses:
-        text = F.expr("if(_address IS NULL, CAST(_place.human_address AS STRING), NULL)")
+        text = quoted_numbers(F.col("_place._address_text"), ADDRESS_MEMBERS.values())
         form = F.when(F.isnotnull("_address"), "object").when(F.isnotnull("_encoded"), "encoded").otherwise("none")
         placed = placed.withColumn("_encoded", whole_json(text, _ADDRESS_TYPE))
         placed = placed.withColumns({"address_form": form, "_address": F.coalesce("_address", "_encoded")})

@@ -49,11 +49,20 @@ def _flattened(records: str) -> str:
     return f"SELECT *, {members} FROM ({placed})"
 
 
-def fitting(records: str, *kept: str) -> str:
-    """The records that fit bronze, typed, behind the columns `kept`."""
+def _typed_where(records: str, fitting: bool, *kept: str) -> str:
     columns = ", ".join([*kept, *(f"{_checked(field)} AS {field.name}" for field in FIELDS)])
     fits = " AND ".join(f"({field.name} IS NULL OR {_checked(field)} IS NOT NULL)" for field in FIELDS)
-    return f"SELECT {columns} FROM (SELECT * FROM ({_flattened(records)}) WHERE {fits})"
+    return f"SELECT {columns} FROM (SELECT * FROM ({_flattened(records)}) WHERE ({fits}) = {fitting})"
+
+
+def fitting(records: str, *kept: str) -> str:
+    """The records that fit bronze, typed, behind the columns `kept`."""
+    return _typed_where(records, True, *kept)
+
+
+def mended(records: str) -> str:
+    """The records that do not fit bronze, typed, with null for each bad value."""
+    return _typed_where(records, False)
 
 
 def winners(bronze: str) -> str:

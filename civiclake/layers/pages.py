@@ -4,17 +4,20 @@ A page is readable if its body is a JSON array of objects. Any other page gives
 even those before the point where it breaks off.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.functions.parsing import typed_sql, whole_json
+from civiclake.functions.parsing import quoted_numbers, typed_sql, whole_json
 from civiclake.schema import RECORD_FIELDS, TIME
 
 # The columns that say where a record was landed.
 ORIGIN = ("page_path", "record_index", "date_reference", "page_offset")
 
+# The map that holds a record's filled fields that have no column of their own.
+OTHER_FIELDS = "other_fields"
+
 
 def parse_page(body: Column, record_type: str) -> Column:
     """The records of a page as an array of `record_type`, or null if the page is unreadable."""
@@ -30,10 +33,13 @@ def record_count(body: Column) -> Column:
     return F.array_size(parse_page(body, "STRUCT<unused: STRING>")).cast("bigint")
 
 
-def page_entries(pages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+def page_entries(
+    pages: DataFrame, fields: Mapping[str, str], location_members: Collection[str] = (), keep_others: bool = False
+) -> DataFrame:
     """One row per record with `fields` (column name to JSON name) as text, and `readable`.
 
     A page without records, be it empty or unreadable, gives one row with a null `record_index`.
+    Numbers that are `location_members` keep their text too. `keep_others` adds the column `OTHER_FIELDS`.
     """
     quoted = {column: "`" + name.replace("`", "``") + "`" for column, name in fields.items()}
     as_sent = f"STRUCT<{', '.join(f'{name}: STRING' for name in quoted.values())}>"
@@ -43,15 +49,19 @@ def page_entries(pages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     # with those numbers in quotes, so that they keep their text.
     values = ", ".join(f"record.{column}" for column in fields)
     is_fraction = r"value < ':' AND value RLIKE r'\A-?\d+\.\d+(E-?\d+)?\z'"
-    respelled = F.expr(f"exists(records, record -> exists(array({values}), value -> {is_fraction}))")
-    names = "|".join(name for name in fields.values() if name.isidentifier())
-    fraction = rf'("(?:{names})"\s*:\s*)(-?\d+[.eE][\d.eE+-]*)'
-    exact = parse_page(F.regexp_replace("body", fraction, '$1"$2"'), as_sent).cast(as_columns)
+    has_fraction = f"exists(array({values}), value -> {is_fraction})"
+    if location_members:
+        has_fraction += rf""" OR record.location RLIKE r'"(?:{"|".join(location_members)})":-?\d+\.'"""
+    respelled = F.expr(f"exists(records, record -> {has_fraction})")
+    names = [*(name for name in fields.values() if name.isidentifier()), *location_members]
+    exact = parse_page(quoted_numbers(F.col("body"), names), as_sent).cast(as_columns)
 
     parsed = pages.withColumn("records", parse_page(F.col("body"), as_sent).cast(as_columns))
     parsed = parsed.withColumn("records", F.when(respelled, exact).otherwise(F.col("records")))
     # `readable` is settled first: if anything above the explode used `records`, each row would carry the page.
     judged = parsed.withColumn("readable", F.isnotnull("records"))
+    if keep_others:
+        return _with_other_fields(judged, list(fields.values()))
     entries = judged.selectExpr("*", "posexplode_outer(records) AS (record_index, record)")
     return entries.selectExpr(*ORIGIN, "readable", "record.*")
 
@@ -90,3 +100,16 @@ def field_counts(pages: DataFrame) -> DataFrame:
     fields = fields.selectExpr("*", "explode(array_append(array_distinct(names), NULL)) AS field_name")
     filled = "sum(if(field_name IS NULL OR array_contains(filled_names, field_name), count, 0)) AS filled"
     return fields.groupBy("date_reference", "field_name").agg(F.expr(filled))
+
+
+def _with_other_fields(parsed: DataFrame, known: list[str]) -> DataFrame:
+    members = parse_page(quoted_numbers(F.col("body"), [r"\w+"]), "MAP<STRING, STRING>")
+    entries = parsed.withColumn("members", members).selectExpr(
+        "*", "posexplode_outer(arrays_zip(records, members)) AS (record_index, entry)"
+    )
+    # A member may come twice, which a map does not allow; as everywhere, the last one counts.
+    listed = F.reverse(F.map_entries("entry.members"))
+    names = F.array_except(F.map_keys("entry.members"), F.lit(known))
+    last = F.transform(names, lambda name: F.filter(listed, lambda member: member["key"] == name)[0])
+    others = F.map_from_entries(F.filter(last, lambda member: member["value"].isNotNull()))
+    return entries.select(*ORIGIN, "readable", "entry.records.*", others.alias(OTHER_FIELDS))

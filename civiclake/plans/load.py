@@ -8,12 +8,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import MapType, StructField
 
 from civiclake.functions.days import ALL_DAYS, Days, distinct_days
 from civiclake.functions.wallclock import day_of
 from civiclake.layers.bronze import RESERVED_COLUMNS, UNREADABLE_PAGE, screen_pages
-from civiclake.layers.pages import ORIGIN, field_counts
+from civiclake.layers.pages import ORIGIN, OTHER_FIELDS, field_counts
 from civiclake.operators.filters import where_computed
 from civiclake.schema import BRONZE_COLUMNS, RECORD_FIELDS, TEXT
 from civiclake.sources.tables import Change, DayTable
@@ -43,7 +43,7 @@ class LoadOptions:
 
 def screened_for(bronze: DayTable, pages: DataFrame, options: LoadOptions = LoadOptions()) -> DataFrame:
     """`screen_pages` with the columns that `bronze` has now."""
-    entries = screen_pages(pages, _added_columns(bronze), options.decode_addresses)
+    entries = screen_pages(pages, _added_columns(bronze), options.decode_addresses, OTHER_FIELDS in bronze.schema.names)
     if options.strict and (finding := where_computed(entries.select(*ORIGIN, "reason"), F.isnotnull("reason")).first()):
         raise LoadError(f"{finding.page_path}, record {finding.record_index}: {finding.reason}")
     return entries
@@ -102,22 +102,27 @@ def compact_bronze(warehouse: Warehouse, days: Days = ALL_DAYS) -> None:
     """Rewrite bronze without the exact copies that retries left; every distinct version stays."""
     change = Change(warehouse.bronze)
     rows = change.before(days)
-    distinct = rows.dropDuplicates([name for name in rows.columns if name not in ORIGIN])
+    if OTHER_FIELDS in rows.columns:
+        # Maps cannot be compared, but their sorted entries can.
+        rows = rows.withColumn("_entries", F.sort_array(F.map_entries(OTHER_FIELDS)))
+    distinct = rows.dropDuplicates([name for name in rows.columns if name not in (*ORIGIN, OTHER_FIELDS)])
     change.write(distinct, replacing=days, within=days)
     change.commit()
 
 
-def add_new_fields(bronze: DayTable, pages: DataFrame, max_new_columns: int = 200) -> dict[str, str]:
-    """Give bronze a text column for each field that the pages fill but it does not capture yet.
+def add_new_fields(bronze: DayTable, pages: DataFrame, own_columns: int = 200) -> dict[str, str]:
+    """Make bronze capture every field that the pages fill. Returns the new columns' names with their fields.
 
-    Earlier rows read as null there, and every later load fills the columns. More new fields than
-    `max_new_columns` point to a broken source and fail the job. Returns column names with their fields.
+    The `own_columns` most used fields each get a text column, and any others share the map `other_fields`.
+    Earlier rows read as null there, and every later load fills them.
     """
     captured = [*RECORD_FIELDS, *_added_columns(bronze).values()]
     new = field_counts(pages).where((F.col("filled") > 0) & ~F.col("field_name").isin(captured))
-    fields = sorted(name for (name,) in new.select("field_name").distinct().take(max_new_columns + 1))
-    if len(fields) > max_new_columns:
-        raise LoadError(f"the pages hold more than {max_new_columns} unknown fields")
+    by_use = new.groupBy("field_name").agg(F.sum("filled").alias("uses")).orderBy(F.desc("uses"), "field_name")
+    most_used = [name for name, _ in by_use.take(own_columns + 1)]
+    fields = sorted(most_used[:own_columns])
+    if len(most_used) > own_columns:
+        bronze.add_columns([StructField(OTHER_FIELDS, MapType(TEXT, TEXT))])
     taken = {*bronze.schema.names, *RESERVED_COLUMNS}
     columns: dict[str, str] = {}
     for field in fields:

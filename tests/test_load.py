@@ -83,10 +83,18 @@ def test_new_fields_become_columns_that_later_loads_fill(spark, warehouse):
     assert add_new_fields(warehouse.bronze, pages) == {}
 
 
-def test_a_flood_of_new_fields_is_an_error(spark, warehouse):
-    with pytest.raises(LoadError):
-        add_new_fields(warehouse.bronze, pages_of(spark, page([{"a": 1, "b": 2}])), max_new_columns=1)
-    assert not warehouse.bronze.exists()
+def test_a_flood_of_new_fields_is_loaded_with_nothing_lost(spark, warehouse):
+    fields = {f"field_{number:03}": str(number) for number in range(203)}
+    pages = pages_of(spark, page([record(1, **fields)] * 2), page('[{"zz": 1, "zz": 1.50, "zzz": null}]', 100))
+
+    columns = add_new_fields(warehouse.bronze, pages)
+    append_pages(warehouse, pages)
+    compact_bronze(warehouse)
+
+    stray, full = warehouse.bronze.read().orderBy("unique_key").collect()
+    assert len(columns) == 200
+    assert {name: full[name] for name in columns} | full.other_fields == fields
+    assert stray.other_fields == {"zz": "1.50"}
 
 
 def test_widening_bronze_leaves_its_own_columns_as_a_plain_load_would(spark, sample_root):

@@ -45,6 +45,7 @@ def test_a_page_is_readable_only_as_a_whole_array_of_objects(spark):
     counts = {"[]": 0, " [{}, {}]\n": 2, '[{"a": [1, {"b": null}]}]': 1}
     unreadable = ["", " ", "null", "{}", '"[]"', '""', "[{}", "[{},]", "[{}] x", "[{}] [{}]", "[{}],[{}]", "[[{}]]"]
     unreadable += ["[{}, null]", "[{}, 1]", '[{}, ""]', "[{'a': 1}]", '[{"a": NaN}]', '[{"a": "1"}, {"a": "']
+    unreadable += ['[{"unique_key":"1"}],null],"x":[1', '[{}],"x":[]', '[]},"members":{"x":[]', "[{}]}}"]
     expected = counts | dict.fromkeys(unreadable)
     pages = pages_of(spark, *(page(body, offset) for offset, body in enumerate(expected)))
     assert dict(values(pages.select("body", record_count(pages.body)))) == expected
@@ -87,3 +88,18 @@ def test_encoded_addresses_are_null_in_bronze_unless_decoding_is_asked_for(spark
 def test_a_string_that_spells_a_location_is_no_location(spark):
     pages = pages_of(spark, page([record(1, location=json.dumps({"latitude": "1"}))]))
     assert values(screen_pages(pages), "latitude", "reason") == [(None, None)]
+
+
+def test_numbers_in_an_address_keep_their_text_and_a_repeated_member_spoils_nothing(spark):
+    address = '{"address": 1.50, "city": "first", "city": 100.0, "zip": 1e3}'
+    forms = (address, json.dumps(address), "[7]")
+    nested, encoded, neither = (f'{{"latitude": "1", "human_address": {form}}}' for form in forms)
+    source = source_of(spark, *(record(1, location=location) for location in (nested, encoded, neither)))
+    columns, expected = ("latitude", "address", "addr_city", "addr_zip"), (1, "1.50", "100.0", "1e3")
+
+    assert values(decode_locations(source), "address_form", *columns) == [
+        ("encoded", *expected),
+        ("none", 1, None, None, None),
+        ("object", *expected),
+    ]
+    assert values(screen_pages(pages_of(spark, page(f'[{{"location": {nested}}}]'))), *columns) == [expected]
