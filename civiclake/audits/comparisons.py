@@ -12,6 +12,7 @@ from civiclake.operators.filters import where_computed
 from civiclake.operators.merge import merge, unmatched, with_incoming
 from civiclake.operators.tally import tally
 from civiclake.schema import BIGINT, SILVER_NAMES, TIME
+from civiclake.session import materialized
 
 
 def layer_reconciliation(source: DataFrame, pages: DataFrame, bronze: DataFrame, silver: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def source_silver_diff(source: DataFrame, silver: DataFrame) -> DataFrame:
 
 def change_feed(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """What merging bronze would do to silver: each insert, and each update with the columns that differ."""
-    versions = newest_versions(bronze)
+    versions = materialized(newest_versions(bronze))
     differing = ", ".join(f"if({name} <=> incoming.{name}, NULL, '{name}')" for name in SILVER_NAMES.values())
     compared = with_incoming(silver, versions, ID, "inner").selectExpr(
         ID,

@@ -52,15 +52,46 @@ LOAD_PREVIEW = f"""
     GROUP BY date_reference, outcome"""
 
 RERUN_LOOKBACK = f"""
-    SELECT cd_agency, days_after, count(*) AS requests, max(settled_share) AS settled_share
+    SELECT cd_agency, days_after, count(*) AS requests,
+           max(share) FILTER (days_after IS NOT NULL) AS settled_share, max(open_requests) AS open_requests
     FROM (
-        SELECT cd_agency,
-               (greatest(dt_created, dt_resolution_action_updated, dt_closed)::DATE - dt_created::DATE)::INT
+        SELECT cd_agency, count(*) FILTER (dt_closed IS NULL) OVER (PARTITION BY cd_agency) AS open_requests,
+               if(dt_closed IS NULL, NULL,
+                  greatest(dt_created, dt_resolution_action_updated, dt_closed)::DATE - dt_created::DATE)::INT
                    AS days_after,
-               cume_dist() OVER (PARTITION BY cd_agency ORDER BY days_after) AS settled_share
+               cume_dist() OVER (PARTITION BY cd_agency ORDER BY days_after NULLS LAST) AS share
         FROM ({NEWEST_VERSIONS}))
     GROUP BY ALL"""
 
+
+def _test_result(table: str, column: str, test: str) -> str:
+    fails = {
+        "not_null": f"{column} IS NULL",
+        "unique": f"count({column}) OVER (PARTITION BY {column}) > 1",
+        "accepted_values": f"{column} NOT IN ('Open', 'Assigned', 'In Progress', 'Pending', 'Closed')",
+        "relationships": f"{column} IS NOT NULL AND NOT EXISTS (FROM bronze_requests WHERE unique_key = {column})",
+    }
+    counted = "DISTINCT value" if test in ("unique", "accepted_values") else "*"
+    return f"""
+        SELECT '{table}' AS table_name, '{column}' AS column_name, '{test}' AS test_name, count(*) AS tested_rows,
+               count({counted}) FILTER (fails) AS failures, count(*) FILTER (fails) AS failing_rows,
+               failures = 0 AS passed
+        FROM (SELECT {column} AS value, {fails[test]} AS fails FROM {table})"""
+
+
+LAYER_TEST_RESULTS = " UNION ALL ".join(
+    _test_result(table, column, test)
+    for table, column, tests in [
+        ("source_requests", "unique_key", ["unique", "not_null"]),
+        ("bronze_requests", "unique_key", ["unique", "not_null"]),
+        ("bronze_requests", "created_date", ["not_null"]),
+        ("silver_requests", "id_service_request", ["unique", "not_null", "relationships"]),
+        ("silver_requests", "dt_created", ["not_null"]),
+        ("silver_requests", "nm_status", ["accepted_values"]),
+    ]
+    for test in tests
+)
+
 FAILING_IDS = """
     SELECT id_service_request, count(*) AS copies, if(id_service_request IS NULL, 'not_null', 'unique') AS test_name
     FROM silver_requests GROUP BY id_service_request HAVING id_service_request IS NULL OR copies > 1"""

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from civiclake.functions.measures import share_within
 from civiclake.layers.bronze import screen_pages
 from civiclake.layers.pages import field_counts, page_records, record_count
+from civiclake.operators.joins import lookup
 from civiclake.operators.ordered import Running, with_running
 from civiclake.schema import RECORD_FIELDS
+from civiclake.session import materialized
 
 _PAGES_PER_BLOCK = 100_000
 
@@ -77,8 +79,10 @@ def load_preview(pages: DataFrame) -> DataFrame:
 
 def page_overlap(pages: DataFrame) -> DataFrame:
     """The keys that were landed more than once, with the pages, folders and statuses they came in."""
-    records = page_records(pages, "unique_key", "status").where("unique_key IS NOT NULL")
-    per_key = records.groupBy("unique_key").agg(
+    records = materialized(page_records(pages, "unique_key", "status").where("unique_key IS NOT NULL"))
+    # Three distinct counts multiply the rows, so they are taken only of the few keys that repeat.
+    repeated = records.groupBy("unique_key").count().where("count > 1")
+    return lookup(records, repeated, ["unique_key"], "left_semi").groupBy("unique_key").agg(
         F.count("*").alias("copies"),
         F.count_distinct("page_path").alias("page_count"),
         F.count_distinct("date_reference").alias("folder_count"),
@@ -86,4 +90,3 @@ def page_overlap(pages: DataFrame) -> DataFrame:
         F.max("date_reference").alias("last_folder"),
         F.count_distinct("status").alias("status_count"),
     )
-    return per_key.where("copies > 1")

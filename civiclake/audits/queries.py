@@ -4,8 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.audits import comparisons, landing, tables
 from civiclake.layers.silver import ID
+from civiclake.operators.data_tests import DataTests, Suite
 from civiclake.operators.key_tests import failing_keys
-from civiclake.sources.dataset import Dataset
+from civiclake.sources.dataset import BRONZE, SILVER, SOURCE, Dataset
+
+# What should hold of the layers of a snapshot.
+LAYER_TESTS: Suite = {
+    SOURCE: {"unique_key": ["unique", "not_null"]},
+    BRONZE: {"unique_key": ["unique", "not_null"], "created_date": ["not_null"]},
+    SILVER: {
+        ID: ["unique", "not_null", {"relationships": {"to": BRONZE, "field": "unique_key"}}],
+        "dt_created": ["not_null"],
+        "nm_status": [{"accepted_values": ["Open", "Assigned", "In Progress", "Pending", "Closed"]}],
+    },
+}
 
 
 def landed_page_audit(spark: SparkSession, data_dir: str, page_limit: int = 100) -> DataFrame:
@@ -80,3 +92,9 @@ def gold_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each day's figures per agency would move once bronze is merged."""
     dataset = Dataset(spark, data_dir)
     return comparisons.gold_restatement(dataset.bronze, dataset.silver)
+
+
+def declared_data_tests(spark: SparkSession, data_dir: str, suite: Suite = LAYER_TESTS) -> DataFrame:
+    """The failures of each data test that is declared for the source, bronze and silver."""
+    dataset = Dataset(spark, data_dir)
+    return DataTests(suite, {SOURCE: dataset.source, BRONZE: dataset.bronze, SILVER: dataset.silver}).results()

@@ -26,17 +26,22 @@ def day_window_gaps(records: DataFrame) -> DataFrame:
 
 
 def rerun_lookback(bronze: DataFrame) -> DataFrame:
-    """Per agency, the requests whose newest version last changed `days_after` their creation day.
+    """Per agency, the closed requests whose newest version last changed `days_after` their creation day.
 
-    A daily run sees a request only once. `settled_share` is the part that is final by then, and so tells
-    how far back re-runs must reach.
+    A daily run sees a request only once. `settled_share` is the part of all requests that is closed and final
+    by then, and so tells how far back re-runs must reach. The agency's `open_requests` are yet to change:
+    they form the row without `days_after` and share, and keep the others' share below 1.
     """
     last_change = F.greatest(*map(day_of, RECENCY))
-    days_after = F.datediff(last_change, day_of("dt_created")).alias("days_after")
+    days_after = F.when(F.isnotnull("dt_closed"), F.datediff(last_change, day_of("dt_created"))).alias("days_after")
     counts = newest_times(bronze).groupBy("cd_agency", days_after).agg(F.count("*").alias("requests"))
-    agency = Window.partitionBy("cd_agency")
-    settled = F.sum("requests").over(agency.orderBy("days_after"))
-    return counts.withColumn("settled_share", settled / F.sum("requests").over(agency))
+    agency, is_open = Window.partitionBy("cd_agency"), F.isnull("days_after")
+    settled = F.sum("requests").over(agency.orderBy(F.asc_nulls_last("days_after")))
+    return counts.select(
+        "*",
+        F.when(~is_open, settled / F.sum("requests").over(agency)).alias("settled_share"),
+        F.sum(F.when(is_open, F.col("requests")).otherwise(0)).over(agency).alias("open_requests"),
+    )
 
 
 def duplicate_audit(bronze: DataFrame) -> DataFrame:

@@ -23,14 +23,18 @@ def failing_rows(rows: DataFrame, key: str) -> DataFrame:
 def key_test_results(rows: DataFrame, key: str, known_failures: DataFrame | None = None) -> DataFrame:
     """Always two rows: test_name, tested_rows, failures, failing_rows, passed.
 
-    Only the key column is read. With `known_failures`, the result of `failing_rows`, `rows` are just counted.
+    One grouping of the key column gives all counts. With `known_failures`, the result of `failing_rows`,
+    only those are grouped and `rows` are just counted.
     """
-    failures = failing_keys(rows if known_failures is None else known_failures, key).selectExpr(
-        "if(test_name = 'not_null', copies, 0) AS null_rows",
-        "test_name = 'unique' AS repeated_keys",
-        "if(test_name = 'unique', copies, 0) AS repeated_rows",
+    counts = (rows if known_failures is None else known_failures).groupBy(key).agg(F.count("*").alias("tested_rows"))
+    counts = counts.selectExpr(
+        "tested_rows",
+        f"if({key} IS NULL, tested_rows, 0) AS null_rows",
+        f"{key} IS NOT NULL AND tested_rows > 1 AS repeated_keys",
+        "if(repeated_keys, tested_rows, 0) AS repeated_rows",
     )
-    totals = tally([], rows.selectExpr("1 AS tested_rows"), failures)
+    parts = [counts] if known_failures is None else [counts.drop("tested_rows"), rows.selectExpr("1 AS tested_rows")]
+    totals = tally([], *parts)
     per_test = "stack(2, 'not_null', null_rows, null_rows, 'unique', repeated_keys, repeated_rows)"
     results = totals.selectExpr("tested_rows", f"{per_test} AS (test_name, failures, failing_rows)")
     return results.selectExpr("test_name", "tested_rows", "failures", "failing_rows", "failures = 0 AS passed")
