@@ -1,20 +1,23 @@
 """The command line: `civiclake COMMAND FOLDER ...`, where FOLDER is the root of a warehouse.
 
-The exit status is 0 on success, 2 for wrong arguments, 3 if the job ran but an id test failed, and 1 for
+The exit status is 0 on success, 2 for wrong arguments, 3 if the job ran but a data test failed, and 1 for
 any other error.
 """
 
+import json
 import logging
 import os
+import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.catalog import QUERIES
 from civiclake.functions.days import ALL_DAYS, Days, as_day
-from civiclake.plans import checks, extract, load, publish, refine, runs
+from civiclake.plans import checks, extract, load, publish, refine, release, runs, star
 from civiclake.reports import estimates
 from civiclake.schema import RECORD_SCHEMA
 from civiclake.session import build_session
@@ -49,7 +52,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("civiclake").setLevel(logging.INFO)
 
-    outcome = args.run(Warehouse(Folder(spark or build_session(args.master), args.folder)), args)
+    outcome = args.run(Warehouse(Folder(spark or build_session(args.master), args.folder), args.database), args)
     if isinstance(outcome, DataFrame) and args.output:
         outcome.write.parquet(args.output)
     elif isinstance(outcome, DataFrame):
@@ -64,6 +67,7 @@ def _parser() -> ArgumentParser:
     for name, (run, all_options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.add_argument("folder", help="root folder of the warehouse")
+        command.add_argument("--database", help="from now on, keep the tables in this database of the catalog")
         command.set_defaults(run=run)
         for add_options in all_options:
             add_options(command)
@@ -170,7 +174,7 @@ def _catch_up(warehouse: Warehouse, args: Namespace) -> bool:
 def _extract(warehouse: Warehouse, args: Namespace) -> None:
     """Land one day of the source as JSON pages."""
     paging = Paging(args.page_limit, args.first_offset)
-    extract.extract_days(_source(warehouse, args), warehouse.landing, [args.day], paging)
+    extract.extract_into(warehouse, _source(warehouse, args), [args.day], paging)
 
 
 @_command("reland", _source_options)
@@ -241,7 +245,7 @@ def _late_updates(warehouse: Warehouse, args: Namespace) -> None:
     _EXPORT,
     _FIRST,
     _LAST,
-    _option("--max-share", type=float, default=refine.MAX_WITHDRAWN_SHARE, help="fail rather than take out more"),
+    _option("--max-share", type=float, help="fail rather than take out more than this share of the rows"),
 )
 def _withdrawals(warehouse: Warehouse, args: Namespace) -> None:
     """Take requests that the source no longer lists out of silver and gold."""
@@ -278,6 +282,28 @@ def _test(warehouse: Warehouse, args: Namespace) -> bool:
     return checks.check_silver_ids(warehouse, keep_failures=True)
 
 
+@_command(
+    "test-suite",
+    _option("suite", type=Path, help="JSON file that maps tables to columns to lists of tests"),
+    _option("--failures", help="write each failed test's rows below this folder"),
+)
+def _test_suite(warehouse: Warehouse, args: Namespace) -> bool:
+    """Run the data tests that a file declares, on any tables and columns."""
+    return checks.run_suite(warehouse, json.loads(args.suite.read_text()), args.failures)
+
+
+@_command("release")
+def _release(warehouse: Warehouse, args: Namespace) -> None:
+    """Take refused records from quarantine to gold, without their bad values."""
+    release.release_quarantine(warehouse)
+
+
+@_command("star", _FIRST, _LAST)
+def _star(warehouse: Warehouse, args: Namespace) -> None:
+    """Publish days of silver as a fact table with dimensions."""
+    star.load_star(warehouse, _days(args))
+
+
 @_command("recover")
 def _recover(warehouse: Warehouse, args: Namespace) -> bool:
     """Build bronze, silver and gold from the landed pages alone."""
@@ -287,20 +313,23 @@ def _recover(warehouse: Warehouse, args: Namespace) -> bool:
 @_command(
     "stream",
     _option("table", choices=["bronze", *_BRONZE_STREAMS]),
-    _option("--every", help="such as '5 minutes'; by default the stream ends when it has caught up"),
+    _option("--every", type=float, help="seconds to pause before catching up again; by default it does so once"),
 )
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
     """Keep bronze current from landing pages, or another table from bronze."""
-    if args.table == "bronze":
-        query = layers.ingest_pages(warehouse, warehouse.landing.stream(), args.every)
-    else:
-        query = _BRONZE_STREAMS[args.table](warehouse, warehouse.bronze.stream(), args.every)
-    query.awaitTermination()
+    while True:
+        if args.table == "bronze":
+            layers.ingest_pages(warehouse, warehouse.landing.stream()).awaitTermination()
+        else:
+            _BRONZE_STREAMS[args.table](warehouse, warehouse.bronze.stream()).awaitTermination()
+        if args.every is None:
+            return
+        time.sleep(args.every)
 
 
 @_command("adopt", _option("table", choices=["bronze", "silver", "gold"]), _option("path"))
 def _adopt(warehouse: Warehouse, args: Namespace) -> None:
-    """Start a table from existing Parquet files, without copying them."""
+    """Start a table from existing Parquet files, which stay unchanged."""
     warehouse.tables[args.table].adopt(args.path)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.days import ALL_DAYS, Days, distinct_days
+from civiclake.functions.wallclock import day_of
 from civiclake.operators.dedup import greatest_per_key, repeated
 from civiclake.operators.joins import lookup
 from civiclake.session import briefly_materialized
@@ -56,12 +57,13 @@ def stage_merge(table: DayTable, incoming: DataFrame, key: str, incoming_days: D
     if change.base.is_blank or not change.days:
         return change
     written = change.written()
-    if days := _days_holding(change, written, key):
-        stored = change.before(days)
-        surplus = stored.groupBy(key).agg((F.count("*") - 1).alias("_further")).where("_further > 0")
-        with briefly_materialized(surplus, table.root.spark) as repeated_keys:
-            further_copies = repeated(written.join(repeated_keys, key), "_further")
-            change.write(stored.join(written, key, "left_anti").unionByName(further_copies), replacing=days)
+    matches = _rows_holding(change, written, key).groupBy(key, day_of(table.day_column).alias("_day")).count()
+    with briefly_materialized(matches, table.root.spark) as matched:
+        if days := Days.of(distinct_days(matched, "_day")):
+            surplus = matched.groupBy(key).agg((F.sum("count") - 1).alias("_further")).where("_further > 0")
+            further_copies = repeated(written.join(surplus, key), "_further")
+            unmatched_rows = change.before(days).join(matched, key, "left_anti")
+            change.write(unmatched_rows.unionByName(further_copies), replacing=days)
     return change
 
 
@@ -72,16 +74,16 @@ def stage_merge_of_newer(table: DayTable, versions: DataFrame, key: str, order:
         change.write(newest)
         return change
     with briefly_materialized(newest, table.root.spark) as incoming:
-        days = _days_holding(change, incoming, key)
+        days = Days.of(distinct_days(_rows_holding(change, incoming, key), table.day_column))
         change.write(merge(change.before(days), incoming, key, order), replacing=days)
     return change
 
 
-def _days_holding(change: Change, incoming: DataFrame, key: str) -> Days:
-    """The days on which the table holds a key of `incoming`. All are searched, as a row may have moved.
+def _rows_holding(change: Change, incoming: DataFrame, key: str) -> DataFrame:
+    """The table's rows that hold a key of `incoming`. All days are searched, as a row may have moved.
 
-    Only two columns are read. Keys grow with time, so their range lets the scan skip most old files.
+    Keys grow with time, so their range lets the scan skip most old files.
     """
     least, greatest = incoming.agg(F.min(key), F.max(key)).first()
     candidates = change.before().where(F.col(key).between(least, greatest))
-    return Days.of(distinct_days(candidates.join(incoming, key, "left_semi"), change.table.day_column))
+    return candidates.join(incoming, key, "left_semi")

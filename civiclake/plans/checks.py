@@ -1,4 +1,4 @@
-"""Running the data tests on the stored silver table."""
+"""Running the data tests on the stored tables."""
 
 import json
 import logging
@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.layers.silver import ID
+from civiclake.operators.data_tests import DataTests, Suite
 from civiclake.operators.key_tests import failing_rows, key_test_results
+from civiclake.session import scratch_scope
 from civiclake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -21,17 +23,23 @@ def check_silver_ids(warehouse: Warehouse, keep_failures: bool = False) -> bool:
     `keep_failures`, the failing rows are stored too.
     """
     failures = store_test_failures(warehouse) if keep_failures else None
-    results = [row.asDict() for row in key_test_results(warehouse.silver.read(), ID, failures).collect()]
-    warehouse.test_reports.add_text(f"{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}.json", json.dumps(results, indent=1))
-    for result in results:
-        log.log(
-            logging.INFO if result["passed"] else logging.WARNING,
-            "test %(test_name)s on silver ids: %(failures)d failure(s) in %(failing_rows)d of %(tested_rows)d rows",
-            result,
-        )
-    return all(result["passed"] for result in results)
+    results = key_test_results(warehouse.silver.read(), ID, failures)
+    return not _report(warehouse, results.withColumns({"table_name": F.lit("silver"), "column_name": F.lit(ID)}))
+
+
+def run_suite(warehouse: Warehouse, suite: Suite, failures_folder: str | None = None) -> bool:
+    """Run a declared suite on the tables that exist, report it like `check_silver_ids`, and tell whether all passed.
+
+    With a `failures_folder`, the rows that fail each test are written to `<table>.<column>.<test>` in it.
+    """
+    tests = DataTests(suite, {name: table.read() for name, table in warehouse.tables.items() if table.exists()})
+    failed = _report(warehouse, tests.results())
+    for test in failed if failures_folder else []:
+        tests.failing_rows(*test).write.parquet(f"{failures_folder}/{'.'.join(test)}")
+    return not failed
 
 
+@scratch_scope()
 def store_test_failures(warehouse: Warehouse) -> DataFrame:
     """Make `test_failures` hold the silver rows that fail now, with the test's name as the reason; returns them."""
     warehouse.test_failures.replace(as_findings(failing_rows(warehouse.silver.read(), ID), F.col("test_name")))
@@ -41,3 +49,17 @@ def store_test_failures(warehouse: Warehouse) -> DataFrame:
 def as_findings(rows: DataFrame, reason: Column) -> DataFrame:
     """Add the two columns that say why and when rows were set aside."""
     return rows.withColumns({"reason": reason, "found_on": F.current_date()})
+
+
+def _report(warehouse: Warehouse, outcome: DataFrame) -> list[tuple[str, str, str]]:
+    """Log and keep one result per test. Returns table, column and name of those that failed."""
+    results = [row.asDict() for row in outcome.collect()]
+    warehouse.test_reports.add_text(f"{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}.json", json.dumps(results, indent=1))
+    for result in results:
+        log.log(
+            logging.INFO if result["passed"] else logging.WARNING,
+            "test %(test_name)s on %(table_name)s.%(column_name)s: "
+            "%(failures)d failure(s) in %(failing_rows)d of %(tested_rows)d rows",
+            result,
+        )
+    return [(test["table_name"], test["column_name"], test["test_name"]) for test in results if not test["passed"]]

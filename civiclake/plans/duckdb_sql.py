@@ -121,3 +121,22 @@ PUBLISH_VERDICTS = f"""
            coalesce(sum(qt_service_requests), 0)::BIGINT AS gold_requests
     FROM tested LEFT JOIN ({GOLD_OF_ALL_DAYS}) gold ON tested.dt_reference = gold.dt_reference AND published
     GROUP BY ALL"""
+
+# A second run overwrites what the first one wrote, except that it inserts the row without id once more.
+_SILVER_AFTER_TWO_RUNS = f"""
+    SELECT id_service_request, dt_created FROM ({SILVER_WITH_DAY_MERGED})
+    UNION ALL
+    SELECT id_service_request, dt_created
+    FROM ({_daily_winners("FROM bronze_requests", f"created_date::DATE = {_DAY}")})
+    WHERE id_service_request IS NULL"""
+
+LAYER_COUNTS_AFTER_TWO_RUNS = f"""
+    SELECT 'bronze' AS layer, created_date::DATE AS dt_reference, count(*) AS row_count,
+           count(DISTINCT unique_key) AS requests
+    FROM bronze_requests GROUP BY dt_reference
+    UNION ALL
+    SELECT 'silver', dt_created::DATE AS day, count(*), count(DISTINCT id_service_request)
+    FROM ({_SILVER_AFTER_TWO_RUNS}) GROUP BY day
+    UNION ALL
+    SELECT 'gold', dt_reference, count(*), sum(qt_service_requests)::BIGINT
+    FROM ({GOLD_AFTER_MODELS_RUN}) GROUP BY dt_reference"""

@@ -2,17 +2,24 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from civiclake.functions.days import as_day, distinct_days
 from civiclake.layers.pages import page_records
+from civiclake.session import materialized, scratch_scope
 from civiclake.sources.landing import LandingArea
 from civiclake.sources.paging import PagedSource, Paging
+from civiclake.sources.service import PageFetchError, ServiceSource
+from civiclake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Spark reads thousands of rows of a row group at once, and here each row may be a page of megabytes.
+_FEW_PAGES_PER_ROW_GROUP = {"parquet.block.row.count.limit": "16"}
+
 
 def scan_source(source: PagedSource, days: Sequence[date], paging: Paging = Paging()) -> DataFrame:
     """The source's records of `days` with all their fields and the page they came on, without landing them."""
@@ -20,6 +27,7 @@ def scan_source(source: PagedSource, days: Sequence[date], paging: Paging = Pagi
     return page_records(pages.selectExpr("*", "concat(date_reference, '/', page_offset, '.json') AS page_path"))
 
 
+@scratch_scope()
 def extract_days(
     source: PagedSource, landing: LandingArea, days: Sequence[date | str], paging: Paging = Paging()
 ) -> None:
@@ -31,10 +39,38 @@ def extract_days(
     days = sorted({as_day(day) for day in days})
     if days:
         pages = source.pages(days, paging)
-        landing.write(pages, days, resume=paging.first_offset > 0, complete=paging.stop_offset is None)
+        landing.write(pages, days, paging.first_offset, complete=paging.stop_offset is None)
         log.info("landed %d day(s) from %s to %s", len(days), days[0], days[-1])
 
 
+@scratch_scope()
+def extract_with_log(
+    service: ServiceSource, warehouse: Warehouse, days: Sequence[date | str], paging: Paging = Paging()
+) -> list[date]:
+    """Like `extract_days`, and keep every request made in `extract_attempts`. Returns the days that failed.
+
+    A day with a page that was given up lands nothing and keeps what it had. It stops no other day.
+    """
+    days, started = sorted({as_day(day) for day in days}), datetime.now(UTC)
+    attempts = materialized(service.attempts(days, paging), _FEW_PAGES_PER_ROW_GROUP)
+    warehouse.extract_attempts.append(attempts.withColumn("run_started", F.lit(started)))
+    failed = sorted(distinct_days(attempts.where("outcome = 'failed'"), "date_reference"))
+    pages = attempts.where((F.col("outcome") == "page") & ~F.col("date_reference").isin(failed))
+    fetched = [day for day in days if day not in failed]
+    warehouse.landing.write(pages, fetched, paging.first_offset, complete=paging.stop_offset is None)
+    if failed:
+        log.error("not landed because a page was given up: %s", ", ".join(map(str, failed)))
+    return failed
+
+
+def extract_into(warehouse: Warehouse, source: PagedSource, days: Sequence[date], paging: Paging) -> None:
+    """Land `days` from any source, with a log of attempts if it is the service. A failed day is an error."""
+    if not isinstance(source, ServiceSource):
+        extract_days(source, warehouse.landing, days, paging)
+    elif failed := extract_with_log(source, warehouse, days, paging):
+        raise PageFetchError(f"{len(failed)} day(s) could not be extracted, the first being {failed[0]}")
+
+
 def reland_days(source: PagedSource, landing: LandingArea, limit: int = Paging.limit) -> None:
     """Extract every landed day again, so that no stale or broken page is left among its pages."""
     extract_days(source, landing, landing.days(), Paging(limit))

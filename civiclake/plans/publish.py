@@ -1,6 +1,8 @@
 """Jobs that write the gold table."""
 
+import hashlib
 import logging
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,13 +15,13 @@ from civiclake.operators.tally import tally
 from civiclake.plans.checks import store_test_failures
 from civiclake.schema import REQUEST_COUNT
 from civiclake.sources.tables import Change
-from civiclake.sources.versions import Marks
+from civiclake.sources.versions import Marks, Version
 from civiclake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# The mark in which gold notes the version of silver that it last agreed with on every day.
-_REFRESHED_TO = "silver version"
+# The mark that tells that all days were published once, including those of an adopted table.
+_REFRESHED = "refreshed"
 
 
 def publish_day(warehouse: Warehouse, day: date | str) -> None:
@@ -29,21 +31,29 @@ def publish_day(warehouse: Warehouse, day: date | str) -> None:
 
 def publish_gold(warehouse: Warehouse, days: Days = ALL_DAYS, marks: Marks = None) -> None:
     """Replace `days` in gold by their metrics from silver; a day without silver rows ends up empty."""
-    warehouse.gold.replace(daily_metrics(warehouse.silver.read(days)), days, marks)
+    _publish(warehouse, warehouse.silver.log.latest(), days, marks)
+
+
+def republish_stale_days(warehouse: Warehouse) -> Days:
+    """Republish the days whose silver folders are not those that gold was built from, and return them."""
+    silver, gold = warehouse.silver.log.latest(), warehouse.gold.log.latest()
+    days = silver.folders.keys() | gold.folders.keys()
+    if stale := Days.of(day for day in days if not _origins(silver, [day]).items() <= gold.marks.items()):
+        _publish(warehouse, silver, stale)
+        log.info("republished the gold days that had fallen behind silver")
+    return stale
 
 
 def refresh_gold(warehouse: Warehouse) -> Days:
-    """Republish the days that changed in silver since the last refresh, and return them.
+    """Republish the days that changed in silver since they were published, and return them.
 
     A daily run replaces only its own day, so a request that moved there still counts under its old day
     until this job runs. It also follows up on backfills and repairs. The first refresh covers all days.
     """
-    silver, gold = warehouse.silver, warehouse.gold
-    version = silver.log.latest()
-    if days := silver.days_changed(gold.marks.get(_REFRESHED_TO, 0), version):
-        gold.replace(daily_metrics(silver.read(days, version)), days, {_REFRESHED_TO: version.number})
-    log.info("gold agrees with version %d of silver", version.number)
-    return days
+    if _REFRESHED in warehouse.gold.marks:
+        return republish_stale_days(warehouse)
+    publish_gold(warehouse, marks={_REFRESHED: 1})
+    return ALL_DAYS
 
 
 def commit_with_gold(warehouse: Warehouse, silver_change: Change, marks: Marks = None) -> None:
@@ -51,8 +61,7 @@ def commit_with_gold(warehouse: Warehouse, silver_change: Change, marks: Marks =
 
     Gold goes first: if the job stops in between, a second run finds the same change and does both.
     """
-    days = silver_change.days
-    warehouse.gold.replace(daily_metrics(silver_change.after(days)), days)
+    _publish(warehouse, silver_change.outcome(), silver_change.days)
     silver_change.commit(marks)
 
 
@@ -78,3 +87,17 @@ def publish_passing_days(warehouse: Warehouse) -> DataFrame:
         "gold_rows",
         "gold_requests",
     )
+
+
+def _publish(warehouse: Warehouse, silver: Version, days: Days, marks: Marks = None) -> None:
+    change = Change(warehouse.gold)
+    change.write(daily_metrics(warehouse.silver.read(days, silver)), replacing=days, within=days)
+    published = (day for day in change.outcome().folders if day in days)
+    change.commit({**_origins(silver, published), **(marks or {})})
+
+
+def _origins(silver: Version, days: Iterable[date | None]) -> dict[str, int]:
+    """Marks that tell which silver folders each of the days was built from."""
+    origins = {day: (silver.folders.get(day), bool(silver.adopted) and day not in silver.replaced) for day in days}
+    digests = {day: hashlib.sha256(repr(origin).encode()).digest() for day, origin in origins.items()}
+    return {f"silver {day}": int.from_bytes(digest[:8]) for day, digest in digests.items()}

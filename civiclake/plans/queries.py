@@ -1,5 +1,6 @@
 """Each batch job as a trial run: it works on a temporary copy of a dataset and returns what it stored."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,8 @@ from civiclake.layers.pages import page_records, page_summaries, record_count
 from civiclake.layers.silver import ID
 from civiclake.operators.key_tests import key_test_results
 from civiclake.operators.tally import tally
-from civiclake.plans import checks, extract, load, publish, refine, runs
-from civiclake.schema import RECORD_FIELDS
+from civiclake.plans import checks, extract, load, publish, refine, runs, star
+from civiclake.schema import RECORD_FIELDS, REQUEST_COUNT
 from civiclake.sources.dataset import Dataset
 from civiclake.sources.paging import Paging, TableSource
 
@@ -173,7 +174,7 @@ def silver_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the requests that the source no longer lists out of silver and gold; returns silver."""
     dataset = Dataset(spark, data_dir)
     warehouse = dataset.trial_warehouse(silver=True)
-    refine.apply_withdrawals(warehouse, dataset.source, max_share=1)
+    refine.apply_withdrawals(warehouse, dataset.source)
     return warehouse.silver.read()
 
 
@@ -203,3 +204,33 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str, day: date = TRI
 def gated_gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish only the days that pass the id tests; returns the verdict on each day."""
     return publish.publish_passing_days(Dataset(spark, data_dir).trial_warehouse(silver=True))
+
+
+def layer_catalog_tables(spark: SparkSession, data_dir: str, day: date = TRIAL_DAY) -> DataFrame:
+    """Keep the layers in a new database of the catalog and run one day twice; returns what plain SQL then counts."""
+    database = f"civiclake_trial_{uuid.uuid4().hex[:12]}"
+    warehouse = Dataset(spark, data_dir).trial_warehouse(bronze=True, silver=True, database=database)
+    publish.publish_gold(warehouse)
+    for _ in range(2):
+        refine.merge_day(warehouse, day)
+        publish.publish_day(warehouse, day)
+    requests = {
+        "bronze": "count(DISTINCT unique_key)",
+        "silver": f"count(DISTINCT {ID})",
+        "gold": f"sum({REQUEST_COUNT})",
+    }
+    counts = (
+        f"SELECT '{layer}' AS layer, _day AS dt_reference, count(*) AS row_count, {measure} AS requests "
+        f"FROM {database}.{layer} GROUP BY _day"
+        for layer, measure in requests.items()
+    )
+    return spark.sql(" UNION ALL ".join(counts))
+
+
+def request_star_schema(spark: SparkSession, data_dir: str, second_load_from: date = TRIAL_DAY) -> DataFrame:
+    """Load all of silver into an empty star in two loads; returns each fact with its dimensions' values."""
+    warehouse = Dataset(spark, data_dir).trial_warehouse(silver=True)
+    later = Days.between(first=second_load_from)
+    star.load_star(warehouse, ~later)
+    star.load_star(warehouse, later)
+    return star.facts_with_dimensions(warehouse)

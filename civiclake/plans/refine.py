@@ -5,8 +5,9 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.functions.days import ALL_DAYS, Days, distinct_days
+from civiclake.functions.days import ALL_DAYS, ONE_DAY, Days, distinct_days
 from civiclake.functions.parsing import typed_sql
+from civiclake.functions.wallclock import day_of
 from civiclake.layers.bronze import fitting_rows
 from civiclake.layers.silver import (
     ID,
@@ -25,14 +26,11 @@ from civiclake.operators.merge import stage_merge
 from civiclake.plans.checks import as_findings, check_silver_ids
 from civiclake.plans.publish import commit_with_gold
 from civiclake.schema import BIGINT
-from civiclake.session import materialized
+from civiclake.session import materialized, scratch_scope
 from civiclake.sources.tables import Change
 from civiclake.sources.versions import Marks
 from civiclake.sources.warehouse import Warehouse
 
-# Withdrawals are rare, so more than this points to an export that was cut short.
-MAX_WITHDRAWN_SHARE = 0.05
-
 
 def merge_day(warehouse: Warehouse, day: date | str, run_time: datetime | None = None) -> None:
     """Deduplicate one day of bronze and upsert it into silver, which is created if it is absent."""
@@ -40,10 +38,21 @@ def merge_day(warehouse: Warehouse, day: date | str, run_time: datetime | None =
 
 
 def merge_silver(
-    warehouse: Warehouse, days: Days = ALL_DAYS, run_time: datetime | None = None, marks: Marks = None
+    warehouse: Warehouse,
+    days: Days = ALL_DAYS,
+    run_time: datetime | None = None,
+    marks: Marks = None,
+    keep_later_days: bool = False,
 ) -> None:
-    """Upsert the newest bronze row per request of `days` into silver, as daily merges in date order would."""
+    """Upsert the newest bronze row per request of `days` into silver, as daily merges in date order would.
+
+    With `keep_later_days`, a request that silver already holds under a later day stays as it is.
+    """
     winners = with_process_time(daily_winners(warehouse.bronze.read(days)), run_time)
+    if keep_later_days and days.spans:
+        later = warehouse.silver.read(Days.between(first=days.spans[0][0] + ONE_DAY))
+        held = later.groupBy(F.col(ID).alias("held_id")).agg(F.max(day_of("dt_created")).alias("held_day"))
+        winners = winners.join(held, (F.col(ID) == held.held_id) & (day_of("dt_created") < held.held_day), "left_anti")
     stage_merge(warehouse.silver, winners, ID, days).commit(marks)
 
 
@@ -74,20 +83,21 @@ def apply_late_updates(warehouse: Warehouse, records: DataFrame, run_time: datet
     return change.days
 
 
+@scratch_scope()
 def apply_withdrawals(
-    warehouse: Warehouse, records: DataFrame, days: Days = ALL_DAYS, max_share: float = MAX_WITHDRAWN_SHARE
+    warehouse: Warehouse, records: DataFrame, days: Days = ALL_DAYS, max_share: float | None = None
 ) -> Days:
     """Move the requests of `days` that the source no longer lists from silver to `silver_quarantine`.
 
     Merging never removes anything, so gold would count them for ever. `records` must be a complete export
-    of the source: the job fails without a change if it would take out more than `max_share` of the rows.
-    Only the touched days are rewritten and republished; they are returned.
+    of the source. To guard against one that was cut short, give a `max_share` of the rows beyond which the job
+    fails without a change. Only the touched days are rewritten and republished; they are returned.
     """
     change = Change(warehouse.silver)
     listed = where_computed(records.selectExpr(f"{typed_sql('unique_key', BIGINT)} AS {ID}"), F.isnotnull(ID))
     held = change.before(days).select(ID, "dt_created").dropna(subset=ID)
     withdrawn = materialized(lookup(held, listed.distinct(), [ID], "left_anti"))
-    if max_share < 1 and withdrawn.count() > max_share * held.count():
+    if max_share is not None and withdrawn.count() > max_share * held.count():
         raise ValueError(f"the export lacks more than {max_share:.0%} of silver's requests; is it complete?")
     if touched := Days.of(distinct_days(withdrawn, "dt_created")):
         rows, ids = change.before(touched), withdrawn.select(ID).distinct()
@@ -97,6 +107,7 @@ def apply_withdrawals(
     return touched
 
 
+@scratch_scope()
 def repair_silver_keys(warehouse: Warehouse) -> bool:
     """Keep the newest row per id, and move all other rows and those without id to `silver_quarantine`.
 

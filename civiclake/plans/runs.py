@@ -19,9 +19,9 @@ from civiclake.functions.days import ALL_DAYS, Days, as_day
 from civiclake.layers.pages import record_count
 from civiclake.operators.tally import tally
 from civiclake.plans.checks import check_silver_ids
-from civiclake.plans.extract import extract_days
+from civiclake.plans.extract import extract_into
 from civiclake.plans.load import LoadError, LoadOptions, append_pages
-from civiclake.plans.publish import publish_gold
+from civiclake.plans.publish import publish_gold, republish_stale_days
 from civiclake.plans.refine import merge_silver
 from civiclake.schema import REQUEST_COUNT
 from civiclake.sources.paging import PagedSource, Paging
@@ -36,9 +36,8 @@ STAGES = ("extract", "bronze", "silver", "gold")
 class Runner:
     """Takes days from `source` through `warehouse`. A failed stage is tried `retries` more times.
 
-    A stage handles up to `days_per_job` days in one Spark job and one commit, which bounds the page files
-    listed at a time and the work that a stop can cost. All runs tell whether the id tests passed; a
-    failed test undoes nothing.
+    A stage handles up to `days_per_job` days in one Spark job and one commit, which bounds the work that a
+    stop can cost. All runs tell whether the id tests passed; a failed test undoes nothing.
     """
 
     source: PagedSource
@@ -51,40 +50,46 @@ class Runner:
 
     def run_day(self, day: date | str, again: bool = False) -> bool:
         """Run one day. A finished day is left as it is, unless it is to be extracted `again`."""
-        return self._run([as_day(day)], again)
+        return self._run([as_day(day)], again, across_days=False)
 
     def catch_up(self, first: date | str, last: date | str | None = None, again: bool = False) -> bool:
-        """Run all days from `first` on; each stage takes only the days that it has not finished."""
-        return self._run(self.source.days(Days.between(as_day(first), last)), again)
+        """Run all days from `first` on; each stage takes only the days that it has not finished.
 
-    def _run(self, days: Sequence[date], again: bool) -> bool:
+        However the days are split over calls and in whatever order, a request ends up under its latest day
+        alone: an earlier day's row never replaces a later day's, and every gold day left behind is republished.
+        """
+        return self._run(self.source.days(Days.between(as_day(first), last)), again, across_days=True)
+
+    def _run(self, days: Sequence[date], again: bool, across_days: bool) -> bool:
         if again:
             self.warehouse.landing.reopen(days)
         for stage in STAGES:
-            self._retried(stage, partial(self._finish_stage, stage, days))
+            self._retried(stage, partial(self._finish_stage, stage, days, across_days))
+        if across_days:
+            self._retried("gold", partial(republish_stale_days, self.warehouse))
         return self._retried("tests", partial(check_silver_ids, self.warehouse))
 
-    def _finish_stage(self, stage: str, days: Sequence[date]) -> None:
+    def _finish_stage(self, stage: str, days: Sequence[date], across_days: bool) -> None:
         pending = unfinished_days(self.warehouse, stage, days)
         log.info("stage %s: %d day(s) to run, %d finished", stage, len(pending), len(days) - len(pending))
         for start in range(0, len(pending), self.days_per_job):
-            self._run_stage(stage, pending[start : start + self.days_per_job])
+            self._run_stage(stage, pending[start : start + self.days_per_job], across_days)
 
-    def _run_stage(self, stage: str, dates: Sequence[date]) -> None:
+    def _run_stage(self, stage: str, dates: Sequence[date], across_days: bool) -> None:
         warehouse, days = self.warehouse, Days.of(dates)
         if stage == "extract":
-            extract_days(self.source, warehouse.landing, dates, Paging(self.page_limit))
+            extract_into(warehouse, self.source, dates, Paging(self.page_limit))
             return
         extracts = warehouse.landing.extracts()
         marks = {str(day): extracts[str(day)] for day in dates}
         if stage == "bronze":
             append_pages(warehouse, warehouse.landing.read(days), days, self.load_options, marks)
         elif stage == "silver":
-            merge_silver(warehouse, days, marks=marks)
+            merge_silver(warehouse, days, marks=marks, keep_later_days=across_days)
         else:
             publish_gold(warehouse, days, marks)
 
-    def _retried(self, stage: str, action: Callable[[], bool | None]) -> bool | None:
+    def _retried[T](self, stage: str, action: Callable[[], T]) -> T:
         for attempt in range(1, self.retries + 1):
             try:
                 return action()

@@ -92,6 +92,14 @@ GOLD_DIMENSIONS = (
 MEAN_HOURS = "vl_hours_difference_create_close_mean"
 REQUEST_COUNT = "qt_service_requests"
 
+# The dimensions of the star for reporting tools, each with the silver columns that describe it.
+STAR_DIMENSIONS = {
+    "agency": ("cd_agency", "nm_agency"),
+    "complaint": ("nm_complaint_type", "nm_descriptor"),
+    "place": ("cd_borough", "nm_city"),
+    "handling": ("nm_open_data_channel_type", "nm_status"),
+}
+
 # What the source sends in place of a missing value.
 NULL_MARKER = "N/A"
 

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scoped_folders: ContextVar[list[Folder]] = ContextVar("scoped_folders")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; without `master`, spark-submit decides where."""
@@ -66,9 +69,27 @@ def scratch_folder(spark: SparkSession) -> Folder:
     return folder
 
 
-def materialized(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into Parquet in shared storage. That cuts their lineage and tells Spark their size."""
-    return _stored(rows, scratch_folder(rows.sparkSession))
+def materialized(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute `rows` once into Parquet in shared storage. That cuts their lineage and tells Spark their size.
+
+    The table lasts until the innermost `scratch_scope` ends, or else as long as the application.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    _scoped_folders.get([]).append(folder)
+    return _stored(rows, folder, options)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free what was `materialized` within a block, or within a job that this decorates, when it ends."""
+    folders: list[Folder] = []
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in folders:
+            folder.discard()
 
 
 @contextmanager
@@ -85,7 +106,7 @@ def briefly_materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataF
         folder.discard()
 
 
-def _stored(rows: DataFrame, folder: Folder) -> DataFrame:
+def _stored(rows: DataFrame, folder: Folder, options: Mapping[str, str] | None = None) -> DataFrame:
     path = f"{folder.uri}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**options or {}).parquet(path)
     return folder.spark.read.schema(rows.schema).parquet(path)

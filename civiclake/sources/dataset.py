@@ -59,9 +59,9 @@ class Dataset:
     def bronze_stream(self) -> DataFrame:
         return parquet_stream(self.spark, self._path(BRONZE), BRONZE_SCHEMA)
 
-    def trial_warehouse(self, bronze: bool = False, silver: bool = False) -> Warehouse:
+    def trial_warehouse(self, bronze: bool = False, silver: bool = False, database: str | None = None) -> Warehouse:
         """A temporary warehouse that starts with the chosen tables of the snapshot, which stays unchanged."""
-        warehouse = Warehouse(scratch_folder(self.spark))
+        warehouse = Warehouse(scratch_folder(self.spark), database)
         if bronze:
             warehouse.bronze.adopt(self._path(BRONZE))
         if silver:

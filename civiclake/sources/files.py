@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyarrow import fs as arrow_fs
@@ -46,6 +47,10 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
+    def pattern(self, names: Iterable[str]) -> str:
+        """One path that matches just the given entries, for readers that take no list."""
+        return f"{self.uri}/{{{','.join(names) or '.nothing'}}}"
+
     def has(self, name: str) -> bool:
         return self._fs.exists((self / name)._path)
 

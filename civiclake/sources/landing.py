@@ -12,18 +12,22 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from civiclake.functions.days import ALL_DAYS, Days
+from civiclake.layers.pages import record_count
+from civiclake.session import shuffle_partitions
 from civiclake.sources.files import ANY_FILE_AGE, Folder, arrow_file_system
 from civiclake.sources.versions import VersionLog
 
 _FOLDER_NAME = re.compile(r"(\d{4}-\d{2}-\d{2})(?:\.(\d+))?")
 _FILE_COLUMNS = ("_metadata.file_path AS file", "_metadata.file_modification_time AS modified_at", "value AS body")
+_LISTING = "file STRING, modified_at TIMESTAMP"
 
 
 class LandingArea:
@@ -46,51 +50,66 @@ class LandingArea:
         """The days that have a folder, which may be empty."""
         return sorted(self._current_folders())
 
-    def write(self, pages: DataFrame, days: Sequence[date], resume: bool = False, complete: bool = True) -> None:
+    def write(self, pages: DataFrame, days: Sequence[date], first_offset: int = 0, complete: bool = True) -> None:
         """Make `pages` (date_reference, page_offset, body) the content of `days`.
 
-        With `resume` they join the pages of each day's latest extract instead. `complete` tells whether
-        the days are now landed to their end. Executors write the files, and a page that cannot be saved
-        fails the job.
+        With a `first_offset` they join the pages of each day's latest extract instead. `complete` tells that
+        the pages run to each day's end; a resumed day also needs every record before that to count as landed.
+        Executors write the files, and a page that cannot be saved fails the job.
         """
-        parent = self._log.latest()
-        earlier = self._generations()
+        parent, earlier = self._log.latest(), self._generations()
+        if new := {day: [] for day in days if day not in earlier}:
+            # Claimed as empty, a day's first folder is not mistaken for one that another tool filled.
+            parent = self._log.commit(replace(parent, folders={**parent.folders, **new}))
         names = {}
         for day in days:
             latest = max(earlier.get(day, [0]))
-            if resume and latest:
+            if first_offset and latest:
                 names[day] = _folder_name(day, latest)
             else:
                 names[day] = self._create(_folder_name(day, latest + 1))
-        pages.select("date_reference", "page_offset", "body").foreachPartition(partial(_save, self.root.uri, names))
-        # A day that is resumed without having been begun lacks its first pages.
-        marks = {str(day): parent.number + 1 if complete and (day in earlier or not resume) else 0 for day in days}
+        save = partial(_save, self.root.uri, names)
+        pages.select("date_reference", "page_offset", "body").mapInArrow(save, "saved BOOLEAN").collect()
+        whole = [] if not complete else self._without_gaps(names.values(), first_offset) if first_offset else days
+        marks = {str(day): parent.number + 1 if day in whole else 0 for day in days}
         folders = {**parent.folders, **{day: [name] for day, name in names.items()}}
         self._log.commit(replace(parent, folders=folders), marks)
         for name in self._created.keys() & self._superseded():
             self._created.pop(name).discard()
 
     def read(self, days: Days = ALL_DAYS) -> DataFrame:
-        """One row per page file of `days`: page_path, date_reference, page_offset, modified_at, body."""
-        spark, complete = self.root.spark, self.extracts()
-        uris = {day: f"{self.root.uri}/{name}" for day, name in self._current_folders().items() if day in days}
-        texts = spark.read.text(list(uris.values()), wholetext=True, pathGlobFilter="*.json")
-        files = texts.selectExpr(*_FILE_COLUMNS)
-        # Spark passes over files of no bytes. An extract writes none, but elsewhere they are faults to report.
-        if unchecked := [uri for day, uri in uris.items() if str(day) not in complete]:
-            folders = spark.createDataFrame(pa.table({"uri": unchecked}))
-            files = files.union(folders.mapInArrow(_empty_files, "file STRING, modified_at TIMESTAMP, body STRING"))
-        return _as_pages(files)
+        """One row per page file of `days`: page_path, date_reference, page_offset, modified_at, body.
+
+        Executors list the folders and share out their files, so no one process holds the names of all pages.
+        """
+        return self._pages_in(name for day, name in self._current_folders().items() if day in days)
 
     def stream(self, pages_per_batch: int = 100_000) -> DataFrame:
-        """The pages as a stream that delivers each non-empty file once, with the columns of `read`."""
+        """The non-empty pages of the folders that `read` sees now. Started anew, it delivers those landed since."""
         reader = self.root.spark.readStream.options(maxFilesPerTrigger=pages_per_batch, **ANY_FILE_AGE)
-        return _as_pages(reader.text(f"{self.root.uri}/[0-9]*/*.json", wholetext=True).selectExpr(*_FILE_COLUMNS))
+        texts = reader.text(f"{self.root.pattern(self._current_folders().values())}/*.json", wholetext=True)
+        return _as_pages(texts.selectExpr(*_FILE_COLUMNS))
 
     def unused_folders(self) -> list[str]:
         """Superseded folders, for a retention policy to expire. `write` removes only those it created."""
         return sorted(f"{self.root.uri}/{name}" for name in self._superseded())
 
+    def _pages_in(self, names: Iterable[str]) -> DataFrame:
+        spark, uris = self.root.spark, pa.array([f"{self.root.uri}/{name}" for name in names], pa.string())
+        files = spark.createDataFrame(pa.table({"uri": uris})).mapInArrow(_list_pages, _LISTING)
+        loaded = files.repartition(shuffle_partitions(spark)).mapInArrow(_load_pages, f"{_LISTING}, body BINARY")
+        return _as_pages(loaded.withColumn("body", F.col("body").cast("string")))
+
+    def _without_gaps(self, names: Iterable[str], resumed_at: int) -> list[date]:
+        """The days whose pages, from offset 0 to `resumed_at` and beyond, each begin where the one before ends."""
+        ends = (F.col("page_offset") + record_count(F.col("body"))).alias("end")
+        pages = self._pages_in(names).select("date_reference", "page_offset", ends)
+        end_before = F.lag("end", default=0).over(Window.partitionBy("date_reference").orderBy("page_offset"))
+        follows = F.col("page_offset").eqNullSafe(end_before) & F.isnotnull("end")
+        days = pages.withColumn("follows", follows).groupBy("date_reference")
+        verdicts = days.agg(F.every("follows") & (F.max("end") >= resumed_at))
+        return [day for day, is_whole in verdicts.collect() if is_whole]
+
     def _create(self, name: str) -> str:
         folder = self.root / name
         folder.create()
@@ -104,14 +123,14 @@ class LandingArea:
         return found
 
     def _current_folders(self) -> dict[date, str]:
-        first = {day: str(day) for day, generations in self._generations().items() if 1 in generations}
-        return first | {day: name for day, (name,) in self._log.latest().folders.items()}
+        first = {day: [str(day)] for day, generations in self._generations().items() if 1 in generations}
+        return {day: name for day, names in {**first, **self._log.latest().folders}.items() for name in names}
 
     def _superseded(self) -> set[str]:
         generations = self._generations()
         return {
             _folder_name(day, generation)
-            for day, (current,) in self._log.latest().folders.items()
+            for day, current in self._current_folders().items()
             for generation in generations.get(day, [])
             if generation < int(_FOLDER_NAME.fullmatch(current)[2] or 1)
         }
@@ -131,25 +150,37 @@ def _as_pages(files: DataFrame) -> DataFrame:
     )
 
 
-def _save(root_uri: str, folder_names: Mapping[date, str], pages: Iterable[Row]) -> None:
+def _save(root_uri: str, folder_names: Mapping[date, str], pages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each page under a hidden name first, so a lost or repeated task leaves no half page."""
     file_system, root = arrow_file_system(root_uri)
-    for day, offset, body in pages:
-        folder = f"{root}/{folder_names[day]}"
-        draft = f"{folder}/.{offset}.{uuid.uuid4().hex}"
-        with file_system.open_output_stream(draft) as stream:
-            stream.write(body.encode())
-        file_system.move(draft, f"{folder}/{offset}.json")
+    for batch in pages:
+        for day, offset, body in zip(*batch.columns):
+            folder = f"{root}/{folder_names[day.as_py()]}"
+            draft = f"{folder}/.{offset}.{uuid.uuid4().hex}"
+            with file_system.open_output_stream(draft) as stream:
+                stream.write(body.as_buffer())
+            file_system.move(draft, f"{folder}/{offset}.json")
+    return iter(())
 
 
-def _empty_files(folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_pages(folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in folders:
         for uri in batch["uri"].to_pylist():
             file_system, path = arrow_file_system(uri)
-            empty = [
-                {"file": info.path, "modified_at": info.mtime, "body": ""}
+            pages = [
+                {"file": f"{uri}/{info.base_name}", "modified_at": info.mtime}
                 for info in file_system.get_file_info(FileSelector(path))
-                if info.size == 0 and info.extension == "json" and info.base_name[0] not in "._"
+                if info.is_file and info.extension == "json" and info.base_name[0] not in "._"
             ]
-            if empty:
-                yield pa.RecordBatch.from_pylist(empty)
+            if pages:
+                yield pa.RecordBatch.from_pylist(pages)
+
+
+def _load_pages(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    open_folder = cache(arrow_file_system)
+    for batch in listings:
+        for row, uri in enumerate(batch["file"].to_pylist()):
+            folder, name = uri.rsplit("/", 1)
+            file_system, path = open_folder(folder)
+            with file_system.open_input_stream(f"{path}/{name}") as stream:
+                yield batch.slice(row, 1).append_column("body", pa.array([stream.read()], pa.binary()))

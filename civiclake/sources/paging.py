@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from bisect import bisect_right
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import accumulate
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +18,11 @@ from civiclake.functions.days import Days, distinct_days
 from civiclake.functions.parsing import is_json_object, typed_sql
 from civiclake.functions.wallclock import day_of, in_extract_window
 from civiclake.operators.filters import where_computed
-from civiclake.operators.ordered import positions_in_day
 from civiclake.schema import FLAT_FIELDS, RECORD_FIELDS, TIME
+from civiclake.session import shuffle_partitions
+from civiclake.sources.export import SortedExport, sorted_export
+
+PAGE_COLUMNS = "date_reference DATE, page_offset BIGINT, body STRING"
 
 
 @dataclass(frozen=True)
@@ -30,6 +37,11 @@ class Paging:
         if self.limit < 1 or self.first_offset < 0:
             raise ValueError(f"the page limit must be positive and the first offset at least 0: {self}")
 
+    def offsets(self, records: int = sys.maxsize) -> range:
+        """The offsets to ask for on a day with that many records."""
+        stop = records if self.stop_offset is None else min(records, self.stop_offset)
+        return range(self.first_offset, stop, self.limit)
+
 
 class PagedSource(Protocol):
     """What an extract reads from."""
@@ -51,23 +63,28 @@ class TableSource:
         """The wanted days that have records."""
         return sorted(distinct_days(self._created_on(wanted), "date_reference"))
 
-    def pages(self, days: Sequence[date], paging: Paging) -> DataFrame:
-        """Number each day's records across the cluster, then gather them page by page."""
+    def export(self, days: Days) -> SortedExport:
+        """The records of `days`, sorted once so that they can be served at any limit and offset."""
         # Records of one instant are ordered by their content, so every run cuts the same pages.
         content = ", ".join(f"{name}, {name} IS NULL" for name in RECORD_FIELDS)
-        records = self._created_on(Days.of(days)).selectExpr("*", f"xxhash64({content}) AS fingerprint")
-        ranked = positions_in_day(records, "date_reference", ["created", "fingerprint"], _record_json().alias("json"))
-        position = F.col("position")
-        placed = ranked.where(position >= paging.first_offset).select(
-            "date_reference",
-            (position - (position - paging.first_offset) % paging.limit).alias("page_offset"),
-            F.struct(position, "json").alias("record"),
-        )
-        if paging.stop_offset is not None:
-            placed = placed.where(F.col("page_offset") < paging.stop_offset)
-        # A group is one page, so it never holds more than `limit` records.
-        body = r"concat('[\n', array_join(sort_array(collect_list(record)).json, ',\n'), '\n]') AS body"
-        return placed.groupBy("date_reference", "page_offset").agg(F.expr(body))
+        records = self._created_on(days).selectExpr("*", f"xxhash64({content}) AS fingerprint")
+        return sorted_export(records, "date_reference", ["created", "fingerprint"], record_json())
+
+    def pages(self, days: Sequence[date], paging: Paging) -> DataFrame:
+        """Each task cuts a run of consecutive pages straight from the export, so records are shuffled only once."""
+        export = self.export(Days.of(days))
+        wanted = [(day, paging.offsets(count)) for day, count in export.counts().items()]
+        pages_before = [0, *accumulate(len(offsets) for _, offsets in wanted)]
+
+        def cut(numbers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number in (number for batch in numbers for number in batch["id"].to_pylist()):
+                place = bisect_right(pages_before, number) - 1
+                day, offset = wanted[place][0], wanted[place][1][number - pages_before[place]]
+                page = {"date_reference": day, "page_offset": offset, "body": export(day, paging.limit, offset)}
+                yield pa.RecordBatch.from_pylist([page])
+
+        spark, count = self.records.sparkSession, pages_before[-1]
+        return spark.range(0, count, 1, max(1, min(count, shuffle_partitions(spark)))).mapInArrow(cut, PAGE_COLUMNS)
 
     def _created_on(self, days: Days) -> DataFrame:
         candidates = self.records.where(_may_fall_on(days))
@@ -82,7 +99,7 @@ def _may_fall_on(days: Days) -> Column:
     return F.expr(" OR ".join([*ranges, "startswith(created_date, ' ')"]))
 
 
-def _record_json() -> Column:
+def record_json() -> Column:
     """A record as JSON without its null fields. `location` is nested if it is an object, else text."""
     flat = f"to_json(struct({', '.join(FLAT_FIELDS)}))"
     nested = F.expr(f"""concat(trim(TRAILING '}}' FROM {flat}), ',"location":', location, '}}')""")

@@ -4,26 +4,35 @@ from __future__ import annotations
 
 import itertools
 import json
+import logging
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import date
-from functools import partial
 from http.client import HTTPException
+from typing import NamedTuple
 from urllib import request
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from civiclake.functions.days import ONE_DAY, Days
-from civiclake.sources.files import arrow_file_system
 from civiclake.sources.paging import Paging
 
+log = logging.getLogger(__name__)
+
 # HTTP statuses that ask the client to come back later.
 RETRY_STATUSES = (429, 500, 502, 503, 504)
 
+ATTEMPT_COLUMNS = (
+    "date_reference DATE, page_offset BIGINT, attempt INT, status STRING, wait_seconds DOUBLE, record_count BIGINT, "
+    "outcome STRING"
+)
+
 # A transport takes a day, a limit and an offset, and returns the text of that page.
 Transport = Callable[[date, int, int], str]
 
@@ -55,58 +64,75 @@ class HttpTransport:
             return response.read().decode()
 
 
-@dataclass(frozen=True)
-class MirrorTransport:
-    """A copy of the service kept as `<day>/<offset>.json` files of `limit` records each."""
+class Attempt(NamedTuple):
+    """One request for a page, after waiting `wait_seconds`.
 
-    uri: str
-    limit: int = 1000
+    `status` is the HTTP status, 'timeout', 'network_error' or 'bad_answer'. `outcome` is 'page', 'end' for the
+    empty page that ends a day, 'retry', or 'failed' if the page was given up.
+    """
 
-    def __call__(self, day: date, limit: int, offset: int) -> str:
-        if limit != self.limit or offset % limit:
-            raise ValueError(f"the mirror only holds whole pages of {self.limit} records")
-        file_system, root = arrow_file_system(self.uri)
-        try:
-            with file_system.open_input_stream(f"{root}/{day}/{offset}.json") as stream:
-                return stream.read().decode()
-        except FileNotFoundError:
-            return "[]"
+    date_reference: date
+    page_offset: int
+    attempt: int
+    status: str
+    wait_seconds: float
+    record_count: int | None
+    outcome: str
+    body: str | None = None
 
 
 @dataclass(frozen=True)
 class PageClient:
-    """Fetches single pages, trying each up to `attempts` times with doubling waits."""
+    """Fetches single pages, trying each up to `attempts` times with doubling waits.
+
+    With `skip_waits` they are only recorded, which suits a transport that needs no rest.
+    """
 
     transport: Transport
     attempts: int = 3
     first_wait_seconds: float = 1
+    skip_waits: bool = False
 
     def fetch(self, day: date, limit: int, offset: int) -> str | None:
         """The page's text, or None for the empty page that ends a day."""
-        for attempt in itertools.count(1):
+        *_, last = self.try_page(day, limit, offset)
+        return _unless_failed(last).body
+
+    def try_page(self, day: date, limit: int, offset: int) -> Iterator[Attempt]:
+        """Ask for a page until it comes or is given up."""
+        for number in itertools.count(1):
+            wait = self.first_wait_seconds * 2 ** (number - 2) if number > 1 else 0
+            if wait and not self.skip_waits:
+                time.sleep(wait)
             try:
                 body = self.transport(day, limit, offset)
-                records = json.loads(body)
-                if not isinstance(records, list) or not all(isinstance(record, dict) for record in records):
-                    raise ValueError("the answer is no JSON array of records")
-                return body if records else None
+                count = _record_count(body)
             except (OSError, HTTPException, ValueError) as error:
-                if attempt >= self.attempts or not _is_transient(error):
-                    raise PageFetchError(f"page {offset} of {day} failed on attempt {attempt}: {error}") from error
-            time.sleep(self.first_wait_seconds * 2 ** (attempt - 1))
+                outcome = "retry" if number < self.attempts and _is_transient(error) else "failed"
+                log.warning("page %d of %s, attempt %d: %r; %s", offset, day, number, error, outcome)
+                yield Attempt(day, offset, number, _status_of(error), wait, None, outcome)
+            else:
+                outcome = "page" if count else "end"
+                yield Attempt(day, offset, number, "200", wait, count, outcome, body if count else None)
+            if outcome != "retry":
+                return
 
 
 class ServiceSource:
     """The service as a `PagedSource`, read over at most `connections` requests at a time.
 
-    Pages are dealt to the connections in turn, and each one follows its share of a day until it meets
-    an empty page. So a busy day is read in parallel without knowing its size beforehand.
+    A day's pages are dealt in turn to `connections_per_day` of them, by default all, and each follows its
+    share until it meets an empty page. So a busy day is read in parallel without knowing its size beforehand,
+    at the price of one empty page per connection.
     """
 
-    def __init__(self, spark: SparkSession, client: PageClient, connections: int = 8):
+    def __init__(
+        self, spark: SparkSession, client: PageClient, connections: int = 8, connections_per_day: int | None = None
+    ):
         self.spark = spark
         self.client = client
         self.connections = connections
+        self.connections_per_day = min(connections_per_day or connections, connections)
 
     def days(self, wanted: Days) -> list[date]:
         """The wanted days that are over."""
@@ -114,29 +140,58 @@ class ServiceSource:
         return [first + ONE_DAY * n for first, last in over.spans for n in range((last - first).days + 1)]
 
     def pages(self, days: Sequence[date], paging: Paging) -> DataFrame:
-        """Fetch the pages, with one task per connection."""
-        lanes = self.spark.range(self.connections, numPartitions=self.connections)
-        follow = partial(_follow_lanes, self.client, list(days), paging, self.connections)
-        return lanes.mapInArrow(follow, "date_reference DATE, page_offset BIGINT, body STRING")
+        """Fetch the pages. One that is given up fails the job."""
+        fetched = self.attempts(days, paging, strict=True).where("outcome = 'page'")
+        return fetched.select("date_reference", "page_offset", "body")
+
+    def attempts(self, days: Sequence[date], paging: Paging, strict: bool = False) -> DataFrame:
+        """Every `Attempt`, made by one task per connection. Unless `strict`, a failed page only ends its day."""
+        client, connections, per_day = self.client, self.connections, self.connections_per_day
+        schema = StructType.fromDDL(f"{ATTEMPT_COLUMNS}, body STRING")
+
+        def follow(lanes: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            arrow_schema = to_arrow_schema(schema)
+            for lane, day in itertools.product([lane for batch in lanes for lane in batch["id"].to_pylist()], days):
+                # Connections take turns at a day's first page, so that many short days also spread evenly.
+                if (turn := (lane + day.toordinal()) % connections) < per_day:
+                    for attempt in _to_the_end(client, day, paging.limit, paging.offsets()[turn::per_day]):
+                        row = _unless_failed(attempt) if strict else attempt
+                        yield pa.RecordBatch.from_pylist([row._asdict()], arrow_schema)
+
+        return self.spark.range(connections, numPartitions=connections).mapInArrow(follow, schema)
+
+
+def _to_the_end(client: PageClient, day: date, limit: int, offsets: range) -> Iterator[Attempt]:
+    for offset in offsets:
+        for attempt in client.try_page(day, limit, offset):
+            yield attempt
+            if attempt.outcome in ("end", "failed"):
+                return
+
+
+def _unless_failed(attempt: Attempt) -> Attempt:
+    if attempt.outcome == "failed":
+        day, offset, number, status, *_ = attempt
+        raise PageFetchError(f"page {offset} of {day} failed on attempt {number} with status {status}")
+    return attempt
+
+
+def _record_count(body: str) -> int:
+    records = json.loads(body)
+    if not isinstance(records, list) or not all(isinstance(record, dict) for record in records):
+        raise ValueError("the answer is no JSON array of records")
+    return len(records)
+
+
+def _status_of(error: Exception) -> str:
+    if isinstance(error, HTTPError):
+        return str(error.code)
+    if isinstance(getattr(error, "reason", error), TimeoutError):
+        return "timeout"
+    return "network_error" if _is_transient(error) else "bad_answer"
 
 
 def _is_transient(error: Exception) -> bool:
     if isinstance(error, HTTPError):
         return error.code in RETRY_STATUSES
     return isinstance(error, (OSError, HTTPException))
-
-
-def _follow_lanes(
-    client: PageClient, days: Sequence[date], paging: Paging, lane_count: int, lanes: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in lanes:
-        for lane, day in itertools.product(batch["id"].to_pylist(), days):
-            # Lanes take turns at a day's first page, so that many short days also spread evenly.
-            start = paging.first_offset + (lane + day.toordinal()) % lane_count * paging.limit
-            for offset in itertools.count(start, lane_count * paging.limit):
-                if paging.stop_offset is not None and offset >= paging.stop_offset:
-                    break
-                body = client.fetch(day, paging.limit, offset)
-                if body is None:
-                    break
-                yield pa.RecordBatch.from_pylist([{"date_reference": day, "page_offset": offset, "body": body}])

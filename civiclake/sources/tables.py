@@ -20,6 +20,7 @@ from civiclake.functions.days import ALL_DAYS, NO_DAYS, Days
 from civiclake.functions.wallclock import day_of
 from civiclake.session import default_setting
 from civiclake.sources.files import Folder, parquet_stream
+from civiclake.sources.named_tables import NamedTable
 from civiclake.sources.versions import UNDATED, Marks, Version, VersionLog, parse_day
 
 # A write has one subfolder per day, such as `_day=2025-04-16`, and one for the rows that it set aside.
@@ -35,6 +36,7 @@ class DayTable:
         self.day_column = day_column
         self.log = VersionLog(root)
         self._initial_schema = schema
+        self._named: NamedTable | None = None
 
     @property
     def schema(self) -> StructType:
@@ -47,24 +49,42 @@ class DayTable:
         return self.log.latest().marks
 
     def exists(self) -> bool:
-        return self.log.latest().number > 0
+        return self._named.exists() if self._named else self.log.latest().number > 0
 
     def create_if_absent(self) -> Version:
         """Create the table, empty, unless it exists; returns its current version."""
         version = self.log.latest()
-        return version if version.number else self.log.commit(Version(schema=self.schema))
+        return version if version.number else self.commit(Version(schema=self.schema))
+
+    def keep_in_catalog(self, name: str) -> None:
+        """From now on, let `name` in the session's catalog stand for the current rows."""
+        self._named = NamedTable(name, self.root)
+        # A name that is taken must fail here, before any job writes.
+        self._named.exists()
+        if (version := self.log.latest()).number:
+            self._show(version)
 
     def adopt(self, path: str) -> None:
-        """Create the table from an existing Parquet table, which is neither copied nor ever written to."""
-        if self.exists():
+        """Create the table from an existing Parquet table, which is never written to.
+
+        It is copied only if this table is kept in the catalog, whose partitions need a folder per day.
+        """
+        if self.log.latest().number:
             raise FileExistsError(f"there is already a table at {self.root.uri}")
-        self.log.commit(Version(schema=self.schema, adopted=Folder(self.root.spark, path).uri))
+        self.commit(Version(schema=self.schema, adopted=Folder(self.root.spark, path).uri))
 
     def add_columns(self, columns: Iterable[StructField]) -> None:
         """Add those `columns` that the table lacks, without rewriting it; earlier rows read as null in them."""
         version = self.create_if_absent()
         if new := [column for column in columns if column.name not in version.schema.names]:
-            self.log.commit(replace(version, schema=StructType([*version.schema, *new])))
+            self.commit(replace(version, schema=StructType([*version.schema, *new])))
+
+    def commit(self, draft: Version, marks: Marks = None) -> Version:
+        """Switch readers over to `draft`, and then the catalog's name."""
+        version = self.log.commit(draft, marks)
+        if self._named:
+            self._show(version)
+        return version
 
     def read(self, days: Days = ALL_DAYS, version: Version | None = None) -> DataFrame:
         """The rows of `days` as of now, or of `version`. Other days are not opened."""
@@ -79,23 +99,17 @@ class DayTable:
         return rows
 
     def stream(self) -> DataFrame:
-        """The rows of every finished write, committed or not, as a stream.
+        """The rows that `read` gives now, as a stream. Started anew, it delivers what was committed since.
 
-        Rows come again when they are rewritten or a stopped job is repeated, so readers must allow repeats.
+        Rows come again when their day is rewritten, so readers must allow repeats.
         """
         spark, version = self.root.spark, self.create_if_absent()
-        day_folders = f"{self.root.uri}/v*/{_PARTITION}={{[0-9]*,{UNDATED}}}"
-        rows = parquet_stream(spark, day_folders, version.schema, recursiveFileLookup=True)
-        return rows.union(parquet_stream(spark, version.adopted, version.schema)) if version.adopted else rows
-
-    def days_changed(self, since: int, version: Version) -> Days:
-        """The days that were written or emptied after the version numbered `since`; no data is read."""
-        if not since:
-            return ALL_DAYS
-        earlier = self.log.at(since)
-        days = earlier.folders.keys() | version.folders.keys()
-        rewritten = Days.of(day for day in days if earlier.folders.get(day) != version.folders.get(day))
-        return rewritten | (version.replaced - earlier.replaced)
+        current = self.root.pattern(name for names in version.folders.values() for name in names)
+        rows = parquet_stream(spark, current, version.schema, recursiveFileLookup=True)
+        if version.adopted:
+            adopted = parquet_stream(spark, version.adopted, version.schema)
+            rows = rows.union(adopted.where((~version.replaced).covers(self.day_column)))
+        return rows
 
     def append(self, rows: DataFrame, marks: Marks = None) -> None:
         """Add `rows`, matched to the table's columns by name."""
@@ -114,6 +128,12 @@ class DayTable:
         written = [f"{name}/{part}" for name in writes for part in (self.root / name).names() if "=" in part]
         return sorted(f"{self.root.uri}/{name}" for name in written if name not in used)
 
+    def _show(self, version: Version) -> None:
+        if version.adopted and (inherited := ~version.replaced):
+            self.replace(self.read(inherited), inherited)
+        else:
+            self._named.show(version)
+
 
 class Change:
     """Writes that readers of `table` see all at once, after `commit`, or never."""
@@ -135,7 +155,7 @@ class Change:
 
     def after(self, days: Days = ALL_DAYS) -> DataFrame:
         """The table's rows as they will be after the commit."""
-        return self.table.read(days, self._outcome())
+        return self.table.read(days, self.outcome())
 
     def written(self) -> DataFrame:
         """The rows written so far, read back from their files."""
@@ -161,9 +181,16 @@ class Change:
         self._written = [(day, name) for day, name in self._written if day in days]
         self._replaced = days
 
+    def outcome(self) -> Version:
+        """The table's state after the commit."""
+        folders = {day: names for day, names in self.base.folders.items() if day not in self._replaced}
+        for day, name in self._written:
+            folders[day] = [*folders.get(day, []), name]
+        return replace(self.base, folders=folders, replaced=self.base.replaced | self._replaced)
+
     def commit(self, marks: Marks = None) -> None:
         """Publish the change and record `marks`, in one step. Fails if the table changed meanwhile."""
-        self.table.log.commit(self._outcome(), marks)
+        self.table.commit(self.outcome(), marks)
 
     def _day_name(self) -> Column:
         return F.coalesce(day_of(self.table.day_column).cast("string"), F.lit(UNDATED))
@@ -178,12 +205,6 @@ class Change:
         self._written += [(parse_day(day), part) for day, part in parts.items()]
         return aside
 
-    def _outcome(self) -> Version:
-        folders = {day: names for day, names in self.base.folders.items() if day not in self._replaced}
-        for day, name in self._written:
-            folders[day] = [*folders.get(day, []), name]
-        return replace(self.base, folders=folders, replaced=self.base.replaced | self._replaced)
-
 
 def _write_partitioned(rows: DataFrame, folder: Folder, regroup: bool) -> None:
     """Regrouping gives a quiet day one file and splits a busy day over many tasks."""

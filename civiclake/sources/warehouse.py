@@ -2,18 +2,26 @@
 
 from pyspark.sql import types as T
 
-from civiclake.schema import BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
+from civiclake.schema import BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA, STAR_DIMENSIONS
 from civiclake.sources.files import Folder
 from civiclake.sources.landing import LandingArea
+from civiclake.sources.named_tables import quoted
+from civiclake.sources.service import ATTEMPT_COLUMNS
 from civiclake.sources.tables import DayTable
 
 _FINDING = [T.StructField("reason", T.StringType()), T.StructField("found_on", T.DateType())]
+_REFUSED = "date_reference DATE, page_path STRING, record_index INT, reason STRING, raw_record STRING"
+_DATABASE_FILE = "_database"
 
 
 class Warehouse:
-    """The landing area and the tables. A table is created by the first job that writes to it."""
+    """The landing area and the tables. A table is created by the first job that writes to it.
 
-    def __init__(self, root: Folder):
+    With a `database`, every table is also kept in the session's catalog, as `<database>.gold` and so on. The
+    warehouse remembers the first name it is given, so that all later jobs keep those tables current.
+    """
+
+    def __init__(self, root: Folder, database: str | None = None):
         self.root = root
         self.spark = root.spark
         self.tables: dict[str, DayTable] = {}
@@ -25,15 +33,27 @@ class Warehouse:
         self.gold = self._table("gold", GOLD_SCHEMA, "dt_reference")
 
         # What was refused or removed on the way, with the reason, and the rows that fail the id tests.
-        self.page_quarantine = self._table(
-            "page_quarantine",
-            "date_reference DATE, page_path STRING, record_index INT, reason STRING, raw_record STRING",
-            "date_reference",
-        )
+        self.page_quarantine = self._table("page_quarantine", _REFUSED, "date_reference")
         self.bronze_quarantine = self._table("bronze_quarantine", T.StructType([*BRONZE_SCHEMA, *_FINDING]), "found_on")
         self.silver_quarantine = self._table("silver_quarantine", T.StructType([*SILVER_SCHEMA, *_FINDING]), "found_on")
         self.test_failures = self._table("test_failures", T.StructType([*SILVER_SCHEMA, *_FINDING]), "found_on")
 
+        # Every request made to the service, and every record let out of quarantine with what it became.
+        attempts = f"{ATTEMPT_COLUMNS}, run_started TIMESTAMP"
+        self.extract_attempts = self._table("extract_attempts", attempts, "date_reference")
+        bronze_row = ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in BRONZE_SCHEMA)
+        released = f"release INT, {_REFUSED}, nulled_columns ARRAY<STRING>, {bronze_row}"
+        self.released_records = self._table("released_records", released, "date_reference")
+
+        # The star for reporting tools.
+        keys = ", ".join(f"id_{name} BIGINT" for name in STAR_DIMENSIONS)
+        facts = f"id_service_request BIGINT, dt_reference DATE, vl_hours_to_close DOUBLE, {keys}"
+        self.request_facts = self._table("request_facts", facts, "dt_reference")
+        self.dimensions: dict[str, DayTable] = {}
+        for name, columns in STAR_DIMENSIONS.items():
+            texts = ", ".join(f"{column} STRING" for column in columns)
+            self.dimensions[name] = self._table(f"dim_{name}", f"id_{name} BIGINT, {texts}, added_on DATE", "added_on")
+
         self.daily_sketches = self._table(
             "daily_sketches", "day DATE, agency STRING, row_count BIGINT, requests BINARY, lots BINARY", "day"
         )
@@ -46,6 +66,15 @@ class Warehouse:
         self.deadlines = self._table("deadlines", deadline, "due_date")
         self.overdue = self._table("overdue", f"{deadline}, state STRING", "due_date")
 
+        remembered = root.read_text(_DATABASE_FILE) if root.has(_DATABASE_FILE) else None
+        self.database = remembered or database
+        if database not in (None, self.database):
+            raise ValueError(f"the warehouse at {root.uri} is already kept in the database {remembered}")
+        if self.database:
+            self._keep_in_catalog()
+            if not remembered:
+                root.add_text(_DATABASE_FILE, self.database)
+
     def register_views(self) -> None:
         """Let Spark SQL query the existing tables, as they are now, by their names."""
         for name, table in self.tables.items():
@@ -56,6 +85,15 @@ class Warehouse:
         """Folders that no current version refers to. They can be expired while no job is running."""
         return [uri for holder in (self.landing, *self.tables.values()) for uri in holder.unused_folders()]
 
+    def _keep_in_catalog(self) -> None:
+        if not self.database.isidentifier():
+            raise ValueError(f"not a plain database name: {self.database!r}")
+        # Dropping a database deletes its folder, so that must not be the one with the tables.
+        location = quoted((self.root / "_catalog").uri)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location}")
+        for name, table in self.tables.items():
+            table.keep_in_catalog(f"{self.database}.{name}")
+
     def _table(self, name: str, schema: T.StructType | str, day_column: str) -> DayTable:
         self.tables[name] = DayTable(self.root / name, schema, day_column)
         return self.tables[name]

@@ -42,11 +42,11 @@ class Batch:
 
 
 def start_stream(
-    rows: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[Warehouse, Batch], None], every: str | None
+    rows: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[Warehouse, Batch], None]
 ) -> StreamingQuery:
     """Pass each batch of new or updated `rows` to `handle`, continuing where the stream `name` stopped.
 
-    With `every`, such as '5 minutes', the stream keeps running; without, it ends when it has caught up.
+    The stream ends when it has caught up. Start it again, on new `rows`, for what has been committed since.
     """
 
     def handle_batch(batch_rows: DataFrame, number: int) -> None:
@@ -56,7 +56,7 @@ def start_stream(
     writer = (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", (warehouse.root / "streams" / name).uri)
-        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .trigger(availableNow=True)
         .foreachBatch(handle_batch)
     )
     # No row is dropped for being late, so state only grows and must not live on the heap.

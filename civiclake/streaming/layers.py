@@ -15,20 +15,20 @@ from civiclake.sources.warehouse import Warehouse
 from civiclake.streaming.batches import Batch, start_stream
 
 
-def ingest_pages(warehouse: Warehouse, pages: DataFrame, every: str | None = None) -> StreamingQuery:
+def ingest_pages(warehouse: Warehouse, pages: DataFrame) -> StreamingQuery:
     """Load each arriving page into bronze once. Bronze gains two columns for a row's page and position."""
     warehouse.bronze.add_columns([StructField("page_path", TEXT), StructField("record_index", INT)])
-    return start_stream(pages, warehouse, "bronze", _load_batch, every)
+    return start_stream(pages, warehouse, "bronze", _load_batch)
 
 
-def maintain_silver(warehouse: Warehouse, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
+def maintain_silver(warehouse: Warehouse, bronze: DataFrame) -> StreamingQuery:
     """Upsert arriving bronze rows into silver, never letting an older version overwrite a newer one."""
-    return start_stream(bronze, warehouse, "silver", _merge_batch, every)
+    return start_stream(bronze, warehouse, "silver", _merge_batch)
 
 
-def maintain_gold(warehouse: Warehouse, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
+def maintain_gold(warehouse: Warehouse, bronze: DataFrame) -> StreamingQuery:
     """Like `maintain_silver`, and republish in gold every day that a request enters, leaves or changes in."""
-    return start_stream(bronze, warehouse, "gold", _publish_batch, every)
+    return start_stream(bronze, warehouse, "gold", _publish_batch)
 
 
 def _load_batch(warehouse: Warehouse, batch: Batch) -> None:

@@ -14,7 +14,7 @@ from civiclake.sources.warehouse import Warehouse
 from civiclake.streaming.batches import Batch, start_stream
 
 
-def maintain_overdue(warehouse: Warehouse, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
+def maintain_overdue(warehouse: Warehouse, bronze: DataFrame) -> StreamingQuery:
     """Keep `overdue` listing the requests that were due before the clock and are 'open' or 'closed_late'.
 
     The clock is the latest creation time seen. A request's latest due date and earliest closing count,
@@ -30,7 +30,7 @@ def maintain_overdue(warehouse: Warehouse, bronze: DataFrame, every: str | None
             F.max(epoch_micros("created_date")).alias("created"),
         )
     )
-    return start_stream(requests, warehouse, "overdue", _list_batch, every)
+    return start_stream(requests, warehouse, "overdue", _list_batch)
 
 
 def _list_batch(warehouse: Warehouse, batch: Batch) -> None:

@@ -15,7 +15,7 @@ from civiclake.streaming.batches import Batch, start_stream
 _GROUP = ("hour_start", "borough", "agency")
 
 
-def maintain_hourly_volume(warehouse: Warehouse, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
+def maintain_hourly_volume(warehouse: Warehouse, bronze: DataFrame) -> StreamingQuery:
     """Keep `hourly_volume` exact although rows repeat and old days arrive late.
 
     For each request of each group, the state remembers the first and the last batch that brought it; the
@@ -26,7 +26,7 @@ def maintain_hourly_volume(warehouse: Warehouse, bronze: DataFrame, every: str |
         {"hour_start": hour_of("created_date"), "batch_time": F.current_timestamp()}
     )
     members = sightings.groupBy(*_GROUP, "unique_key").agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-    return start_stream(members, warehouse, "hourly_volume", _add_batch, every)
+    return start_stream(members, warehouse, "hourly_volume", _add_batch)
 
 
 def _add_batch(warehouse: Warehouse, batch: Batch) -> None:

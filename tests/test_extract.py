@@ -4,16 +4,19 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from civiclake.functions.days import Days
+from civiclake.functions.days import ALL_DAYS, Days
 from civiclake.layers.pages import page_records
 from civiclake.plans import queries
 from civiclake.plans.duckdb_sql import DAY_RECORDS
-from civiclake.plans.extract import extract_days, reland_days
+from civiclake.plans.extract import extract_days, extract_with_log, reland_days
+from civiclake.session import scratch_scope
+from civiclake.sources.export import sorted_export
 from civiclake.sources.files import Folder
 from civiclake.sources.landing import LandingArea
 from civiclake.sources.paging import Paging, TableSource
-from civiclake.sources.service import PageClient, ServiceSource
+from civiclake.sources.service import PageClient, PageFetchError, ServiceSource
 from tests.builders import DAY, EVE, NEXT_DAY, record, source_of, values
 from tests.compare import assert_matches_sql
 from tests.odd_snapshot import write_odd_snapshot
@@ -83,6 +86,54 @@ def test_a_day_that_lacks_its_first_pages_is_not_complete(spark, landing, tmp_pa
     assert not landing.extracts()
 
 
+@pytest.mark.parametrize("limit", [2, 4])
+def test_a_resume_that_leaves_a_hole_is_not_complete(spark, landing, limit):
+    source = source_with(spark, 6)
+    extract_days(source, landing, [DAY], Paging(2, stop_offset=2))
+    extract_days(source, LandingArea(landing.root), [DAY], Paging(limit, first_offset=4))
+    assert values(page_records(landing.read()), "unique_key") == ["0", "1", "4", "5"]
+    assert not landing.extracts()
+
+
+def test_an_export_serves_any_page_of_a_day_of_equal_rows_that_spans_many_tasks(spread_over):
+    rows = spread_over(8).range(6000, numPartitions=12).selectExpr("id % 10 = 0 AS day", "if(id % 2 = 1, 7, id) AS t")
+    export = sorted_export(rows, "day", ["t"], F.format_string("[%d, %d]", "t", F.spark_partition_id()))
+
+    served = [entry for offset in range(0, 7000, 777) for entry in json.loads(export(False, 777, offset))]
+    assert export.counts() == {False: 5400, True: 600}
+    assert [t for t, _ in served] == values(rows.where("NOT day"), "t")
+    assert len({task for t, task in served if t == 7}) >= 3
+
+
+def test_an_export_whose_files_are_gone_is_an_error_and_not_the_end(spark):
+    with scratch_scope():
+        client = PageClient(source_with(spark, 3).export(ALL_DAYS), skip_waits=True)
+    assert client.fetch(DAY, 2, 4) is None
+    with pytest.raises(PageFetchError):
+        client.fetch(DAY, 2, 2)
+
+
+def test_every_attempt_is_kept_and_a_failed_day_stops_no_other(spark, warehouse):
+    def serve(day, limit, offset):
+        if offset and day == EVE:
+            raise TimeoutError
+        return "[]" if offset else "[{}]"
+
+    service = ServiceSource(spark, PageClient(serve, skip_waits=True), connections=2, connections_per_day=1)
+    assert extract_with_log(service, warehouse, [EVE, DAY], Paging(5)) == [EVE]
+
+    assert values(warehouse.extract_attempts.read().drop("run_started")) == [
+        (EVE, 0, 1, "200", 0, 1, "page"),
+        (EVE, 5, 1, "timeout", 0, None, "retry"),
+        (EVE, 5, 2, "timeout", 1, None, "retry"),
+        (EVE, 5, 3, "timeout", 2, None, "failed"),
+        (DAY, 0, 1, "200", 0, 1, "page"),
+        (DAY, 5, 1, "200", 0, 0, "end"),
+    ]
+    assert list(warehouse.landing.extracts()) == [str(DAY)]
+    assert values(warehouse.landing.read(), "page_path") == [f"{DAY}/0.json"]
+
+
 def test_pages_of_other_tools_are_read_and_superseded_but_never_removed(spark, landing, tmp_path):
     folder = tmp_path / str(DAY)
     folder.mkdir()

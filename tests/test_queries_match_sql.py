@@ -37,6 +37,7 @@ SQL = {
     "gold_backfill": plans.GOLD_OF_ALL_DAYS,
     "gold_incremental_refresh": plans.GOLD_AFTER_REFRESH,
     "gated_gold_publish": plans.PUBLISH_VERDICTS,
+    "layer_catalog_tables": plans.LAYER_COUNTS_AFTER_TWO_RUNS,
     "stream_bronze_ingest": streaming.TRACED_BRONZE,
     "stream_silver_merge": streaming.SILVER_WITH_NEWER_VERSIONS,
     "stream_gold_refresh": streaming.GOLD_OF_NEWEST_VERSIONS,
@@ -57,6 +58,7 @@ SQL = {
     "bronze_duplicate_audit": audits.DUPLICATE_AUDIT,
     "bronze_column_profile": audits.COLUMN_PROFILE,
     "silver_key_failures": audits.FAILING_IDS,
+    "declared_data_tests": audits.LAYER_TEST_RESULTS,
     "silver_value_checks": audits.VALUE_CHECKS,
     "layer_reconciliation": audits.LAYER_RECONCILIATION,
     "source_silver_diff": audits.SOURCE_SILVER_DIFF,
@@ -116,10 +118,18 @@ def test_query_matches_its_sql(comparisons, name, tables):
     comparisons[name, tables].result()
 
 
+@pytest.mark.parametrize("name", ["nearby_duplicate_reports", "incident_clusters", "hotspot_regions"])
+def test_the_result_is_the_same_over_many_partitions(spark, sample_root, name):
+    session, folder = spark.newSession(), f"{sample_root}/sf0.01"
+    session.conf.set("spark.sql.shuffle.partitions", 200)
+    assert_matches_sql(QUERIES[name](session, folder), SQL[name], folder)
+
+
 def test_only_queries_without_a_fixed_result_lack_sql():
     assert QUERIES.keys() - SQL.keys() == {
         "raw_ingest",
         "bronze_schema_evolution",
+        "request_star_schema",
         "resolution_outcome_groups",
         "approx_distinct_requests",
         "approx_resolution_percentiles",

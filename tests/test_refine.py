@@ -108,8 +108,8 @@ def test_withdrawn_requests_leave_silver_and_gold_but_are_kept(spark, warehouse)
     source = source_of(spark, record(1, incident_zip="does not fit"))
 
     with pytest.raises(ValueError, match="is it complete"):
-        refine.apply_withdrawals(warehouse, source)
-    assert refine.apply_withdrawals(warehouse, source, Days.between(last=DAY), max_share=0.7) == Days.of([EVE, DAY])
+        refine.apply_withdrawals(warehouse, source, max_share=0.7)
+    assert refine.apply_withdrawals(warehouse, source, Days.between(last=DAY)) == Days.of([EVE, DAY])
 
     assert values(warehouse.silver.read(), ID) == [None, 1, 4]
     assert values(warehouse.silver_quarantine.read(), ID, "reason") == [(2, "withdrawn"), (3, "withdrawn")]

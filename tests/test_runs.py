@@ -89,6 +89,22 @@ def test_catching_up_skips_finished_days_however_the_rest_is_divided(spark, ware
     assert values(warehouse.gold.read(), "dt_reference", "qt_service_requests") == [(EVE, 1), (DAY, 0), (NEXT_DAY, 1)]
 
 
+@pytest.mark.parametrize(
+    "calls",
+    [
+        [("catch_up", EVE, EVE), ("catch_up", EVE)],
+        [("run_day", DAY), ("catch_up", EVE)],
+        [("run_day", EVE), ("run_day", DAY), ("catch_up", EVE)],
+    ],
+)
+def test_a_request_that_moves_day_between_calls_counts_under_its_latest_day_only(spark, warehouse, calls):
+    source = TableSource(source_of(spark, record(1, day=EVE), record(2, day=EVE), record(1)))
+    for job, *days in calls:
+        getattr(Runner(source, Warehouse(warehouse.root), retries=0), job)(*days)
+    assert values(warehouse.silver.read(), ID, "date(dt_created)") == [(1, DAY), (2, EVE)]
+    assert values(warehouse.gold.read(), "dt_reference", "qt_service_requests") == [(EVE, 1), (DAY, 1)]
+
+
 def test_recovery_refuses_to_double_an_existing_bronze_table(spark, warehouse):
     warehouse.bronze.append(bronze_of(spark, bronze_row(1)))
     with pytest.raises(LoadError):

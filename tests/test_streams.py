@@ -7,16 +7,34 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from civiclake.functions.days import Days
+from civiclake.plans.load import reload_days
 from civiclake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA
 from civiclake.sources.dataset import BRONZE, PAGES, SCHEMAS, SILVER, Dataset
 from civiclake.sources.files import parquet_stream
+from civiclake.sources.landing import LandingArea
+from civiclake.sources.tables import Change
 from civiclake.sources.warehouse import Warehouse
 from civiclake.streaming import duckdb_sql as sql
 from civiclake.streaming.layers import ingest_pages, maintain_gold, maintain_silver
 from civiclake.streaming.overdue import maintain_overdue
 from civiclake.streaming.volume import maintain_hourly_volume
-from tests.builders import DAY, EARLIER_RUN, EVE, NEXT_DAY, at, bronze_of, bronze_row, record, values, write_parquet
+from tests.builders import (
+    DAY,
+    EARLIER_RUN,
+    EVE,
+    NEXT_DAY,
+    at,
+    bronze_of,
+    bronze_row,
+    page,
+    pages_of,
+    record,
+    values,
+    write_parquet,
+)
 from tests.compare import assert_matches_sql, without_run_time
 from tests.odd_snapshot import write_odd_snapshot
 
@@ -141,3 +159,31 @@ def test_streams_chain_from_page_files_to_gold(warehouse):
     assert values(warehouse.gold.read(), "dt_reference", "qt_service_requests") == [(EVE, 1), (DAY, 1)]
     assert warehouse.page_quarantine.read().count() == 2
     assert warehouse.bronze_quarantine.read().count() == 0
+
+
+def test_a_stream_sees_no_row_that_bronze_does_not_hold(spark, warehouse, tmp_path):
+    write_parquet(tmp_path / "old.parquet", [bronze_row(1, day=EVE), bronze_row(2)], BRONZE_SCHEMA)
+    warehouse.bronze.adopt(str(tmp_path / "old.parquet"))
+    for superseding in (3, 4):
+        warehouse.bronze.replace(bronze_of(spark, bronze_row(superseding)), Days.only(DAY))
+    assert reload_days(warehouse, pages_of(spark, page([record(5)]), page("[{", 100))) == [DAY]
+    Change(warehouse.bronze).write(bronze_of(spark, bronze_row(6)))
+
+    maintain_silver(warehouse, warehouse.bronze.stream()).awaitTermination()
+    assert values(warehouse.silver.read(), "id_service_request") == [1, 4]
+    assert values(warehouse.bronze.read(), "unique_key") == [1, 4]
+
+
+def test_a_stream_sees_no_superseded_page_and_none_of_a_failed_extract(spark, warehouse):
+    ingest_pages(warehouse, warehouse.landing.stream()).awaitTermination()
+    for keys in ([1, 2], [3]):
+        LandingArea(warehouse.landing.root).write(pages_of(spark, *(page([record(key)], key) for key in keys)), [DAY])
+    with pytest.raises(Exception, match="line down"):
+        failing = pages_of(spark, page([])).withColumn("body", F.raise_error("line down").cast("string"))
+        warehouse.landing.write(failing, [EVE, DAY])
+    for folder in (str(EVE), f"{DAY}.3"):
+        (warehouse.landing.root / folder).add_text("0.json", json.dumps([record(4)]))
+
+    ingest_pages(warehouse, warehouse.landing.stream()).awaitTermination()
+    assert values(warehouse.bronze.read(), "unique_key", "page_path") == [(3, f"{DAY}.2/3.json")]
+    assert values(warehouse.landing.read(), "page_path") == [f"{DAY}.2/3.json"]

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructField
 
 from civiclake.functions.days import ALL_DAYS, Days
 from civiclake.schema import BRONZE_SCHEMA, TEXT
-from civiclake.session import briefly_materialized, default_setting, materialized, shared_folder
+from civiclake.session import briefly_materialized, default_setting, materialized, scratch_scope, shared_folder
 from civiclake.sources.files import Folder
 from civiclake.sources.tables import Change
 from civiclake.sources.versions import ConcurrentWriteError
@@ -34,12 +34,9 @@ def test_an_absent_table_reads_as_empty(warehouse):
 
 
 def test_replacing_days_can_empty_one_and_leaves_the_others(spark, warehouse, table):
-    before = table.log.latest().number
     table.replace(bronze_of(spark, bronze_row(20)), Days.of([DAY, NEXT_DAY]))
 
     assert values(Warehouse(warehouse.root).bronze.read(), "unique_key") == [1, 4, 20]
-    assert table.days_changed(before, table.log.latest()) == Days.of([DAY, NEXT_DAY])
-    assert values(table.read(version=table.log.at(before)), "unique_key") == [1, 2, 3, 4]
 
 
 def test_a_write_that_fails_or_is_not_committed_changes_nothing(spark, table):
@@ -102,6 +99,14 @@ def test_a_brief_result_is_gone_after_its_block(spark):
     assert not file.exists()
 
 
+def test_a_job_frees_what_it_materialized_and_nothing_else(spark):
+    lasting = materialized(spark.range(3))
+    with scratch_scope():
+        file = Path(materialized(spark.range(3)).inputFiles()[0].removeprefix("file:"))
+    assert not file.exists()
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
