@@ -1,5 +1,7 @@
 """The input of the corpus queries: a folder with `documents`, `labels` and `pages` as Parquet tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute `value` once, however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def ratings(labels: DataFrame) -> DataFrame:
     """One row per rated `doc_id`. It is `good` if all its ratings are; null ids and ratings count for nothing."""
     rated = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")

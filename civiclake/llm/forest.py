@@ -11,6 +11,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civiclake.llm.corpus import bind
+
 _NODES = "ARRAY<STRUCT<feature: INT, threshold: DOUBLE, low: INT, high: INT, vote: DOUBLE>>"
 _STATEMENT = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
@@ -41,13 +43,17 @@ class Forest(NamedTuple):
         return cls(nodes, [read_tree() for _ in range(trees)], depth)
 
     def vote(self, features: Column) -> Column:
-        """The share of trees that say true. `features` is read at every node, so it should be a computed value."""
-        nodes = F.from_json(F.lit(json.dumps(self.nodes)), _NODES)
+        """The share of trees that say true of an array of `features`."""
 
-        def step(node: Column, _: Column) -> Column:
-            return nodes[F.when(F.get(features, node.feature) <= node.threshold, node.low).otherwise(node.high)]
+        def walk_trees(given: Column) -> Column:
+            def step(node: Column, _: Column) -> Column:
+                is_low = F.get(given.features, node.feature) <= node.threshold
+                return given.nodes[F.when(is_low, node.low).otherwise(node.high)]
 
-        def add_tree(votes: Column, root: Column) -> Column:
-            return votes + F.aggregate(F.sequence(F.lit(1), F.lit(self.depth)), nodes[root], step).vote
+            def add_tree(votes: Column, root: Column) -> Column:
+                return votes + F.aggregate(F.sequence(F.lit(1), F.lit(self.depth)), given.nodes[root], step).vote
 
-        return F.aggregate(F.lit(self.roots), F.lit(0.0), add_tree) / len(self.roots)
+            return F.aggregate(F.lit(self.roots), F.lit(0.0), add_tree) / len(self.roots)
+
+        nodes = F.from_json(F.lit(json.dumps(self.nodes)), _NODES)
+        return bind(F.struct(nodes.alias("nodes"), features.alias("features")), walk_trees)

@@ -55,7 +55,8 @@ def pack_sequences(
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         number = shard["shard"][0].as_py()
-        shard = shard.drop_columns("shard").sort_by([(key, "ascending") for key in ("n_tokens", "doc_id", "token_start")])
+        order = [(key, "ascending") for key in ("n_tokens", "doc_id", "token_start")]
+        shard = shard.drop_columns("shard").sort_by(order)
         places, lengths = best_fit(shard["n_tokens"].to_pylist(), costs)
         columns = {
             "sequence_id": [place and place[0] * shards + number for place in places],

@@ -32,6 +32,7 @@ _CREDENTIAL_NAMES = ["token", "api_key", "apiKey", "secret", "client_secret", "a
 _PASSWORD_NAMES = ["password", "passwd", "DB_PASSWORD", "pwd", "passphrase"]
 _DIGEST_NAMES = ["commit", "sha256", "sha1", "md5", "checksum", "etag", "digest", "revision", "request_id"]
 _PLACEHOLDERS = ["your_api_key_here", "x" * 24, "changeme", "${ACCESS_TOKEN}", "{{secret}}", "[REDACTED]", "********"]
+_SIGNS_AND_QUOTES = [(" = ", '"'), (" = ", "'"), ("=", ""), (": ", '"'), ('": ', '"'), (": ", "")]
 _PATHS = ["src/client.py", "config/settings.yaml", ".env", "docs/setup.md", "tests/test_login.py", "notes.txt", ""]
 _PLAIN_WORDS = "the and for with from this that user file name value server request message configuration".split()
 
@@ -93,23 +94,24 @@ class _Writer:
         choice = self._random.choice
         word = choice([str.lower, str.lower, str.capitalize, str.upper])(self._joined("", 16))
         name = choice([str.lower, str.upper, str.title])(self._joined(choice("_-/"), 16))
+        number = self._drawn(string.digits, choice([16, 16, 19, 24]))
         identifier = str(uuid.UUID(int=self._random.getrandbits(128), version=4))
         return choice(
             [
                 ("", word, choice(["", ",", "."])),
                 (choice([choice(self._words), choice(_CREDENTIAL_NAMES) + " "]), word, ""),
                 ("", choice([name, self._joined(" ", 20).title().replace(" ", ""), choice("-_") * 30]), ""),
-                ("", self._drawn(string.digits, choice([16, 16, 19, 24])), ""),
+                ("", number, ""),
                 ("", choice([identifier, self._hex(), "-".join(self._drawn(string.digits, 4) for _ in range(4))]), ""),
                 (choice(_DIGEST_NAMES) + " ", self._hex(), ""),
                 self._assigned(choice(_DIGEST_NAMES), choice([self._hex(), identifier, self._base64(32)])),
                 self._assigned(choice(_CREDENTIAL_NAMES + _PASSWORD_NAMES), choice(_PLACEHOLDERS)),
-                self._assigned(choice(self._plain), choice([name, self._joined(".", 6), self._drawn(string.digits, 8)])),
+                self._assigned(choice(self._plain), choice([name, self._joined(".", 6), number[:8]])),
             ]
         )
 
     def _assigned(self, name: str, value: str) -> tuple[str, str, str]:
-        sign, quote = self._random.choice([(" = ", '"'), (" = ", "'"), ("=", ""), (": ", '"'), ('": ', '"'), (": ", "")])
+        sign, quote = self._random.choice(_SIGNS_AND_QUOTES)
         return self._random.choice([name, name.upper()]) + sign + quote, value, quote
 
     def _prose(self) -> str:

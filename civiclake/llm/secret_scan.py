@@ -9,14 +9,14 @@ Learning", 2020). Each text is scanned whole in its own row, and no text is shuf
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civiclake.llm.corpus import or_empty, training_sample
+from civiclake.llm.corpus import bind, or_empty, training_sample
 from civiclake.llm.forest import Forest
 from civiclake.session import materialized
 
@@ -48,7 +48,12 @@ class SecretScanner(NamedTuple):
 
     @classmethod
     def fit(
-        cls, findings: DataFrame, max_findings: int = 50_000, dictionary_size: int = 800, trees: int = 25, depth: int = 9
+        cls,
+        findings: DataFrame,
+        max_findings: int = 50_000,
+        dictionary_size: int = 800,
+        trees: int = 25,
+        depth: int = 9,
     ) -> SecretScanner:
         """Train on a sample of at most `max_findings` `findings` (value, before, after, path, is_secret).
 
@@ -74,9 +79,9 @@ class SecretScanner(NamedTuple):
         The secret itself is not returned. Null and empty texts have none, a null path counts as empty, each
         of several repeated rows has its own findings, and other columns are ignored.
         """
-        scanned = documents.select(
-            "doc_id", F.monotonically_increasing_id().alias("row"), "text", or_empty(path).alias("path")
-        ).select("doc_id", "row", F.posexplode_outer(self._pieces(F.col("text"), F.col("path"))).alias("number", "piece"))
+        pieces = F.posexplode_outer(self._pieces(F.col("text"), or_empty(path))).alias("number", "piece")
+        scanned = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), "text", path)
+        scanned = scanned.select("doc_id", "row", pieces)
         # Stored, because a retried task could number its rows differently.
         candidates = materialized(
             scanned.where("piece.value IS NOT NULL").selectExpr(
@@ -106,7 +111,7 @@ class SecretScanner(NamedTuple):
         def score(values: Column, gaps: Column, place: Column) -> Column:
             # A long name is a candidate itself, and still the neighbour of the value assigned to it.
             before = F.concat_ws("", F.get(values, place - 1), gaps[place])
-            return _bind(_features(values[place], before, gaps[place + 1], path, self.dictionary), self.forest.vote)
+            return self.forest.vote(_features(values[place], before, gaps[place + 1], path, self.dictionary))
 
         def pieces(values: Column, gaps: Column) -> Column:
             return F.transform(
@@ -119,14 +124,9 @@ class SecretScanner(NamedTuple):
             )
 
         def around(values: Column) -> Column:
-            return F.when(F.size(values) > 0, _bind(F.split(text, _CANDIDATE), lambda gaps: pieces(values, gaps)))
+            return F.when(F.size(values) > 0, bind(F.split(text, _CANDIDATE), lambda gaps: pieces(values, gaps)))
 
-        return _bind(F.regexp_extract_all(text, F.lit(_CANDIDATE), 0), around)
-
-
-def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute `value` once, however often `use` refers to it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+        return bind(F.regexp_extract_all(text, F.lit(_CANDIDATE), 0), around)
 
 
 def _features(value: Column, before: Column, after: Column, path: Column, dictionary: Sequence[str]) -> Column:

@@ -49,10 +49,8 @@ def fingerprints(documents: DataFrame, keys: Sequence[str] = ("doc_id",), width:
     )
     ones = (F.expr(f"sum((shiftright(hash, {bit}) & {_BOTH_HALVES}) * weight) AS ones_{bit}") for bit in range(_LANES))
     votes = terms.groupBy(*names, "text_hash").agg(F.sum("weight").alias("total"), *ones)
-    bits = (
-        f"if(2 * (shiftright(ones_{bit % _LANES}, {bit - bit % _LANES}) & {_LOW_HALF}) > total, {_signed(1 << bit)}L, 0L)"
-        for bit in range(BITS)
-    )
+    in_favour = (f"shiftright(ones_{bit % _LANES}, {bit - bit % _LANES}) & {_LOW_HALF}" for bit in range(BITS))
+    bits = (f"if(2 * ({weight}) > total, {_signed(1 << bit)}L, 0L)" for bit, weight in enumerate(in_favour))
     return votes.selectExpr(*names, " | ".join(bits)).toDF(*keys, "fingerprint")
 
 

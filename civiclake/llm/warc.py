@@ -58,10 +58,12 @@ _COMPARISONS = {
 def read_warc(spark: SparkSession, path: str, **options) -> DataFrame:
     """The records of the archive at `path`, or of all archives below it. `options` are those of `WarcSource`.
 
-    Call it once for each set of filters: Spark remembers the filters that it pushed into a loaded source.
+    Spark keeps one set of pushed filters per loaded source, so a query that scans twice must call this twice.
     """
     _register(spark)
-    return spark.read.format("warc").options(**options).load(Folder(spark, path).uri)
+    records = spark.read.format("warc").options(**options).load(Folder(spark, path).uri)
+    # A query without any filter would inherit those of the query before it.
+    return records.where("file IS NOT NULL")
 
 
 def write_warc(records: DataFrame, path: str, **options) -> None:
@@ -96,6 +98,7 @@ def page_records(pages: DataFrame, captured_at: datetime | None = None, min_revi
         "Page-ID": F.col("page_id"),
         "Payload-Length": F.col("size"),
     }
+    header_values = F.array(*(value.cast("string") for value in headers.values()))
     http_head = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
     return rows.select(
         F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
@@ -105,7 +108,7 @@ def page_records(pages: DataFrame, captured_at: datetime | None = None, min_revi
         F.concat(F.lit("sha1:"), F.sha1("html")).alias("payload_digest"),
         F.when(is_revisit, _record_id(F.col("original"), date)).alias("refers_to"),
         F.lit("application/http; msgtype=response").alias("content_type"),
-        F.create_map(*chain(*((F.lit(name), value.cast("string")) for name, value in headers.items()))).alias("headers"),
+        F.map_from_arrays(F.lit(list(headers)), header_values).alias("headers"),
         F.concat(F.lit(http_head), "size").alias("http_head"),
         F.when(~is_revisit, F.col("html").cast("binary")).alias("payload"),
     )
