@@ -48,18 +48,11 @@ def changes(values: np.ndarray) -> np.ndarray:
 
 
 def stable_order(values: np.ndarray) -> np.ndarray:
-    """A stable argsort of values below 2^32. Sorting them together with their places is several times faster."""
-    placed = values.astype(np.uint64) << 32 | np.arange(len(values), dtype=np.uint64)
-    placed.sort()
-    return placed.view(np.int64) & 0xFFFFFFFF
-
-
-def find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which `keys` occur in `sorted_keys`, and the place of each that does."""
-    places = np.searchsorted(sorted_keys, keys)
-    found = places < len(sorted_keys)
-    found[found] = sorted_keys[places[found]] == keys[found]
-    return found, places[found]
+    """A stable argsort of values below 2^32, by 16-bit digits: NumPy sorts only those by radix."""
+    order = values.astype(np.uint16).argsort(kind="stable")
+    if values.max(initial=0) >> 16:
+        order = order.take((values >> 16).astype(np.uint16).take(order).argsort(kind="stable"))
+    return order
 
 
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,3 +95,8 @@ def unpack(column: pa.Array | pa.ChunkedArray, dtype: np.dtype | type = np.uint8
 def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """Each row as an Arrow list."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def nulled(column: pa.ChunkedArray, chosen: np.ndarray) -> pa.ChunkedArray:
+    """The column with null in place of the chosen values."""
+    return column.take(pa.array(np.arange(len(column)), mask=chosen))

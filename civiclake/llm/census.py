@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from civiclake.llm.arrays import changes, find, mix, offsets_of, pack, stable_order, unpack
+from civiclake.llm.arrays import changes, mix, offsets_of, pack, stable_order, unpack
 from civiclake.session import shuffle_partitions
 
 Values = Mapping[str, np.ndarray]
@@ -55,7 +55,7 @@ class Census(NamedTuple):
         order = stable_order(keys.astype(np.uint32))
         order = order[stable_order(keys[order] >> 32)]
         firsts = np.flatnonzero(changes(keys[order]))
-        totals = self._totals({name: np.broadcast_to(value, len(keys)) for name, value in values.items()}, order, firsts)
+        totals = self._totals(values, order, firsts)
         keys = keys[order[firsts]]
         rows = np.flatnonzero(changes(keys >> 32))
         columns = {"tags": keys.astype(np.uint32), **totals}
@@ -76,14 +76,16 @@ class Census(NamedTuple):
             offsets = offsets_of(chosen)[offsets]
             return self._table(bucket["block"], bucket["bucket"], columns, offsets).filter(np.diff(offsets) > 0)
 
-        return reports.groupBy("bucket").applyInArrow(answer, self.schema)
+        # With the shuffle stated here, all later passes over the blocks share it.
+        return reports.groupBy("bucket").applyInArrow(answer, self.schema).repartition("block")
 
     def look_up(self, answers: pa.Table, hashes: np.ndarray) -> tuple[np.ndarray, Values]:
         """Which of a block's `hashes` matter, and their totals; those of the others are 0."""
-        answers = answers.filter(pc.equal(answers["census"], self.name)).sort_by("bucket")
+        answers = answers.filter(pc.equal(answers["census"], self.name))
         tags, offsets = unpack(answers["tags"], np.uint32)
         keys = np.repeat(answers["bucket"].to_numpy(), np.diff(offsets)) << 32 | tags
-        found, places = find(keys, self._keys(hashes))
+        places = pc.index_in(self._keys(hashes), pa.array(keys))
+        found, places = places.is_valid().to_numpy(False), places.drop_null().to_numpy()
         totals = {name: np.zeros(len(hashes), measure.dtype) for name, measure in self.measures.items()}
         for name, values in self._values(answers).items():
             totals[name][found] = values[places]
@@ -96,10 +98,11 @@ class Census(NamedTuple):
         return {name: unpack(table[name], measure.dtype)[0] for name, measure in self.measures.items()}
 
     def _totals(self, values: Values, order: np.ndarray, firsts: np.ndarray) -> Values:
-        return {
-            name: total.reduceat(values[name][order], firsts, dtype=np.int64).clip(max=np.iinfo(dtype).max).astype(dtype)
-            for name, (total, dtype) in self.measures.items()
-        }
+        totals = {}
+        for name, (total, dtype) in self.measures.items():
+            exact = total.reduceat(np.broadcast_to(values[name], len(order))[order], firsts, dtype=np.int64)
+            totals[name] = exact.clip(max=np.iinfo(dtype).max).astype(dtype)
+        return totals
 
     def _table(self, blocks, buckets, columns: Values, offsets: np.ndarray) -> pa.Table:
         packed = {name: pack(values, offsets).cast(pa.binary()) for name, values in columns.items()}

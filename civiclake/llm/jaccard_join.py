@@ -12,11 +12,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civiclake.llm.arrays import changes, lists, offsets_of, ranges, row_sums, rows_of
+from civiclake.llm.arrays import changes, lists, nulled, offsets_of, ranges, row_sums, rows_of
 from civiclake.llm.census import Census, Measure, block_count
 from civiclake.llm.corpus import or_empty
 from civiclake.llm.jaccard_index import links_between
@@ -117,7 +116,7 @@ def _screened_sets(texts: DataFrame, similarity: Similarity, count: int) -> Data
             "digest": block["digest"],
             "set_id": np.arange(len(block)) * count + block["block"][0].as_py(),
             "n_shingles": sizes,
-            "text": pc.if_else(is_suspect, block["text"], None),
+            "text": nulled(block["text"], ~is_suspect),
             "hooks": lists(subsets[hooks].view(np.int64), offsets_of(np.bincount(owners[hooks], minlength=len(block)))),
             "typicality": company / np.maximum(np.bincount(owners[filled], minlength=len(block)), 1),
         }

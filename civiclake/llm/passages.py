@@ -13,9 +13,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from civiclake.llm.arrays import GOLDEN, changes, mix, offsets_of, pack, ranges, stable_order
+from civiclake.llm.arrays import GOLDEN, changes, merge_spans, mix, nulled, offsets_of, pack, ranges, stable_order
 from civiclake.llm.census import Census, Measure
 from civiclake.llm.suffix_array import chunks
 from civiclake.llm.texts import Texts
@@ -28,6 +27,8 @@ _ANCHOR_CHOICES = 23
 # Passages are also cut where their content says so, which makes the middle parts of near copies identical.
 _MEAN_PASSAGE_WINDOWS = 256
 _MAX_PASSAGE_WINDOWS = 1024
+# Text keeps one anchor for longer than this only if it is periodic. Cut this short, its parts are mostly identical.
+_MAX_PERIODIC_WINDOWS = 48
 
 
 def holder_census(name: str, buckets: int) -> Census:
@@ -48,7 +49,7 @@ class Stretches(NamedTuple):
 
 
 class Block:
-    """The rows (block, doc_id, text, ...) of one block, in an order that makes byte positions the same in every pass."""
+    """The rows (block, doc_id, text, ...) of one block, sorted so that byte positions are the same in every pass."""
 
     def __init__(self, rows: pa.Table, window: int):
         self.number = rows["block"][0].as_py()
@@ -66,7 +67,7 @@ class Block:
         borders[offsets] = borders[np.maximum(offsets[1:] - self._window + 1, offsets[:-1])] = True
         starts, anchors = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
         for part in chunks(windows):
-            least = self._anchors(mix(octets[part.start : part.stop + self._window - 8].copy()))
+            least = self._anchors(octets[part.start : part.stop + self._window - 8])
             first = np.flatnonzero(changes(least) | borders[part])
             starts.append(first + part.start)
             anchors.append(least[first])
@@ -94,31 +95,29 @@ class Block:
         """Join neighbouring stretches of one home, or `single` windows, into rows of `PASSAGES`."""
         per_passage = _MEAN_PASSAGE_WINDOWS if single else 2 * _MEAN_PASSAGE_WINDOWS // (self._choices + 1)
         opens = changes(homes) | (changes(stretches.anchors) & (stretches.anchors % per_passage == 0))
-        opens[1:] |= stretches.starts[1:] != stretches.ends[:-1]
+        periodic = stretches.ends - stretches.starts > _MAX_PERIODIC_WINDOWS
+        opens[1:] |= (stretches.starts[1:] != stretches.ends[:-1]) | periodic[1:] | periodic[:-1]
         starts, ends = stretches.starts[opens], stretches.ends[np.roll(opens, -1)]
-        parts = (ends - starts - 1) // _MAX_PASSAGE_WINDOWS + 1
-        starts = np.repeat(starts, parts) + ranges(0, parts) * _MAX_PASSAGE_WINDOWS
-        ends = np.minimum(np.repeat(ends, parts), starts + _MAX_PASSAGE_WINDOWS) + self._window - 1
-        data = [self.texts.data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+        longest = np.where(periodic[opens], _MAX_PERIODIC_WINDOWS, _MAX_PASSAGE_WINDOWS)
+        parts = (ends - starts - 1) // longest + 1
+        starts, ends, longest = (np.repeat(column, parts) for column in (starts, ends, longest))
+        starts += ranges(0, parts) * longest
+        ends = np.minimum(ends, starts + longest) + self._window - 1
         columns = {
             "home": np.repeat(homes[opens], parts).astype(np.int64),
             "block": np.full(len(starts), self.number),
             "start": starts,
             "end": ends,
             "doc_id": self._ids[self.row_at(starts)],
-            "passage": pack(np.concatenate([self.texts.data[:0], *data]), offsets_of(ends - starts)).cast(pa.binary()),
+            "passage": _excerpts(self.texts, starts, ends),
         }
         return settle_copies(pa.table(columns))
 
     def row_at(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.texts.offsets, positions, side="right") - 1
 
-    def _anchors(self, octet_hashes: np.ndarray) -> np.ndarray:
-        first, *others = _octet_steps(self._window - self._choices + 1)[::-1]
-        least = octet_hashes[first:].copy()
-        for step in others:
-            least *= GOLDEN
-            least += octet_hashes[step : step + len(least)]
+    def _anchors(self, octets: np.ndarray) -> np.ndarray:
+        least = _string_hashes(octets, self._window - self._choices + 1)
         covered = 1
         while step := min(covered, self._choices - covered):
             least = np.minimum(least[:-step], least[step:])
@@ -126,19 +125,51 @@ class Block:
         return least
 
 
+def trimmed(passages: pa.Table, window: int) -> pa.Table:
+    """`PASSAGES` in the order of their homes, without the windows that occur only once there.
+
+    The first and the last home may have further passages in other batches, so theirs stay whole.
+    """
+    texts, homes = Texts.of(passages["passage"]), passages["home"].to_numpy()
+    counts = np.diff(texts.offsets) - window + 1
+    windows = ranges(texts.offsets[:-1], counts)
+    kinds = pa.array(_string_hashes(texts.octets(), window)[windows]).dictionary_encode().indices.to_numpy()
+    windows = windows[(np.bincount(kinds)[kinds] > 1) | np.repeat((homes == homes[:1]) | (homes == homes[-1:]), counts)]
+    starts, ends = merge_spans(windows, windows + 1)
+    rows, ends = np.searchsorted(texts.offsets, starts, side="right") - 1, ends + window - 1
+    shifts = (passages["start"].to_numpy() - texts.offsets[:-1])[rows]
+    return _with(passages.take(rows), start=starts + shifts, end=ends + shifts, passage=_excerpts(texts, starts, ends))
+
+
 def settle_copies(passages: pa.Table) -> pa.Table:
     """Pre-aggregate `PASSAGES`: of identical ones, all but those of the first document are repeats outright."""
     kinds = passages["passage"].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
     ids = passages["doc_id"].to_numpy()
     first_id = np.full(len(ids), np.iinfo(np.int64).max)
     np.minimum.at(first_id, kinds, ids)
-    settled = pa.array(ids > first_id[kinds])
-    columns = {
-        # What is settled only passes through a shard, so any will do.
-        "home": pc.if_else(settled, pc.add(passages["start"], passages["block"]), passages["home"]),
-        "passage": pc.if_else(settled, None, passages["passage"]),
-    }
-    return pa.table({name: columns.get(name, passages[name]) for name in passages.column_names})
+    settled = ids > first_id[kinds]
+    # What is settled only passes through a shard, so any will do.
+    homes = np.where(settled, passages["start"], passages["home"])
+    return _with(passages, home=homes, passage=nulled(passages["passage"], settled))
+
+
+def _with(table: pa.Table, **columns) -> pa.Table:
+    return pa.table({name: columns.get(name, table[name]) for name in table.column_names})
+
+
+def _excerpts(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
+    parts = [texts.data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+    return pack(np.concatenate([texts.data[:0], *parts]), offsets_of(ends - starts)).cast(pa.binary())
+
+
+def _string_hashes(octets: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every string of `length` bytes."""
+    octets, (last, *others) = mix(octets.copy()), _octet_steps(length)[::-1]
+    hashes = octets[last:].copy()
+    for step in others:
+        hashes *= GOLDEN
+        hashes += octets[step : step + len(hashes)]
+    return hashes
 
 
 def _octet_steps(length: int) -> list[int]:

@@ -74,7 +74,8 @@ class SpillingQueue:
 
     def __init__(self, memory_bytes: int):
         self._capacity = max(1, memory_bytes // _ITEM_BYTES)
-        self._front, self._horizon = _NO_ITEMS, 0
+        self._front, self._front_size, self._horizon = _NO_ITEMS, 0, 0
+        self._put_back: list[Items] = []
         self._unsorted: list[Items] = []
         self._in_memory: list[Items] = []
         self._on_disk: list[Items] = []
@@ -83,6 +84,8 @@ class SpillingQueue:
 
     def push(self, keys: np.ndarray, payloads: np.ndarray) -> None:
         items = Items(keys, payloads)
+        if len(self._front.keys) > _PEEKS_PER_REFILL * self._front_size:
+            self._shorten_front()
         if (early := keys < self._horizon).any():
             joined = _joined([self._front, items.at(early)])
             self._front, items = joined.at(joined.keys.argsort(kind="stable")), items.at(~early)
@@ -94,14 +97,20 @@ class SpillingQueue:
 
     def peek(self, count: int) -> Items:
         """Up to `count` of the smallest items, in order; none only if the queue is empty."""
+        self._front_size = max(_SAMPLES_PER_REFILL, _PEEKS_PER_REFILL * count)
         if not len(self._front.keys):
-            self._refill(max(_SAMPLES_PER_REFILL, _PEEKS_PER_REFILL * count))
+            self._refill(self._front_size)
         return self._front.at(slice(count))
 
     def drop(self, count: int) -> None:
         """Remove the first `count` items that `peek` gave."""
         self._front = self._front.at(slice(count, None))
 
+    def _shorten_front(self) -> None:
+        """An early push costs as much as the front is long, so the front shrinks when the batches do."""
+        self._put_back.insert(0, self._front.at(slice(self._front_size, None)))
+        self._front, self._horizon = self._front.at(slice(self._front_size)), self._front.keys[self._front_size]
+
     def _spill(self) -> None:
         merged = _merged(self._in_memory + self._unsorted)
         stored = zeros(2 * len(merged.keys), np.int64, memory_bytes=0).reshape(2, -1)
@@ -113,14 +122,14 @@ class SpillingQueue:
     def _refill(self, size: int) -> None:
         if self._unsorted:
             self._sort_new_items()
-        if not (runs := self._on_disk + self._in_memory):
+        if not (runs := self._put_back + self._on_disk + self._in_memory):
             return
         step = size // _SAMPLES_PER_REFILL
         samples = np.sort(np.concatenate([run.keys[step - 1 : size : step] for run in runs]))
         enough = len(samples) >= _SAMPLES_PER_REFILL
         self._horizon = samples[_SAMPLES_PER_REFILL - 1] if enough else max(run.keys[-1] for run in runs)
         heads = []
-        for tier in (self._on_disk, self._in_memory):
+        for tier in (self._put_back, self._on_disk, self._in_memory):
             for place, run in enumerate(tier):
                 # All keys below the horizon move, but of those on it only the oldest `size`: they may be most.
                 below, through = run.keys.searchsorted((self._horizon, self._horizon + 1)).tolist()

@@ -19,11 +19,13 @@ from pyspark.sql.types import StructType
 
 from civiclake.llm.arrays import lists, merge_spans, offsets_of, pack, row_sums, rows_of
 from civiclake.llm.census import block_count
-from civiclake.llm.passages import PASSAGES, Block, holder_census, settle_copies
+from civiclake.llm.passages import PASSAGES, Block, holder_census, settle_copies, trimmed
 from civiclake.llm.spill import Tape, zeros
 from civiclake.llm.suffix_array import chunks, suffix_array
 from civiclake.llm.texts import Spans, Texts
 
+_MIN_WINDOW = 16
+_REPEATS = "block BIGINT, start BIGINT, end BIGINT"
 _OCCURRENCE = np.dtype([(name, np.int64) for name in ("block", "end", "doc_id")])
 
 
@@ -74,6 +76,8 @@ class SubstringDedup(NamedTuple):
 
     def _apply(self, documents: DataFrame, finish: Callable[[Block, Spans], pa.Table], schema: StructType) -> DataFrame:
         """One query whose four passes over the blocks share a single shuffle of the text."""
+        if self.window < _MIN_WINDOW:
+            raise ValueError(f"the window must have at least {_MIN_WINDOW} bytes")
         spark, arrow_schema = documents.sparkSession, to_arrow_schema(schema)
         total_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0]
         count = block_count(spark, total_bytes, self.block_bytes)
@@ -116,17 +120,18 @@ class SubstringDedup(NamedTuple):
         shared_windows = windows.answers(with_blocks(shared_anchors, report_windows, windows.schema))
         passages = with_blocks(shared_anchors.union(shared_windows), pick_passages, PASSAGES)
         shards = passages.repartition(block_count(spark, total_bytes, self.shard_bytes), "home")
-        copies_together = shards.sortWithinPartitions("passage", "doc_id")
-        repeats = copies_together.mapInArrow(self._repeats_in_shard, "block BIGINT, start BIGINT, end BIGINT")
+        repeats = shards.sortWithinPartitions("home").mapInArrow(self._repeats_in_shard, _REPEATS)
         return with_blocks(repeats, cut, schema)
 
     def _repeats_in_shard(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, stops, occurrences = (Tape(dtype, self.memory_bytes) for dtype in (np.uint8, np.int64, _OCCURRENCE))
         size = 0
         for batch in batches:
-            passages = settle_copies(pa.table(batch))
-            yield from passages.filter(passages["passage"].is_null()).select(["block", "start", "end"]).to_batches()
-            passages = passages.drop_null()
+            passages = settle_copies(trimmed(pa.table(batch).drop_null(), self.window))
+            for rows in (pa.table(batch), passages):
+                yield from rows.select(["block", "start", "end"]).filter(rows["passage"].is_null()).to_batches()
+            # Like passages in a row would make periodic text, which induces one suffix at a time.
+            passages = passages.take(np.random.default_rng(0).permutation(len(passages))).drop_null()
             texts = Texts.of(passages["passage"])
             data.append(texts.data)
             stops.append(size + texts.offsets[1:])
@@ -143,7 +148,7 @@ class SubstringDedup(NamedTuple):
             yield pa.record_batch(columns, ["block", "start", "end"])
 
     def _repeated_windows(self, data: np.ndarray, stops: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """For each byte of passages that end at `stops`, whether one with a smaller id has the window starting there."""
+        """For each byte of passages that end at `stops`, whether one with a smaller id has the window there."""
         order, common = suffix_array(data, self.window, self.memory_bytes)
 
         def equal_windows() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -52,10 +52,11 @@ class _Text:
         padded = zeros(size + _COMPARED_AT_ONCE, dtype, memory_bytes)
         self.symbols = padded[:size]
         self._ahead = sliding_window_view(padded, _COMPARED_AT_ONCE)
-        self._greatest = 255 if dtype is np.uint8 else size
+        self._greatest = 0
         self._memory = memory_bytes
 
     def sorted_suffixes(self, depth: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        self._greatest = int(self.symbols.max())
         valleys = self._valleys()
         ranking, names, distinct = self._name_substrings(valleys)
         if distinct < len(valleys):
