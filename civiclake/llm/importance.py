@@ -33,14 +33,18 @@ _TOKEN_CLASSES = bytes(0 if byte in WHITESPACE else 1 + (chr(byte) in string.pun
 
 
 class ImportanceSampler:
-    """The log ratio of the two models for each hash bucket, and the `share` of documents to draw."""
+    """The log ratio of the two models for each hash bucket, and the `share` of documents to draw.
 
-    def __init__(self, spark: SparkSession, log_ratios: np.ndarray, share: float, seed: int = 0):
+    With `or_more`, it draws at least as many documents as the target model explains no worse than the raw one.
+    """
+
+    def __init__(self, spark: SparkSession, log_ratios: np.ndarray, share: float, seed: int = 0, or_more: bool = False):
         if not 0 <= share <= 1:
             raise ValueError("the share of documents to draw must lie between 0 and 1")
         self._ratios = spark.sparkContext.broadcast(np.rint(log_ratios * _SCALE).astype(np.int32))
         self.share = share
         self.seed = seed
+        self.or_more = or_more
 
     @classmethod
     def fit(
@@ -56,18 +60,18 @@ class ImportanceSampler:
         """Fit the raw model on all `documents` (doc_id, text), and the target on those that `labels` rate good.
 
         The target is a sample of at most `max_target_documents` ids. `smoothing` is the pseudo-count of each
-        of its buckets; the raw model is smoothed in proportion, so that rare n-grams weigh nothing. `share`
-        defaults to the good part of the rated documents, or to all if none is rated. Without any target
-        text all weights are equal.
+        of its buckets; the raw model is smoothed in proportion, so that rare n-grams weigh nothing. Without
+        any target text all weights are equal. Unless a `share` is given, it is the good part of the rated
+        documents `or_more`, so input that is cleaner than they are loses no sound text; without ratings, all.
         """
-        rated = ratings(labels)
-        if share is None:
+        rated, or_more = ratings(labels), share is None
+        if or_more:
             share = rated.agg(F.coalesce(F.avg(F.col("good").cast("int")), F.lit(1.0))).first()[0]
         target_ids = training_sample(rated.where("good"), max_target_documents, "doc_id")
         flagged = documents.select("doc_id", "text").join(F.broadcast(target_ids), "doc_id", "left")
         raw, target = _bucket_counts(flagged.selectExpr("text", "good IS NOT NULL AS is_target"), 1 << hash_bits)
         expected = raw * (target.sum() / max(raw.sum(), 1))
-        return cls(documents.sparkSession, np.log((target + smoothing) / (expected + smoothing)), share, seed)
+        return cls(documents.sparkSession, np.log((target + smoothing) / (expected + smoothing)), share, seed, or_more)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """For each row of `documents`, its `doc_id`, `log_weight`, noisy `sampling_key` and whether it is `kept`.
@@ -93,7 +97,8 @@ class ImportanceSampler:
         return materialized(scored.selectExpr("doc_id", "weight", "weight + noise AS key"))
 
     def _is_drawn(self, key: Column, keys: DataFrame) -> Column:
-        wanted = round(self.share * keys.count())
+        total, likely = keys.selectExpr("count(*)", "count_if(weight >= 0)").first()
+        wanted = max(round(self.share * total), likely if self.or_more else 0)
         return key >= _kth_greatest(keys, wanted) if wanted else F.lit(False)
 
     def _weight(self) -> Column:
