@@ -20,22 +20,24 @@ from civiclake.session import materialized
 def connected_components(edges: DataFrame, edges_per_share: int = 1_000_000) -> DataFrame:
     """For `edges` (a, b) between integers, give each `node` a `component`: one node that stands for it.
 
-    The graph is contracted over the shuffle partitions until no edge is left. A task holds about
-    `edges_per_share` of its edges in memory at a time.
+    The graph is contracted over all cores until no edge is left. A task holds about `edges_per_share` of
+    its edges in memory at a time.
     """
     steps = []
     edges = materialized(edges.select("a", "b"))
-    while not steps or not edges.isEmpty():
-        steps.append(materialized(_contract(edges, edges_per_share, seed=len(steps))))
-        renamed = _follow(_follow(edges, "a", steps[-1]), "b", steps[-1])
-        edges = materialized(renamed.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    while (count := edges.count()) or not steps:
+        # The graph shrinks fast, and the fewer shares it is cut into, the more of it each one can contract.
+        tasks = max(count // edges_per_share + 1, edges.sparkSession.sparkContext.defaultParallelism)
+        steps.append(materialized(_contract(edges, tasks, edges_per_share, seed=len(steps)).coalesce(tasks)))
+        renamed = _follow(_follow(edges, "a", steps[-1]), "b", steps[-1]).where("a <> b")
+        edges = materialized(renamed.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct().coalesce(tasks))
     components = steps.pop()
     while steps:
         components = _follow(steps.pop(), "component", components)
     return components
 
 
-def _contract(edges: DataFrame, edges_per_share: int, seed: int) -> DataFrame:
+def _contract(edges: DataFrame, tasks: int, edges_per_share: int, seed: int) -> DataFrame:
     def contract_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         share = []
         for batch in batches:
@@ -47,7 +49,7 @@ def _contract(edges: DataFrame, edges_per_share: int, seed: int) -> DataFrame:
             yield _local_components(share)
 
     # Ranges keep nodes with near numbers together, and still split the edges of a hub.
-    shares = edges.repartitionByRange("a", "b").sortWithinPartitions("a", "b")
+    shares = edges.repartitionByRange("a", "b").sortWithinPartitions("a", "b").coalesce(tasks)
     ranked = shares.selectExpr("a", "b", f"xxhash64({seed}, a) AS rank_a", f"xxhash64({seed}, b) AS rank_b")
     local = ranked.mapInArrow(contract_shares, "node BIGINT, component BIGINT, rank BIGINT")
     return local.groupBy("node").agg(F.min_by("component", "rank").alias("component"))
