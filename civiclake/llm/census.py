@@ -18,14 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.llm.arrays import changes, mix, offsets_of, pack, stable_order, unpack
-from civiclake.session import shuffle_partitions
 
 Values = Mapping[str, np.ndarray]
 
 
 def block_count(spark: SparkSession, total_bytes: int | None, block_bytes: int) -> int:
-    """Enough blocks to bound their size, and to give every shuffle partition work."""
-    return max((total_bytes or 0) // block_bytes + 1, shuffle_partitions(spark))
+    """Enough blocks to bound their size, and to give every core work."""
+    return max((total_bytes or 0) // block_bytes + 1, spark.sparkContext.defaultParallelism)
 
 
 class Measure(NamedTuple):
