@@ -45,6 +45,7 @@ class _Lookups(NamedTuple):
 
 
 def _meetings(sets: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
+    """One row for each set and each `host` that it meets others at, with the `probes` that it makes there."""
     count = block_count(sets.sparkSession, sets.agg(F.sum(F.octet_length("text"))).first()[0], block_bytes)
     lengths = Census(
         "lengths",
@@ -89,6 +90,7 @@ def _meetings(sets: DataFrame, similarity: Similarity, block_bytes: int) -> Data
 
 
 def _plan_lookups(block: pa.Table, lengths: Census, answers: pa.Table, similarity: Similarity) -> _Lookups:
+    """The lists that a block's sets are on, and those that their cheapest allocation probes."""
     sets = similarity.hashed_sets(Texts.of(block["text"]))
     segments = similarity.segments(sets)
     subsets, deletions, sizes = segments.subsets(), segments.deletions(), segments.sizes()
@@ -132,7 +134,7 @@ def _tiles(attendance: DataFrame, tile_bytes: int) -> DataFrame:
     kind = "CASE WHEN component = host THEN 0 WHEN length(probes) > 0 THEN 1 ELSE 2 END"
     rows = attendance.selectExpr("*", f"{kind} AS kind")
     tiles = F.octet_length("text") / tile_bytes
-    chunks = (F.ceil(2 * F.sum(F.when(F.col("kind") == kind, tiles).otherwise(0))) for kind in range(3))
+    chunks = (F.ceil(2 * F.sum(F.when(F.col("kind") == number, tiles).otherwise(0))) for number in range(3))
     layouts = rows.groupBy("host").agg(F.array(*chunks).alias("chunks"), F.sum(tiles).alias("tiles"))
     placed = lookup(rows, materialized(layouts.where("tiles > 1")), ["host"], "left").selectExpr(
         "*",
@@ -147,6 +149,7 @@ def _tiles(attendance: DataFrame, tile_bytes: int) -> DataFrame:
 
 
 def _join_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """Index the tile's sets, probe, and count the shared shingles of each candidate in another component."""
     texts, components = Texts.of(tile["text"]), tile["component"].to_numpy().copy()
     keys, owners = similarity.segments(similarity.hashed_sets(texts)).postings()
     order = np.argsort(keys)

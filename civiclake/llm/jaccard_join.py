@@ -19,7 +19,7 @@ from civiclake.llm.arrays import changes, lists, nulled, offsets_of, ranges, row
 from civiclake.llm.census import Census, Measure, block_count
 from civiclake.llm.corpus import or_empty
 from civiclake.llm.jaccard_index import links_between
-from civiclake.llm.shingle_sets import Similarity
+from civiclake.llm.shingle_sets import Segments, Similarity
 from civiclake.llm.texts import Texts
 from civiclake.operators.components import connected_components
 from civiclake.operators.joins import lookup
@@ -90,7 +90,8 @@ def _screened_sets(texts: DataFrame, similarity: Similarity, count: int) -> Data
     """One row per distinct text. It keeps its `text` only if a similar one may exist."""
     census = Census("subsets", count // 2 + 1, {"holders": Measure(np.add, np.uint16)}, lambda n: n["holders"] > 1)
 
-    def cut(block: pa.Table):
+    def cut(block: pa.Table) -> tuple[pa.Table, np.ndarray, Segments]:
+        """The block's distinct texts, their sets' sizes and their segments."""
         block = block.sort_by("digest")
         block = block.filter(changes(block["digest"].to_numpy()))
         sets = similarity.hashed_sets(Texts.of(block["text"]))

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from civiclake.llm.arrays import lists, merge_spans, offsets_of, pack, row_sums, rows_of
 from civiclake.llm.census import block_count
-from civiclake.llm.passages import PASSAGES, Block, holder_census, settle_copies, trimmed
+from civiclake.llm.passages import PASSAGES, Block, Stretches, holder_census, settle_copies, trimmed
 from civiclake.llm.spill import Tape, zeros
 from civiclake.llm.suffix_array import chunks, suffix_array
 from civiclake.llm.texts import Spans, Texts
@@ -83,7 +83,8 @@ class SubstringDedup(NamedTuple):
         count = block_count(spark, total_bytes, self.block_bytes)
         anchors, windows = holder_census("anchors", count // 2 + 1), holder_census("windows", count // 2 + 1)
 
-        def survey(rows: pa.Table, answers: pa.Table):
+        def sort_out(rows: pa.Table, answers: pa.Table) -> tuple[Block, Stretches, np.ndarray, Stretches]:
+            """The block, its shared stretches with their homes, and the single windows of its crowded ones."""
             block = Block(rows, self.window)
             stretches = block.stretches()
             shared, totals = anchors.look_up(answers, stretches.anchors)
@@ -96,11 +97,11 @@ class SubstringDedup(NamedTuple):
             return block.report(anchors, block.stretches())
 
         def report_windows(rows: pa.Table, answers: pa.Table) -> pa.Table:
-            block, _, _, singles = survey(rows, answers)
+            block, _, _, singles = sort_out(rows, answers)
             return block.report(windows, singles)
 
         def pick_passages(rows: pa.Table, answers: pa.Table) -> pa.Table:
-            block, calm, homes, singles = survey(rows, answers)
+            block, calm, homes, singles = sort_out(rows, answers)
             shared, totals = windows.look_up(answers, singles.anchors)
             crowded = block.passages(singles.at(shared), totals["home"][shared], single=True)
             return pa.concat_tables([block.passages(calm, homes), crowded])
