@@ -22,13 +22,15 @@ from civiclake.session import materialized
 
 CONTEXT_CHARS = 48
 
+_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+_QUOTED_VALUE = r"""(?<=[=:]["']|[=:] ["'])[^\s"']++(?=["'])"""
+_BARE_VALUE = r"""(?<=\w=)[^\s"'&;,=][^\s"'&;,]{5,}+"""
+_URL_PASSWORD = r"(?<=\w:)[^\s/:@]{6,}+(?=@\w)"
+# With its further parts or its padding, unless an equals sign after it assigns something.
+_LONG_TOKEN = r"""[\w+/-]{16,}+(?:(?:\.[\w-]{12,}+){0,2}={0,2}(?!(?<==)[\w"']))?"""
+# The two cheap tests in front rule out nearly every position of ordinary text.
 _CANDIDATE = (
-    r"(?<![\w+/-])(?:"
-    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
-    r"""|(?=[^\s"']{6})(?:(?<=[=:]["']|[=:] ["'])[^\s"']++(?=["'])|(?<=\w=)[^\s"'&;,=][^\s"'&;,]{5,}+"""
-    r"|(?<=\w:)[^\s/:@]{6,}+(?=@\w)"
-    r"|[\w+/-]{16,}+(?:\.[\w-]{12,}+){0,2}={0,2}(?![\w\"'])"
-    r"|[\w+/-]{16,}+))"
+    rf"""(?<![\w+/-])(?=[^\s"']{{6}})(?:{_PRIVATE_KEY}|{_QUOTED_VALUE}|{_BARE_VALUE}|{_URL_PASSWORD}|{_LONG_TOKEN})"""
 )
 # How the tokens of common issuers and key formats begin.
 _ISSUER = r"^(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|[sr]k[-_]|xox[abprs]-|hf_|eyJ|-----BEGIN)"

@@ -30,6 +30,8 @@ LEAKS = [
     ('{{"user": "ann", "password": "{}"}}', made_up(11) + "!"),
     ("mysql://admin:{}@db.invalid/shop", made_up(14)),
     ("curl -H 'Authorization: Bearer {}'", made_up(32)),
+    ("curl -H 'Authorization: Bearer {}'", f"eyJ{made_up(33)}.eyJ{made_up(50)}.{made_up(43)}"),
+    ("Keep this:\n{}\nThanks", f"-----BEGIN PRIVATE KEY-----\n{made_up(64)}\nab==\n-----END PRIVATE KEY-----"),
     ("filler " * 20_000 + "api_key: {}", made_up(28)),
 ]
 HARMLESS = [
