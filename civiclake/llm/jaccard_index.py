@@ -30,9 +30,11 @@ def links_between(sets: DataFrame, similarity: Similarity, block_bytes: int, til
 
     Meetings are named after the smallest component number around, so large components should have small ones.
     """
-    attendance = materialized(_meetings(sets, similarity, block_bytes))
-    tiles = _tiles(attendance, tile_bytes).groupBy("host", "tile_row", "tile_column")
-    return tiles.applyInArrow(lambda tile: _join_tile(tile, similarity), "a BIGINT, b BIGINT")
+    blocks = block_count(sets.sparkSession, sets.agg(F.sum(F.octet_length("text"))).first()[0], block_bytes)
+    attendance = materialized(_meetings(sets, similarity, blocks).coalesce(blocks))
+    tiles = _tiles(attendance, tile_bytes, blocks).groupBy("host", "tile_row", "tile_column")
+    links = tiles.applyInArrow(lambda tile: _join_tile(tile, similarity), "a BIGINT, b BIGINT")
+    return links.coalesce(blocks * (block_bytes // tile_bytes + 1))
 
 
 class _Lookups(NamedTuple):
@@ -44,9 +46,8 @@ class _Lookups(NamedTuple):
     hosts: np.ndarray
 
 
-def _meetings(sets: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
+def _meetings(sets: DataFrame, similarity: Similarity, count: int) -> DataFrame:
     """One row for each set and each `host` that it meets others at, with the `probes` that it makes there."""
-    count = block_count(sets.sparkSession, sets.agg(F.sum(F.octet_length("text"))).first()[0], block_bytes)
     lengths = Census(
         "lengths",
         count,
@@ -125,7 +126,7 @@ def _medians(values: np.ndarray, owners: np.ndarray, defaults: np.ndarray) -> np
     return medians
 
 
-def _tiles(attendance: DataFrame, tile_bytes: int) -> DataFrame:
+def _tiles(attendance: DataFrame, tile_bytes: int, tasks: int) -> DataFrame:
     """Cut each meeting into chunks, and give a tile to every two chunks that can hold a new link.
 
     The host's own component comes first, then the guests that probe, then those that are only probed.
@@ -136,7 +137,7 @@ def _tiles(attendance: DataFrame, tile_bytes: int) -> DataFrame:
     tiles = F.octet_length("text") / tile_bytes
     chunks = (F.ceil(2 * F.sum(F.when(F.col("kind") == number, tiles).otherwise(0))) for number in range(3))
     layouts = rows.groupBy("host").agg(F.array(*chunks).alias("chunks"), F.sum(tiles).alias("tiles"))
-    placed = lookup(rows, materialized(layouts.where("tiles > 1")), ["host"], "left").selectExpr(
+    placed = lookup(rows, materialized(layouts.where("tiles > 1").coalesce(tasks)), ["host"], "left").selectExpr(
         "*",
         "pmod(xxhash64(set_id), chunks[kind]) + array(0, chunks[0], chunks[0] + chunks[1])[kind] AS chunk",
         "if(kind = 0, chunks[0], 0) AS first",

@@ -72,18 +72,21 @@ def _groups(documents: DataFrame, similarity: Similarity, block_bytes: int, tile
         texts = documents.select("doc_id", _digest().alias("digest"), "text")
         members = materialized(texts.select("doc_id", "digest", F.octet_length("text").alias("n_bytes")))
         blocks = block_count(documents.sparkSession, members.agg(F.sum("n_bytes")).first()[0], block_bytes)
-        sets = materialized(_screened_sets(texts.drop("doc_id"), similarity, blocks))
+        # No step takes more tasks than there are blocks: most move a few bytes per document, or only the suspects.
+        sets = materialized(_screened_sets(texts.drop("doc_id"), similarity, blocks).coalesce(blocks))
         suspects = sets.where("text IS NOT NULL")
-        cores = materialized(_largest_first(connected_components(_links_to_pivots(suspects, similarity))))
-        so_far = _with_component(suspects, cores).select("set_id", "component", "text")
-        merges = materialized(connected_components(links_between(so_far, similarity, block_bytes // 2, tile_bytes)))
+        cores = _largest_first(connected_components(_links_to_pivots(suspects, similarity, blocks)), blocks)
+        so_far = _with_component(suspects, cores).select("set_id", "component", "text").coalesce(blocks)
+        merges = connected_components(links_between(so_far, similarity, block_bytes // 2, tile_bytes))
+        merges = materialized(merges.selectExpr("node AS component", "component AS merged").coalesce(blocks))
 
-    merges = merges.selectExpr("node AS component", "component AS merged")
     components = lookup(_with_component(sets, cores), merges, ["component"], "left")
     components = components.selectExpr("digest", "n_shingles", "coalesce(merged, component) AS component")
-    rows = materialized(lookup(members.drop("n_bytes"), components, ["digest"]))
-    named = lookup(rows, rows.groupBy("component").agg(F.min("doc_id").alias("first_id")), ["component"])
-    return named.withColumn("component_id", F.expr("if(n_shingles = 0, doc_id, first_id)"))
+    rows = materialized(lookup(members.drop("n_bytes"), components, ["digest"]).coalesce(blocks))
+    groups = rows.where("n_shingles > 0").groupBy("component")
+    firsts = groups.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("size")).where("size > 1")
+    named = lookup(rows, materialized(firsts.coalesce(blocks)), ["component"], "left")
+    return named.withColumn("component_id", F.coalesce("first_id", "doc_id"))
 
 
 def _screened_sets(texts: DataFrame, similarity: Similarity, count: int) -> DataFrame:
@@ -141,7 +144,7 @@ def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield batch.take(pa.array(places.values(), pa.int64()))
 
 
-def _links_to_pivots(suspects: DataFrame, similarity: Similarity) -> DataFrame:
+def _links_to_pivots(suspects: DataFrame, similarity: Similarity, tasks: int) -> DataFrame:
     """Verify each set against the most typical one on each of its hooks, its shared subsets of least signature."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,17 +158,21 @@ def _links_to_pivots(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     pivots = hooked.groupBy("hook").agg(F.max(F.struct("typicality", "b", "n_shingles")).alias("pivot"))
     sizes = "n_shingles, pivot.n_shingles"
     possible = f"b <> pivot.b AND 100 * least({sizes}) >= {similarity.percent} * greatest({sizes})"
-    pairs = lookup(hooked, pivots, ["hook"]).where(possible).selectExpr("pivot.b AS a", "b").distinct()
+    pairs = lookup(hooked, pivots.coalesce(tasks), ["hook"]).where(possible).selectExpr("pivot.b AS a", "b")
+    pairs = pairs.coalesce(tasks).distinct()
     for side in "ba":
+        texts = suspects.selectExpr(f"set_id AS {side}", f"text AS text_{side}")
         # As an outer join, which never broadcasts the pairs: all those of one pivot would end up in its task.
-        pairs = lookup(pairs, suspects.selectExpr(f"set_id AS {side}", f"text AS text_{side}"), [side], "left")
-    return pairs.mapInArrow(verify, "a BIGINT, b BIGINT")
+        pairs = lookup(pairs.coalesce(tasks), texts, [side], "left")
+    return pairs.coalesce(tasks).mapInArrow(verify, "a BIGINT, b BIGINT")
 
 
-def _largest_first(components: DataFrame) -> DataFrame:
+def _largest_first(components: DataFrame, tasks: int) -> DataFrame:
     """Renumber components so that larger ones sort before smaller ones, and all before single sets."""
-    sized = lookup(components, components.groupBy("component").count(), ["component"])
-    return sized.selectExpr("node AS set_id", f"component - shiftleft(ceil(log2(count)), {_SET_ID_BITS}) AS component")
+    components = materialized(components.coalesce(tasks))
+    sized = lookup(components, components.groupBy("component").count().coalesce(tasks), ["component"])
+    renumbered = f"component - shiftleft(ceil(log2(count)), {_SET_ID_BITS}) AS component"
+    return materialized(sized.selectExpr("node AS set_id", renumbered).coalesce(tasks))
 
 
 def _with_component(sets: DataFrame, cores: DataFrame) -> DataFrame:
