@@ -6,21 +6,25 @@ sequence shrinks to the cheapest length that holds its contents (Friesen and Lan
 Packing", 1986; Ding et al., "Fewer Truncations Improve Language Modeling", 2024).
 
 Only lengths are shuffled. A hash deals them into shards of bounded size, each a fair sample of all lengths,
-so packing the shards apart wastes little more than one sequence each.
+so packing the shards apart wastes little more than one sequence each. Equal rows travel as counts, which are
+spread evenly over the shards.
 """
 
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civiclake.operators.joins import lookup
 from civiclake.session import materialized
 
 DEFAULT_LENGTHS = (512, 1024, 2048, 4096, 8192)
 
+_PIECE = ["doc_id", "token_start", "n_tokens"]
 _PLAN = (
     "doc_id BIGINT, token_start BIGINT, n_tokens BIGINT, sequence_id BIGINT, sequence_length BIGINT, position BIGINT"
 )
@@ -46,17 +50,15 @@ def pack_sequences(
         raise ValueError("at least one sequence length is needed, and all must be positive")
     longest = max(costs)
     sized = documents.selectExpr("bigint(doc_id) AS doc_id", "greatest(bigint(n_tokens), 0) AS total")
-    pieces = materialized(
-        sized.selectExpr("*", f"explode(sequence(0L, greatest(total - 1, 0), {longest}L)) AS token_start").selectExpr(
-            "doc_id", "token_start", f"least(total - token_start, {longest}) AS n_tokens"
-        )
-    )
-    shards = pieces.count() // pieces_per_shard + 1
+    cut = sized.selectExpr("*", f"explode(sequence(0L, greatest(total - 1, 0), {longest}L)) AS token_start")
+    cut = cut.selectExpr("doc_id", "token_start", f"least(total - token_start, {longest}) AS n_tokens")
+    pieces = materialized(cut.groupBy(*_PIECE).count())
+    shards = (pieces.agg(F.sum("count")).first()[0] or 0) // pieces_per_shard + 1
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         number = shard["shard"][0].as_py()
         order = [(key, "ascending") for key in ("n_tokens", "doc_id", "token_start")]
-        shard = shard.drop_columns("shard").sort_by(order)
+        shard = shard.select(_PIECE).take(np.repeat(np.arange(len(shard)), shard["copies"].to_numpy())).sort_by(order)
         places, lengths = best_fit(shard["n_tokens"].to_pylist(), costs)
         columns = {
             "sequence_id": [place and place[0] * shards + number for place in places],
@@ -67,7 +69,11 @@ def pack_sequences(
             shard = shard.append_column(name, pa.array(values, pa.int64()))
         return shard
 
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64(*pieces.columns), F.lit(shards)))
+    dealt = pieces.selectExpr("*", f"explode(sequence(0L, least(count, {shards}) - 1)) AS turn").selectExpr(
+        *_PIECE,
+        f"(pmod(xxhash64({', '.join(_PIECE)}), {shards}) + turn) % {shards} AS shard",
+        f"(count - turn - 1) DIV {shards} + 1 AS copies",
+    )
     return dealt.groupBy("shard").applyInArrow(pack_shard, _PLAN)
 
 
@@ -100,15 +106,20 @@ def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[tup
 
 
 def fill_sequences(plan: DataFrame, documents: DataFrame, padding_id: int) -> DataFrame:
-    """Carry out a plan of `pack_sequences` on `documents` (doc_id, ids), whose ids must be unique and not null.
+    """Carry out a plan of `pack_sequences` on `documents` (doc_id, ids).
 
-    Returns each `sequence_id` with its padded `ids` and the `positions` at which its pieces begin.
+    Returns each `sequence_id` with its padded `ids` and the `positions` at which its pieces begin. Repeated rows
+    each fill their own place and null is an id like any other. Different tokens under one id are an error, as the
+    plan cannot tell them apart.
     """
     piece = F.struct("position", F.slice("ids", F.col("token_start") + 1, F.col("n_tokens")).alias("ids"))
-    placed = plan.where("sequence_id IS NOT NULL").join(documents.select("doc_id", "ids"), "doc_id")
+    tokens = documents.select("doc_id", "ids").where("size(ids) > 0").distinct()
+    placed = lookup(plan.where("sequence_id IS NOT NULL"), tokens, ["doc_id"])
     sequences = placed.groupBy("sequence_id", "sequence_length").agg(
         F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("n_tokens").alias("used")
     )
     padding = F.array_repeat(F.lit(padding_id), F.expr("int(sequence_length - used)"))
-    ids = F.concat(F.flatten("pieces.ids"), padding)
+    is_contested = F.size(F.array_distinct("pieces.position")) < F.size("pieces")
+    refusal = F.raise_error(F.lit("documents with different tokens share an id"))
+    ids = F.when(is_contested, refusal).otherwise(F.concat(F.flatten("pieces.ids"), padding))
     return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.position").alias("positions"))
