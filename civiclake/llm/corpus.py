@@ -57,4 +57,15 @@ def ratings(labels: DataFrame) -> DataFrame:
 
 def training_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     """At most `size` rows, drawn by a hash of `keys`, so that every run and retry draws the same."""
-    return rows.orderBy(F.xxhash64(*keys), *keys).limit(size)
+    return shortlist(rows, size, *keys).orderBy(F.xxhash64(*keys), *keys).limit(size)
+
+
+def shortlist(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """The rows whose `keys` have the least hashes: about twice `size` keys, however many there are.
+
+    A sort with a limit alone would send `size` rows of every partition to one task.
+    """
+    rank = F.xxhash64(*keys)
+    distinct = rows.agg(F.approx_count_distinct(rank)).first()[0]
+    span = (1 << 64) * (2 * size + 64) // max(distinct, 1)
+    return rows.where(rank <= min(span, 1 << 64) - (1 << 63) - 1)

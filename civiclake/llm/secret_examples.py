@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.llm.corpus import or_empty, training_sample
+from civiclake.session import materialized
 
 _ALPHANUMERIC = string.ascii_letters + string.digits
 # Prefixes of widely used token formats, with the characters and the length of what follows.
@@ -46,7 +47,7 @@ def starter_findings(
     A few English words stand in where the corpus is empty.
     """
     sample = training_sample(documents.select("doc_id", "text", or_empty(path).alias("path")), max_documents, "doc_id")
-    words = sample.select("doc_id", "path", F.posexplode(F.split("text", r"\s+")).alias("place", "word"))
+    words = materialized(sample).select("doc_id", "path", F.posexplode(F.split("text", r"\s+")).alias("place", "word"))
     drawn = training_sample(words.where(F.col("word").rlike(r"^\D{1,40}$")), count, "doc_id", "place").collect()
     writer = _Writer([row.word for row in drawn] + _PLAIN_WORDS, [row.path for row in drawn] or _PATHS, seed)
     findings = [writer.finding(is_secret=number % 3 == 0) for number in range(count)]
