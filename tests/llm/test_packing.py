@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import groupby
 
 import pytest
+from pyspark.errors import PySparkException
 
 from civiclake.llm.packing import best_fit, fill_sequences, pack_sequences, training_costs
 from tests.builders import values
@@ -62,6 +63,26 @@ def test_a_plan_is_filled_with_ids_and_padding(spark):
     assert values(filled, "ids", "positions") == [([1, 2, 3, 4], [0]), ([5, 6, 7, 0], [0, 2])]
 
 
+def test_a_mass_of_repeated_rows_is_spread_over_all_shards(spark):
+    rows = [(None, 9)] * 995 + [(1, 20)] * 3
+    plan = pack_sequences(lengths_of(spark, rows), COSTS, pieces_per_shard=100).collect()
+    assert Counter((piece.doc_id, piece.n_tokens) for piece in plan) == Counter(rows)
+    per_shard = Counter(piece.sequence_id % 10 for piece in plan if piece.doc_id is None)
+    assert sorted(per_shard.values()) == [99] * 5 + [100] * 5
+
+
+def test_repeated_rows_and_null_ids_are_filled_and_a_shared_id_is_refused(spark):
+    def filled(rows):
+        documents = spark.createDataFrame(rows, "doc_id BIGINT, ids ARRAY<INT>")
+        plan = pack_sequences(documents.selectExpr("doc_id", "size(ids) AS n_tokens"), {3: 1})
+        return values(fill_sequences(plan, documents, padding_id=0), "ids")
+
+    rows = [(1, [1, 2]), (1, [1, 2]), (None, [3, 4]), (1, None)]
+    assert filled(rows) == [[1, 2, 0], [1, 2, 0], [3, 4, 0]]
+    with pytest.raises(PySparkException, match="share an id"):
+        filled([(1, [1, 2]), (1, [3, 4])])
+
+
 def test_an_empty_table_gives_an_empty_plan_and_no_lengths_an_error(spark):
     assert pack_sequences(lengths_of(spark, [])).count() == 0
     with pytest.raises(ValueError):
