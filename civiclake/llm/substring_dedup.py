@@ -19,22 +19,29 @@ from pyspark.sql.types import StructType
 
 from civiclake.llm.arrays import lists, merge_spans, offsets_of, pack, row_sums, rows_of
 from civiclake.llm.census import block_count
+from civiclake.llm.corpus import or_empty
 from civiclake.llm.passages import PASSAGES, Block, Stretches, holder_census, settle_copies, trimmed
 from civiclake.llm.spill import Tape, zeros
 from civiclake.llm.suffix_array import chunks, suffix_array
 from civiclake.llm.texts import Spans, Texts
+from civiclake.operators.joins import lookup
+from civiclake.session import materialized
 
 _MIN_WINDOW = 16
+# What a row weighs in a block beside its text.
+_ROW_BYTES = 32
 _REPEATS = "block BIGINT, start BIGINT, end BIGINT"
 _OCCURRENCE = np.dtype([(name, np.int64) for name in ("block", "end", "doc_id")])
 
+_Finish = Callable[[Block, Spans], pa.Table]
+
 
 class SubstringDedup(NamedTuple):
     """Removes each byte covered by a string of `window` bytes that also starts in a document with a smaller id.
 
     Matches never cross documents and are judged on the input, not on what is left. Repeats within one
     document, or between rows with the same id, stay. A null text is empty; a row with a null id neither
-    loses nor causes the loss of anything.
+    loses nor causes the loss of anything. Repeated rows each get their result, however many they are.
 
     The other settings never change the result. They are the text per block, the text of the corpus per
     shard, the memory per array or queue before it spills, and the documents from which an anchor is crowded.
@@ -68,32 +75,61 @@ class SubstringDedup(NamedTuple):
             kept = _cut(block.texts, _whole_characters(block.texts, removed)).to_pylist()
             is_null = block.rows["text"].is_null().to_numpy()
             texts = pa.array([text.decode(errors="replace") for text in kept], pa.string(), mask=is_null)
-            return block.rows.set_column(block.rows.column_names.index("text"), "text", texts).drop_columns("block")
+            return block.rows.set_column(block.rows.column_names.index("text"), "text", texts).select(names)
 
         names = [name if name in ("doc_id", "text") else f"_{place}" for place, name in enumerate(documents.columns)]
         renamed = documents.toDF(*names)
         return self._apply(renamed, rewrite, renamed.schema).toDF(*documents.columns)
 
-    def _apply(self, documents: DataFrame, finish: Callable[[Block, Spans], pa.Table], schema: StructType) -> DataFrame:
-        """One query whose four passes over the blocks share a single shuffle of the text."""
+    def _apply(self, documents: DataFrame, finish: _Finish, schema: StructType) -> DataFrame:
+        """Rows equal in id and text share a block, so a mass of them sends only one there and copies its result."""
         if self.window < _MIN_WINDOW:
             raise ValueError(f"the window must have at least {_MIN_WINDOW} bytes")
+        row_hash, row_bytes = F.xxhash64("doc_id", "text"), F.octet_length(or_empty("text")) + _ROW_BYTES
+        is_mass = F.sum(row_bytes) - F.max(row_bytes) > self.block_bytes // 4
+        sizes = documents.groupBy(row_hash.alias("hash")).agg(
+            is_mass.alias("is_mass"), F.when(is_mass, F.max(row_bytes)).otherwise(F.sum(row_bytes)).alias("n_bytes")
+        )
+        total_bytes, has_masses = sizes.agg(F.sum("n_bytes"), F.bool_or("is_mass")).first()
+        if not has_masses:
+            return self._in_blocks(documents, total_bytes, finish, schema)
+
+        def finish_with_mass(block: Block, removed: Spans) -> pa.Table:
+            return finish(block, removed).append_column("mass", block.rows["mass"])
+
+        masses, is_listed = materialized(sizes.where("is_mass").select("hash")), row_hash == F.col("hash")
+        massed = documents.join(masses, is_listed, "left_semi")
+        massed = massed.withColumn("mass", F.concat_ws(" ", "doc_id", F.sha2("text", 256)))
+        delegates = materialized(massed.dropDuplicates(["mass"]))
+        thinned = documents.join(masses, is_listed, "left_anti").unionByName(delegates, allowMissingColumns=True)
+        with_mass = StructType([*schema]).add("mass", "string")
+        finished = materialized(self._in_blocks(thinned, total_bytes, finish_with_mass, with_mass))
+
+        carried = documents.drop("doc_id", "text").columns
+        outcomes = materialized(finished.where("mass IS NOT NULL").drop(*carried))
+        copies = lookup(massed.select("mass", *carried), outcomes, ["mass"])
+        return finished.where("mass IS NULL").unionByName(copies).drop("mass")
+
+    def _in_blocks(
+        self, documents: DataFrame, total_bytes: int | None, finish: _Finish, schema: StructType
+    ) -> DataFrame:
+        """One query whose four passes over the blocks share a single shuffle of the text."""
         spark, arrow_schema = documents.sparkSession, to_arrow_schema(schema)
-        total_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0]
+        window, crowd, search = self.window, self.crowd, _SuffixSearch(self.window, self.memory_bytes)
         count = block_count(spark, total_bytes, self.block_bytes)
         anchors, windows = holder_census("anchors", count // 2 + 1), holder_census("windows", count // 2 + 1)
 
         def sort_out(rows: pa.Table, answers: pa.Table) -> tuple[Block, Stretches, np.ndarray, Stretches]:
             """The block, its shared stretches with their homes, and the single windows of its crowded ones."""
-            block = Block(rows, self.window)
+            block = Block(rows, window)
             stretches = block.stretches()
             shared, totals = anchors.look_up(answers, stretches.anchors)
-            crowded = totals["holders"] >= self.crowd
+            crowded = totals["holders"] >= crowd
             calm = shared & ~crowded
             return block, stretches.at(calm), totals["home"][calm], block.single_windows(stretches.at(crowded))
 
         def report_anchors(rows: pa.Table) -> pa.Table:
-            block = Block(rows, self.window)
+            block = Block(rows, window)
             return block.report(anchors, block.stretches())
 
         def report_windows(rows: pa.Table, answers: pa.Table) -> pa.Table:
@@ -107,7 +143,7 @@ class SubstringDedup(NamedTuple):
             return pa.concat_tables([block.passages(calm, homes), crowded])
 
         def cut(rows: pa.Table, repeats: pa.Table) -> pa.Table:
-            block = Block(rows, self.window)
+            block = Block(rows, window)
             removed = _maximal(block.texts, repeats["start"].to_numpy(), repeats["end"].to_numpy())
             return finish(block, removed).cast(arrow_schema)
 
@@ -121,10 +157,17 @@ class SubstringDedup(NamedTuple):
         shared_windows = windows.answers(with_blocks(shared_anchors, report_windows, windows.schema))
         passages = with_blocks(shared_anchors.union(shared_windows), pick_passages, PASSAGES)
         shards = passages.repartition(block_count(spark, total_bytes, self.shard_bytes), "home")
-        repeats = shards.sortWithinPartitions("home").mapInArrow(self._repeats_in_shard, _REPEATS)
+        repeats = shards.sortWithinPartitions("home").mapInArrow(search.repeats_in_shard, _REPEATS)
         return with_blocks(repeats, cut, schema)
 
-    def _repeats_in_shard(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+class _SuffixSearch(NamedTuple):
+    """The work of one shard's task: from its passages to the spans that the blocks must cut."""
+
+    window: int
+    memory_bytes: int
+
+    def repeats_in_shard(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, stops, occurrences = (Tape(dtype, self.memory_bytes) for dtype in (np.uint8, np.int64, _OCCURRENCE))
         size = 0
         for batch in batches:

@@ -2,8 +2,10 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from civiclake.llm import queries
 from civiclake.llm.corpus import Corpus
@@ -50,6 +52,34 @@ def test_spans_equal_brute_force(spark, dedup):
     assert values(dedup.spans(with_clashing_columns(documents_of(spark, rows)))) == brute_force(rows, dedup.window)
 
 
+def test_masses_of_repeated_rows_lose_and_cause_losses_like_single_ones(spark):
+    dice = random.Random(0)
+    first, second, third = ("".join(dice.choices("abcdefgh", k=120)) for _ in range(3))
+    repeated = [(2, first + second), (2, third), (None, first), (None, None), (4, None), (4, "")]
+    rows = [(1, first), (3, second + third), (None, ""), *repeated * 200]
+    dedup = SubstringDedup(block_bytes=6000)
+    numbered = [(*row, number, {"number": number}) for number, row in enumerate(rows)]
+    documents = spark.createDataFrame(numbered, "doc_id INT, text STRING, mass INT NOT NULL, hash MAP<STRING, INT>")
+
+    assert values(dedup.spans(documents)) == brute_force(rows)
+    left = {(2, first + second): second, (3, second + third): ""}
+    cut = dedup.remove(documents)
+    assert cut.dtypes == documents.dtypes
+    assert sorted(cut.collect(), key=lambda row: row.mass) == [
+        (key, left.get((key, text), text), *others) for key, text, *others in numbered
+    ]
+
+
+def test_a_mass_of_repeated_rows_never_meets_in_one_block(spark):
+    def block_size(block, removed):
+        return pa.table({"rows": pa.repeat(len(block.rows), len(block.rows))})
+
+    documents = documents_of(spark, [(1, prose(random.Random(0), 1)), (None, None)] * 1000).select("doc_id", "text")
+    blocks = SubstringDedup(block_bytes=6000)._apply(documents, block_size, StructType.fromDDL("rows BIGINT"))
+    sizes = values(blocks, "rows")
+    assert len(sizes) == 2000 and max(sizes) <= 2
+
+
 def test_a_match_never_crosses_two_documents(spark):
     text = "".join(random.Random(0).choices("abcdefgh", k=160))
     rows = [(1, text[:80]), (2, text[80:]), (3, text[35:125])]
