@@ -3,9 +3,10 @@
 One census measures the index lists, and each set allocates its probes to the shortest. A list within one
 component costs nothing, so a mass of linked copies asks for nothing. A second census tells the sets on the
 lists that are probed where to meet their probers. Such a meeting is cut into tiles of bounded size. A text
-goes once to each of its tiles, where the index is probed and candidates are verified; pairs are never rows.
+goes once to each of its tiles, where the index is probed and candidates are verified; only links become rows.
 """
 
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,7 @@ from civiclake.session import materialized
 _NOWHERE = np.iinfo(np.int64).max
 _COMPONENTS = {"low": Measure(np.minimum, np.int64), "high": Measure(np.maximum, np.int64)}
 _ATTENDANCE = "host BIGINT, set_id BIGINT, component BIGINT, text STRING, probes BINARY"
+_PAIR_COLUMNS = ["a", "b", "n_shared", "n_union"]
 
 
 def links_between(sets: DataFrame, similarity: Similarity, block_bytes: int, tile_bytes: int) -> DataFrame:
@@ -30,10 +32,22 @@ def links_between(sets: DataFrame, similarity: Similarity, block_bytes: int, til
 
     Meetings are named after the smallest component number around, so large components should have small ones.
     """
+    return _in_tiles(sets, similarity, block_bytes, tile_bytes, _spanning_edges, "a BIGINT, b BIGINT")
+
+
+def similar_sets(sets: DataFrame, similarity: Similarity, block_bytes: int, tile_bytes: int) -> DataFrame:
+    """Every two similar `sets` (set_id, text), once: `a` < `b`, with `n_shared` of their `n_union` shingles."""
+    apart, schema = sets.withColumn("component", F.col("set_id")), ", ".join(f"{name} BIGINT" for name in _PAIR_COLUMNS)
+    return _in_tiles(apart, similarity, block_bytes, tile_bytes, _similar_pairs, schema).distinct()
+
+
+def _in_tiles(
+    sets: DataFrame, similarity: Similarity, block_bytes: int, tile_bytes: int, join: Callable, schema: str
+) -> DataFrame:
     blocks = block_count(sets.sparkSession, sets.agg(F.sum(F.octet_length("text"))).first()[0], block_bytes)
     attendance = materialized(_meetings(sets, similarity, blocks).coalesce(blocks))
     tiles = _tiles(attendance, tile_bytes, blocks).groupBy("host", "tile_row", "tile_column")
-    links = tiles.applyInArrow(lambda tile: _join_tile(tile, similarity), "a BIGINT, b BIGINT")
+    links = tiles.applyInArrow(lambda tile: join(tile, similarity), schema)
     return links.coalesce(blocks * (block_bytes // tile_bytes + 1))
 
 
@@ -149,9 +163,33 @@ def _tiles(attendance: DataFrame, tile_bytes: int, tasks: int) -> DataFrame:
     )
 
 
-def _join_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Index the tile's sets, probe, and count the shared shingles of each candidate in another component."""
-    texts, components = Texts.of(tile["text"]), tile["component"].to_numpy().copy()
+def _spanning_edges(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """Merge components as their links turn up, which spares the verification of all further links between them."""
+    components, edges = tile["component"].to_numpy().copy(), []
+    for prober, partners, _, _ in _matches(tile, similarity, components):
+        joined = np.append(np.unique(components[partners]), components[prober])
+        edges += [(joined.min(), component) for component in joined if component != joined.min()]
+        components[np.isin(components, joined)] = joined.min()
+    return pa.table(list(np.array(edges, np.int64).reshape(-1, 2).T), ["a", "b"])
+
+
+def _similar_pairs(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    ids, pairs = tile["set_id"].to_numpy(), [np.empty((len(_PAIR_COLUMNS), 0), np.int64)]
+    for prober, partners, shared, union in _matches(tile, similarity, ids):
+        ends = ids[prober], ids[partners]
+        pairs.append(np.stack([np.minimum(*ends), np.maximum(*ends), shared, union]))
+    return pa.table(list(np.hstack(pairs)), _PAIR_COLUMNS)
+
+
+def _matches(
+    tile: pa.Table, similarity: Similarity, components: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Index the tile's sets, probe, and count the shared shingles of each candidate in another component.
+
+    Yields each prober that has similar sets, those sets, and the sizes of the intersections and unions.
+    The caller may merge `components` between two probers.
+    """
+    texts = Texts.of(tile["text"])
     keys, owners = similarity.segments(similarity.hashed_sets(texts)).postings()
     order = np.argsort(keys)
     keys, owners = keys[order], owners[order]
@@ -165,7 +203,7 @@ def _join_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     in_company = np.bincount(sets.members)[sets.members] > 1
     members, offsets = sets.members[in_company], offsets_of(in_company)[sets.offsets]
     at_most, chunks = np.diff(offsets), tile["chunk"].fill_null(0).to_numpy()
-    on_diagonal, edges = tile["tile_row"][0].as_py() == tile["tile_column"][0].as_py(), []
+    on_diagonal = tile["tile_row"][0].as_py() == tile["tile_column"][0].as_py()
 
     for prober in np.flatnonzero(np.diff(probe_offsets)).tolist():
         own = slice(*probe_offsets[prober : prober + 2])
@@ -180,8 +218,6 @@ def _join_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
         is_marked[marked] = True
         shared = row_sums(is_marked[members[ranges(offsets[found], at_most[found])]], offsets_of(at_most[found]))
         is_marked[marked] = False
-        if (linked := np.unique(components[found[similarity.holds(shared, sizes[found], sizes[prober])]])).size:
-            joined = np.append(linked, components[prober])
-            edges += [(joined.min(), component) for component in joined if component != joined.min()]
-            components[np.isin(components, joined)] = joined.min()
-    return pa.table(list(np.array(edges, np.int64).reshape(-1, 2).T), ["a", "b"])
+        if (is_similar := similarity.holds(shared, sizes[found], sizes[prober])).any():
+            partners, shared = found[is_similar], shared[is_similar]
+            yield prober, partners, shared, sizes[partners] + sizes[prober] - shared

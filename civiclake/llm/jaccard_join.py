@@ -6,9 +6,12 @@
 3. Each remaining set is verified against a few typical sets that it shares a segment with. That links the
    bulk of every large group with work in proportion to its size.
 4. `jaccard_index` finds every link that is still missing between the components so far.
+
+Groups need only enough links to span them. `jaccard_links` leaves out step 3 and keeps every link.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from civiclake.llm.arrays import changes, lists, nulled, offsets_of, ranges, row_sums, rows_of
 from civiclake.llm.census import Census, Measure, block_count
 from civiclake.llm.corpus import or_empty
-from civiclake.llm.jaccard_index import links_between
+from civiclake.llm.jaccard_index import links_between, similar_sets
 from civiclake.llm.shingle_sets import Segments, Similarity
 from civiclake.llm.texts import Texts
 from civiclake.operators.components import connected_components
@@ -60,20 +63,57 @@ def drop_near_duplicates(
     return distinct.join(firsts.select(key), "key", "left_semi").select("row.*")
 
 
+class Links(NamedTuple):
+    """The whole result of a Jaccard join. Equal texts form one class, and are never paired with each other.
+
+    `members` has each row's `doc_id`, its `class_id` and its `n_links`: the other rows that it is similar to.
+    `pairs` has every two similar classes once: `class_a` < `class_b`, the smallest ids in them, `doc_id_a` and
+    `doc_id_b`, and the `n_shared` of their `n_union` shingles, whose ratio is `jaccard`.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def jaccard_links(
+    documents: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = 4 << 20, tile_bytes: int = 1 << 19
+) -> Links:
+    """Every link behind the `near_duplicate_groups`, which also says how odd rows and the settings are treated.
+
+    The work follows the number of pairs, which in a group of different, similar texts is the square of its size.
+    Class ids mean nothing beyond one result.
+    """
+    with default_setting(documents.sparkSession, _FREE_SHUFFLES, "true"):
+        members, sets, blocks = _members_and_sets(documents, similarity, block_bytes)
+        suspects = sets.where("text IS NOT NULL").select("set_id", "text")
+        pairs = materialized(similar_sets(suspects, similarity, block_bytes // 2, tile_bytes))
+
+    described = sets.selectExpr("digest", "set_id AS class_id", "n_shingles")
+    rows = materialized(lookup(members, described, ["digest"]).select("doc_id", "class_id", "n_shingles"))
+    classes = rows.where("n_shingles > 0").groupBy("class_id")
+    classes = materialized(classes.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows")))
+    for side in "ab":
+        known = classes.toDF(f"class_{side}", f"doc_id_{side}", f"rows_{side}")
+        pairs = lookup(pairs.withColumnRenamed(side, f"class_{side}"), known, [f"class_{side}"])
+
+    partners = pairs.selectExpr("stack(2, class_a, rows_b, class_b, rows_a) AS (class_id, others)")
+    reached = partners.union(classes.selectExpr("class_id", "rows - 1"))
+    counted = lookup(rows, reached.groupBy("class_id").agg(F.sum("others").alias("n_links")), ["class_id"], "left")
+    named = ["class_a", "class_b", "doc_id_a", "doc_id_b", "n_shared", "n_union"]
+    return Links(
+        counted.selectExpr("doc_id", "class_id", "coalesce(n_links, 0) AS n_links"),
+        pairs.selectExpr(*named, "n_shared / n_union AS jaccard"),
+    )
+
+
 def _digest() -> Column:
     return F.unhex(F.sha2(or_empty("text"), 256))
 
 
 def _groups(documents: DataFrame, similarity: Similarity, block_bytes: int, tile_bytes: int) -> DataFrame:
-    if not 0 < similarity.percent <= 100 or similarity.width < 1:
-        raise ValueError("the similarity must lie between 1 and 100 percent, and shingles need a word")
     # Every step is stored, so its shuffle files can go at once rather than when they are garbage collected.
     with default_setting(documents.sparkSession, _FREE_SHUFFLES, "true"):
-        texts = documents.select("doc_id", _digest().alias("digest"), "text")
-        members = materialized(texts.select("doc_id", "digest", F.octet_length("text").alias("n_bytes")))
-        blocks = block_count(documents.sparkSession, members.agg(F.sum("n_bytes")).first()[0], block_bytes)
-        # No step takes more tasks than there are blocks: most move a few bytes per document, or only the suspects.
-        sets = materialized(_screened_sets(texts.drop("doc_id"), similarity, blocks).coalesce(blocks))
+        members, sets, blocks = _members_and_sets(documents, similarity, block_bytes)
         suspects = sets.where("text IS NOT NULL")
         cores = _largest_first(connected_components(_links_to_pivots(suspects, similarity, blocks)), blocks)
         so_far = _with_component(suspects, cores).select("set_id", "component", "text").coalesce(blocks)
@@ -82,13 +122,27 @@ def _groups(documents: DataFrame, similarity: Similarity, block_bytes: int, tile
 
     components = lookup(_with_component(sets, cores), merges, ["component"], "left")
     components = components.selectExpr("digest", "n_shingles", "coalesce(merged, component) AS component")
-    rows = materialized(lookup(members.drop("n_bytes"), components, ["digest"]).coalesce(blocks))
+    rows = materialized(lookup(members, components, ["digest"]).coalesce(blocks))
     groups = rows.where("n_shingles > 0").groupBy("component")
     firsts = groups.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("size")).where("size > 1")
     named = lookup(rows, materialized(firsts.coalesce(blocks)), ["component"], "left")
     return named.withColumn("component_id", F.coalesce("first_id", "doc_id"))
 
 
+def _members_and_sets(
+    documents: DataFrame, similarity: Similarity, block_bytes: int
+) -> tuple[DataFrame, DataFrame, int]:
+    """Each row's `doc_id` and `digest`, the `_screened_sets`, and the number of blocks that the text fills."""
+    if not 0 < similarity.percent <= 100 or similarity.width < 1:
+        raise ValueError("the similarity must lie between 1 and 100 percent, and shingles need a word")
+    texts = documents.select("doc_id", _digest().alias("digest"), "text")
+    members = materialized(texts.select("doc_id", "digest", F.octet_length("text").alias("n_bytes")))
+    blocks = block_count(documents.sparkSession, members.agg(F.sum("n_bytes")).first()[0], block_bytes)
+    # No step takes more tasks than there are blocks: most move a few bytes per document, or only the suspects.
+    sets = materialized(_screened_sets(texts.drop("doc_id"), similarity, blocks).coalesce(blocks))
+    return members.drop("n_bytes"), sets, blocks
+
+
 def _screened_sets(texts: DataFrame, similarity: Similarity, count: int) -> DataFrame:
     """One row per distinct text. It keeps its `text` only if a similar one may exist."""
     census = Census("subsets", count // 2 + 1, {"holders": Measure(np.add, np.uint16)}, lambda n: n["holders"] > 1)

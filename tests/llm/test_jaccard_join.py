@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import combinations, permutations
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from civiclake.llm.jaccard_index import links_between
-from civiclake.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from civiclake.llm.jaccard_join import drop_near_duplicates, jaccard_links, near_duplicate_groups
 from civiclake.llm.shingle_sets import Similarity
 from civiclake.llm.texts import Texts
 from tests.builders import values
@@ -80,6 +81,32 @@ def test_groups_equal_brute_force(spark):
     assert values(found) == in_order(expected)
 
 
+def test_pairs_and_link_counts_equal_brute_force(spark):
+    related = related_texts()
+    rows = [*enumerate([*related, *related[:9], *ODD_TEXTS * 2, "Crew came É", "crew\tCAME É"])]
+    rows += [rows[0], (None, related[130])]
+    sets, first_id = [shingles(text) for _, text in rows], {}
+    for key, text in rows:
+        first_id.setdefault(text, key)
+    linked = links(sets)
+
+    members, pairs = jaccard_links(with_clashing_columns(documents_of(spark, rows)), tile_bytes=12_000)
+
+    counts = Counter(row for link in linked for row in link)
+    assert values(members, "doc_id", "n_links") == in_order([(key, counts[row]) for row, (key, _) in enumerate(rows)])
+    assert members.select("class_id").distinct().count() == len({text or "" for _, text in rows})
+    firsts = {tuple(sorted(first_id[rows[row][1]] for row in link)) for link in linked}
+    overlaps = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in firsts if a != b]
+    ends = [f"{end}(doc_id_a, doc_id_b)" for end in ("least", "greatest")]
+    assert values(pairs, *ends, "n_shared", "n_union", "jaccard") == in_order(
+        [(a, b, shared, union, shared / union) for a, b, shared, union in overlaps]
+    )
+
+
+def test_an_empty_table_has_no_members_and_no_pairs(spark):
+    assert [part.count() for part in jaccard_links(documents_of(spark, []))] == [0, 0]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(random.Random(0))
     rows = [(2, text), (2, text), (3, text + " more"), (None, text), (4, None), (5, ""), (5, ""), (None, "alone")]
