@@ -45,14 +45,14 @@ def page_entries(
     as_sent = f"STRUCT<{', '.join(f'{name}: STRING' for name in quoted.values())}>"
     as_columns = f"ARRAY<STRUCT<{', '.join(f'{column}: STRING' for column in fields)}>>"
 
-    # The parser respells unquoted fractions, 1.50 as 1.5. The rare page with any is parsed again
+    # The parser respells unquoted fractions, 1.50 as 1.5, and -0 as 0. The rare page with any is parsed again
     # with those numbers in quotes, so that they keep their text.
     values = ", ".join(f"record.{column}" for column in fields)
     is_fraction = r"value < ':' AND value RLIKE r'\A-?\d+\.\d+(E-?\d+)?\z'"
     has_fraction = f"exists(array({values}), value -> {is_fraction})"
     if location_members:
         has_fraction += rf""" OR record.location RLIKE r'"(?:{"|".join(location_members)})":-?\d+\.'"""
-    respelled = F.expr(f"exists(records, record -> {has_fraction})")
+    respelled = F.expr(f"exists(records, record -> {has_fraction})") | F.col("body").rlike(r"-0\s*[,}]")
     names = [*(name for name in fields.values() if name.isidentifier()), *location_members]
     exact = parse_page(quoted_numbers(F.col("body"), names), as_sent).cast(as_columns)
 

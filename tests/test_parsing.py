@@ -59,6 +59,12 @@ def test_fields_keep_their_text(spark):
     assert found == [(0, "1.50", "12345678901234567890123", " É\n", None), (1, "07302", "1e3", "true", None)]
 
 
+def test_a_negative_zero_keeps_its_sign(spark):
+    body = '[{"city": -0 , "status": 0, "landmark": "Gate -0, east", "location": {"human_address": {"zip": -0}}}]'
+    loaded = screen_pages(pages_of(spark, page(body)))
+    assert values(loaded, "city", "status", "landmark", "addr_zip") == [("-0", "0", "Gate -0, east", "-0")]
+
+
 def test_a_record_is_refused_whole_with_all_its_faults(spark):
     bad = record(2, incident_zip="21341-4410", agency="A" * 51)
     pages = pages_of(spark, page([record(1, agency="🌳" * 50), bad]), page("[{", 100))
