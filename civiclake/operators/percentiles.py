@@ -2,37 +2,55 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.operators.joins import lookup
 from civiclake.session import materialized
 
 BINS_PER_DOUBLING = 64
+SLICES = 1 << 16
 
 
 def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
     """Per group, `row_count` and, for each named percent p, the integer `value` at rank ceil(p * n / 100).
 
     No group is sorted or gathered. A histogram on a logarithmic scale, of at most a few thousand bins,
-    tells which bin holds each wanted rank; only the distinct values of those bins are then ranked.
+    tells which bin holds each wanted rank. Those bins are cut into `SLICES`, and the wanted slices again,
+    until each holds one value. `rows` are read twice, however often that takes.
     """
     scaled = f"signum({value}) * log2(1 + abs(CAST({value} AS DOUBLE))) * {BINS_PER_DOUBLING}"
     binned = rows.where(f"{value} IS NOT NULL").selectExpr(*keys, value, f"floor({scaled}) AS bin")
 
     group = Window.partitionBy(*keys)
     totals = {"row_count": F.sum("count").over(group), "through": F.sum("count").over(group.orderBy("bin"))}
-    bins = binned.groupBy(*keys, "bin").count().withColumns(totals)
-    # Whether a bin, or later a value, whose `count` rows end at rank `through` holds a wanted rank.
+    bins = binned.groupBy(*keys, "bin").agg(F.count("*").alias("count"), *_extremes(value)).withColumns(totals)
+    # Whether a bin, or later a slice, whose `count` rows end at rank `through` holds a wanted rank.
     holds = {
         name: f"(row_count * {percent} + 99) DIV 100 BETWEEN through - count + 1 AND through"
         for name, percent in percents.items()
     }
-    wanted = bins.where(" OR ".join(holds.values())).selectExpr(*keys, "bin", "row_count", "through - count AS below")
-
-    in_wanted_bins = lookup(binned, materialized(wanted), [*keys, "bin"])
-    values = in_wanted_bins.groupBy(*keys, "bin", "row_count", "below", value).count()
-    in_bin = Window.partitionBy(*keys, "bin").orderBy(value)
-    ranked = values.withColumn("through", F.col("below") + F.sum("count").over(in_bin))
-    picks = [F.expr(f"max({value}) FILTER (WHERE {condition}) AS {name}") for name, condition in holds.items()]
-    return ranked.groupBy(*keys, "row_count").agg(*picks)
+    is_wanted = " OR ".join(holds.values())
+    wanted = materialized(bins.where(is_wanted))
+
+    in_wanted_bins = lookup(binned, wanted.select(*keys, "bin"), [*keys, "bin"])
+    values = materialized(in_wanted_bins.groupBy(*keys, "bin", value).count())
+    while not wanted.where("low < high").isEmpty():
+        wanted = materialized(_sliced(wanted, values, keys, value).where(is_wanted))
+    picks = [F.expr(f"max(low) FILTER (WHERE {condition}) AS {name}") for name, condition in holds.items()]
+    return wanted.groupBy(*keys, "row_count").agg(*picks)
+
+
+def _sliced(ranges: DataFrame, values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Cut each of the `ranges` into at most `SLICES` of equal width, and rank those by the counted `values`."""
+    bounds = ranges.selectExpr(*keys, "bin", "row_count", "low", "high", "through - count AS below")
+    inside = lookup(values, bounds, [*keys, "bin"]).where(f"{value} BETWEEN low AND high")
+    number = F.expr(f"({value} - low) DIV ((high - low) DIV {SLICES} + 1) AS slice")
+    slices = inside.groupBy(*keys, "bin", "row_count", "below", number)
+    counted = slices.agg(F.sum("count").alias("count"), *_extremes(value))
+    in_range = Window.partitionBy(*keys, "below").orderBy("slice")
+    return counted.withColumn("through", F.col("below") + F.sum("count").over(in_range))
+
+
+def _extremes(value: str) -> list[Column]:
+    return [F.min(value).alias("low"), F.max(value).alias("high")]

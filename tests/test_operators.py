@@ -125,6 +125,8 @@ def test_exact_percentiles(spark):
     dice = random.Random(0)
     samples = {
         None: [dice.choice([0, 7, -(10**15), dice.randrange(10**12), 10**9 + dice.randrange(9)]) for _ in range(777)],
+        "dense": [2**62 + dice.randrange(2 ** dice.randrange(1, 55)) for _ in range(300)],
+        "extremes": [-(2**63), 1 - 2**63, 2**63 - 2, 2**63 - 1],
         "one": [5],
         "ten": list(range(-5, 5)),
     }
