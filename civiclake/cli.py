@@ -313,13 +313,17 @@ def _recover(warehouse: Warehouse, args: Namespace) -> bool:
 @_command(
     "stream",
     _option("table", choices=["bronze", *_BRONZE_STREAMS]),
+    _FIRST,
+    _LAST,
     _option("--every", type=float, help="seconds to pause before catching up again; by default it does so once"),
 )
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
-    """Keep bronze current from landing pages, or another table from bronze."""
+    """Keep bronze current from the landing pages of all or some days, or another table from all of bronze."""
+    if args.table != "bronze" and (args.first or args.last):
+        raise SystemExit("--first and --last choose landed days, so they apply to `stream bronze` only")
     while True:
         if args.table == "bronze":
-            layers.ingest_pages(warehouse, warehouse.landing.stream()).awaitTermination()
+            layers.ingest_pages(warehouse, warehouse.landing.stream(days=_days(args))).awaitTermination()
         else:
             _BRONZE_STREAMS[args.table](warehouse, warehouse.bronze.stream()).awaitTermination()
         if args.every is None:

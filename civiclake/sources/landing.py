@@ -82,18 +82,25 @@ class LandingArea:
 
         Executors list the folders and share out their files, so no one process holds the names of all pages.
         """
-        return self._pages_in(name for day, name in self._current_folders().items() if day in days)
+        return self._pages_in(self._names_of(days))
 
-    def stream(self, pages_per_batch: int = 100_000) -> DataFrame:
-        """The non-empty pages of the folders that `read` sees now. Started anew, it delivers those landed since."""
+    def stream(self, pages_per_batch: int = 100_000, days: Days = ALL_DAYS) -> DataFrame:
+        """The non-empty pages that `read` sees now in `days`. Started anew, it delivers those landed since.
+
+        A file stream lists its folders in one process. Restarts of one stream may each take other `days`, so
+        a long history can be worked through without ever listing it whole.
+        """
         reader = self.root.spark.readStream.options(maxFilesPerTrigger=pages_per_batch, **ANY_FILE_AGE)
-        texts = reader.text(f"{self.root.pattern(self._current_folders().values())}/*.json", wholetext=True)
+        texts = reader.text(f"{self.root.pattern(self._names_of(days))}/*.json", wholetext=True)
         return _as_pages(texts.selectExpr(*_FILE_COLUMNS))
 
     def unused_folders(self) -> list[str]:
         """Superseded folders, for a retention policy to expire. `write` removes only those it created."""
         return sorted(f"{self.root.uri}/{name}" for name in self._superseded())
 
+    def _names_of(self, days: Days) -> list[str]:
+        return [name for day, name in self._current_folders().items() if day in days]
+
     def _pages_in(self, names: Iterable[str]) -> DataFrame:
         spark, uris = self.root.spark, pa.array([f"{self.root.uri}/{name}" for name in names], pa.string())
         files = spark.createDataFrame(pa.table({"uri": uris})).mapInArrow(_list_pages, _LISTING)

@@ -48,6 +48,15 @@ def test_the_stages_can_be_run_one_by_one(run, warehouse, source):
     assert published(warehouse) == [(DAY, 1)]
 
 
+def test_a_stream_works_through_the_landed_days_in_parts(run, warehouse, source):
+    assert run("extract", EVE, source) == run("extract", DAY, source) == 0
+    for days, keys in [(["--first", DAY], [2]), (["--last", EVE], [2, 3]), ([], [2, 3])]:
+        assert run("stream", "bronze", *days) == 0
+        assert values(warehouse.bronze.read(), "unique_key") == keys
+    with pytest.raises(SystemExit, match="stream bronze"):
+        run("stream", "silver", "--first", DAY)
+
+
 def test_upkeep_leaves_a_sound_warehouse_as_it_is(run, warehouse, source, capsys):
     assert run("extract", DAY, source) == run("recover") == 0
     for name in ("reland", "late-updates", "withdrawals"):
