@@ -59,12 +59,15 @@ def likeness(first: Column, second: Column) -> Column:
     return 1 - F.bit_count(first.bitwiseXOR(second)) / BITS
 
 
-def near_pairs(prints: DataFrame, radius: int = 3, blocks: int = 6) -> DataFrame:
+def near_pairs(prints: DataFrame, radius: int = 3, blocks: int = 6, chunk_size: int = 1024) -> DataFrame:
     """Every two different values of `fingerprint` within `radius` bits, once: `a` < `b` and their `distance`.
 
     Equal fingerprints count as one and null ones not at all. There are C(blocks, radius) tables, whose keys
     have (blocks - radius) / blocks of the bits. Choose `blocks` so that the keys outnumber the fingerprints:
     the default's 20 tables of 32 bits suit a few billion. A pair comes only from the first table that has it.
+
+    Near copies crowd under few keys. Such a key is cut into chunks of about `chunk_size` fingerprints, and every two
+    chunks meet under a join key of their own, which spreads the comparisons and never changes the result.
     """
     if not 0 <= radius < blocks <= BITS:
         raise ValueError("there must be more blocks than the radius, and at most 64")
@@ -73,10 +76,13 @@ def near_pairs(prints: DataFrame, radius: int = 3, blocks: int = 6) -> DataFrame
     tables = f"array({', '.join(f'{mask}L' for mask in masks)})"
     distinct = prints.select("fingerprint").dropna().distinct()
     entries = distinct.selectExpr("fingerprint", f"posexplode({tables}) AS (table, mask)")
-    left, right = (entries.selectExpr("table", "fingerprint & mask AS key", f"fingerprint AS {side}") for side in "ab")
+    placed = _in_chunks(entries.selectExpr("table", "fingerprint & mask AS key", "fingerprint"), chunk_size)
+    left = placed.where("own <= other").selectExpr("table", "key", "own AS low", "other AS high", "fingerprint AS a")
+    right = placed.where("own >= other").selectExpr("table", "key", "other AS low", "own AS high", "fingerprint AS b")
     first_table = f"array_position(transform({tables}, mask -> (a ^ b) & mask), 0L) - 1"
-    near = left.join(right, ["table", "key"]).where(f"a < b AND bit_count(a ^ b) <= {radius} AND table = {first_table}")
-    return near.selectExpr("a", "b", "bit_count(a ^ b) AS distance")
+    is_new_pair = f"(low < high OR a < b) AND bit_count(a ^ b) <= {radius} AND table = {first_table}"
+    near = left.join(right, ["table", "key", "low", "high"]).where(is_new_pair)
+    return near.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "bit_count(a ^ b) AS distance")
 
 
 def neighbourhoods(prints: DataFrame, radius: int = 3, blocks: int = 6) -> DataFrame:
@@ -92,5 +98,14 @@ def neighbourhoods(prints: DataFrame, radius: int = 3, blocks: int = 6) -> DataF
     return reached.agg((F.sum("rows") - 1).alias("n_links"), F.min("id").alias("first_near_id"))
 
 
+def _in_chunks(entries: DataFrame, chunk_size: int) -> DataFrame:
+    """Each table entry with its `own` chunk, once for each `other` chunk of its key. Nearly all keys have one."""
+    sizes = entries.groupBy("table", "key").agg(F.ceil(F.count("*") / chunk_size).alias("chunks"))
+    sized = lookup(entries, materialized(sizes.where("chunks > 1")), ["table", "key"], "left").fillna({"chunks": 1})
+    return sized.selectExpr(
+        *entries.columns, "pmod(xxhash64(fingerprint), chunks) AS own", "explode(sequence(0L, chunks - 1)) AS other"
+    )
+
+
 def _signed(bits: int) -> int:
     return bits - (bits >> (BITS - 1) << BITS)

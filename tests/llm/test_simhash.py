@@ -58,6 +58,7 @@ def test_block_tables_find_each_pair_within_the_radius_once(spark, radius, block
 
     pairs = [(a, b, distance(a, b)) for a, b in combinations(distinct, 2) if distance(a, b) <= radius]
     assert values(near_pairs(prints, radius, blocks)) == pairs
+    assert values(near_pairs(prints, radius, blocks, chunk_size=3)) == pairs
     near = {centre: [key for key, value in rows if distance(centre, value) <= radius] for centre in distinct}
     assert values(neighbourhoods(prints, radius, blocks)) == [(key, len(ids) - 1, ids[0]) for key, ids in near.items()]
 
