@@ -4,9 +4,16 @@ Each term of a text votes on each of 64 bits: with its weight where its hash has
 zero (Charikar, 2002). Two fingerprints within a small Hamming distance agree on most of their blocks, so one
 table per choice of blocks finds them all by an equality join (Manku, Jain and Das Sarma, "Detecting
 Near-Duplicates for Web Crawling", 2007).
+
+That suits texts that are all but equal. At a Jaccard similarity of 0.8, 15% of the bits differ, and 64 bits cannot
+tell that from chance in a large corpus. `set_fingerprints` therefore have 512, and `near_copies` searches them
+through tables of sampled bits.
 """
 
+import math
+import random
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -14,15 +21,21 @@ from pyspark.sql import functions as F
 
 from civiclake.llm.corpus import or_empty
 from civiclake.operators.joins import lookup
-from civiclake.session import materialized
+from civiclake.session import default_setting, materialized
 
 BITS = 64
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A set fingerprint has this many parts of 64 bits.
+PARTS = 8
+# Sets of Jaccard similarity 0.8 have a cosine of 8/9 or more, so they differ in 78 of 512 bits, give or take 8.
+NEAR_COPY_RADIUS = 112
 
 # One 64-bit sum counts the votes for two bits, one in each half.
 _LANES = 32
 _BOTH_HALVES = 1 << _LANES | 1
 _LOW_HALF = (1 << _LANES) - 1
 _MAX_WEIGHT = 8
+_TABLES_PER_PASS = 16
 
 
 def fingerprints(documents: DataFrame, keys: Sequence[str] = ("doc_id",), width: int = 5) -> DataFrame:
@@ -34,9 +47,7 @@ def fingerprints(documents: DataFrame, keys: Sequence[str] = ("doc_id",), width:
     Votes are summed before the shuffle, which moves 264 bytes per document.
     """
     names = [f"key_{place}" for place in range(len(keys))]
-    words = F.array_remove(F.split(F.lower(or_empty("text")), r"[\x20\x09-\x0D]"), "")
-    # Exploding a single value keeps the optimizer from splitting the text again for each use of its words.
-    split = documents.select(*keys, F.xxhash64("text"), F.explode(F.array(words))).toDF(*names, "text_hash", "words")
+    split = _words(documents, keys).toDF(*names, "text_hash", "words")
     shifted = ", ".join(f"slice(words, {step + 1}, greatest(size(words) - {width - 1}, 1))" for step in range(width))
     parts = [f"word_{step}" for step in range(width)]
     shingles = split.selectExpr(*names, "text_hash", f"inline_outer(arrays_zip({shifted})) AS ({', '.join(parts)})")
@@ -47,11 +58,26 @@ def fingerprints(documents: DataFrame, keys: Sequence[str] = ("doc_id",), width:
         f"xxhash64({', '.join(parts)}) AS hash",
         f"least(({length} + {width - 1}) DIV {width}, {_MAX_WEIGHT}) AS weight",
     )
-    ones = (F.expr(f"sum((shiftright(hash, {bit}) & {_BOTH_HALVES}) * weight) AS ones_{bit}") for bit in range(_LANES))
-    votes = terms.groupBy(*names, "text_hash").agg(F.sum("weight").alias("total"), *ones)
-    in_favour = (f"shiftright(ones_{bit % _LANES}, {bit - bit % _LANES}) & {_LOW_HALF}" for bit in range(BITS))
-    bits = (f"if(2 * ({weight}) > total, {_signed(1 << bit)}L, 0L)" for bit, weight in enumerate(in_favour))
-    return votes.selectExpr(*names, " | ".join(bits)).toDF(*keys, "fingerprint")
+    return _vote(terms, [*names, "text_hash"]).drop("text_hash").toDF(*keys, "fingerprint")
+
+
+def set_fingerprints(documents: DataFrame, keys: Sequence[str] = ("doc_id",), width: int = 5) -> DataFrame:
+    """Like `fingerprints`, but a `set_fingerprint` of 512 bits, as an array of `PARTS` numbers.
+
+    Each distinct shingle has one vote, however long or frequent, so the distance follows the Jaccard similarity.
+    The shingle of least hash breaks ties. Null texts and those without words share one fingerprint.
+    """
+    names = [f"key_{place}" for place in range(len(keys))]
+    text = [*names, "text_hash"]
+    starts = f"sequence(1, greatest(size(words) - {width - 1}, 1))"
+    shingles = f"array_distinct(transform({starts}, start -> xxhash64(slice(words, start, {width}))))"
+    sets = _words(documents, keys).toDF(*text, "words").selectExpr(*text, f"explode(array({shingles})) AS shingles")
+    voters = "if(size(shingles) % 2 = 0, concat(shingles, array(array_min(shingles))), shingles) AS voters"
+    ballots = sets.selectExpr(*text, voters).selectExpr("*", f"explode(sequence(0, {PARTS - 1})) AS part")
+    terms = ballots.selectExpr(*text, "part", "explode(voters) AS shingle")
+    parts = _vote(terms.selectExpr(*text, "part", "xxhash64(shingle, part) AS hash", "1L AS weight"), [*text, "part"])
+    whole = parts.groupBy(*text).agg(F.sort_array(F.collect_list(F.struct("part", "bits")))["bits"])
+    return whole.drop("text_hash").toDF(*keys, "set_fingerprint")
 
 
 def likeness(first: Column, second: Column) -> Column:
@@ -89,7 +115,7 @@ def neighbourhoods(prints: DataFrame, radius: int = 3, blocks: int = 6) -> DataF
     """For each distinct fingerprint of `prints` (doc_id, fingerprint), what lies within `radius` bits of it.
 
     `n_links` is the number of other rows that one of its rows is near, and `first_near_id` the smallest id
-    among them and itself. Copies are counted, never paired.
+    among them and itself. Copies are counted, never paired. For edited copies, use `near_copies`.
     """
     classes = materialized(prints.groupBy("fingerprint").agg(F.count("*").alias("rows"), F.min("doc_id").alias("id")))
     both_ways = near_pairs(classes, radius, blocks).selectExpr("stack(2, a, b, b, a) AS (centre, fingerprint)")
@@ -98,6 +124,72 @@ def neighbourhoods(prints: DataFrame, radius: int = 3, blocks: int = 6) -> DataF
     return reached.agg((F.sum("rows") - 1).alias("n_links"), F.min("id").alias("first_near_id"))
 
 
+def near_copies(
+    prints: DataFrame, radius: int = NEAR_COPY_RADIUS, miss_rate: float = 1e-3, chunk_size: int = 1024
+) -> DataFrame:
+    """The `neighbourhoods` of `prints` (doc_id, set_fingerprint); null fingerprints are left out.
+
+    The default radius reaches texts of Jaccard similarity 0.8 or more, half of those at 0.64 and few below 0.5.
+    Keys grow with the corpus, so that each holds at most about a quarter of `chunk_size` fingerprints. There are as
+    many tables as it takes to overlook a pair at the very radius with a chance of `miss_rate` at most; for closer
+    pairs that chance falls steeply. Tables are joined a few at a time, and pairs are counted without being stored.
+    """
+    if not (0 <= radius < PARTS * BITS // 2 and 0 < miss_rate < 1):
+        raise ValueError("the radius must be less than half of the bits, and the miss rate between 0 and 1")
+    with default_setting(prints.sparkSession, FREE_SHUFFLES, "true"):
+        equal = prints.where("set_fingerprint IS NOT NULL").groupBy(F.col("set_fingerprint").alias("fingerprint"))
+        counted = equal.agg(F.count("*").alias("rows"), F.min("doc_id").alias("id"))
+        classes = materialized(counted.withColumn("centre", F.monotonically_increasing_id()))
+        masks = _sampled_masks((4 * classes.count() // chunk_size).bit_length(), radius, miss_rate)
+        starts = range(0, len(masks), _TABLES_PER_PASS)
+        passes = [materialized(_reached(classes, masks, start, radius, chunk_size)) for start in starts]
+    reached = reduce(DataFrame.union, passes).groupBy("centre")
+    totals = reached.agg((F.sum("rows") - 1).alias("n_links"), F.min("id").alias("first_near_id"))
+    return classes.join(totals, "centre").selectExpr("fingerprint AS set_fingerprint", "n_links", "first_near_id")
+
+
+def _words(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `keys`, a hash of the text and its lower-cased words."""
+    words = F.array_remove(F.split(F.lower(or_empty("text")), r"[\x20\x09-\x0D]"), "")
+    # Exploding a single value keeps the optimizer from splitting the text again for each use of its words.
+    return documents.select(*keys, F.xxhash64("text"), F.explode(F.array(words)))
+
+
+def _vote(terms: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per `keys`, the `bits` that are set in the `hash` of more than half of the terms, by `weight`."""
+    ones = (F.expr(f"sum((shiftright(hash, {bit}) & {_BOTH_HALVES}) * weight) AS ones_{bit}") for bit in range(_LANES))
+    votes = terms.groupBy(*keys).agg(F.sum("weight").alias("total"), *ones)
+    in_favour = (f"shiftright(ones_{bit % _LANES}, {bit - bit % _LANES}) & {_LOW_HALF}" for bit in range(BITS))
+    bits = (f"if(2 * ({weight}) > total, {_signed(1 << bit)}L, 0L)" for bit, weight in enumerate(in_favour))
+    return votes.selectExpr(*keys, f"{' | '.join(bits)} AS bits")
+
+
+def _sampled_masks(key_bits: int, radius: int, miss_rate: float) -> list[int]:
+    """One mask per table. Tables take the parts in turn, so evenly spread differences are the worst case."""
+    agreeing = (1 - radius / (PARTS * BITS)) ** key_bits
+    count = 1 if agreeing == 1 else PARTS * math.ceil(math.log(miss_rate) / math.log1p(-agreeing) / PARTS)
+    dice = random.Random(0)
+    return [_signed(sum({1 << bit for bit in dice.choices(range(BITS), k=key_bits)})) for _ in range(count)]
+
+
+def _reached(classes: DataFrame, masks: Sequence[int], start: int, radius: int, chunk_size: int) -> DataFrame:
+    """Per `centre`, what one pass over the tables from `start` finds: `rows` that no earlier table has, and an `id`."""
+    described = (f"struct({n} AS table, {n % PARTS} AS part, {mask}L AS mask)" for n, mask in enumerate(masks))
+    tables = f"array({', '.join(described)})"
+    entries = classes.selectExpr("*", f"inline(slice({tables}, {start + 1}, {_TABLES_PER_PASS}))")
+    placed = _in_chunks(entries.selectExpr(*classes.columns, "table", "fingerprint[part] & mask AS key"), chunk_size)
+    a, b = ([f"fingerprint[{part}] AS {side}_{part}" for part in range(PARTS)] for side in "ab")
+    left = placed.selectExpr("table", "key", "own AS chunk_a", "other AS chunk_b", "centre", *a)
+    right = placed.selectExpr("table", "key", "other AS chunk_a", "own AS chunk_b", "rows", "id", *b)
+    differing = [f"a_{part} ^ b_{part}" for part in range(PARTS)]
+    distance = " + ".join(f"bit_count({bits})" for bits in differing)
+    near = left.join(right.hint("merge"), ["table", "key", "chunk_a", "chunk_b"]).where(f"{distance} <= {radius}")
+    pairs = near.selectExpr("centre", "table", "rows", "id", f"explode(array(array({', '.join(differing)}))) AS bits")
+    # As a filter this would move into the join, which Spark could then no longer compile.
+    is_known = f"exists({tables}, seen -> seen.table < table AND (bits[seen.part] & seen.mask) = 0)"
+    return pairs.groupBy("centre").agg(F.expr(f"sum(if({is_known}, 0, rows)) AS rows"), F.min("id").alias("id"))
+
+
 def _in_chunks(entries: DataFrame, chunk_size: int) -> DataFrame:
     """Each table entry with its `own` chunk, once for each `other` chunk of its key. Nearly all keys have one."""
     sizes = entries.groupBy("table", "key").agg(F.ceil(F.count("*") / chunk_size).alias("chunks"))

@@ -5,7 +5,14 @@ from itertools import combinations
 import pytest
 import xxhash
 
-from civiclake.llm.simhash import fingerprints, near_pairs, neighbourhoods
+from civiclake.llm.simhash import (
+    NEAR_COPY_RADIUS,
+    fingerprints,
+    near_copies,
+    near_pairs,
+    neighbourhoods,
+    set_fingerprints,
+)
 from tests.builders import values
 from tests.llm.samples import ODD_TEXTS, documents_of, edited, in_order, prose, runs_no_python, with_clashing_columns
 
@@ -63,6 +70,21 @@ def test_block_tables_find_each_pair_within_the_radius_once(spark, radius, block
     assert values(neighbourhoods(prints, radius, blocks)) == [(key, len(ids) - 1, ids[0]) for key, ids in near.items()]
 
 
+def test_sampled_tables_count_each_near_copy_once(spark, capsys):
+    # Made-up texts, edited for the test.
+    dice = random.Random(0)
+    originals = [prose(dice, 6) for _ in range(12)]
+    texts = [*(edited(dice, text, edits) for text in originals for edits in (0, 0, 1, 2, 3, 40)), *ODD_TEXTS]
+    found = set_fingerprints(with_clashing_columns(documents_of(spark, enumerate(texts))))
+    rows = values(found)
+    prints = spark.createDataFrame([*rows, (-1, None)], "doc_id BIGINT, set_fingerprint ARRAY<BIGINT>")
+
+    near = {tuple(a): [key for key, b in rows if sum(map(distance, a, b)) <= NEAR_COPY_RADIUS] for _, a in rows}
+    assert near[tuple(rows[0][1])] == [0, 1, 2, 3, 4]
+    assert values(near_copies(prints, chunk_size=3)) == sorted(([*a], len(ids) - 1, ids[0]) for a, ids in near.items())
+    assert runs_no_python(found, capsys)
+
+
 def test_an_empty_table_and_null_fingerprints_give_no_pairs(spark):
     assert neighbourhoods(fingerprints(documents_of(spark, []))).count() == 0
     assert near_pairs(prints_of(spark, [(1, None), (2, None), (3, 0)])).count() == 0
