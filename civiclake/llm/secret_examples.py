@@ -97,6 +97,9 @@ class _Writer:
         name = choice([str.lower, str.upper, str.title])(self._joined(choice("_-/"), 16))
         number = self._drawn(string.digits, choice([16, 16, 19, 24]))
         identifier = str(uuid.UUID(int=self._random.getrandbits(128), version=4))
+        plain = choice([str.lower, str.capitalize, str.upper])(self._joined("", 5)) + choice(["", "", ".", ":", "!!"])
+        version = ".".join(str(choice(range(30))) for _ in range(3)) + choice(["", "-rc1", "-beta"])
+        address = f"{self._joined('.', 6)}{number[: choice(range(4))]}@{choice(self._plain)}.invalid"
         return choice(
             [
                 ("", word, choice(["", ",", "."])),
@@ -108,6 +111,8 @@ class _Writer:
                 self._assigned(choice(_DIGEST_NAMES), choice([self._hex(), identifier, self._base64(32)])),
                 self._assigned(choice(_CREDENTIAL_NAMES + _PASSWORD_NAMES), choice(_PLACEHOLDERS)),
                 self._assigned(choice(self._plain), choice([name, self._joined(".", 6), number[:8]])),
+                (choice(_CREDENTIAL_NAMES + _PASSWORD_NAMES) + choice([": ", " = "]), plain, ""),
+                self._assigned(choice(self._plain), choice([plain, version, address])),
             ]
         )
 

@@ -22,19 +22,28 @@ from civiclake.session import materialized
 
 CONTEXT_CHARS = 48
 
+_CREDENTIAL_WORD = r"(?i:secret|token|pass(?:word|wd|phrase)?|pwd|key|auth|bearer|credentials?)"
 _PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
 _QUOTED_VALUE = r"""(?<=[=:]["']|[=:] ["'])[^\s"']++(?=["'])"""
+_PADDING = rf"[ \t]{{0,{CONTEXT_CHARS}}}"
+# Unless it is assigned to a credential, a value that holds a candidate of its own leaves the match to that one.
+_AFTER_CREDENTIAL = rf"""(?<={_CREDENTIAL_WORD}["']?{_PADDING}[=:]{_PADDING})(?![\w+:]{{1,32}}//)"""
+_HOLDS_NO_CANDIDATE = r"""(?![^\s"']*?(?:[=:]|[\w+/-]{16}))"""
+_AFTER_SPACED_SIGN = rf"(?<=[=: \t][ \t]|[ \t]=)(?<=[=:]{_PADDING})(?:{_HOLDS_NO_CANDIDATE}|{_AFTER_CREDENTIAL})"
 _BARE_VALUE = r"""(?<=\w=)[^\s"'&;,=][^\s"'&;,]{5,}+"""
+# As in YAML and INI text, where a separator ends a value only if nothing follows it.
+_SPACED_VALUE = rf"""{_AFTER_SPACED_SIGN}(?!=)[^\s"']{{5,}}[^\s"';,]"""
 _URL_PASSWORD = r"(?<=\w:)[^\s/:@]{6,}+(?=@\w)"
 # With its further parts or its padding, unless an equals sign after it assigns something.
 _LONG_TOKEN = r"""[\w+/-]{16,}+(?:(?:\.[\w-]{12,}+){0,2}={0,2}(?!(?<==)[\w"']))?"""
 # The two cheap tests in front rule out nearly every position of ordinary text.
 _CANDIDATE = (
-    rf"""(?<![\w+/-])(?=[^\s"']{{6}})(?:{_PRIVATE_KEY}|{_QUOTED_VALUE}|{_BARE_VALUE}|{_URL_PASSWORD}|{_LONG_TOKEN})"""
+    r"""(?<![\w+/-])(?=[^\s"']{6})"""
+    rf"(?:{_PRIVATE_KEY}|{_QUOTED_VALUE}|{_BARE_VALUE}|{_SPACED_VALUE}|{_URL_PASSWORD}|{_LONG_TOKEN})"
 )
 # How the tokens of common issuers and key formats begin.
 _ISSUER = r"^(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|[sr]k[-_]|xox[abprs]-|hf_|eyJ|-----BEGIN)"
-_CREDENTIAL_NAME = r"(?i)(?:secret|token|pass(?:word|wd|phrase)?|pwd|key|auth|bearer|credentials?)[^a-z0-9]*$|://\w+:$"
+_CREDENTIAL_NAME = rf"(?i){_CREDENTIAL_WORD}[^a-z0-9]*$|://\w+:$"
 _HARMLESS_NAME = r"(?i)(?:sha\d*|md5|hash|digest|checksum|commit|revision|etag|integrity|uuid|(?<![a-z])id)[^a-z0-9]*$"
 _EXAMPLE_WORD = r"(?i)example|sample|dummy|placeholder|your|change.?me|redacted|xxxx|\$\{|\{\{"
 _TEST_PATH = r"(?i)(?:^|[/_.-])(?:tests?|docs?|examples?|fixtures?|readme)(?:$|[/_.-])"

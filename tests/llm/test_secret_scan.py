@@ -83,6 +83,31 @@ def test_secrets_are_found_and_masked_and_look_alikes_are_not(spark, scanner, ca
     assert runs_no_python(masked, capsys)
 
 
+def test_unquoted_values_after_a_spaced_sign_are_found_and_masked(spark, scanner):
+    # These passwords are made up for the test.
+    leaks = [
+        ("password: {}", "Xk3a9Qz12!"),
+        ("password = {}", "Xk3a9Qz12"),
+        ("db:\n  user: robert\n  passwd:    {}\n  port: 5432", made_up(12)),
+        ("[db]\nDB_PASSWORD\t=\t{}\n", made_up(13)),
+        ("pwd ={}; next", made_up(10)),
+        ('"password": {}, and so on', "Xk3&a9,Qz12"),
+        ("password: {}", "Xk3=a9Qz12T"),
+        ("url: mysql://admin:{}@db.invalid/shop", made_up(14)),
+        ("env: PASSWORD={}", made_up(14)),
+        ("see: ({})", "ghp_" + made_up(36)),
+    ]
+    clean = ["password: changeme", "token = ${ACCESS_TOKEN}", "password: required", "Note: something", "size = 1048576"]
+    clean += ["the key: however, it is lost", "version: 1.12.3-rc1", "Contact: ann.lee42@mail.invalid", "auth: Bearer"]
+    documents = documents_of(spark, enumerate([form.format(secret) for form, secret in leaks] + clean))
+
+    masked = [form.format("?") for form, _ in leaks] + clean
+    assert values(scanner.redact(documents, mask="?"), "doc_id", "text") == list(enumerate(masked))
+    assert values(scanner.findings(documents), "doc_id", "start", "length") == [
+        (key, form.index("{}"), len(secret)) for key, (form, secret) in enumerate(leaks)
+    ]
+
+
 def test_held_out_findings_are_told_apart(corpus, scanner):
     held_out = starter_findings(corpus.documents, count=900, seed=1)
     documents = held_out.selectExpr("*", "concat(before, value, after) AS text", "concat(before, value, after) AS old")
