@@ -16,12 +16,13 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.llm.corpus import or_empty
+from civiclake.llm.corpus import or_empty, training_sample
 from civiclake.operators.joins import lookup
-from civiclake.session import default_setting, materialized
+from civiclake.session import default_setting, materialized, shuffle_partitions
 
 BITS = 64
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -35,7 +36,27 @@ _LANES = 32
 _BOTH_HALVES = 1 << _LANES | 1
 _LOW_HALF = (1 << _LANES) - 1
 _MAX_WEIGHT = 8
+# Unweighted votes are first added up in ballots of as many as four bits can count.
+_BALLOT = 15
+_EVERY_FOURTH_BIT = 0x1111111111111111
+
 _TABLES_PER_PASS = 16
+# Key bits go to the shuffle until a pass has enough cells for a cluster, then to subtables until a cell fills a task.
+_LEAST_CELL_BITS = 4
+_MOST_SUBTABLE_BITS = 7
+# The share of a cell's pairs at the very radius that its subtables find. The number of tables makes up for the rest.
+_SUBTABLE_RECALL = 0.6
+_ENTRIES_PER_TASK = 400_000
+_PAIRS_PER_STRIP = 65_536
+# In this many parts, unrelated fingerprints already differ by 160 bits, give or take 9.
+_SCREENED_PARTS = 5
+
+# A crowd is a group of similar fingerprints that shows in a sample. Smaller groups are left to the tables.
+_CROWD_SAMPLE = 4096
+_LEAST_SAMPLED = 8
+_MOST_CROWDS = 64
+_MEMBER = f"centre, rows, id, {', '.join(f'fingerprint[{part}] AS part_{part}' for part in range(PARTS))}"
+_DISTANCE = " + ".join(f"bit_count(a.part_{part} ^ b.part_{part})" for part in range(PARTS))
 
 
 def fingerprints(documents: DataFrame, keys: Sequence[str] = ("doc_id",), width: int = 5) -> DataFrame:
@@ -58,7 +79,8 @@ def fingerprints(documents: DataFrame, keys: Sequence[str] = ("doc_id",), width:
         f"xxhash64({', '.join(parts)}) AS hash",
         f"least(({length} + {width - 1}) DIV {width}, {_MAX_WEIGHT}) AS weight",
     )
-    return _vote(terms, [*names, "text_hash"]).drop("text_hash").toDF(*keys, "fingerprint")
+    ones = [f"(shiftright(hash, {bit}) & {_BOTH_HALVES}) * weight" for bit in range(_LANES)]
+    return _vote(terms, [*names, "text_hash"], ones).drop("text_hash").toDF(*keys, "fingerprint")
 
 
 def set_fingerprints(documents: DataFrame, keys: Sequence[str] = ("doc_id",), width: int = 5) -> DataFrame:
@@ -73,9 +95,11 @@ def set_fingerprints(documents: DataFrame, keys: Sequence[str] = ("doc_id",), wi
     shingles = f"array_distinct(transform({starts}, start -> xxhash64(slice(words, start, {width}))))"
     sets = _words(documents, keys).toDF(*text, "words").selectExpr(*text, f"explode(array({shingles})) AS shingles")
     voters = "if(size(shingles) % 2 = 0, concat(shingles, array(array_min(shingles))), shingles) AS voters"
-    ballots = sets.selectExpr(*text, voters).selectExpr("*", f"explode(sequence(0, {PARTS - 1})) AS part")
-    terms = ballots.selectExpr(*text, "part", "explode(voters) AS shingle")
-    parts = _vote(terms.selectExpr(*text, "part", "xxhash64(shingle, part) AS hash", "1L AS weight"), [*text, "part"])
+    cut = f"transform(sequence(1, size(voters), {_BALLOT}), start -> slice(voters, start, {_BALLOT}))"
+    ballots = sets.selectExpr(*text, voters).selectExpr(*text, f"explode({cut}) AS ballot")
+    tallies = _tallied(ballots.selectExpr("*", f"explode(sequence(0, {PARTS - 1})) AS part"))
+    ones = [f"shiftright(tally_{bit % 4}, {bit - bit % 4}) & {0xF * _BOTH_HALVES}" for bit in range(_LANES)]
+    parts = _vote(tallies, [*text, "part"], ones)
     whole = parts.groupBy(*text).agg(F.sort_array(F.collect_list(F.struct("part", "bits")))["bits"])
     return whole.drop("text_hash").toDF(*keys, "set_fingerprint")
 
@@ -132,7 +156,11 @@ def near_copies(
     The default radius reaches texts of Jaccard similarity 0.8 or more, half of those at 0.64 and few below 0.5.
     Keys grow with the corpus, so that each holds at most about a quarter of `chunk_size` fingerprints. There are as
     many tables as it takes to overlook a pair at the very radius with a chance of `miss_rate` at most; for closer
-    pairs that chance falls steeply. Tables are joined a few at a time, and pairs are counted without being stored.
+    pairs that chance falls steeply. Tables are searched a few at a time, and pairs are counted without being stored.
+
+    The members of a large group of similar fingerprints would meet in table after table. Such crowds are spotted in a
+    sample of 4,096, and the links within them are counted exactly, apart from the tables. The sample decides only
+    which way a pair is counted: every fingerprint is in every table, to meet those outside its crowd.
     """
     if not (0 <= radius < PARTS * BITS // 2 and 0 < miss_rate < 1):
         raise ValueError("the radius must be less than half of the bits, and the miss rate between 0 and 1")
@@ -140,10 +168,14 @@ def near_copies(
         equal = prints.where("set_fingerprint IS NOT NULL").groupBy(F.col("set_fingerprint").alias("fingerprint"))
         counted = equal.agg(F.count("*").alias("rows"), F.min("doc_id").alias("id"))
         classes = materialized(counted.withColumn("centre", F.monotonically_increasing_id()))
-        masks = _sampled_masks((4 * classes.count() // chunk_size).bit_length(), radius, miss_rate)
-        starts = range(0, len(masks), _TABLES_PER_PASS)
-        passes = [materialized(_reached(classes, masks, start, radius, chunk_size)) for start in starts]
-    reached = reduce(DataFrame.union, passes).groupBy("centre")
+        count = classes.count()
+        members = materialized(_in_crowds(classes, radius))
+        tables = _sampled_tables((4 * count // chunk_size).bit_length(), radius, miss_rate)
+        starts = range(0, len(tables), _TABLES_PER_PASS)
+        passes = [materialized(_reached(members, count, tables, start, radius, chunk_size)) for start in starts]
+        crowded = materialized(_reached_in_crowds(members.where("crowd > 0"), radius, chunk_size))
+    alone = members.where("crowd = 0").select("centre", "rows", "id")
+    reached = reduce(DataFrame.unionByName, [alone, crowded, *passes]).groupBy("centre")
     totals = reached.agg((F.sum("rows") - 1).alias("n_links"), F.min("id").alias("first_near_id"))
     return classes.join(totals, "centre").selectExpr("fingerprint AS set_fingerprint", "n_links", "first_near_id")
 
@@ -155,39 +187,184 @@ def _words(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
     return documents.select(*keys, F.xxhash64("text"), F.explode(F.array(words)))
 
 
-def _vote(terms: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per `keys`, the `bits` that are set in the `hash` of more than half of the terms, by `weight`."""
-    ones = (F.expr(f"sum((shiftright(hash, {bit}) & {_BOTH_HALVES}) * weight) AS ones_{bit}") for bit in range(_LANES))
-    votes = terms.groupBy(*keys).agg(F.sum("weight").alias("total"), *ones)
+def _tallied(ballots: DataFrame) -> DataFrame:
+    """Adds the `weight` of each `ballot` of shingles, and how many of their hashes for this `part` have each bit set.
+
+    Full adders count all 64 bits at once. `tally_n` has the counts of the bits n, n + 4 and so on, in four bits each.
+    """
+    words = [f"hash_{seat}" for seat in range(_BALLOT)]
+    hashes = (f"if(size(ballot) > {n}, xxhash64(get(ballot, {n}), part), 0L) AS {word}" for n, word in enumerate(words))
+    ballots, digits = ballots.selectExpr("*", *hashes), []
+    while words:
+        carries = []
+        while len(words) > 1:
+            a, b, c, *words = words
+            ballots = ballots.selectExpr("*", f"{a} ^ {b} ^ {c} AS {a}_sum", f"{a} & {b} | {c} & ({a} | {b}) AS {a}_up")
+            words.append(f"{a}_sum")
+            carries.append(f"{a}_up")
+        digits, words = digits + words, carries
+
+    def tally(bit: int) -> str:
+        ones = (f"shiftright({digit}, {bit}) & {_EVERY_FOURTH_BIT}" for digit in digits)
+        return f"{' | '.join(f'shiftleft({bits}, {place})' for place, bits in enumerate(ones))} AS tally_{bit}"
+
+    return ballots.selectExpr("*", "size(ballot) AS weight", *map(tally, range(4)))
+
+
+def _vote(terms: DataFrame, keys: Sequence[str], ones: Sequence[str]) -> DataFrame:
+    """Per `keys`, the `bits` that more than half of the `weight` favours. `ones` has the votes of a row, by lane."""
+    sums = (F.expr(f"sum({lane}) AS ones_{bit}") for bit, lane in enumerate(ones))
+    votes = terms.groupBy(*keys).agg(F.sum("weight").alias("total"), *sums)
     in_favour = (f"shiftright(ones_{bit % _LANES}, {bit - bit % _LANES}) & {_LOW_HALF}" for bit in range(BITS))
     bits = (f"if(2 * ({weight}) > total, {_signed(1 << bit)}L, 0L)" for bit, weight in enumerate(in_favour))
     return votes.selectExpr(*keys, f"{' | '.join(bits)} AS bits")
 
 
-def _sampled_masks(key_bits: int, radius: int, miss_rate: float) -> list[int]:
-    """One mask per table. Tables take the parts in turn, so evenly spread differences are the worst case."""
-    agreeing = (1 - radius / (PARTS * BITS)) ** key_bits
-    count = 1 if agreeing == 1 else PARTS * math.ceil(math.log(miss_rate) / math.log1p(-agreeing) / PARTS)
+def _sampled_tables(key_bits: int, radius: int, miss_rate: float) -> list[list[str]]:
+    """Per table, the mask of its cells and then those of its subtables. A key has the bits of a cell and a subtable."""
+    cell_bits = min(key_bits, max(_LEAST_CELL_BITS, key_bits - _MOST_SUBTABLE_BITS))
+    agreeing = 1 - radius / (PARTS * BITS)
+    in_subtable = agreeing ** (key_bits - cell_bits)
+    subtables = _tries(in_subtable, 1 - _SUBTABLE_RECALL)
+    least = _tries(agreeing**cell_bits * (1 - (1 - in_subtable) ** subtables), miss_rate)
+    count = 1 if least == 1 else PARTS * math.ceil(least / PARTS)
     dice = random.Random(0)
-    return [_signed(sum({1 << bit for bit in dice.choices(range(BITS), k=key_bits)})) for _ in range(count)]
 
+    def mask(bits: int) -> str:
+        chosen = sum({1 << bit for bit in dice.choices(range(PARTS * BITS), k=bits)})
+        return _literal(np.frombuffer(chosen.to_bytes(8 * PARTS, "little"), "<i8"))
+
+    return [[mask(cell_bits), *(mask(key_bits - cell_bits) for _ in range(subtables))] for _ in range(count)]
+
+
+def _tries(chance: float, miss_rate: float) -> int:
+    return 1 if chance == 1 else math.ceil(math.log(miss_rate) / math.log1p(-chance))
 
-def _reached(classes: DataFrame, masks: Sequence[int], start: int, radius: int, chunk_size: int) -> DataFrame:
-    """Per `centre`, what one pass over the tables from `start` finds: `rows` that no earlier table has, and an `id`."""
-    described = (f"struct({n} AS table, {n % PARTS} AS part, {mask}L AS mask)" for n, mask in enumerate(masks))
+
+def _reached(
+    members: DataFrame, count: int, masks: Sequence[Sequence[str]], start: int, radius: int, chunk_size: int
+) -> DataFrame:
+    """Per `centre`, what the pass from table `start` finds outside its crowd: `rows` that no earlier key has, an `id`.
+
+    A fingerprint is shuffled once per table, to its cell. The task of that cell groups it under each subtable's key.
+    """
+    described = (
+        f"struct({table} AS table, {mask} AS mask, array({', '.join(submasks)}) AS submasks)"
+        for table, (mask, *submasks) in enumerate(masks[: start + _TABLES_PER_PASS])
+    )
     tables = f"array({', '.join(described)})"
-    entries = classes.selectExpr("*", f"inline(slice({tables}, {start + 1}, {_TABLES_PER_PASS}))")
-    placed = _in_chunks(entries.selectExpr(*classes.columns, "table", "fingerprint[part] & mask AS key"), chunk_size)
-    a, b = ([f"fingerprint[{part}] AS {side}_{part}" for part in range(PARTS)] for side in "ab")
-    left = placed.selectExpr("table", "key", "own AS chunk_a", "other AS chunk_b", "centre", *a)
-    right = placed.selectExpr("table", "key", "other AS chunk_a", "own AS chunk_b", "rows", "id", *b)
-    differing = [f"a_{part} ^ b_{part}" for part in range(PARTS)]
-    distance = " + ".join(f"bit_count({bits})" for bits in differing)
-    near = left.join(right.hint("merge"), ["table", "key", "chunk_a", "chunk_b"]).where(f"{distance} <= {radius}")
-    pairs = near.selectExpr("centre", "table", "rows", "id", f"explode(array(array({', '.join(differing)}))) AS bits")
-    # As a filter this would move into the join, which Spark could then no longer compile.
-    is_known = f"exists({tables}, seen -> seen.table < table AND (bits[seen.part] & seen.mask) = 0)"
-    return pairs.groupBy("centre").agg(F.expr(f"sum(if({is_known}, 0, rows)) AS rows"), F.min("id").alias("id"))
+    key = f"xxhash64({', '.join(f'fingerprint[{part}] & mask[{part}]' for part in range(PARTS))})"
+    entries = members.selectExpr("*", f"inline(slice({tables}, {start + 1}, {_TABLES_PER_PASS}))")
+    cell_size = chunk_size << (_MOST_SUBTABLE_BITS - 1)
+    placed = _in_chunks(entries.selectExpr(*members.columns, "table", f"{key} AS key"), cell_size)
+
+    cell = ["table", "key", "low", "high"]
+    size = count * sum(len(table) - 1 for table in masks[start : start + _TABLES_PER_PASS])
+    tasks = max(shuffle_partitions(members.sparkSession), size // _ENTRIES_PER_TASK)
+    cells = placed.selectExpr("*", "least(own, other) AS low", "greatest(own, other) AS high").repartition(tasks, *cell)
+    packed = cells.selectExpr("*", f"struct(crowd, {_MEMBER}, own) AS member")
+    keyed = packed.selectExpr("*", f"posexplode({tables}[table].submasks) AS (subtable, mask)")
+    by_crowd = F.expr("sort_array(collect_list(member)) AS members")
+    buckets = keyed.groupBy(F.expr(f"{key} AS subkey"), "subtable", *cell).agg(by_crowd)
+
+    def agree(mask: str) -> str:
+        return " AND ".join(f"((a.part_{part} ^ b.part_{part}) & {mask}[{part}]) = 0" for part in range(PARTS))
+
+    earlier = "if(seen.table < table, seen.submasks, slice(seen.submasks, 1, subtable))"
+    in_subtable = f"exists({earlier}, mask -> {agree('mask')})"
+    is_known = f"exists({tables}, seen -> seen.table <= table AND {agree('seen.mask')} AND {in_subtable})"
+    is_new = f"{_DISTANCE} <= {radius} AND (low = high OR a.own != b.own) AND NOT {is_known}"
+    # As a filter this would move into the screening, which Spark could then no longer compile.
+    pairs = _screened(buckets, radius).selectExpr("a", "b", f"{is_new} AS is_new")
+    ends = pairs.selectExpr("is_new", "stack(2, a.centre, b.rows, b.id, b.centre, a.rows, a.id) AS (centre, rows, id)")
+    totals = ("sum(if(is_new, rows, 0)) AS rows", "min(if(is_new, id, NULL)) AS id")
+    return ends.groupBy("centre").agg(*map(F.expr, totals))
+
+
+def _screened(buckets: DataFrame, radius: int) -> DataFrame:
+    """The `members` `a` and `b` of each bucket, not of one crowd, whose first parts are within `radius`.
+
+    Members are in the order of crowds. Each meets those before it, or those before its crowd.
+    """
+
+    def partners(crowd: str, seat: str) -> str:
+        return f"if({crowd} = 0, {seat}, int(array_position(crowds, {crowd})) - 1)"
+
+    parts = range(_SCREENED_PARTS)
+    most = f"{partners('array_max(crowds)', 'size(crowds) - 1')} AS most"
+    sized = buckets.selectExpr("*", "members.crowd AS crowds").selectExpr("*", most).where("most > 0")
+    facing = sized.withColumn("crowds", F.expr("slice(crowds, 1, most + 1)")).selectExpr(
+        "*",
+        f"int({_PAIRS_PER_STRIP} DIV most) + 1 AS step",
+        "filter(members, (member, seat) -> seat < most) AS others",
+        *(f"slice(members.part_{part}, 1, most) AS others_{part}" for part in parts),
+    )
+    # All pairs that come from one row are held in memory together, so a large bucket is compared strip by strip.
+    cut = "transform(sequence(1, size(members), step), start -> slice(members, start, step))"
+    strips = facing.selectExpr("*", f"posexplode({cut}) AS (number, strip)")
+    seated = strips.selectExpr("*", "posexplode(strip) AS (seat, a)")
+    counted = seated.selectExpr("*", f"{partners('a.crowd', 'number * step + seat')} AS partners").where("partners > 0")
+    met = counted.selectExpr("*", "explode(sequence(0, partners - 1)) AS partner")
+    distance = " + ".join(f"bit_count(a.part_{part} ^ others_{part}[partner])" for part in parts)
+    close = met.where(f"{distance} <= {radius}")
+    return close.selectExpr("table", "subtable", "low", "high", "inline(array(struct(a, others[partner] AS b)))")
+
+
+def _in_crowds(classes: DataFrame, radius: int) -> DataFrame:
+    """Adds the `crowd`, 0 for none, and `is_core`: whether a fingerprint is within half the radius of its middle."""
+    reach = (radius + PARTS * BITS // 2) // 2
+    sample = training_sample(classes.select("fingerprint"), _CROWD_SAMPLE, "fingerprint").collect()
+    middles = _middles(np.array([row.fingerprint for row in sample], np.int64).view(np.uint64), reach)
+    distance = " + ".join(f"bit_count(fingerprint[{part}] ^ middle[{part}])" for part in range(PARTS))
+    gaps = f"transform(cast(array({', '.join(middles)}) AS ARRAY<ARRAY<BIGINT>>), middle -> {distance}) AS gaps"
+    return classes.selectExpr("*", gaps).selectExpr(
+        *classes.columns,
+        f"if(array_min(gaps) <= {reach}, array_position(gaps, array_min(gaps)), 0) AS crowd",
+        f"array_min(gaps) <= {radius // 2} AS is_core",
+    )
+
+
+def _middles(sample: np.ndarray, reach: int) -> list[str]:
+    """The bitwise majority of each of the largest groups that lie within `reach` of a sampled fingerprint."""
+    groups = []
+    while len(sample):
+        is_close = np.bitwise_count(sample ^ sample[0]).sum(axis=1) <= reach
+        if is_close.sum() >= _LEAST_SAMPLED:
+            groups.append(np.unpackbits(sample[is_close].view(np.uint8), axis=1))
+        sample = sample[~is_close]
+    largest = sorted(groups, key=len, reverse=True)[:_MOST_CROWDS]
+    return [_literal(np.packbits(bits.mean(axis=0) > 0.5).view(np.int64)) for bits in largest]
+
+
+def _reached_in_crowds(members: DataFrame, radius: int, chunk_size: int) -> DataFrame:
+    """Per `centre`, the `rows` of its own crowd within `radius`, its own among them, and their least `id`.
+
+    Any two members of a core are near, so one sum counts those links. For the others, tiles of about `chunk_size`
+    members meet, and a member gets one row per tile. Those comparisons grow with the square of a loose crowd.
+    """
+    core = members.where("is_core")
+    totals = [F.sum("rows").alias("rows"), F.min("id").alias("id")]
+    in_core = lookup(core.select("crowd", "centre"), F.broadcast(core.groupBy("crowd").agg(*totals)), ["crowd"])
+
+    zone = ["crowd", "is_core"]
+    sizes = members.groupBy(*zone).agg(F.ceil(F.count("*") / chunk_size).alias("tiles"))
+    tile = F.expr("struct(crowd, is_core, pmod(xxhash64(fingerprint), tiles) AS number) AS tile")
+    tiled = lookup(members, F.broadcast(sizes), zone).groupBy(tile)
+    tiles = materialized(tiled.agg(F.expr(f"collect_list(struct({_MEMBER})) AS members")))
+    others = tiles.toDF("other", "partners")
+    must_meet = F.expr("tile.crowd = other.crowd AND NOT (tile.is_core AND other.is_core)")
+    meetings = tiles.select("tile").join(others.select("other"), must_meet).join(tiles, "tile")
+    met = meetings.repartition(shuffle_partitions(members.sparkSession), "other").join(others, "other")
+    near = met.selectExpr(
+        f"inline(transform(members, a -> aggregate(filter(partners, b -> {_DISTANCE} <= {radius}), "
+        "struct(a.centre AS centre, 0L AS rows, bigint(NULL) AS id), "
+        "(so_far, b) -> struct(a.centre AS centre, so_far.rows + b.rows AS rows, least(so_far.id, b.id) AS id))))"
+    )
+    return near.unionByName(in_core.drop("crowd")).groupBy("centre").agg(*totals)
+
+
+def _literal(parts: np.ndarray) -> str:
+    return f"array({', '.join(f'{part}L' for part in parts)})"
 
 
 def _in_chunks(entries: DataFrame, chunk_size: int) -> DataFrame:

@@ -85,6 +85,51 @@ def test_sampled_tables_count_each_near_copy_once(spark, capsys):
     assert runs_no_python(found, capsys)
 
 
+def scattered(dice: random.Random, count: int, flips: range) -> list[int]:
+    """Made-up fingerprints of 512 bits, each with some bits of a common one flipped."""
+    middle = dice.getrandbits(512)
+    return [middle ^ sum(1 << bit for bit in dice.sample(range(512), dice.choice(flips))) for _ in range(count)]
+
+
+def parts_of(bits: int) -> list[int]:
+    return [signed((bits >> shift) % (1 << 64)) for shift in range(0, 512, 64)]
+
+
+def set_prints_of(spark, prints: list[int]):
+    return spark.createDataFrame([*enumerate(map(parts_of, prints))], "doc_id BIGINT, set_fingerprint ARRAY<BIGINT>")
+
+
+def compared_one_by_one(prints: list[int]) -> list[tuple]:
+    near = {a: [key for key, b in enumerate(prints) if (a ^ b).bit_count() <= NEAR_COPY_RADIUS] for a in prints}
+    return sorted((parts_of(a), len(ids) - 1, ids[0]) for a, ids in near.items())
+
+
+def test_links_within_a_crowd_are_exact_without_the_tables(spark):
+    dice = random.Random(0)
+    prints = [*scattered(dice, 400, range(30, 90)), *scattered(dice, 2000, range(1, 57))]
+    prints += prints[::7]
+
+    found = near_copies(set_prints_of(spark, prints), miss_rate=0.9, chunk_size=64)
+    assert values(found) == compared_one_by_one(prints)
+
+
+def test_links_across_the_edge_of_a_crowd_and_outside_any_count_once(spark):
+    dice = random.Random(1)
+    prints = scattered(dice, 150, range(1, 20))
+    order = dice.sample(range(512), 512)
+    prints += [prints[0] ^ sum(1 << bit for bit in order[:length]) for length in range(0, 512, 20)]
+    prints += [bits for _ in range(10) for bits in scattered(dice, 4, range(50))]
+
+    assert values(near_copies(set_prints_of(spark, prints), chunk_size=1)) == compared_one_by_one(prints)
+
+
+def test_a_group_that_the_sample_overlooks_is_counted_by_the_tables(spark, monkeypatch):
+    monkeypatch.setattr("civiclake.llm.simhash._CROWD_SAMPLE", 1)
+    prints = scattered(random.Random(2), 600, range(30, 90))
+
+    assert values(near_copies(set_prints_of(spark, prints), chunk_size=4096)) == compared_one_by_one(prints)
+
+
 def test_an_empty_table_and_null_fingerprints_give_no_pairs(spark):
     assert neighbourhoods(fingerprints(documents_of(spark, []))).count() == 0
     assert near_pairs(prints_of(spark, [(1, None), (2, None), (3, 0)])).count() == 0
