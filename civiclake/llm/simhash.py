@@ -41,9 +41,12 @@ _BALLOT = 15
 _EVERY_FOURTH_BIT = 0x1111111111111111
 
 _TABLES_PER_PASS = 16
+# Tables come in sets that mix two key lengths, so that keys grow by fractions of a bit.
+_TABLES_PER_SET = 8
+_KEYS_PER_CHUNK = 16
 # Key bits go to the shuffle until a pass has enough cells for a cluster, then to subtables until a cell fills a task.
 _LEAST_CELL_BITS = 4
-_MOST_SUBTABLE_BITS = 7
+_MOST_SUBTABLE_BITS = 9
 # The share of a cell's pairs at the very radius that its subtables find. The number of tables makes up for the rest.
 _SUBTABLE_RECALL = 0.6
 _ENTRIES_PER_TASK = 400_000
@@ -154,13 +157,15 @@ def near_copies(
     """The `neighbourhoods` of `prints` (doc_id, set_fingerprint); null fingerprints are left out.
 
     The default radius reaches texts of Jaccard similarity 0.8 or more, half of those at 0.64 and few below 0.5.
-    Keys grow with the corpus, so that each holds at most about a quarter of `chunk_size` fingerprints. There are as
-    many tables as it takes to overlook a pair at the very radius with a chance of `miss_rate` at most; for closer
-    pairs that chance falls steeply. Tables are searched a few at a time, and pairs are counted without being stored.
+    Keys grow with the corpus, so that each holds about a sixteenth of `chunk_size` fingerprints at any size. There are
+    as many tables as it takes to overlook a pair at the very radius with a chance of `miss_rate` at most; for closer
+    pairs that chance falls steeply. At the default radius, the work grows about as the corpus to the power 1.4.
+    Tables are searched a few at a time, and pairs are counted without being stored.
 
     The members of a large group of similar fingerprints would meet in table after table. Such crowds are spotted in a
-    sample of 4,096, and the links within them are counted exactly, apart from the tables. The sample decides only
-    which way a pair is counted: every fingerprint is in every table, to meet those outside its crowd.
+    sample of 4,096 of the fingerprints that share long keys, and the links within them are counted exactly, apart from
+    the tables. The sample decides only which way a pair is counted: every fingerprint is in every table, to meet those
+    outside its crowd.
     """
     if not (0 <= radius < PARTS * BITS // 2 and 0 < miss_rate < 1):
         raise ValueError("the radius must be less than half of the bits, and the miss rate between 0 and 1")
@@ -169,8 +174,8 @@ def near_copies(
         counted = equal.agg(F.count("*").alias("rows"), F.min("doc_id").alias("id"))
         classes = materialized(counted.withColumn("centre", F.monotonically_increasing_id()))
         count = classes.count()
-        members = materialized(_in_crowds(classes, radius))
-        tables = _sampled_tables((4 * count // chunk_size).bit_length(), radius, miss_rate)
+        members = materialized(_in_crowds(classes, count, radius))
+        tables = _sampled_tables(math.log2(max(1, _KEYS_PER_CHUNK * count / chunk_size)), radius, miss_rate)
         starts = range(0, len(tables), _TABLES_PER_PASS)
         passes = [materialized(_reached(members, count, tables, start, radius, chunk_size)) for start in starts]
         crowded = materialized(_reached_in_crowds(members.where("crowd > 0"), radius, chunk_size))
@@ -220,21 +225,31 @@ def _vote(terms: DataFrame, keys: Sequence[str], ones: Sequence[str]) -> DataFra
     return votes.selectExpr(*keys, f"{' | '.join(bits)} AS bits")
 
 
-def _sampled_tables(key_bits: int, radius: int, miss_rate: float) -> list[list[str]]:
-    """Per table, the mask of its cells and then those of its subtables. A key has the bits of a cell and a subtable."""
-    cell_bits = min(key_bits, max(_LEAST_CELL_BITS, key_bits - _MOST_SUBTABLE_BITS))
+def _sampled_tables(key_bits: float, radius: int, miss_rate: float) -> list[list[str]]:
+    """Per table, the mask of its cells and then those of its subtables. A key has the bits of a cell and a subtable.
+
+    Keys have `key_bits` bits on average. With one length for all, the comparisons would grow with the square of the
+    corpus until it has doubled.
+    """
     agreeing = 1 - radius / (PARTS * BITS)
-    in_subtable = agreeing ** (key_bits - cell_bits)
-    subtables = _tries(in_subtable, 1 - _SUBTABLE_RECALL)
-    least = _tries(agreeing**cell_bits * (1 - (1 - in_subtable) ** subtables), miss_rate)
-    count = 1 if least == 1 else PARTS * math.ceil(least / PARTS)
     dice = random.Random(0)
 
     def mask(bits: int) -> str:
         chosen = sum({1 << bit for bit in dice.choices(range(PARTS * BITS), k=bits)})
         return _literal(np.frombuffer(chosen.to_bytes(8 * PARTS, "little"), "<i8"))
 
-    return [[mask(cell_bits), *(mask(key_bits - cell_bits) for _ in range(subtables))] for _ in range(count)]
+    tables, missed = [], 1.0
+    while missed > miss_rate:
+        for step in range(_TABLES_PER_SET):
+            bits = int(key_bits + step / _TABLES_PER_SET)
+            cell_bits = min(bits, max(_LEAST_CELL_BITS, bits - _MOST_SUBTABLE_BITS))
+            in_subtable = agreeing ** (bits - cell_bits)
+            subtables = _tries(in_subtable, 1 - _SUBTABLE_RECALL)
+            tables.append([mask(cell_bits), *(mask(bits - cell_bits) for _ in range(subtables))])
+            missed *= 1 - agreeing**cell_bits * (1 - (1 - in_subtable) ** subtables)
+            if not missed:
+                break
+    return tables
 
 
 def _tries(chance: float, miss_rate: float) -> int:
@@ -255,7 +270,7 @@ def _reached(
     tables = f"array({', '.join(described)})"
     key = f"xxhash64({', '.join(f'fingerprint[{part}] & mask[{part}]' for part in range(PARTS))})"
     entries = members.selectExpr("*", f"inline(slice({tables}, {start + 1}, {_TABLES_PER_PASS}))")
-    cell_size = chunk_size << (_MOST_SUBTABLE_BITS - 1)
+    cell_size = (2 * chunk_size << _MOST_SUBTABLE_BITS) // _KEYS_PER_CHUNK
     placed = _in_chunks(entries.selectExpr(*members.columns, "table", f"{key} AS key"), cell_size)
 
     cell = ["table", "key", "low", "high"]
@@ -273,7 +288,7 @@ def _reached(
     earlier = "if(seen.table < table, seen.submasks, slice(seen.submasks, 1, subtable))"
     in_subtable = f"exists({earlier}, mask -> {agree('mask')})"
     is_known = f"exists({tables}, seen -> seen.table <= table AND {agree('seen.mask')} AND {in_subtable})"
-    is_new = f"{_DISTANCE} <= {radius} AND (low = high OR a.own != b.own) AND NOT {is_known}"
+    is_new = f"(low = high OR a.own != b.own) AND NOT {is_known}"
     # As a filter this would move into the screening, which Spark could then no longer compile.
     pairs = _screened(buckets, radius).selectExpr("a", "b", f"{is_new} AS is_new")
     ends = pairs.selectExpr("is_new", "stack(2, a.centre, b.rows, b.id, b.centre, a.rows, a.id) AS (centre, rows, id)")
@@ -282,9 +297,10 @@ def _reached(
 
 
 def _screened(buckets: DataFrame, radius: int) -> DataFrame:
-    """The `members` `a` and `b` of each bucket, not of one crowd, whose first parts are within `radius`.
+    """The `members` `a` and `b` of each bucket, not of one crowd, that are within `radius`.
 
-    Members are in the order of crowds. Each meets those before it, or those before its crowd.
+    Members are in the order of crowds. Each meets those before it, or those before its crowd. The first parts rule out
+    unrelated texts; the rest rule out those that only share a passage, before a pair is built.
     """
 
     def partners(crowd: str, seat: str) -> str:
@@ -306,34 +322,61 @@ def _screened(buckets: DataFrame, radius: int) -> DataFrame:
     counted = seated.selectExpr("*", f"{partners('a.crowd', 'number * step + seat')} AS partners").where("partners > 0")
     met = counted.selectExpr("*", "explode(sequence(0, partners - 1)) AS partner")
     distance = " + ".join(f"bit_count(a.part_{part} ^ others_{part}[partner])" for part in parts)
-    close = met.where(f"{distance} <= {radius}")
+    whole = " + ".join(f"bit_count(a.part_{part} ^ others[partner].part_{part})" for part in range(PARTS))
+    close = met.where(f"{distance} <= {radius} AND {whole} <= {radius}")
     return close.selectExpr("table", "subtable", "low", "high", "inline(array(struct(a, others[partner] AS b)))")
 
 
-def _in_crowds(classes: DataFrame, radius: int) -> DataFrame:
-    """Adds the `crowd`, 0 for none, and `is_core`: whether a fingerprint is within half the radius of its middle."""
-    reach = (radius + PARTS * BITS // 2) // 2
-    sample = training_sample(classes.select("fingerprint"), _CROWD_SAMPLE, "fingerprint").collect()
-    middles = _middles(np.array([row.fingerprint for row in sample], np.int64).view(np.uint64), reach)
+def _in_crowds(classes: DataFrame, count: int, radius: int) -> DataFrame:
+    """Adds the `crowd`, 0 for none, and `is_core`: whether a fingerprint is within half the radius of its middle.
+
+    A crowd ends at the radius. Texts further out have few links in it, which the tables find at less cost.
+    """
+    sample = training_sample(materialized(_clustered(classes, count)), _CROWD_SAMPLE, "fingerprint").collect()
+    middles = _middles(np.array([row.fingerprint for row in sample], np.int64).view(np.uint64), radius)
     distance = " + ".join(f"bit_count(fingerprint[{part}] ^ middle[{part}])" for part in range(PARTS))
     gaps = f"transform(cast(array({', '.join(middles)}) AS ARRAY<ARRAY<BIGINT>>), middle -> {distance}) AS gaps"
     return classes.selectExpr("*", gaps).selectExpr(
         *classes.columns,
-        f"if(array_min(gaps) <= {reach}, array_position(gaps, array_min(gaps)), 0) AS crowd",
+        f"if(array_min(gaps) <= {radius}, array_position(gaps, array_min(gaps)), 0) AS crowd",
         f"array_min(gaps) <= {radius // 2} AS is_core",
     )
 
 
-def _middles(sample: np.ndarray, reach: int) -> list[str]:
-    """The bitwise majority of each of the largest groups that lie within `reach` of a sampled fingerprint."""
+def _clustered(classes: DataFrame, count: int) -> DataFrame:
+    """Those of `count` fingerprints that share a long key with many others, as unrelated ones hardly ever do.
+
+    A sample of all fingerprints would overlook ever larger groups as the corpus grows.
+    """
+    parts = classes.selectExpr("fingerprint", "posexplode(fingerprint) AS (part, bits)")
+    keyed = parts.selectExpr("fingerprint", "part", f"bits & {(2 << count.bit_length()) - 1}L AS key")
+    shared = keyed.groupBy("part", "key").count().where(F.col("count") >= _LEAST_SAMPLED)
+    return lookup(keyed, materialized(shared), ["part", "key"]).select("fingerprint").distinct()
+
+
+def _middles(sample: np.ndarray, radius: int) -> list[str]:
+    """The bitwise majority of each of the largest groups of near copies in a sample of fingerprints.
+
+    Only a part of a loose group lies within `radius` of any one member, so a group is centred on its majority for as
+    long as that makes it grow. As crowds of their own, its parts would leave all links between them to the tables.
+    """
+
+    def near(prints: np.ndarray, middle: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(np.bitwise_count(prints ^ middle).sum(axis=1) <= radius)
+
+    def majority(group: np.ndarray) -> np.ndarray:
+        return np.packbits(np.unpackbits(group.view(np.uint8), axis=1).mean(axis=0) > 0.5).view(np.uint64)
+
     groups = []
     while len(sample):
-        is_close = np.bitwise_count(sample ^ sample[0]).sum(axis=1) <= reach
-        if is_close.sum() >= _LEAST_SAMPLED:
-            groups.append(np.unpackbits(sample[is_close].view(np.uint8), axis=1))
-        sample = sample[~is_close]
+        chosen = near(sample, sample[0])
+        while 1 < len(chosen) < len(centred := near(sample, majority(sample[chosen]))):
+            chosen = centred
+        if len(chosen) >= _LEAST_SAMPLED:
+            groups.append(sample[chosen])
+        sample = np.delete(sample, chosen, axis=0)
     largest = sorted(groups, key=len, reverse=True)[:_MOST_CROWDS]
-    return [_literal(np.packbits(bits.mean(axis=0) > 0.5).view(np.int64)) for bits in largest]
+    return [_literal(majority(group).view(np.int64)) for group in largest]
 
 
 def _reached_in_crowds(members: DataFrame, radius: int, chunk_size: int) -> DataFrame:

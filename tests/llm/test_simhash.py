@@ -4,9 +4,11 @@ from itertools import combinations
 
 import pytest
 import xxhash
+from pyspark.sql import DataFrame
 
 from civiclake.llm.simhash import (
     NEAR_COPY_RADIUS,
+    _screened,
     fingerprints,
     near_copies,
     near_pairs,
@@ -130,6 +132,49 @@ def test_a_group_that_the_sample_overlooks_is_counted_by_the_tables(spark, monke
     assert values(near_copies(set_prints_of(spark, prints), chunk_size=4096)) == compared_one_by_one(prints)
 
 
+@pytest.fixture
+def searched(monkeypatch) -> list[DataFrame]:
+    """Gathers the buckets of each pass over the tables."""
+    passes = []
+
+    def recording(buckets: DataFrame, radius: int) -> DataFrame:
+        passes.append(buckets)
+        return _screened(buckets, radius)
+
+    monkeypatch.setattr("civiclake.llm.simhash._screened", recording)
+    return passes
+
+
+def test_no_pair_is_built_of_fingerprints_just_beyond_the_radius(spark, searched):
+    dice = random.Random(3)
+    prints = [dice.getrandbits(512) for _ in range(20)]
+    beyond = [bits ^ sum(1 << bit for bit in dice.sample(range(512), NEAR_COPY_RADIUS + 1)) for bits in prints]
+    prints += [*beyond, prints[0] ^ (1 << NEAR_COPY_RADIUS) - 1]
+
+    assert values(near_copies(set_prints_of(spark, prints))) == compared_one_by_one(prints)
+    assert sum(_screened(buckets, NEAR_COPY_RADIUS).count() for buckets in searched) == 1
+
+
+def test_comparisons_do_not_grow_with_the_square_between_two_powers_of_two(spark, searched):
+    def comparisons(count: int) -> int:
+        dice = random.Random(count)
+        searched.clear()
+        near_copies(set_prints_of(spark, [dice.getrandbits(512) for _ in range(count)]))
+        sizes = (size for buckets in searched for (size,) in buckets.selectExpr("size(members)").collect())
+        return sum(size * (size - 1) // 2 for size in sizes)
+
+    assert comparisons(8100) < comparisons(4100) * (8100 / 4100) ** 1.6
+
+
+def test_a_crowd_that_is_a_small_share_of_the_corpus_is_counted_apart(spark, monkeypatch, searched):
+    monkeypatch.setattr("civiclake.llm.simhash._CROWD_SAMPLE", 32)
+    dice = random.Random(4)
+    prints = [*scattered(dice, 150, range(20, 90)), *(dice.getrandbits(512) for _ in range(2000))]
+
+    assert values(near_copies(set_prints_of(spark, prints))) == compared_one_by_one(prints)
+    assert sum(_screened(buckets, NEAR_COPY_RADIUS).count() for buckets in searched) == 0
+
+
 def test_an_empty_table_and_null_fingerprints_give_no_pairs(spark):
     assert neighbourhoods(fingerprints(documents_of(spark, []))).count() == 0
     assert near_pairs(prints_of(spark, [(1, None), (2, None), (3, 0)])).count() == 0
