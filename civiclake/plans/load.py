Load bronze without a shuffle of the records in catchup_run

Symptom: catchup_run shuffled 511 MB for 0.03 GB of source records.
Evidence: 113 MB of it regrouped parsed records by day, only because the page files, which lie in day folders already, were dealt out to the tasks round robin.
Fix: A run now gives each task neighbouring page files, sized like a file scan, and that task writes their records itself. A busy day is still split over many tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1451 -> 1345 s, shuffle 5.04 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 2.28 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 352 -> 210 MB; at 6 GB of input CPU 5166 -> 5379 s, shuffle 29.88 -> 16.93 GB, spill 4.03 -> 0.00 GB, read 9.40 -> 12.91 GB, longest task 27 -> 21 s, peak JVM execution memory of a task 940 -> 403 MB; with hot keys, at 1 GB of input CPU 1359 -> 1361 s, shuffle 5.05 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 2.26 GB, longest task 11 -> 20 s, peak JVM execution memory of a task 352 -> 210 MB.

@@ -49,13 +49,13 @@ def screened_for(bronze: DayTable, pages: DataFrame, options: LoadOptions = Load
     return entries
 
 
-def stage_entries(bronze: DayTable, entries: DataFrame) -> tuple[Change, DataFrame]:
+def stage_entries(bronze: DayTable, entries: DataFrame, by_day: bool = False) -> tuple[Change, DataFrame]:
     """Write the screened `entries` that can be loaded, for the caller to commit, and return the others.
 
     One pass serves both, so each page is parsed once.
     """
     change = Change(bronze)
-    return change, change.write_unless(entries, F.isnotnull("reason"))
+    return change, change.write_unless(entries, F.isnotnull("reason"), by_day)
 
 
 def append_pages(
@@ -64,13 +64,15 @@ def append_pages(
     days: Days = ALL_DAYS,
     options: LoadOptions = LoadOptions(),
     marks: Marks = None,
+    by_day: bool = False,
 ) -> None:
     """Append the records in the folders of `days` to bronze, and quarantine what cannot be loaded.
 
     The table is created if it is absent. The quarantine keeps the findings of each day's latest load.
+    If the pages were read `by_day`, the task that parses a page also writes its records, without a shuffle.
     """
     entries = screened_for(warehouse.bronze, pages.where(days.covers("date_reference")), options)
-    change, refused = stage_entries(warehouse.bronze, entries)
+    change, refused = stage_entries(warehouse.bronze, entries, by_day)
     warehouse.page_quarantine.replace(refused, days)
     change.commit(marks)
 

@@ -83,7 +83,8 @@ class Runner:
         extracts = warehouse.landing.extracts()
         marks = {str(day): extracts[str(day)] for day in dates}
         if stage == "bronze":
-            append_pages(warehouse, warehouse.landing.read(days), days, self.load_options, marks)
+            pages = warehouse.landing.read(days, by_day=True)
+            append_pages(warehouse, pages, days, self.load_options, marks, by_day=True)
         elif stage == "silver":
             merge_silver(warehouse, days, marks=marks, keep_later_days=across_days)
         else:

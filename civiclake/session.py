@@ -1,5 +1,6 @@
 """The Spark session, and intermediate results that outlive the loss of an executor."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -50,6 +51,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def scan_tasks(spark: SparkSession, size: int) -> int:
+    """The number of tasks over which the session's file scans would spread `size` bytes."""
+    settings = spark._jsparkSession.sessionState().conf()
+    per_core = max(1, settings.filesOpenCostInBytes(), math.ceil(size / spark.sparkContext.defaultParallelism))
+    return max(1, math.ceil(size / min(per_core, settings.filesMaxPartitionBytes())))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names, which all executors can reach.
 

@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.days import ALL_DAYS, Days
 from civiclake.layers.pages import record_count
-from civiclake.session import shuffle_partitions
+from civiclake.session import scan_tasks, shuffle_partitions
 from civiclake.sources.files import ANY_FILE_AGE, Folder, arrow_file_system
 from civiclake.sources.versions import VersionLog
 
 _FOLDER_NAME = re.compile(r"(\d{4}-\d{2}-\d{2})(?:\.(\d+))?")
 _FILE_COLUMNS = ("_metadata.file_path AS file", "_metadata.file_modification_time AS modified_at", "value AS body")
-_LISTING = "file STRING, modified_at TIMESTAMP"
+_LISTING = "file STRING, modified_at TIMESTAMP, size BIGINT"
 
 
 class LandingArea:
@@ -77,12 +77,14 @@ class LandingArea:
         for name in self._created.keys() & self._superseded():
             self._created.pop(name).discard()
 
-    def read(self, days: Days = ALL_DAYS) -> DataFrame:
+    def read(self, days: Days = ALL_DAYS, by_day: bool = False) -> DataFrame:
         """One row per page file of `days`: page_path, date_reference, page_offset, modified_at, body.
 
         Executors list the folders and share out their files, so no one process holds the names of all pages.
+        With `by_day`, each task gets neighbouring pages, about as many bytes as in a file scan: a few quiet
+        days, or a part of a busy one.
         """
-        return self._pages_in(self._names_of(days))
+        return self._pages_in(self._names_of(days), by_day)
 
     def stream(self, pages_per_batch: int = 100_000, days: Days = ALL_DAYS) -> DataFrame:
         """The non-empty pages that `read` sees now in `days`. Started anew, it delivers those landed since.
@@ -101,10 +103,14 @@ class LandingArea:
     def _names_of(self, days: Days) -> list[str]:
         return [name for day, name in self._current_folders().items() if day in days]
 
-    def _pages_in(self, names: Iterable[str]) -> DataFrame:
+    def _pages_in(self, names: Iterable[str], by_day: bool = False) -> DataFrame:
         spark, uris = self.root.spark, pa.array([f"{self.root.uri}/{name}" for name in names], pa.string())
         files = spark.createDataFrame(pa.table({"uri": uris})).mapInArrow(_list_pages, _LISTING)
-        loaded = files.repartition(shuffle_partitions(spark)).mapInArrow(_load_pages, f"{_LISTING}, body BINARY")
+        if by_day:
+            shared_out = files.repartitionByRange(scan_tasks(spark, files.agg(F.sum("size")).first()[0] or 0), "file")
+        else:
+            shared_out = files.repartition(shuffle_partitions(spark))
+        loaded = shared_out.mapInArrow(_load_pages, f"{_LISTING}, body BINARY")
         return _as_pages(loaded.withColumn("body", F.col("body").cast("string")))
 
     def _without_gaps(self, names: Iterable[str], resumed_at: int) -> list[date]:
@@ -175,7 +181,7 @@ def _list_pages(folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri in batch["uri"].to_pylist():
             file_system, path = arrow_file_system(uri)
             pages = [
-                {"file": f"{uri}/{info.base_name}", "modified_at": info.mtime}
+                {"file": f"{uri}/{info.base_name}", "modified_at": info.mtime, "size": info.size}
                 for info in file_system.get_file_info(FileSelector(path))
                 if info.is_file and info.extension == "json" and info.base_name[0] not in "._"
             ]

@@ -169,11 +169,14 @@ class Change:
         self._save(rows.to(self.base.schema), self._day_name(), regroup=not within.is_one_day)
         self._replaced |= replacing
 
-    def write_unless(self, rows: DataFrame, set_aside: Column) -> DataFrame:
-        """Add `rows`, except those to be `set_aside`, and return these. `rows` are computed only once."""
+    def write_unless(self, rows: DataFrame, set_aside: Column, by_day: bool = False) -> DataFrame:
+        """Add `rows`, except those to be `set_aside`, and return these. `rows` are computed only once.
+
+        Rows that are already shared out `by_day` are spared the shuffle that groups them.
+        """
         further = [column for column in rows.schema if column.name not in self.base.schema.names]
         schema = StructType([*self.base.schema, *further])
-        aside = self._save(rows.to(schema), F.when(set_aside, _ASIDE).otherwise(self._day_name()), regroup=True)
+        aside = self._save(rows.to(schema), F.when(set_aside, _ASIDE).otherwise(self._day_name()), regroup=not by_day)
         return _scan(self.table.root, aside, schema)
 
     def replace_only(self, days: Days) -> None:

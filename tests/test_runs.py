@@ -9,9 +9,11 @@ from civiclake.functions.days import Days
 from civiclake.layers.silver import ID
 from civiclake.plans.load import LoadError, LoadOptions
 from civiclake.plans.runs import Runner, layer_counts, rebuild_from_pages, unfinished_days
+from civiclake.sources.files import Folder
 from civiclake.sources.paging import TableSource
 from civiclake.sources.warehouse import Warehouse
-from tests.builders import DAY, EVE, NEXT_DAY, Stopped, bronze_of, bronze_row, pages_of, record, source_of, values
+from tests.builders import DAY, EVE, NEXT_DAY, Stopped, bronze_of, bronze_row, page, pages_of, record, source_of, values
+from tests.stages import recorded_shuffles
 
 RECORDS = [record(1), record(1), record(2, "23:59:59.5"), record(None), record("x"), record(3, "00:00:00")]
 COUNTS = {"landed": 5, "bronze": 4, "quarantine": 1, "silver": 2, "gold": 1}
@@ -105,6 +107,43 @@ def test_a_request_that_moves_day_between_calls_counts_under_its_latest_day_only
     assert values(warehouse.gold.read(), "dt_reference", "qt_service_requests") == [(EVE, 1), (DAY, 1)]
 
 
+def test_a_run_loads_its_pages_into_few_files_without_shuffling_the_records(spark, warehouse):
+    days = [EVE, DAY, NEXT_DAY]
+    pages = [page([record(1, day=day)] * 100, offset, day) for day in days for offset in range(0, 800, 100)]
+    warehouse.landing.write(pages_of(spark, *pages), days)
+    runner = Runner(Mock(**{"days.return_value": days}), warehouse, retries=0)
+
+    with recorded_shuffles(spark) as shuffles:
+        with patch("civiclake.plans.runs.merge_silver", side_effect=Stopped), pytest.raises(Stopped):
+            runner.catch_up(EVE)
+
+    assert max(shuffle.rows for shuffle in shuffles) == len(pages)
+    assert warehouse.bronze.read().count() == 2400
+    assert len(warehouse.bronze.read().inputFiles()) == len(days)
+
+
+def test_the_pages_of_a_busy_day_are_shared_out_by_their_size(spark, tmp_path):
+    session = spark.newSession()
+    pages = [page([record(1)] * 100, offset) for offset in range(0, 1200, 100)]
+    session.conf.set("spark.sql.files.maxPartitionBytes", 2 * len(pages[0]["body"]))
+    landing = Warehouse(Folder(session, tmp_path)).landing
+    landing.write(pages_of(session, *pages), [DAY])
+
+    assert values(landing.read(by_day=True), "spark_partition_id()") == sorted([*range(6)] * 2)
+
+
+def test_a_run_files_odd_records_under_their_own_day_and_quarantines_the_rest(spark, warehouse):
+    # The broken page and the odd records are made up for the test.
+    odd = [record(1), record(1), record(None), record(2, day=EVE), {"unique_key": "3"}, {}, record("x")]
+    warehouse.landing.write(pages_of(spark, page(odd), page("[{", 100), page("", 200), page([], 300)), [DAY])
+
+    Runner(Mock(), warehouse, retries=0).run_day(DAY)
+
+    stored = {day: values(warehouse.bronze.read(Days.of([day])), "unique_key") for day in (EVE, DAY, None)}
+    assert stored == {EVE: [2], DAY: [None, 1, 1], None: [None, 3]}
+    assert values(warehouse.page_quarantine.read(), "reason") == ["unique_key: bad_integer", *["unreadable_page"] * 2]
+
+
 def test_recovery_refuses_to_double_an_existing_bronze_table(spark, warehouse):
     warehouse.bronze.append(bronze_of(spark, bronze_row(1)))
     with pytest.raises(LoadError):
