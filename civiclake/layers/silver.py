@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.wallclock import day_of, in_silver_window
-from civiclake.operators.dedup import greatest_per_key, total_order
+from civiclake.operators.dedup import greatest_on_last_day, greatest_per_key, total_order
 from civiclake.schema import NULL_MARKER, SILVER_NAMES, TEXT_COLUMNS
 
 ID = "id_service_request"
@@ -23,16 +23,21 @@ MARKER_COLUMNS = ("facility_type",)
 # The bronze rows that say which request they are and when it was made.
 IDENTIFIED = "unique_key IS NOT NULL AND created_date IS NOT NULL"
 
+# The working column by which `daily_winners` can share out and sort its rows.
+CREATION_DAY = "_creation_day"
+
 
 def clear_null_markers(rows: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
     """Turn text that is exactly 'N/A' into null, by default in all text columns of bronze."""
     return rows.withColumns({name: F.expr(f"nullif({name}, '{NULL_MARKER}')") for name in columns})
 
 
-def standardize(bronze: DataFrame, marker_columns: Sequence[str] = MARKER_COLUMNS) -> DataFrame:
-    """Rename bronze rows for silver and clear the null marker in `marker_columns`."""
+def standardize(
+    bronze: DataFrame, marker_columns: Sequence[str] = MARKER_COLUMNS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Rename bronze rows for silver and clear the null marker in `marker_columns`. `keep` names further columns."""
     cleared = clear_null_markers(bronze, marker_columns)
-    return cleared.selectExpr(*(f"{name} AS {silver_name}" for name, silver_name in SILVER_NAMES.items()))
+    return cleared.selectExpr(*(f"{name} AS {silver_name}" for name, silver_name in SILVER_NAMES.items()), *keep)
 
 
 def with_process_time(rows: DataFrame, run_time: datetime | None = None) -> DataFrame:
@@ -40,14 +45,18 @@ def with_process_time(rows: DataFrame, run_time: datetime | None = None) -> Data
     return rows.withColumn("dt_process", F.lit(run_time or datetime.now(UTC)))
 
 
-def daily_winners(bronze: DataFrame) -> DataFrame:
+def daily_winners(bronze: DataFrame, by_day: bool = False, held: DataFrame | None = None) -> DataFrame:
     """What the daily merges of these bronze rows, in date order, would leave in silver.
 
     That is the newest row per key within the silver window, and one row per day of those without a key.
+    With `by_day`, the rows come in sorted ranges of an added `CREATION_DAY`, and without the requests that the
+    silver rows `held` have under a later day.
     """
-    keyless_day = F.when(F.isnull("unique_key"), day_of("created_date"))
+    keys, keyless_day = ["unique_key", "_keyless_day"], F.when(F.isnull("unique_key"), day_of("created_date"))
     rows = bronze.where(in_silver_window("created_date")).withColumn("_keyless_day", keyless_day)
-    return _newest(rows, ["unique_key", "_keyless_day"])
+    if held is not None:
+        held = held.dropna(subset=ID).select(ID, F.lit(None), day_of("dt_created")).toDF(*keys, CREATION_DAY)
+    return _newest(rows, keys, by_day, held)
 
 
 def newest_versions(bronze: DataFrame) -> DataFrame:
@@ -72,6 +81,10 @@ def later_versions(silver: DataFrame, versions: DataFrame) -> DataFrame:
     return acted_on.join(known, ID).where(is_later).drop("known_action")
 
 
-def _newest(bronze: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _newest(bronze: DataFrame, keys: Sequence[str], by_day: bool = False, held: DataFrame | None = None) -> DataFrame:
     bronze_names = {silver_name: name for name, silver_name in SILVER_NAMES.items()}
-    return standardize(greatest_per_key(bronze, keys, [bronze_names[name] for name in RECENCY]))
+    recency = [bronze_names[name] for name in RECENCY]
+    if not by_day:
+        return standardize(greatest_per_key(bronze, keys, recency))
+    dated = bronze.withColumn(CREATION_DAY, day_of("created_date"))
+    return standardize(greatest_on_last_day(dated, keys, CREATION_DAY, recency, held), keep=[CREATION_DAY])

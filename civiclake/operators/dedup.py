@@ -3,6 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from civiclake.session import materialized
+
+# A key with more rows than this is hot. Only so many of the hottest are listed, however large the table.
+_HOT_KEY_ROWS = 1000
+_MOST_HOT_KEYS = 10_000
 
 
 def total_order(columns: Sequence[str], leading: Sequence[str]) -> list[str]:
@@ -21,9 +28,38 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], leading: Sequence[str
     return ranked.where("_rank = 1").drop("_rank")
 
 
+def greatest_on_last_day(
+    rows: DataFrame, keys: Sequence[str], day: str, leading: Sequence[str], held: DataFrame | None = None
+) -> DataFrame:
+    """`greatest_per_key` among the rows of each key's last `day`, which is never null.
+
+    `held` lists further days of keys; a key that has a later day there gives no row.
+
+    Whole rows are shuffled once, into ranges of day and key, and come out sorted by day, ready to be written.
+    The keys and days alone tell beforehand which days a key has left. There it gets a marker that outranks its rows.
+    """
+    seen = rows.select(*keys, day) if held is None else rows.select(*keys, day).unionByName(held)
+    counted = seen.groupBy(*keys).agg(F.count("*").alias("_copies"), F.collect_set(day).alias("_days"))
+    repeats = materialized(counted.where("_copies > 1"))
+    days_left = f"explode(array_remove(_days, array_max(_days))) AS {day}"
+    markers = repeats.selectExpr(*keys, days_left, "true AS _has_left")
+    marked = _thinned(rows, repeats, keys, day, leading).unionByName(markers, allowMissingColumns=True)
+    greatest = greatest_per_key(marked.repartitionByRange(day, *keys), [day, *keys], ["_has_left", *leading])
+    return greatest.where("_has_left IS NULL").drop("_has_left")
+
+
 def repeated(rows: DataFrame, times: str, chunk_rows: int = 100_000) -> DataFrame:
     """Each row as often as its positive column `times` says. Many copies are made in chunks, by many tasks."""
     chunks = rows.selectExpr("*", f"explode(sequence(0L, {times} - 1, {chunk_rows})) AS _made")
     spread = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism)
     copies = spread.selectExpr("*", f"explode(sequence(1L, least({times} - _made, {chunk_rows}))) AS _copy")
     return copies.drop(times, "_made", "_copy")
+
+
+def _thinned(rows: DataFrame, repeats: DataFrame, keys: Sequence[str], day: str, leading: Sequence[str]) -> DataFrame:
+    """`rows`, with just one row per day for the hottest keys among `repeats`, since ranges cannot split a key."""
+    hottest = repeats.where(F.col("_copies") > _HOT_KEY_ROWS).orderBy(F.desc("_copies")).limit(_MOST_HOT_KEYS)
+    if not (hashes := [hashed for (hashed,) in hottest.select(F.xxhash64(*keys)).collect()]):
+        return rows
+    is_hot = F.xxhash64(*keys).isin(hashes)
+    return rows.where(~is_hot).unionByName(greatest_per_key(rows.where(is_hot), [day, *keys], leading))

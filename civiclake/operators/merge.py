@@ -45,15 +45,17 @@ def merge(target: DataFrame, incoming: DataFrame, key: str, newer_by: Sequence[s
     return updated.unionByName(unmatched(target, incoming, key))
 
 
-def stage_merge(table: DayTable, incoming: DataFrame, key: str, incoming_days: Days = ALL_DAYS) -> Change:
+def stage_merge(
+    table: DayTable, incoming: DataFrame, key: str, incoming_days: Days = ALL_DAYS, sorted_by: str | None = None
+) -> Change:
     """Write the merge of `incoming`, at most one row per non-null key, into `table`; the caller commits it.
 
     Every incoming row ends up in the table, so they are written first, which also computes them only
     once. Then only the days that hold one of their keys are rewritten, without the matched rows.
-    Merging new keys is therefore no more than an append.
+    Merging new keys is therefore no more than an append. For `sorted_by`, see `Change.write`.
     """
     change = Change(table)
-    change.write(incoming, within=incoming_days)
+    change.write(incoming, within=incoming_days, sorted_by=sorted_by)
     if change.base.is_blank or not change.days:
         return change
     written = change.written()

@@ -10,6 +10,7 @@ from civiclake.functions.parsing import typed_sql
 from civiclake.functions.wallclock import day_of
 from civiclake.layers.bronze import fitting_rows
 from civiclake.layers.silver import (
+    CREATION_DAY,
     ID,
     IDENTIFIED,
     RECENCY,
@@ -37,6 +38,7 @@ def merge_day(warehouse: Warehouse, day: date | str, run_time: datetime | None =
     merge_silver(warehouse, Days.only(day), run_time)
 
 
+@scratch_scope()
 def merge_silver(
     warehouse: Warehouse,
     days: Days = ALL_DAYS,
@@ -48,12 +50,14 @@ def merge_silver(
 
     With `keep_later_days`, a request that silver already holds under a later day stays as it is.
     """
-    winners = with_process_time(daily_winners(warehouse.bronze.read(days)), run_time)
+    held = None
     if keep_later_days and days.spans:
         later = warehouse.silver.read(Days.between(first=days.spans[0][0] + ONE_DAY))
-        held = later.groupBy(F.col(ID).alias("held_id")).agg(F.max(day_of("dt_created")).alias("held_day"))
-        winners = winners.join(held, (F.col(ID) == held.held_id) & (day_of("dt_created") < held.held_day), "left_anti")
-    stage_merge(warehouse.silver, winners, ID, days).commit(marks)
+        held = None if later.isEmpty() else later
+    # Within one day no request can move, and its rows are written as they come.
+    by_day = held is not None or not days.is_one_day
+    winners = with_process_time(daily_winners(warehouse.bronze.read(days), by_day, held), run_time)
+    stage_merge(warehouse.silver, winners, ID, days, sorted_by=CREATION_DAY if by_day else None).commit(marks)
 
 
 def rebuild_silver(warehouse: Warehouse, run_time: datetime | None = None) -> bool:

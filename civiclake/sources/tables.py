@@ -161,12 +161,19 @@ class Change:
         """The rows written so far, read back from their files."""
         return _scan(self.table.root, [name for _, name in self._written], self.base.schema)
 
-    def write(self, rows: DataFrame, replacing: Days = NO_DAYS, within: Days = ALL_DAYS) -> None:
+    def write(
+        self, rows: DataFrame, replacing: Days = NO_DAYS, within: Days = ALL_DAYS, sorted_by: str | None = None
+    ) -> None:
         """Add `rows`, matched to the table's columns by name, in place of the earlier rows of `replacing`.
 
-        Rows that are known to lie `within` a single day are spared the shuffle that groups them by day.
+        Rows that are known to lie `within` a single day are spared the shuffle that groups them by day. So are
+        rows in ranges `sorted_by` a further column that holds their day, never null; they are not sorted again either.
         """
-        self._save(rows.to(self.base.schema), self._day_name(), regroup=not within.is_one_day)
+        if sorted_by:
+            dated = rows.to(StructType([*self.base.schema, rows.schema[sorted_by]]))
+            self._save(dated.withColumnRenamed(sorted_by, _PARTITION), F.col(_PARTITION), regroup=False)
+        else:
+            self._save(rows.to(self.base.schema), self._day_name(), regroup=not within.is_one_day)
         self._replaced |= replacing
 
     def write_unless(self, rows: DataFrame, set_aside: Column, by_day: bool = False) -> DataFrame:

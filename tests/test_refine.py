@@ -1,12 +1,13 @@
 """The jobs that write silver and gold."""
 
+import random
 from datetime import UTC, datetime
 from unittest.mock import patch
 
 import pytest
 
 from civiclake.functions.days import ALL_DAYS, Days
-from civiclake.layers.silver import ID, clear_null_markers, newest_versions
+from civiclake.layers.silver import ID, clear_null_markers, daily_winners, newest_versions
 from civiclake.plans import publish, refine
 from civiclake.schema import MEAN_HOURS, REQUEST_COUNT
 from tests.builders import (
@@ -23,6 +24,7 @@ from tests.builders import (
     source_of,
     values,
 )
+from tests.stages import recorded_shuffles
 
 
 def requests_by_day(warehouse) -> list:
@@ -68,6 +70,49 @@ def test_a_merge_overwrites_every_match_and_rewrites_no_other_day(spark, warehou
     assert warehouse.silver.read(Days.only(NEXT_DAY)).inputFiles() == untouched
 
 
+@pytest.mark.parametrize("hot_keys", [[], [7], [None]])
+def test_a_merge_of_many_days_shuffles_whole_rows_once_and_few_of_a_hot_key(spark, warehouse, hot_keys):
+    dice, days = random.Random(0), [EVE, DAY, NEXT_DAY]
+    keys = [*range(2000), *hot_keys * 3000]
+    rows = [bronze_row(key, day=dice.choice(days), resolution_description=dice.randbytes(500).hex()) for key in keys]
+    warehouse.bronze.append(bronze_of(spark, *rows))
+
+    with recorded_shuffles(spark) as shuffles:
+        refine.merge_silver(warehouse)
+
+    # A description takes between 500 and 1,000 bytes of a shuffle, however well it is compressed.
+    assert 500 < sum(shuffle.size for shuffle in shuffles) / 2000 < 1500
+    assert values(warehouse.silver.read().drop("dt_process")) == values(daily_winners(warehouse.bronze.read()))
+
+
+@pytest.mark.parametrize("keep_later_days", [False, True])
+def test_a_merge_of_many_days_settles_moved_repeated_and_keyless_requests(spark, warehouse, keep_later_days):
+    moved = [bronze_row(1, "23:00", EVE), bronze_row(1, "00:00", city="a"), bronze_row(1, "00:00", city="b")]
+    too_late = [bronze_row(2, day=EVE), bronze_row(2, "23:59:59.5")]
+    keyless = [bronze_row(None, day=EVE), bronze_row(None), bronze_row(None, city="c")]
+    copies, undated = [bronze_row(3, city="d"), bronze_row(4, day=EVE)] * 2, [{"unique_key": 5}, {}]
+    warehouse.bronze.append(bronze_of(spark, *moved, *too_late, *keyless, *copies, *undated))
+    warehouse.silver.append(silver_of(spark, silver_row(3), silver_row(4), silver_row(None, day=NEXT_DAY)))
+
+    refine.merge_silver(warehouse, Days.between(EVE), keep_later_days=keep_later_days)
+
+    assert values(warehouse.silver.read(), ID, "date(dt_created)", "nm_city") == [
+        (None, EVE, None),
+        (None, DAY, "c"),
+        (None, NEXT_DAY, None),
+        (1, DAY, "b"),
+        (2, EVE, None),
+        (3, DAY, "d"),
+        (4, DAY if keep_later_days else EVE, None),
+    ]
+    assert values(warehouse.silver.read(Days.only(EVE)), ID) == ([None, 2] if keep_later_days else [None, 2, 4])
+
+
+def test_a_merge_of_many_days_without_rows_leaves_silver_empty(warehouse):
+    refine.merge_silver(warehouse)
+    assert warehouse.silver.exists() and warehouse.silver.read().isEmpty()
+
+
 def test_gold_skips_open_requests_in_the_mean_and_null_ids_in_the_count(spark, warehouse):
     closed = [silver_row(1, dt_closed=at("14:00"))] * 2 + [silver_row(None, dt_closed=at("08:00"))]
     warehouse.silver.append(silver_of(spark, *closed, silver_row(2), silver_row(None, day=EVE)))
