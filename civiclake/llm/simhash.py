@@ -36,6 +36,8 @@ _LANES = 32
 _BOTH_HALVES = 1 << _LANES | 1
 _LOW_HALF = (1 << _LANES) - 1
 _MAX_WEIGHT = 8
+# The size of the sums behind one set fingerprint, however long its text.
+_VOTE_BYTES = PARTS * (_LANES + 1) * 8
 # Unweighted votes are first added up in ballots of as many as four bits can count.
 _BALLOT = 15
 _EVERY_FOURTH_BIT = 0x1111111111111111
@@ -91,19 +93,21 @@ def set_fingerprints(documents: DataFrame, keys: Sequence[str] = ("doc_id",), wi
 
     Each distinct shingle has one vote, however long or frequent, so the distance follows the Jaccard similarity.
     The shingle of least hash breaks ties. Null texts and those without words share one fingerprint.
+
+    A document is shuffled in the smaller of two forms, so `documents` are read twice. A long text is voted on where
+    it is read and sends 2,112 bytes of sums. A short one is sent itself, and its sums never leave their task.
     """
     names = [f"key_{place}" for place in range(len(keys))]
-    text = [*names, "text_hash"]
-    starts = f"sequence(1, greatest(size(words) - {width - 1}, 1))"
-    shingles = f"array_distinct(transform({starts}, start -> xxhash64(slice(words, start, {width}))))"
-    sets = _words(documents, keys).toDF(*text, "words").selectExpr(*text, f"explode(array({shingles})) AS shingles")
-    voters = "if(size(shingles) % 2 = 0, concat(shingles, array(array_min(shingles))), shingles) AS voters"
-    cut = f"transform(sequence(1, size(voters), {_BALLOT}), start -> slice(voters, start, {_BALLOT}))"
-    ballots = sets.selectExpr(*text, voters).selectExpr(*text, f"explode({cut}) AS ballot")
-    tallies = _tallied(ballots.selectExpr("*", f"explode(sequence(0, {PARTS - 1})) AS part"))
-    ones = [f"shiftright(tally_{bit % 4}, {bit - bit % 4}) & {0xF * _BOTH_HALVES}" for bit in range(_LANES)]
-    parts = _vote(tallies, [*text, "part"], ones)
-    whole = parts.groupBy(*text).agg(F.sort_array(F.collect_list(F.struct("part", "bits")))["bits"])
+    texts = documents.select(*keys, "text").toDF(*names, "text")
+    is_long = F.octet_length(or_empty("text")) > _VOTE_BYTES
+    # The input partition spreads even a mass of equal rows; their equal parts count once in the end.
+    spread = {"content": F.xxhash64("text"), "origin": F.spark_partition_id()}
+    # These tasks hold both the partial and the final sums, so each gets half as many texts.
+    tasks = 2 * shuffle_partitions(documents.sparkSession)
+    short = texts.where(~is_long).withColumns(spread).repartition(tasks, *names, *spread)
+    short_parts = _set_parts(short, [*names, *spread], width).drop(*spread)
+    parts = _set_parts(texts.where(is_long), names, width).unionByName(short_parts)
+    whole = parts.groupBy(*names, "text_hash").agg(F.sort_array(F.collect_set(F.struct("part", "bits")))["bits"])
     return whole.drop("text_hash").toDF(*keys, "set_fingerprint")
 
 
@@ -192,6 +196,20 @@ def _words(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
     return documents.select(*keys, F.xxhash64("text"), F.explode(F.array(words)))
 
 
+def _set_parts(documents: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """Per `keys` and `text_hash`, the `bits` of each `part` of the set fingerprint."""
+    text = [*keys, "text_hash"]
+    starts = f"sequence(1, greatest(size(words) - {width - 1}, 1))"
+    shingles = f"array_distinct(transform({starts}, start -> xxhash64(slice(words, start, {width}))))"
+    sets = _words(documents, keys).toDF(*text, "words").selectExpr(*text, f"explode(array({shingles})) AS shingles")
+    voters = "if(size(shingles) % 2 = 0, concat(shingles, array(array_min(shingles))), shingles) AS voters"
+    cut = f"transform(sequence(1, size(voters), {_BALLOT}), start -> slice(voters, start, {_BALLOT}))"
+    ballots = sets.selectExpr(*text, voters).selectExpr(*text, f"explode({cut}) AS ballot")
+    tallies = _tallied(ballots.selectExpr("*", f"explode(sequence(0, {PARTS - 1})) AS part"))
+    ones = [f"shiftright(tally_{bit % 4}, {bit - bit % 4}) & {0xF * _BOTH_HALVES}" for bit in range(_LANES)]
+    return _vote(tallies, [*text, "part"], ones)
+
+
 def _tallied(ballots: DataFrame) -> DataFrame:
     """Adds the `weight` of each `ballot` of shingles, and how many of their hashes for this `part` have each bit set.
 

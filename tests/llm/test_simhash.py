@@ -17,6 +17,7 @@ from civiclake.llm.simhash import (
 )
 from tests.builders import values
 from tests.llm.samples import ODD_TEXTS, documents_of, edited, in_order, prose, runs_no_python, with_clashing_columns
+from tests.stages import recorded_shuffles
 
 # The seed with which Spark's `xxhash64` begins.
 SEED = 42
@@ -72,6 +73,41 @@ def test_block_tables_find_each_pair_within_the_radius_once(spark, radius, block
     assert values(neighbourhoods(prints, radius, blocks)) == [(key, len(ids) - 1, ids[0]) for key, ids in near.items()]
 
 
+def set_simhash(text: str) -> list[int]:
+    words, shingles = [word.encode() for word in re.findall(r"[^\x20\x09-\x0D]+", text.lower())], set()
+    for start in range(max(1, len(words) - 4)):
+        hashed = SEED
+        for word in words[start : start + 5]:
+            hashed = xxhash.xxh64_intdigest(word, hashed)
+        shingles.add(signed(hashed))
+    voters = [*shingles] if len(shingles) % 2 else [*shingles, min(shingles)]
+    seeds, parts = [xxhash.xxh64_intdigest(voter.to_bytes(8, "little", signed=True), SEED) for voter in voters], []
+    for part in range(8):
+        hashes = [xxhash.xxh64_intdigest(part.to_bytes(4, "little"), seed) for seed in seeds]
+        votes = [sum(hashed >> bit & 1 for hashed in hashes) for bit in range(64)]
+        parts.append(signed(sum(1 << bit for bit, vote in enumerate(votes) if 2 * vote > len(voters))))
+    return parts
+
+
+def test_set_fingerprints_are_the_plain_vote_for_short_long_odd_and_repeated_rows(spark):
+    # Made-up texts of many lengths.
+    long = prose(random.Random(0), 200)
+    texts = [*(long[:length] for length in (30, 2111, 2112, 2113, 5000)), *ODD_TEXTS]
+    rows = [*enumerate(texts), (None, "one"), (None, long), (0, long), (0, None), (0, "")]
+
+    found = set_fingerprints(with_clashing_columns(documents_of(spark, rows * 3).repartition(4)))
+
+    assert values(found) == in_order((key, set_simhash(text or "")) for key, text in set(rows))
+
+
+def test_short_texts_are_shuffled_in_place_of_their_votes(spark):
+    dice = random.Random(0)
+    documents = documents_of(spark, [(key, prose(dice, 10)[:200]) for key in range(500)])
+    with recorded_shuffles(spark) as shuffles:
+        assert len(set_fingerprints(documents).collect()) == 500
+    assert 0 < sum(shuffle.size for shuffle in shuffles) / 500 < 600
+
+
 def test_sampled_tables_count_each_near_copy_once(spark, capsys):
     # Made-up texts, edited for the test.
     dice = random.Random(0)
